@@ -28,7 +28,8 @@ class NumericStats:
 
 
 def numeric_stats(rows: DataFrame, columns: Sequence[str]) -> dict[str, NumericStats]:
-    """The statistics of each of the double ``columns``. ``rows`` is read a few times."""
+    """The statistics of each of the numeric ``columns``. ``rows`` is read a few times."""
+    rows = rows.select(*(F.col(name).cast("double") for name in columns))
     summaries = rows.agg(
         *(
             F.struct(
