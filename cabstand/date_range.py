@@ -30,12 +30,11 @@ class DateRange:
 
     def covers(self, day: Column) -> Column:
         """The same test as ``in``, as a predicate that Spark can push into a scan."""
-        inside = day.isNotNull()
+        if self.start and self.end:
+            return day.between(self.start, self.end)
         if self.start:
-            inside &= day >= F.lit(self.start)
-        if self.end:
-            inside &= day <= F.lit(self.end)
-        return inside
+            return day >= self.start
+        return day <= self.end if self.end else day.isNotNull()
 
     def whole_months(self) -> "DateRange":
         """This range widened to the months that it touches."""

@@ -2,49 +2,55 @@
 
 Spark's casts take ``1e3`` for money and ``2019-1-1`` for a timestamp, yet refuse ``2.0`` for an integer.
 A field is therefore matched against its type's pattern before it is cast.
+
+These functions take and return Spark SQL text. A file has eighteen columns, and building the same
+expressions from ``Column`` objects takes seconds.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from cabstand.schemas import DOUBLE, INT, LONG, MONEY, STRING, WALL_CLOCK
 
-# Characters that do not count around a field or a header name.
-PADDING = " \r"
-
-# The ways in which a null field is written.
-NULL_FIELDS = ("", "NaN")
-
 # Exporters write an integer column that has gaps as 1.0, 2.0 and so on.
-INTEGER_PATTERN = r"-?\d{1,9}(\.0)?"
+INTEGER_PATTERN = r"-?\d{1,9}(?:\.0)?"
 FIELD_PATTERNS = {
     INT: INTEGER_PATTERN,
     LONG: INTEGER_PATTERN,
-    MONEY: r"-?(\d{1,10}(\.\d{1,2})?|\.\d{1,2})",
-    DOUBLE: r"-?(\d{1,10}(\.\d+)?|\.\d+)",
-    WALL_CLOCK: r"(?!0000)\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+    MONEY: r"-?(?:\d{1,10}(?:\.\d{1,2})?|\.\d{1,2})",
+    DOUBLE: r"-?(?:\d{1,10}(?:\.\d+)?|\.\d+)",
+    WALL_CLOCK: r"(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
 }
 
 
-def unpadded(text: Column) -> Column:
+def unpadded(text: str) -> str:
     """``text`` without the spaces and carriage returns around it."""
-    return F.btrim(text, F.lit(PADDING))
+    return rf"btrim({text}, ' \r')"
+
+
+def split_fields(line: str) -> str:
+    """The fields of an unpadded line, which only need ``trim`` for their spaces.
+
+    Trimming a set of characters from every field costs as much as parsing it, so the rare carriage return
+    inside a line is dealt with here.
+    """
+    tidied = rf"regexp_replace({line}, '(?:(?<![ \r])[ \r]++)?,[ \r]*', ',')"
+    return rf"split(if(contains({line}, '\r'), {tidied}, {line}), ',')"
 
 
-def header_names(header: Column) -> Column:
+def header_names(header: str) -> str:
     """The names in a header line, unpadded and in lower case."""
-    return F.transform(F.split(F.lower(header), ","), unpadded)
+    return f"transform(split(lower({header}), ','), name -> {unpadded('name')})"
 
 
-def has_value(field: Column) -> Column:
-    """False or null for an unpadded field that stands for null."""
-    return ~field.isin(*NULL_FIELDS)
+def has_value(field: str) -> str:
+    """Whether an unpadded field holds anything. An empty field and ``NaN`` stand for null."""
+    return f"({field} != '' AND {field} != 'NaN')"
 
 
-def parse_field(field: Column, kind: DataType) -> Column:
+def parse_field(field: str, kind: DataType) -> str:
     """An unpadded field as a value of type ``kind``; null when it has no value or an invalid one."""
     if kind == STRING:
-        return F.when(has_value(field), field)
-    digits = F.substring_index(field, ".", 1) if kind in (INT, LONG) else field
-    return F.when(field.rlike(rf"\A{FIELD_PATTERNS[kind]}\z"), digits.try_cast(kind))
+        return f"if({has_value(field)}, {field}, NULL)"
+    digits = f"substring_index({field}, '.', 1)" if kind in (INT, LONG) else field
+    matches = rf"{field} RLIKE r'\A{FIELD_PATTERNS[kind]}\z'"
+    return f"if({matches}, try_cast({digits} AS {kind.simpleString()}), NULL)"

@@ -1,22 +1,23 @@
 """Tests and digests over several columns at once."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DIGEST = ("digest_high", "digest_low")
+
 
 def all_present(*columns: str) -> Column:
     """Whether none of ``columns`` is null. Unlike ``dropna``, this is pushed into Parquet scans."""
-    return reduce(lambda left, right: left & right, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
-def content_digest(columns: Sequence[str]) -> Column:
-    """32 hex digits that stand for the values of ``columns``.
+def content_digest(columns: Sequence[str]) -> dict[str, Column]:
+    """The two ``DIGEST`` columns that stand for the values of ``columns``.
 
     Two differently seeded hashes give 128 bits, enough to keep trillions of rows apart. The hash skips
     nulls, so their positions are hashed too; otherwise (1, null) would equal (null, 1).
     """
-    content = [*columns, *(F.isnull(name) for name in columns)]
-    return F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), *content)), 16, "0") for seed in (1, 2)))
+    values, nulls = ", ".join(columns), ", ".join(f"{name} IS NULL" for name in columns)
+    return dict(zip(DIGEST, (F.expr(f"xxhash64(1, {values}, {nulls})"), F.expr(f"xxhash64(2, {values})"))))

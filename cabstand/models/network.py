@@ -1,5 +1,6 @@
 """The arithmetic that a task does on one batch of rows: the network's two passes and an Adam update."""
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -91,7 +92,7 @@ class Network:
         return float(errors @ errors), np.concatenate(layers)
 
     def _forward(self, inputs: Inputs, kept: np.ndarray | float = 1.0) -> tuple[np.ndarray, ...]:
-        weighted = np.einsum("rk,rku->ru", inputs.values, self.w1[inputs.slots])
+        weighted = np.einsum("rk,rku->ru", inputs.values, self.w1.take(inputs.slots, axis=0))
         relu = np.maximum(weighted + self.b1, 0) * kept
         tanh = np.tanh(relu @ self.w2 + self.b2)
         return relu, tanh, (tanh * self.w3).sum(axis=1) + self.b3
@@ -115,9 +116,16 @@ class Adam:
         return Network(self.state[0])
 
     def update(self, gradient: np.ndarray, rate: float = LEARNING_RATE) -> None:
+        """Take one step. It runs once per mini-batch, so the arithmetic reuses a single buffer."""
         parameters, first, second = self.state
         self.steps += 1
-        first += (1 - BETA_1) * (gradient - first)
-        second += (1 - BETA_2) * (gradient * gradient - second)
-        spread = np.sqrt(second * (1 / (1 - BETA_2**self.steps))) + EPSILON
-        parameters -= rate / (1 - BETA_1**self.steps) * first / spread
+        work = gradient * (1 - BETA_1)
+        first *= BETA_1
+        first += work
+        second *= BETA_2
+        second += np.multiply(np.square(gradient, out=work), 1 - BETA_2, out=work)
+        # Both bias corrections are folded into the two scalars.
+        correction = math.sqrt(1 - BETA_2**self.steps)
+        np.add(np.sqrt(second, out=work), EPSILON * correction, out=work)
+        np.divide(first, work, out=work)
+        parameters -= np.multiply(work, rate * correction / (1 - BETA_1**self.steps), out=work)

@@ -26,7 +26,7 @@ def file_inventory(checked: DataFrame, kind: FileKind) -> DataFrame:
         .otherwise("ok")
     )
     usable = F.col("status").isin("ok", "empty")
-    found = F.array_remove(header_names(F.get("only_header", 0)), "")
+    found = F.array_remove(F.expr(header_names("get(only_header, 0)")), "")
     expected = F.lit(kind.columns.names)
     return files.withColumn("status", status).select(
         "file_path",

@@ -5,54 +5,55 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.functions.keys import content_digest
+from cabstand.functions.keys import DIGEST, content_digest
 from cabstand.operators.lookups import lookup_join
 from cabstand.session import checkpoint
 
 MAX_WINDOW_ROWS = 500_000
 
 
-def number_rows(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
-    """Add column ``name``, counting from 0 the rows that share a non-null ``key``, by ascending ``order``.
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add column ``name``, counting from 0 the rows that share non-null ``keys``, by ascending ``order``.
 
     A window sorts each group in one task, so it is only given groups of up to ``MAX_WINDOW_ROWS``. Larger
     ones are cut into ranges that are numbered in parallel. ``rows`` is read more than once; cache it if it
     is costly to compute.
     """
-    sizes = rows.groupBy(key).agg((F.count("*") > MAX_WINDOW_ROWS).alias("_crowded"))
+    sizes = rows.groupBy(*keys).agg((F.count("*") > MAX_WINDOW_ROWS).alias("_crowded"))
     crowded = checkpoint(sizes.where("_crowded"))
     if crowded.isEmpty():
-        return _number_by_window(rows, key, order, name)
-    marked = lookup_join(rows, crowded, [key], "left")
-    small = _number_by_window(marked.where(F.isnull("_crowded")), key, order, name)
-    large = _number_by_ranges(marked.where("_crowded"), key, order, name)
+        return _number_by_window(rows, keys, order, name)
+    marked = lookup_join(rows, crowded, keys, "left")
+    small = _number_by_window(marked.where(F.isnull("_crowded")), keys, order, name)
+    large = _number_by_ranges(marked.where("_crowded"), keys, order, name)
     return small.select(*rows.columns, name).unionByName(large.select(*rows.columns, name))
 
 
 def number_copies(rows: DataFrame, content: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Add ``digest``, shared by rows that agree on ``content``, and ``occurrence``, counting them from 1.
+    """Add a ``DIGEST``, shared by rows that agree on ``content``, and ``occurrence``, counting them from 1.
 
     Together they are a key that depends on neither row order nor file layout.
     """
-    numbered = number_rows(rows.withColumn("digest", content_digest(content)), "digest", order, "occurrence")
+    numbered = number_rows(rows.withColumns(content_digest(content)), DIGEST, order, "occurrence")
     return numbered.withColumn("occurrence", F.col("occurrence") + 1)
 
 
-def _number_by_window(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
-    position = F.row_number().over(Window.partitionBy(key).orderBy(*(order or [key])))
+def _number_by_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*(order or keys)))
     return rows.withColumn(name, position.cast("long") - 1)
 
 
-def _number_by_ranges(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
+def _number_by_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     # The input partition breaks ties, so that even identical rows spread over several ranges. Range bounds
     # are sampled anew on every evaluation; the checkpoint pins them for the two reads below.
     ranged = checkpoint(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(key, *order, "_origin")
-        .sortWithinPartitions(key, *order)
+        .repartitionByRange(*keys, *order, "_origin")
+        .sortWithinPartitions(*keys, *order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    pieces = ranged.groupBy(key, "_range").agg(F.count("*").alias("rows"), F.min("_serial").alias("first"))
-    rows_before = F.sum("rows").over(Window.partitionBy(key).orderBy("_range")) - F.col("rows")
-    shifts = pieces.select(key, "_range", (rows_before - F.col("first")).alias("_shift"))
-    return lookup_join(ranged, shifts, [key, "_range"]).withColumn(name, F.col("_serial") + F.col("_shift"))
+    piece = [*keys, "_range"]
+    pieces = ranged.groupBy(*piece).agg(F.count("*").alias("rows"), F.min("_serial").alias("first"))
+    rows_before = F.sum("rows").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("rows")
+    shifts = pieces.select(*piece, (rows_before - F.col("first")).alias("_shift"))
+    return lookup_join(ranged, shifts, piece).withColumn(name, F.col("_serial") + F.col("_shift"))

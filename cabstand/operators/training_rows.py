@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cabstand.date_range import ALL_DATES, DateRange
 from cabstand.functions.dates import day_and_month, trip_seconds
 from cabstand.functions.durations import duration_status, format_duration, is_duration, parse_duration
+from cabstand.functions.keys import DIGEST
 from cabstand.operators.extracts import DATED_KEYS
 from cabstand.operators.numbering import number_copies
 from cabstand.operators.splits import hash_split
@@ -33,8 +34,8 @@ def training_table(extract_lines: DataFrame) -> DataFrame:
     keyed = number_copies(extract_lines, ["file_path", *EXTRACT_RECORD.names])
     return (
         _with_hours_and_seconds(keyed)
-        .withColumns({"row_id": F.xxhash64("digest", "occurrence"), "duration": format_duration(F.col(LABEL))})
-        .drop("digest", "occurrence")
+        .withColumns({"row_id": F.xxhash64(*DIGEST, "occurrence"), "duration": format_duration(F.col(LABEL))})
+        .drop(*DIGEST, "occurrence")
     )
 
 

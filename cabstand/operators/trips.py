@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cabstand.date_range import ALL_DATES, DateRange
 from cabstand.functions.dates import service_date
+from cabstand.functions.keys import DIGEST
 from cabstand.operators.numbering import number_copies
 from cabstand.schemas import KEYED_TRIPS, PICKUP, TRIP_RECORD
 
@@ -35,8 +36,8 @@ def keyed_trips(trips: DataFrame) -> DataFrame:
     Copies are numbered in the order in which they landed, so later deliveries never change an earlier id.
     """
     copies = number_copies(trips, ["source_month", *TRIP_RECORD.names], order=["landed_at"])
-    keyed = copies.withColumn("trip_id", F.concat_ws("-", "digest", F.col("occurrence").cast("string")))
-    return with_service_date(keyed).select(KEYED_TRIPS.names)
+    trip_id = F.concat_ws("-", *map(F.hex, DIGEST), F.col("occurrence").cast("string"))
+    return with_service_date(copies).withColumn("trip_id", trip_id).select(KEYED_TRIPS.names)
 
 
 def stray_trips(trips: DataFrame) -> DataFrame:

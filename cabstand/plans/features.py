@@ -12,8 +12,8 @@ from cabstand.operators import feature_stats
 from cabstand.operators.splits import exact_split, train_rows
 from cabstand.operators.training_rows import features_and_label, label_readings, labelled_dataset
 from cabstand.plans import sql
-from cabstand.schemas import DOUBLE, LABEL, LONG, STRING, SURCHARGE, layout
-from cabstand.session import new_workspace, small_table
+from cabstand.schemas import DOUBLE, FEATURES, LABEL, LONG, STRING, SURCHARGE, layout
+from cabstand.session import cached, new_workspace, small_table
 from cabstand.sources.tables import load_table, table_path
 
 NUMERIC_COLUMNS = (SURCHARGE, "duration")
@@ -99,7 +99,8 @@ PREPROCESS_JOB_SQL = f"WITH {sql.TRAINING_ROWS} SELECT * FROM labelled"
 
 def numeric_feature_stats(spark: SparkSession, tables: str) -> DataFrame:
     """The exact median, and the mean and scale after filling, of the surcharge and the duration."""
-    stats = feature_stats.numeric_stats(_numeric_columns(spark, tables), NUMERIC_COLUMNS)
+    with cached(_numeric_columns(spark, tables)) as rows:
+        stats = feature_stats.numeric_stats(rows, NUMERIC_COLUMNS)
     return small_table(spark, ({"feature": name, **asdict(stats[name])} for name in stats), NUMERIC_STATS)
 
 
@@ -134,8 +135,8 @@ SELECT feature, category, slot, row_count FROM slots JOIN features USING (place)
 
 def impute_features(spark: SparkSession, tables: str) -> DataFrame:
     """The training table with medians and modes in its gaps."""
-    rows = features_and_label(load_table(spark, tables, "training_rows"))
-    return FeatureTransformer.fit(rows, [SURCHARGE, LABEL]).fill(rows)
+    with cached(features_and_label(load_table(spark, tables, "training_rows"))) as rows:
+        return FeatureTransformer.fit(rows, [SURCHARGE, LABEL]).fill(rows)
 
 
 IMPUTE_FEATURES_SQL = f"""
@@ -157,9 +158,9 @@ def feature_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
     This describes the data. A model must learn from :func:`holdout_feature_vectors` instead.
     """
-    rows = features_and_label(load_table(spark, tables, "training_rows"))
     path = f"{new_workspace(spark)}/{TRANSFORMER}"
-    FeatureTransformer.fit(rows, [SURCHARGE, LABEL]).save(spark, path)
+    with cached(features_and_label(load_table(spark, tables, "training_rows"))) as rows:
+        FeatureTransformer.fit(rows, [SURCHARGE, LABEL]).save(spark, path)
     encoded = FeatureTransformer.load(spark, path).encode(rows)
     return encoded.selectExpr(
         "row_id", "scaled[0] AS surcharge_scaled", "scaled[1] AS duration_scaled", "hot_slots", "width"
@@ -176,7 +177,8 @@ FROM readings JOIN hot USING (row_id)"""
 def holdout_feature_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Labelled rows encoded without leakage: fitted on the train side alone, and without the label."""
     rows = labelled_dataset(load_table(spark, tables, "training_rows"))
-    encoded = FeatureTransformer.fit(train_rows(rows)).encode(rows)
+    with cached(train_rows(rows).select(*FEATURES)) as train:
+        encoded = FeatureTransformer.fit(train).encode(rows)
     return encoded.selectExpr("row_id", "split", "scaled[0] AS surcharge_scaled", "hot_slots", "width")
 
 

@@ -53,7 +53,7 @@ def read_published_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_parts(extract: DataFrame, folder: str) -> None:
-    numbered = number_rows(extract, "service_date", EXTRACT_KEYS, "row_index")
+    numbered = number_rows(extract, ["service_date"], EXTRACT_KEYS, "row_index")
     tasks = int(extract.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         numbered.withColumn("part", F.floor(F.col("row_index") / ROWS_PER_FILE))

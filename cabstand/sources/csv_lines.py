@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.csv_fields import has_value, header_names, parse_field, unpadded
+from cabstand.functions.csv_fields import has_value, header_names, parse_field, split_fields, unpadded
 from cabstand.operators.lookups import lookup_join
 from cabstand.schemas import PICKUP, QUARANTINE
 from cabstand.sources.file_kinds import FileKind
@@ -28,41 +28,34 @@ def check_lines(lines: DataFrame, kind: FileKind, columns: Sequence[str] | None
     Only ``columns`` are read, by default all, so a fault elsewhere in a line does not reject it. A file is
     readable if its header names the pickup time. The text of a good line is not kept.
     """
-    fields = [field for field in kind.columns if columns is None or field.name in columns]
-    names = [field.name for field in fields]
-    line = F.col("line")
-    split = lookup_join(lines, _layouts(lines, names), ["file_path"], "left").withColumns(
-        {
-            "role": F.when(F.col("is_header"), HEADER).when(unpadded(line) == "", BLANK).otherwise(DATA),
-            "fields": F.split(line, ","),
-        }
-    )
-    typed = split.withColumns(
-        {f"{name}_text": unpadded(F.get("fields", F.col(f"{name}_position"))) for name in names}
-    ).withColumns({field.name: parse_field(F.col(f"{field.name}_text"), field.dataType) for field in fields})
-
-    is_data = F.col("role") == DATA
-    complete = F.size("fields") == F.col("field_count")
-    first_invalid = F.coalesce(
-        *(F.when(F.isnull(name) & has_value(F.col(f"{name}_text")), name) for name in names)
-    )
-    reason = (
-        F.when(F.isnull("field_count"), UNREADABLE_FILE)
-        .when(is_data & ~complete, FIELD_COUNT)
-        .when(F.isnotnull("bad_column"), INVALID_VALUE)
-    )
-    # Filters cannot move below a generator. Without it, a filter on the reason would parse each line again.
-    judged = typed.withColumn("bad_column", F.when(is_data & complete, first_invalid)).withColumn(
-        "reason", F.explode(F.array(reason))
-    )
-    return judged.select(
-        "file_path",
-        kind.file_date(F.col("file_path")).alias("file_date"),
-        "role",
-        "reason",
-        "bad_column",
-        F.when(~is_data | F.isnotnull("reason"), line).alias("line"),
-        *names,
+    kinds = {field.name: field.dataType for field in kind.columns if columns is None or field.name in columns}
+    role = f"CASE WHEN is_header THEN '{HEADER}' WHEN content = '' THEN '{BLANK}' ELSE '{DATA}' END"
+    texts = (f"trim(get(fields, {name}_position)) AS {name}_text" for name in kinds)
+    values = (f"{parse_field(f'{name}_text', kinds[name])} AS {name}" for name in kinds)
+    faults = " ".join(f"WHEN {name} IS NULL AND {has_value(f'{name}_text')} THEN '{name}'" for name in kinds)
+    bad_column = f"if(role = '{DATA}' AND complete, CASE {faults} END, NULL)"
+    reason = f"""CASE
+        WHEN complete IS NULL THEN '{UNREADABLE_FILE}'
+        WHEN role = '{DATA}' AND NOT complete THEN '{FIELD_COUNT}'
+        WHEN bad_column IS NOT NULL THEN '{INVALID_VALUE}' END"""
+    return (
+        lookup_join(lines, _layouts(lines, kind, list(kinds)), ["file_path"], "left")
+        .selectExpr("*", f"{unpadded('line')} AS content")
+        .selectExpr("*", f"{role} AS role", f"{split_fields('content')} AS fields")
+        .selectExpr("*", "array_size(fields) = field_count AS complete", *texts)
+        .selectExpr("*", *values)
+        # Filters cannot move below a generator. Without it, a filter on the reason would parse lines again.
+        .selectExpr("*", f"explode(array({bad_column})) AS bad_column")
+        .selectExpr("*", f"{reason} AS reason")
+        .select(
+            "file_path",
+            F.coalesce("file_date", kind.file_date(F.col("file_path"))).alias("file_date"),
+            "role",
+            "reason",
+            "bad_column",
+            F.expr(f"if(role = '{DATA}' AND reason IS NULL, NULL, line) AS line"),
+            *kinds,
+        )
     )
 
 
@@ -77,11 +70,13 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reason")).select(QUARANTINE.names)
 
 
-def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each readable file's number of fields, and the position of each column, or -1 if it is absent."""
-    headers = lines.where("is_header").select("file_path", header_names(F.col("line")).alias("names"))
-    return headers.where(F.array_contains("names", PICKUP)).selectExpr(
-        "file_path",
-        "size(names) AS field_count",
-        *(f"CAST(array_position(names, '{name}') AS INT) - 1 AS {name}_position" for name in columns),
+def _layouts(lines: DataFrame, kind: FileKind, columns: Sequence[str]) -> DataFrame:
+    """Each readable file's date, number of fields, and position of each column, or -1 if it is absent."""
+    positions = (f"int(array_position(names, '{name}')) - 1 AS {name}_position" for name in columns)
+    return (
+        lines.where("is_header")
+        .selectExpr("file_path", f"{header_names('line')} AS names")
+        .where(F.array_contains("names", PICKUP))
+        .selectExpr("file_path", "size(names) AS field_count", *positions)
+        .withColumn("file_date", kind.file_date(F.col("file_path")))
     )

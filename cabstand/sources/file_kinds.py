@@ -21,7 +21,7 @@ class FileKind:
     def file_date(self, path: Column) -> Column:
         """The date in a file's name, or the first of its month; null for other names and unreal dates."""
         written = F.regexp_extract(F.substring_index(path, "/", -1), rf"\A{self.name_pattern}\z", 1)
-        return F.translate(written, "_", "-").try_cast("date")
+        return F.replace(written, F.lit("_"), F.lit("-")).try_cast("date")
 
     def file_dates(self, dates: DateRange) -> DateRange:
         """The dates in the names of the files that hold the rows of ``dates``."""

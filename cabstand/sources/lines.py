@@ -26,7 +26,8 @@ def read_lines(
 
     path = F.col("_metadata.file_path")
     # A predicate on file metadata prunes the listing, so files that are not wanted are never opened.
-    text = spark.read.text(source, lineSep="\n", recursiveFileLookup=True).where(_wanted(path, kind, dates))
+    wanted = _wanted(whole_file_path(path), kind, dates)
+    text = spark.read.text(source, lineSep="\n", recursiveFileLookup=True).where(wanted)
     block_start = F.col("_metadata.file_block_start")
     opens_block = F.arrow_udf(_differs_from_previous, BOOLEAN).asNondeterministic()
     marked = text.select(
