@@ -49,6 +49,7 @@ JOBS = (
     messages.save_vocabulary,
     messages.train_spam_classifier,
     trips.follow_trip_files,
+    trips.follow_daily_results,
     trips.follow_vendor_items,
     trips.follow_zone_activity,
     trips.follow_trip_extract,

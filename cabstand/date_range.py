@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ONE_DAY = timedelta(days=1)
@@ -40,10 +40,16 @@ class DateRange:
         """This range widened to the months that it touches."""
         return DateRange(self.start and self.start.replace(day=1), self.end and month_end(self.end))
 
-    def days_of(self, month: date) -> list[date]:
-        """The dates of ``month`` that lie in this range."""
-        days = (month.replace(day=number + 1) for number in range(month_end(month).day))
-        return [day for day in days if day in self]
-
 
 ALL_DATES = DateRange()
+
+
+def days_in_months(rows: DataFrame, date_column: str, within: DateRange = ALL_DATES) -> list[date]:
+    """In order, the dates of every month that occurs in ``date_column``, as far as they lie ``within``.
+
+    Only the distinct months are collected, and the calendar bounds their number.
+    """
+    day = F.col(date_column)
+    found = rows.where(within.whole_months().covers(day)).select(F.trunc(day, "month")).distinct().collect()
+    days = (month + ONE_DAY * offset for (month,) in sorted(found) for offset in range(month_end(month).day))
+    return [day for day in days if day in within]

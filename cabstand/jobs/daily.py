@@ -1,5 +1,6 @@
 """The three daily results, computed from the trip table: for one scheduled day or for any span of history."""
 
+from collections.abc import Container, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabstand.date_range import ALL_DATES, ONE_DAY, DateRange
+from cabstand.date_range import ALL_DATES, ONE_DAY, DateRange, days_in_months
 from cabstand.functions.dates import day_and_month
 from cabstand.operators.extracts import trip_extract
 from cabstand.operators.trips import dated_trips
@@ -20,6 +21,8 @@ from cabstand.sinks.results import write_result
 from cabstand.sources.tables import read_parquet
 from cabstand.storage import Storage
 
+CALENDAR = layout(service_date=DATE)
+
 
 class MissingInput(LookupError):
     """The month that a scheduled run needs has not been delivered."""
@@ -44,9 +47,8 @@ class DailyResults:
             table("extracts", EXTRACT, order=EXTRACT_KEYS),
         )
 
-    def recompute(self, trips: DataFrame, dates: DateRange) -> None:
-        """Replace all three results of ``dates``. A date that no longer has rows is emptied."""
-        dated = dated_trips(trips, dates)
+    def recompute(self, dated: DataFrame, dates: Container[date]) -> None:
+        """Replace the results of ``dates`` from all their trips. A date that no longer has rows is emptied."""
         self.vendor_means.replace(vendor_daily_mean(dated), dates)
         self.zone_activity.replace(zone_daily_activity(dated), dates)
         self.extracts.replace(trip_extract(dated), dates)
@@ -59,10 +61,12 @@ class DailyResults:
         figures = vendors.union(zones).union(extract).toDF("result", "item", "value")
         return figures.select(F.lit(day).alias("service_date"), "*")
 
-    def sizes_of(self, calendar: DataFrame) -> DataFrame:
-        """How much is stored for each ``service_date`` of ``calendar``, with zeros for empty dates."""
+    def sizes_of(self, days: Iterable[date]) -> DataFrame:
+        """How much is stored for each of ``days``, with zeros for empty dates."""
+        days = set(days)
+        calendar = small_table(self.extracts.spark, ({"service_date": day} for day in days), CALENDAR)
         vendors, zones, extracts = (
-            table.read().groupBy("service_date")
+            table.read(days).groupBy("service_date")
             for table in (self.vendor_means, self.zone_activity, self.extracts)
         )
         for sizes in (
@@ -84,7 +88,7 @@ def run_daily(spark: SparkSession, trips: str, output: str, logical_date: date)
     if table.where(F.col("source_month") == F.lit(day.replace(day=1))).isEmpty():
         raise MissingInput(f"{trips} holds no trips of {day:%Y-%m}, which the run for {day} needs")
     results = DailyResults.at(spark, output)
-    results.recompute(table, DateRange(day, day))
+    results.recompute(dated_trips(table, DateRange(day, day)), [day])
     return results.figures_of(day)
 
 
@@ -102,20 +106,17 @@ def backfill(
     same ``run_id`` it also skips the steps that had finished.
     """
     table, results, storage = read_parquet(spark, trips, TRIPS), DailyResults.at(spark, output), Storage(spark)
-    delivered = table.select("source_month").where(dates.whole_months().covers(F.col("source_month")))
-    months = sorted(row.source_month for row in delivered.distinct().collect())
-
-    cuts = months[months_per_step::months_per_step]
+    days = days_in_months(table, "source_month", dates)
+    cuts = sorted({day.replace(day=1) for day in days})[months_per_step::months_per_step]
     for start, end in zip([dates.start, *cuts], [*(cut - ONE_DAY for cut in cuts), dates.end]):
         marker = f"{output}/_backfills/{run_id}/{start or 'first'}_{end or 'last'}"
         if run_id and storage.exists(marker):
             continue
-        results.recompute(table, DateRange(start, end))
+        step = DateRange(start, end)
+        results.recompute(dated_trips(table, step), step)
         if run_id:
             storage.write_bytes(marker, b"")
-
-    days = ({"service_date": day} for month in months for day in dates.days_of(month))
-    return results.sizes_of(small_table(spark, days, layout(service_date=DATE)))
+    return results.sizes_of(days)
 
 
 def publish_on_time_means(spark: SparkSession, trips: str, output: str, dates: DateRange = ALL_DATES) -> None:

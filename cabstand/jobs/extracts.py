@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.date_range import ALL_DATES, DateRange
+from cabstand.date_range import ALL_DATES, DateRange, days_in_months
 from cabstand.jobs.ingest import trips_of
 from cabstand.operators.extracts import trip_extract
 from cabstand.operators.file_audits import extract_calendar
@@ -32,8 +32,7 @@ def publish_trip_extracts(
     lines = read_lines(spark, source, MONTHLY_TRIP_FILES, dates)
     with screened(lines, MONTHLY_TRIP_FILES, quarantine_path(folder)) as checked:
         readable = checked.where((F.col("role") == HEADER) & F.isnull("reason"))
-        months = [row.file_date for row in readable.select("file_date").distinct().collect()]
-        days = [day for month in sorted(months) for day in dates.days_of(month)]
+        days = days_in_months(readable, "file_date", dates)
         publish_extracts(trip_extract(dated_trips(trips_of(checked), dates)), folder, days)
     return read_published_extracts(spark, folder)
 

@@ -5,7 +5,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.date_range import ALL_DATES, DateRange
+from cabstand.date_range import ALL_DATES, DateRange, days_in_months
 from cabstand.operators.file_audits import file_inventory
 from cabstand.operators.trips import keyed_trips, with_service_date
 from cabstand.schemas import INGESTED_TRIPS, KEYED_TRIPS, TRIPS
@@ -35,7 +35,8 @@ def validate_trip_files(
     """Quarantine what an ingest would turn away, without loading anything, and return the quarantine."""
     lines = read_lines(spark, source, MONTHLY_TRIP_FILES, dates)
     table = quarantine_table(spark, quarantine)
-    table.reload_files(rejected_lines(check_lines(lines, MONTHLY_TRIP_FILES)), lines)
+    rejected = rejected_lines(check_lines(lines, MONTHLY_TRIP_FILES))
+    table.reload_files(rejected, MONTHLY_TRIP_FILES.files_of(lines))
     return table.read()
 
 
@@ -47,11 +48,11 @@ def audit_trip_files(spark: SparkSession, source: str) -> DataFrame:
 def load_keyed_trips(spark: SparkSession, trips: str, table: str) -> DataFrame:
     """Store trips by service date under a stable ``trip_id``, and return the stored table.
 
-    Trips are merged by id, so loading the same input again adds nothing. Copies are numbered within the
+    Only new ids are appended, so loading the same input again adds nothing. Copies are numbered within the
     input, which should therefore hold all that has landed so far for the months it covers.
     """
-    stored = DatedTable(spark, table, KEYED_TRIPS)
-    stored.upsert(keyed_trips(read_parquet(spark, trips, TRIPS)), ["trip_id"])
+    arrived, stored = read_parquet(spark, trips, TRIPS), DatedTable(spark, table, KEYED_TRIPS)
+    stored.insert_new(keyed_trips(arrived), ["trip_id"], {None, *days_in_months(arrived, "source_month")})
     return stored.read()
 
 

@@ -10,7 +10,7 @@ from cabstand.models.evaluation import mean_predictor_mse, saved_model_errors
 from cabstand.operators.catalogue import APPROVED, STATUSES
 from cabstand.schemas import BOOLEAN, DOUBLE, MODEL_ERRORS, SAVED_MODELS, layout
 from cabstand.session import small_table
-from cabstand.sinks.catalogue import Catalogue
+from cabstand.sinks.catalogue import Catalogue, ModelStore
 from cabstand.sources.tables import fingerprint, read_parquet
 
 log = logging.getLogger(__name__)
@@ -34,21 +34,28 @@ def register_models(
     max_mse: float | None = None,
     status: str = APPROVED,
     run_id: str | None = None,
+    model_store: str | None = None,
 ) -> DataFrame:
     """Append the saved models whose test error is within ``max_mse``, and return the decision on each.
 
     The threshold defaults to the error of always predicting the mean train label. The best model gets the
     highest version, and so is the one that serves. A retry appends nothing twice: it is recognised by its
     ``run_id``, or without one by unchanged input files and settings.
+
+    Give a ``model_store`` if the next training run will overwrite ``models``. Admitted models are copied
+    there before their packages appear, and serving reads them from there.
     """
     if status not in STATUSES:
         raise ValueError(f"The status must be one of {', '.join(STATUSES)}, not {status!r}")
     registration = run_id or fingerprint(spark, [models, dataset], group, max_mse, status)
+    saved = read_parquet(spark, models, SAVED_MODELS)
     with open_dataset(spark, dataset) as data:
         threshold = mean_predictor_mse(data.rows) if max_mse is None else max_mse
-        candidates = saved_model_errors(data.test, read_parquet(spark, models, SAVED_MODELS))
+        candidates = saved_model_errors(data.test, saved)
 
     admitted = {model.model_id: model.mse for model in candidates if passes_gate(model.mse, threshold)}
+    if model_store and admitted:
+        ModelStore(spark, model_store).add(saved.where(saved["model_id"].isin(*admitted)))
     worst_first = sorted(admitted.items(), key=lambda entry: (-entry[1], entry[0]))
     Catalogue(spark, catalogue).register(worst_first, group, status, registration)
     for model in candidates:

@@ -33,6 +33,7 @@ MODEL = "model"
 HISTORY = "history.json"
 
 PREDICTIONS = layout(row_id=LONG, duration_seconds=DOUBLE, prediction=DOUBLE)
+EPOCH_LOSSES = layout(epoch=INT, loss=DOUBLE, validation_loss=DOUBLE)
 STEP_LOSSES = layout(step=INT, train_mse=DOUBLE, test_mse=DOUBLE)
 
 
@@ -44,6 +45,11 @@ def train_duration_model(
         return _train_and_save(data, output, settings)
 
 
+def loss_history(spark: SparkSession, output: str) -> DataFrame:
+    """The losses per epoch of the training run that wrote ``output``."""
+    return small_table(spark, Storage(spark).read_json(f"{output}/{HISTORY}"), EPOCH_LOSSES)
+
+
 def evaluate_models(spark: SparkSession, models: str, dataset: str, reports: str) -> DataFrame:
     """Measure every saved model on the test set, write a JSON report for each, and return the errors."""
     with open_dataset(spark, dataset) as data:

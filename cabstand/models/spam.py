@@ -18,6 +18,9 @@ from cabstand.storage import Storage
 
 WEIGHTED_VOCABULARY = layout(VOCABULARY, weight=DOUBLE)
 
+# Multiples of a power of two add up exactly in any order, so equal texts get exactly equal probabilities.
+WEIGHT_STEP = 2.0**-32
+
 
 @dataclass(frozen=True)
 class SpamClassifier:
@@ -33,7 +36,8 @@ class SpamClassifier:
         in_spam, in_other = F.col("in_spam") + 1, F.col("occurrences") - F.col("in_spam") + 1
         whole_vocabulary = Window.partitionBy()
         spam_rate, other_rate = (count / F.sum(count).over(whole_vocabulary) for count in (in_spam, in_other))
-        weighted = counts.select(*VOCABULARY.names, F.log(spam_rate / other_rate).alias("weight"))
+        weight = F.rint(F.log(spam_rate / other_rate) / WEIGHT_STEP) * WEIGHT_STEP
+        weighted = counts.select(*VOCABULARY.names, weight.alias("weight"))
         spam, other = messages.agg(F.count_if(F.col("spam") == 1), F.count_if(F.col("spam") == 0)).first()
         return cls(weighted, math.log((spam + 1) / (other + 1)))
 

@@ -32,16 +32,18 @@ log = logging.getLogger(__name__)
 ROWS_PER_SHARD_RATIO = 1500
 MAX_SHARD_ROWS = 5_000_000
 
-# Averaging k shards divides the noise by sqrt(k), so each may step that much further, up to this factor.
-MAX_RATE_GAIN = 3.0
+# Averaging k shards divides the noise by sqrt(k), so each may step that much further. But shards also drift
+# apart with the square root of their steps, until their average is worse than any one of them. The rate is
+# held to the drift that this many steps cause at the plain rate.
+DRIFT_STEPS = 2000
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """``encoded`` feeds the network the one-hot encoding instead of the seven plain features.
 
-    ``learning_rate`` is the mean over training: the rate starts at twice that and falls to zero, so that a
-    day-long label in one of the last batches cannot throw the weights off.
+    ``learning_rate`` is adjusted to the number and length of the shards. The rate starts at twice that and
+    falls to zero, so that a day-long label in one of the last batches cannot throw the weights off.
     """
 
     encoded: bool = True
@@ -132,8 +134,9 @@ def _run_epoch(
     train: DataFrame, model: DurationModel, scales: _Scales, start: Adam, settings: TrainingSettings, epoch: int
 ) -> tuple[Adam, float]:
     shards = shard_count(scales.rows)
-    peak_rate = 2 * settings.learning_rate * min(math.sqrt(shards), MAX_RATE_GAIN)
     rows_per_shard = scales.rows / shards
+    gain = math.sqrt(min(shards, DRIFT_STEPS * settings.batch_size / rows_per_shard))
+    peak_rate = 2 * settings.learning_rate * gain
 
     def train_shard(batches: Iterator[LabelledBatch]) -> np.ndarray:
         adam = Adam(start.state.copy(), start.steps)

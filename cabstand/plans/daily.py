@@ -176,13 +176,7 @@ calendar AS (
     SELECT unnest(generate_series(source_month, last_day(source_month), INTERVAL 1 DAY))::DATE AS today
     FROM (SELECT DISTINCT source_month FROM trips)
 )
-SELECT today AS service_date,
-    (SELECT count(*) FROM vendor_means WHERE service_date = today) AS vendor_rows,
-    (SELECT count(*) FROM zone_activity WHERE service_date = today) AS zone_rows,
-    (SELECT coalesce(sum(count), 0)::BIGINT FROM zone_activity WHERE service_date = today) AS zone_trips,
-    (SELECT count(*) FROM extracts WHERE service_date = today) AS extract_rows,
-    (SELECT coalesce(sum(counts), 0)::BIGINT FROM extracts WHERE service_date = today) AS extract_trips
-FROM calendar"""
+{sql.RESULT_SIZES}"""
 
 
 def late_trip_refresh(spark: SparkSession, tables: str) -> DataFrame:

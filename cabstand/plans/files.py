@@ -111,19 +111,34 @@ SELECT folder, file_date AS extract_date,
 FROM counted"""
 
 
-def extract_training_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """All published extract rows with the hours and the duration label that preprocessing expects."""
-    rows = extracts.build_training_table(spark, table_path(tables, "extract_lines"), new_workspace(spark))
-    numeric = rows.withColumn(SURCHARGE, F.col(SURCHARGE).cast("double"))
-    return numeric.select(*FEATURES, LABEL, "duration", "counts")
-
-
-EXTRACT_TRAINING_ROWS_SQL = f"""
-WITH {sql.EXTRACT_FILES}
-SELECT day, pulocationid, dolocationid, month, improvement_surcharge::DOUBLE AS improvement_surcharge,
+_TRAINING_COLUMNS_SQL = f"""
+    day, pulocationid, dolocationid, month, improvement_surcharge::DOUBLE AS improvement_surcharge,
     hour(tpep_pickup_datetime)::INT AS pickup_hour, hour(tpep_dropoff_datetime)::INT AS dropoff_hour,
     {sql.TRIP_SECONDS} AS duration_seconds,
     floor(duration_seconds / 86400)::BIGINT || if(duration_seconds < 0, ' days +', ' days ')
         || (TIME '00:00:00' + to_seconds(duration_seconds % 86400)) AS duration,
-    counts
-FROM good"""
+    counts"""
+
+
+def extract_training_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """All published extract rows with the hours and the duration label that preprocessing expects."""
+    return _training_rows(spark, table_path(tables, "extract_lines"))
+
+
+EXTRACT_TRAINING_ROWS_SQL = f"WITH {sql.EXTRACT_FILES} SELECT {_TRAINING_COLUMNS_SQL} FROM good"
+
+
+def trip_files_to_training_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """The training rows that monthly files lead to, by way of real extract files in a folder."""
+    folder = f"{new_workspace(spark)}/extracts"
+    extracts.publish_trip_extracts(spark, table_path(tables, "trip_lines"), folder)
+    return _training_rows(spark, folder)
+
+
+TRIP_FILES_TO_TRAINING_ROWS_SQL = f"WITH {sql.monthly_files()} SELECT {_TRAINING_COLUMNS_SQL} FROM extracts"
+
+
+def _training_rows(spark: SparkSession, source: str) -> DataFrame:
+    rows = extracts.build_training_table(spark, source, new_workspace(spark))
+    numeric = rows.withColumn(SURCHARGE, F.col(SURCHARGE).cast("double"))
+    return numeric.select(*FEATURES, LABEL, "duration", "counts")

@@ -47,6 +47,13 @@ def duration_model_job(spark: SparkSession, tables: str) -> DataFrame:
     return training.run_duration_workflow(spark, table_path(tables, "training_rows"), new_workspace(spark))
 
 
+def duration_loss_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The training and validation loss of the encoded network after each epoch."""
+    output = new_workspace(spark)
+    training.train_duration_model(spark, table_path(tables, "training_rows"), output)
+    return training.loss_history(spark, output)
+
+
 def trips_to_duration_model(spark: SparkSession, tables: str) -> DataFrame:
     """Every extract row with the prediction of a network trained straight from the trips."""
     scored = training.train_from_trips(spark, table_path(tables, "trips"), new_workspace(spark))

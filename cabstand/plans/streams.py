@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.jobs.daily import DailyResults
 from cabstand.jobs.ingest import ingested_trips
 from cabstand.plans import sql
 from cabstand.plans.daily import TRIP_EXTRACT_SQL, ZONE_DAILY_ACTIVITY_SQL
@@ -39,6 +40,19 @@ SELECT file_path, source_month, count(*) AS trip_count, count(*) - count(service
 FROM booked GROUP BY ALL"""
 
 
+def stream_daily_results(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each daily result is stored for each date with trips, once all files have arrived."""
+    feed, output = _feed(spark, tables, "trip_lines"), new_workspace(spark)
+    table = ingested_trips(spark, f"{output}/trips")
+    trips.follow_daily_results(spark, feed, table.path, output).awaitTermination()
+    return DailyResults.at(spark, output).sizes_of(day for day in table.stored_dates() if day)
+
+
+STREAM_DAILY_RESULTS_SQL = f"""
+WITH {sql.monthly_files()}, calendar AS (SELECT DISTINCT service_date AS today FROM dated)
+{sql.RESULT_SIZES}"""
+
+
 def stream_vendor_items(spark: SparkSession, tables: str) -> DataFrame:
     """The vendor store once all trips have arrived."""
     store = copy_of_vendor_store(spark, tables)

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -61,8 +62,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if level.useMemory or level.useDisk:
         yield rows
         return
+    # Without this, a small aggregate would be cached as hundreds of tiny partitions.
+    with temporary_settings(rows.sparkSession, {COALESCE_CACHED_SETTING: "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

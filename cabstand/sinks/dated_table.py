@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabstand.date_range import days_in_months
 from cabstand.operators.lookups import lookup_join
-from cabstand.session import cached, small_table
-from cabstand.sources.tables import read_if_written
+from cabstand.session import cached, checkpoint, small_table
 from cabstand.storage import STAGING, Storage
 
 # Spark's folder name for a null partition value.
@@ -39,13 +39,14 @@ class DatedTable:
     order: Sequence[str] = ()
     summary: bool = False
 
-    def read(self, dates: Sequence[date | None] | None = None) -> DataFrame:
-        """The rows of ``dates``, by default all. A table that was never written is empty."""
-        rows = read_if_written(self.spark, self.path, self.schema, self.file_format, **self._options)
-        if dates is None:
-            return rows
-        day = F.col(self.date_column)
-        return rows.where(day.isin([value for value in dates if value]) | (day.isNull() & (None in dates)))
+    def read(self, dates: Container[date | None] | None = None) -> DataFrame:
+        """The rows of ``dates``, by default all. Folders of other dates are not even listed."""
+        stored = [day for day in self.stored_dates() if dates is None or day in dates]
+        if not stored:
+            return small_table(self.spark, [], self.schema)
+        folders = [self.path] if dates is None else [self._folder(day) for day in stored]
+        rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path, **self._options)
+        return rows.select(self.schema.names)
 
     def stored_dates(self) -> list[date | None]:
         """The dates that have a folder, even an emptied one."""
@@ -106,15 +107,22 @@ class DatedTable:
                 kept = self.read(dates).join(rows, list(keys), "left_anti")
                 self.rewrite(kept.unionByName(rows.select(self.schema.names)), dates)
 
+    def insert_new(self, rows: DataFrame, keys: Sequence[str], dates: Container[date | None]) -> None:
+        """Append those of ``rows`` whose ``keys`` are not stored yet. All of them must lie within ``dates``."""
+        self.recover()
+        self.append(rows.join(self.read(dates), list(keys), "left_anti"))
+
     def reload_files(self, rows: DataFrame, files: DataFrame) -> None:
         """Store ``rows`` in place of everything that came earlier from a ``file_path`` in ``files``.
 
-        Rows of new files are simply appended. Only dates that hold rows of a reloaded file are rewritten.
+        A file's rows are undated or lie in the month of its ``file_date``, so only those dates are searched.
+        Dates that hold rows of a reloaded file are rewritten; rows of new files are simply appended.
         """
         self.recover()
         if self.stored_dates():
-            paths = files.select("file_path").distinct()
-            dates = self.dates_in(lookup_join(self.read(), paths, ["file_path"], "left_semi"))
+            arrived = checkpoint(files.select("file_path", "file_date").distinct())
+            paths, within_reach = arrived.select("file_path"), {None, *days_in_months(arrived, "file_date")}
+            dates = self.dates_in(lookup_join(self.read(within_reach), paths, ["file_path"], "left_semi"))
             if dates:
                 self.rewrite(lookup_join(self.read(dates), paths, ["file_path"], "left_anti"), dates)
         self.append(rows)

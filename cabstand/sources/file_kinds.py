@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,10 @@ class FileKind:
         written = F.regexp_extract(F.substring_index(path, "/", -1), rf"\A{self.name_pattern}\z", 1)
         return F.replace(written, F.lit("_"), F.lit("-")).try_cast("date")
 
+    def files_of(self, lines: DataFrame) -> DataFrame:
+        """The distinct ``file_path`` and ``file_date`` of ``lines``."""
+        return lines.select("file_path").distinct().withColumn("file_date", self.file_date(F.col("file_path")))
+
     def file_dates(self, dates: DateRange) -> DateRange:
         """The dates in the names of the files that hold the rows of ``dates``."""
         return dates.whole_months() if self.monthly else dates

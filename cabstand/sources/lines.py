@@ -21,13 +21,19 @@ def read_lines(
     spark: SparkSession, source: str, kind: FileKind | None = None, dates: DateRange = ALL_DATES
 ) -> DataFrame:
     """The lines of the files of ``kind`` that hold ``dates``, or of all files if no kind is given."""
-    if _is_line_table(source):
+    if is_line_table(source):
         return from_numbered_lines(read_parquet(spark, source, FILE_LINES), kind, dates)
+    return from_text_files(spark, [source], kind, dates)
 
+
+def from_text_files(
+    spark: SparkSession, paths: list[str], kind: FileKind | None = None, dates: DateRange = ALL_DATES
+) -> DataFrame:
+    """Like :func:`read_lines`, from the text files at or under ``paths``."""
     path = F.col("_metadata.file_path")
     # A predicate on file metadata prunes the listing, so files that are not wanted are never opened.
     wanted = _wanted(whole_file_path(path), kind, dates)
-    text = spark.read.text(source, lineSep="\n", recursiveFileLookup=True).where(wanted)
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(wanted)
     block_start = F.col("_metadata.file_block_start")
     opens_block = F.arrow_udf(_differs_from_previous, BOOLEAN).asNondeterministic()
     marked = text.select(
@@ -51,13 +57,14 @@ def from_numbered_lines(
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:
     """The distinct ``file_path`` of everything in a source. No line is read."""
-    if _is_line_table(source):
+    if is_line_table(source):
         return read_parquet(spark, source, FILE_LINES).select("file_path").distinct()
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
     return listing.select(whole_file_path(F.col("_metadata.file_path")).alias("file_path")).distinct()
 
 
-def _is_line_table(source: str) -> bool:
+def is_line_table(source: str) -> bool:
+    """Whether ``source`` is a table of lines instead of a folder of text files."""
     return source.rstrip("/").endswith(".parquet")
 
 

@@ -77,7 +77,7 @@ class Storage:
         """A new folder under ``parent`` that readers do not see.
 
         It is removed when the block succeeds. After a failure it stays, because it may hold the only copy
-        of rows that a restart needs. This is the only place where the library removes anything.
+        of rows that a restart needs.
         """
         folder = f"{parent}/{STAGING}/{uuid.uuid4().hex}"
         system, location = self._locate(folder)

@@ -1,14 +1,24 @@
-"""A folder in which Parquet files keep arriving, read as a stream with saved progress."""
+"""A folder in which files keep arriving, read as a stream with saved progress."""
 
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import BinaryType, StructType, TimestampType
 
+from cabstand.schemas import FILE_LINES, LONG, STRING, layout
 from cabstand.session import temporary_settings
+from cabstand.sources.file_kinds import FileKind, whole_file_path
+from cabstand.sources.lines import from_numbered_lines, from_text_files, is_line_table
+
+# What Spark's binary file source offers. Only the path is used, so no content is read.
+FILE_LISTING = layout(path=STRING, modificationTime=TimestampType(), length=LONG, content=BinaryType())
+
+# A batch of CSV files is opened by name. Files beyond this many wait for the next batch.
+MAX_LISTED_FILES = 10_000
 
 
 @dataclass(frozen=True)
@@ -27,12 +37,33 @@ class Feed:
     interval: str | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The stream of rows. Files are never ignored for their age."""
-        reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        """The rows of arriving Parquet files."""
         # A stream's path must be a folder or a pattern. As a pattern, ``{name.parquet}`` may be a file too.
-        return reader.parquet(re.sub(r"[^/]+\.parquet$", r"{\g<0>}", self.source))
+        pattern = re.sub(r"[^/]+\.parquet$", r"{\g<0>}", self.source)
+        return _reader(spark, schema, self.files_per_batch).parquet(pattern)
+
+    def start_on_lines(
+        self, spark: SparkSession, kind: FileKind, handle: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Start passing the lines of arriving files of ``kind`` to ``handle``, whole files at a time.
+
+        The source is a folder that CSV files are moved into once they are complete, or a table in which
+        each file's lines arrive together. Spark does not notice a file that is replaced under its old name;
+        load that one with the batch job.
+        """
+        if is_line_table(self.source):
+            rows = self.read(spark, FILE_LINES)
+            return self.start(rows, lambda lines, batch: handle(from_numbered_lines(lines, kind), batch))
+
+        def open_files(files: DataFrame, batch: int) -> None:
+            paths = [row.path for row in files.distinct().collect()]
+            if paths:
+                handle(from_text_files(spark, paths, kind), batch)
+
+        listing = _reader(spark, FILE_LISTING, self.files_per_batch or MAX_LISTED_FILES)
+        path = whole_file_path(F.col("path"))
+        files = listing.load(self.source, "binaryFile", recursiveFileLookup=True)
+        return self.start(files.where(kind.file_date(path).isNotNull()).select(path.alias("path")), open_files)
 
     def start(
         self,
@@ -47,3 +78,9 @@ class Feed:
         # A query copies the session's settings as it starts.
         with temporary_settings(stream.sparkSession, settings or {}):
             return writer.start(checkpointLocation=self.progress)
+
+
+def _reader(spark: SparkSession, schema: StructType, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark skips files that are a week older than the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

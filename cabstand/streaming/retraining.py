@@ -14,14 +14,13 @@ from cabstand.models.evaluation import mean_predictor_mse, measure_models
 from cabstand.models.training import TrainingSettings, train_network
 from cabstand.operators.catalogue import APPROVED, serving_packages
 from cabstand.operators.training_rows import labelled_dataset, training_table
-from cabstand.schemas import BOOLEAN, DATE, DOUBLE, FILE_LINES, LONG, STRING, TRAINING_ROWS, layout
+from cabstand.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TRAINING_ROWS, layout
 from cabstand.session import cached, small_table
 from cabstand.sinks.catalogue import Catalogue, ModelStore
 from cabstand.sinks.dated_table import DatedTable
 from cabstand.sinks.quarantine import screened
 from cabstand.sinks.results import write_result
 from cabstand.sources.file_kinds import EXTRACT_FILES
-from cabstand.sources.lines import from_numbered_lines
 from cabstand.sources.tables import digest, read_if_written
 from cabstand.streaming.feed import Feed
 
@@ -60,8 +59,7 @@ def follow_extracts_and_retrain(
     table = DatedTable(spark, f"{output}/training_rows", TRAINING_TABLE, "extract_date")
     promotion = _Promotion(Catalogue(spark, catalogue), ModelStore(spark, models), group)
 
-    def retrain(arrived: DataFrame, batch: int) -> None:
-        lines = from_numbered_lines(arrived, EXTRACT_FILES)
+    def retrain(lines: DataFrame, batch: int) -> None:
         with screened(lines, EXTRACT_FILES, f"{output}/quarantine") as checked:
             rows = extract_rows_of(checked)
             table.reload_files(training_table(rows), checked)
@@ -73,7 +71,7 @@ def follow_extracts_and_retrain(
             decision = promotion.consider(model, data, digest(feed.progress, batch))
         write_result(small_table(spark, [decision], RETRAINING_LOG).drop("batch"), output, f"log/batch={batch}")
 
-    return feed.start(feed.read(spark, FILE_LINES), retrain)
+    return feed.start_on_lines(spark, EXTRACT_FILES, retrain)
 
 
 def retraining_log(spark: SparkSession, output: str) -> DataFrame:

@@ -9,19 +9,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cabstand.jobs.ingest import load_trip_lines
+from cabstand.date_range import days_in_months
+from cabstand.jobs.daily import DailyResults
+from cabstand.jobs.ingest import ingested_trips, load_trip_lines
 from cabstand.models.duration import newest_model
 from cabstand.models.evaluation import errors_by_date
 from cabstand.operators.extracts import merge_extract_rows, trip_extract
 from cabstand.operators.items import vendor_items
 from cabstand.operators.vendors import vendor_daily_mean
 from cabstand.operators.zones import zone_daily_activity
-from cabstand.schemas import DAILY_MODEL_ERRORS, EXTRACT, FILE_LINES, SAVED_MODELS, TRIPS, ZONE_ACTIVITY
+from cabstand.schemas import DAILY_MODEL_ERRORS, EXTRACT, SAVED_MODELS, TRIPS, ZONE_ACTIVITY
 from cabstand.session import cached
 from cabstand.sinks.dated_table import DatedTable
 from cabstand.sinks.keyed_store import KeyedStore, vendor_store
 from cabstand.sources.file_kinds import MONTHLY_TRIP_FILES
-from cabstand.sources.lines import from_numbered_lines
 from cabstand.sources.tables import read_parquet
 from cabstand.streaming.feed import Feed
 
@@ -30,12 +31,20 @@ SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
 
 
 def follow_trip_files(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
-    """Load monthly files into the trip table as their lines arrive. A file's lines must arrive together."""
+    """Load monthly files into the trip table as they arrive. A replayed file replaces its own rows."""
+    return feed.start_on_lines(spark, MONTHLY_TRIP_FILES, lambda lines, _: load_trip_lines(lines, table))
 
-    def load(lines: DataFrame, _: int) -> None:
-        load_trip_lines(from_numbered_lines(lines, MONTHLY_TRIP_FILES), table)
 
-    return feed.start(feed.read(spark, FILE_LINES), load)
+def follow_daily_results(spark: SparkSession, feed: Feed, table: str, output: str) -> StreamingQuery:
+    """Load monthly files as they arrive, and recompute the three daily results of the months they touch."""
+    trips, results = ingested_trips(spark, table), DailyResults.at(spark, output)
+
+    def refresh(lines: DataFrame, _: int) -> None:
+        load_trip_lines(lines, table)
+        days = set(days_in_months(MONTHLY_TRIP_FILES.files_of(lines), "file_date"))
+        results.recompute(trips.read(days), days)
+
+    return feed.start_on_lines(spark, MONTHLY_TRIP_FILES, refresh)
 
 
 def follow_vendor_items(spark: SparkSession, feed: Feed, store: str) -> StreamingQuery:

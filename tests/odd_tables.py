@@ -208,6 +208,7 @@ TEXTS = [
     "cafés Éé éé 你好 Привет 🙂🙂",
     "aa bb\tzz\r\naa bb​zz",
     "aa " * 59 + "bb zz late",
+    "a\U00020000" * 20_000,
     "",
     " ",
     None,

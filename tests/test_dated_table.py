@@ -47,14 +47,14 @@ def test_upsert_replaces_equal_keys_only(table, frame):
 
 def test_a_new_file_is_appended_without_rewriting(table, frame):
     before, rows = data_files(table.path), frame([(jan(1), "d", 6)])
-    table.reload_files(rows, rows)
+    table.reload_files(rows, rows.withColumnRenamed("service_date", "file_date"))
     assert_same_rows(table.read(), [*STORED, (jan(1), "d", 6)])
     assert before.items() < data_files(table.path).items()
 
 
 def test_a_reloaded_file_loses_its_rows_on_all_dates(table, frame):
     rows = frame([(jan(3), "a", 6)])
-    table.reload_files(rows, rows)
+    table.reload_files(rows, rows.withColumnRenamed("service_date", "file_date"))
     assert_same_rows(table.read(), [(jan(1), "b", 2), (feb(1), "c", 4), (jan(3), "a", 6)])
 
 

@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 
+from cabstand.jobs.daily import DailyResults
 from cabstand.jobs.ingest import ingested_trips
 from cabstand.jobs.scoring import score_requests
 from cabstand.models.training import TrainingSettings
@@ -17,7 +18,7 @@ from cabstand.sources.tables import table_path
 from cabstand.streaming import requests, retraining, trips
 from cabstand.streaming.feed import Feed
 from tests import odd_tables as odd
-from tests.builders import csv_lines, numbered, request, trip, write_table
+from tests.builders import csv_lines, data_files, numbered, request, trip, write_files, write_table
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 
@@ -35,7 +36,7 @@ class ForgetfulFeed(Feed):
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Add one delivery to a feed and let a stream catch up, on request by way of a stop and a replay."""
-    source, progress = tmp_path / "feed", str(tmp_path / "progress")
+    source, progress = tmp_path / "feed.parquet", str(tmp_path / "progress")
 
     def run(follow, rows, schema, stop=False):
         write_table(source / f"{len(list(source.glob('*')))}.parquet", rows, schema)
@@ -98,6 +99,22 @@ def test_each_arriving_file_is_loaded_and_quarantined_once(spark, tmp_path, odd_
     assert_matches_sql(rejected.where("reason != 'unreadable_file'"), odd_tables, files.TRIP_CSV_REJECTS_SQL)
 
 
+def test_csv_files_that_land_late_refresh_their_month_only(spark, tmp_path):
+    landing, output, progress = tmp_path / "landing zone", f"{tmp_path}/out", f"{tmp_path}/progress"
+    follow = partial(trips.follow_daily_results, spark, table=f"{tmp_path}/trips", output=output)
+    first = {f"a/yellow_tripdata_2019-0{month}.csv": csv_lines([trip()]) for month in (1, 2)}
+    follow(Feed(write_files(landing, first | {"notes.txt": ["no trips"]}), progress)).awaitTermination()
+    february = data_files(f"{output}/vendor_means/service_date=2019-02-01")
+
+    write_files(landing, {"b/yellow_tripdata_2019-01.csv": csv_lines([trip(total_amount=20)])})
+    with pytest.raises(Exception, match="stopped for the test"):
+        follow(ForgetfulFeed(str(landing), progress)).awaitTermination()
+    follow(Feed(str(landing), progress)).awaitTermination()
+    means = DailyResults.at(spark, output).vendor_means.read()
+    assert_same_rows(means.select("month", "total_amount"), [(1, 15.0), (2, 10.0)])
+    assert data_files(f"{output}/vendor_means/service_date=2019-02-01") == february
+
+
 def test_a_request_is_answered_once_however_late_it_is_repeated(spark, tmp_path, odd_tables, deliver):
     follow = partial(
         requests.follow_requests,

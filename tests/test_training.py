@@ -62,6 +62,12 @@ def test_the_workflow_predicts_every_test_row_and_beats_the_mean(spark, medium_t
     assert_beats_the_mean(scored[:, 2], labels, labelled(medium_tables, "train")[2])
 
 
+def test_both_losses_fall_from_the_first_epoch_to_the_second(spark, medium_tables):
+    first, second = models.duration_loss_history(spark, medium_tables).orderBy("epoch").collect()
+    assert second.loss < first.loss and second.validation_loss < first.validation_loss
+    assert second.validation_loss < np.var(labelled(medium_tables, "test")[2])
+
+
 def test_a_model_from_trips_covers_the_extract_and_beats_the_mean(spark, medium_tables):
     scored = models.trips_to_duration_model(spark, medium_tables)
     keys = scored.columns[:9]
@@ -192,7 +198,8 @@ def test_the_best_admitted_model_serves_and_a_retry_appends_nothing(spark, tmp_p
     with pytest.raises(NoApprovedPackage, match="'fleet' has no package"):
         serving_package(catalogue.read(), "fleet")
     for _ in range(2):
-        decisions = register(group="fleet")
+        decisions = register(group="fleet", model_store=f"{tmp_path}/kept")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/kept").select("model_id"), [(1,), (2,), (3,)])
     assert_same_rows(decisions.where("NOT admitted"), [(4, decisions.first().test_rows, 441.0, 400.0, False)])
     stored = catalogue.read().select("package_id", "version", "model_id")
     assert_same_rows(stored, [(number, number, model) for number, model in enumerate([2, 3, 1] * 2, start=1)])
