@@ -170,7 +170,7 @@ BODIES = [
     '{"samples": [{"day": "1", "pulocationid": 10, "month": true, "pickup_hour": [8], "dropoff_hour": null}]}',
     ' {\n"other": {"samples": 1}, "samples" : [{"note": "\\"}]", "day": 2}]}\n',
     '{"samples": []}',
-    json.dumps({"samples": ["bb BB aa　zz", "", " \n", "éé " * 70]}),
+    json.dumps({"samples": ["bb BB\u00a0aa\u3000zz", "", " \n", "éé " * 70]}),
     '{"samples": ["aa", 1]}',
     '{"samples": ["aa", null]}',
     '{"samples": [{"day": 1}, null]}',
@@ -205,8 +205,8 @@ REQUESTS = [
 TEXTS = [
     "bb BB aa zz",
     "Win, WIN! win_now 4u ½¾ a b",
-    "cafés Éé éé 你好 Привет 🙂🙂",
-    "aa bb\tzz\r\naa bb​zz",
+    "cafe\u0301s Éé éé 你好 Привет 🙂🙂",
+    "aa\u00a0bb\tzz\r\naa\u2028bb\u200bzz",
     "aa " * 59 + "bb zz late",
     "a\U00020000" * 20_000,
     "",
