@@ -52,5 +52,13 @@ def parse_field(field: str, kind: DataType) -> str:
     if kind == STRING:
         return f"if({has_value(field)}, {field}, NULL)"
     digits = f"substring_index({field}, '.', 1)" if kind in (INT, LONG) else field
-    matches = rf"{field} RLIKE r'\A{FIELD_PATTERNS[kind]}\z'"
-    return f"if({matches}, try_cast({digits} AS {kind.simpleString()}), NULL)"
+    return f"if({_matches(field, kind)}, try_cast({digits} AS {kind.simpleString()}), NULL)"
+
+
+def valid_field(field: str, kind: DataType) -> str:
+    """Null exactly where :func:`parse_field` is. A number is not cast, because its spelling decides."""
+    return parse_field(field, kind) if kind in (STRING, WALL_CLOCK) else f"if({_matches(field, kind)}, true, NULL)"
+
+
+def _matches(field: str, kind: DataType) -> str:
+    return rf"{field} RLIKE r'\A{FIELD_PATTERNS[kind]}\z'"

@@ -29,12 +29,16 @@ def is_duration(text: Column) -> Column:
 
 def parse_duration(text: Column) -> Column:
     """The seconds of a duration, or null unless it is valid."""
+    return F.when(is_duration(text), valid_duration_seconds(text))
+
+
+def valid_duration_seconds(text: Column) -> Column:
+    """The seconds of a duration that is known to be valid."""
     trimmed = F.trim(text)
-    days = F.when(trimmed.contains(" "), F.substring_index(trimmed, " ", 1).try_cast("long")).otherwise(0)
-    hours = F.right(F.substring_index(trimmed, ":", 1), F.lit(2)).try_cast("long")
-    minutes = F.right(F.substring_index(trimmed, ":", 2), F.lit(2)).try_cast("long")
+    days = F.when(text.contains("days"), F.substring_index(trimmed, " ", 1).try_cast("long")).otherwise(0)
+    hours, minutes = (F.substring(F.substring_index(text, ":", part), -2, 2).try_cast("long") for part in (1, 2))
     seconds = F.substring_index(trimmed, ":", -1).try_cast("double")
-    return F.when(is_duration(text), days * SECONDS_PER_DAY + hours * 3600 + minutes * 60 + seconds)
+    return days * SECONDS_PER_DAY + hours * 3600 + minutes * 60 + seconds
 
 
 def format_duration(seconds: Column) -> Column:

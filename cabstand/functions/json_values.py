@@ -1,8 +1,10 @@
 """Strict JSON reading. Left alone, Spark takes single quotes, text after the document and ``"7"`` for 7."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, VariantType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from cabstand.schemas import STRING, layout
 
@@ -15,23 +17,23 @@ _STRICT_OPTIONS = {
 }
 
 
-def json_member(text: Column, name: str, kind: DataType) -> Column:
-    """Member ``name`` of a JSON object; null unless ``text`` is one valid object and the member fits ``kind``.
+def json_object(text: Column, members: StructType) -> Column:
+    """The named ``members`` of a JSON object; null unless ``text`` is one valid object and they fit their types.
 
     The parser stops at the end of the first value. To notice anything after it, the text is read as the
     first of two documents, and the second, which holds a hash of the text, must come out intact.
     """
     seal = F.xxhash64(text)
     wrapped = F.concat(F.lit('{"documents":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
-    schema = layout(documents=ArrayType(layout(**{name: kind}, _seal=ANY_VALUE)), corrupt=STRING)
+    schema = layout(documents=ArrayType(layout(members, _seal=ANY_VALUE)), corrupt=STRING)
 
-    def member(parsed: Column) -> Column:
+    def first_document(parsed: Column) -> Column:
         documents = parsed["documents"]
         sealed = F.get(documents, 1)["_seal"].try_cast("long") == seal
-        return F.when(parsed["corrupt"].isNull() & sealed, F.get(documents, 0)[name])
+        return F.when(parsed["corrupt"].isNull() & sealed, F.get(documents, 0))
 
-    # Passing the parsed value through a lambda parses once, however often ``member`` looks at it.
-    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_OPTIONS)), member)[0]
+    # Passing the parsed value through a lambda parses once, however often ``first_document`` looks at it.
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_OPTIONS)), first_document)[0]
 
 
 def json_number(value: Column) -> Column:
@@ -44,12 +46,6 @@ def json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def json_number_at(text: Column, path: tuple[str, ...]) -> Column:
-    """The number that nested members ``path`` lead to, or null."""
-    kind = ANY_VALUE
-    for name in reversed(path[1:]):
-        kind = layout(**{name: kind})
-    value = json_member(text, path[0], kind)
-    for name in path[1:]:
-        value = value[name]
-    return json_number(value)
+def json_number_at(value: Column, path: Sequence[str]) -> Column:
+    """The number that the nested members ``path`` lead to inside a JSON value, or null."""
+    return json_number(F.try_variant_get(value, f"$.{'.'.join(path)}", "variant"))

@@ -15,7 +15,7 @@ from cabstand.operators.trips import dated_trips
 from cabstand.operators.vendors import late_trip_corrections, on_time_trips, vendor_daily_mean
 from cabstand.operators.zones import zone_daily_activity
 from cabstand.schemas import DATE, EXTRACT, EXTRACT_KEYS, TRIPS, VENDOR_MEANS, ZONE_ACTIVITY, layout
-from cabstand.session import small_table
+from cabstand.session import alongside, small_table
 from cabstand.sinks.dated_table import DatedTable
 from cabstand.sinks.results import write_result
 from cabstand.sources.tables import read_parquet
@@ -28,6 +28,19 @@ class MissingInput(LookupError):
     """The month that a scheduled run needs has not been delivered."""
 
 
+@dataclass(frozen=True)
+class CountingRules:
+    """Departures from the way in which the published figures count.
+
+    ``strict_date`` books a trip on its true pickup date, ``all_zones`` also lists zones without a trip
+    inside them, and ``keep_null_keys`` keeps trips with a null key in the extract.
+    """
+
+    strict_date: bool = False
+    all_zones: bool = False
+    keep_null_keys: bool = False
+
+
 @dataclass(frozen=True)
 class DailyResults:
     """The three tables in an output folder, each stored by date as headed CSV in key order."""
@@ -47,11 +60,14 @@ class DailyResults:
             table("extracts", EXTRACT, order=EXTRACT_KEYS),
         )
 
-    def recompute(self, dated: DataFrame, dates: Container[date]) -> None:
+    def recompute(self, dated: DataFrame, dates: Container[date], rules: CountingRules = CountingRules()) -> None:
         """Replace the results of ``dates`` from all their trips. A date that no longer has rows is emptied."""
-        self.vendor_means.replace(vendor_daily_mean(dated), dates)
-        self.zone_activity.replace(zone_daily_activity(dated), dates)
-        self.extracts.replace(trip_extract(dated), dates)
+        with alongside(
+            dated.sparkSession,
+            lambda: self.vendor_means.replace(vendor_daily_mean(dated), dates),
+            lambda: self.zone_activity.replace(zone_daily_activity(dated, rules.all_zones), dates),
+        ):
+            self.extracts.replace(trip_extract(dated, rules.keep_null_keys), dates)
 
     def figures_of(self, day: date) -> DataFrame:
         """One date's stored results as rows of ``result``, ``item`` and ``value``; the extract by its size."""
@@ -78,7 +94,9 @@ class DailyResults:
         return calendar.fillna(0)
 
 
-def run_daily(spark: SparkSession, trips: str, output: str, logical_date: date) -> DataFrame:
+def run_daily(
+    spark: SparkSession, trips: str, output: str, logical_date: date, rules: CountingRules = CountingRules()
+) -> DataFrame:
     """Compute and store the results of the day before ``logical_date``, and return them.
 
     Other dates stay as they are, and a retry replaces the day's results.
@@ -88,7 +106,7 @@ def run_daily(spark: SparkSession, trips: str, output: str, logical_date: date)
     if table.where(F.col("source_month") == F.lit(day.replace(day=1))).isEmpty():
         raise MissingInput(f"{trips} holds no trips of {day:%Y-%m}, which the run for {day} needs")
     results = DailyResults.at(spark, output)
-    results.recompute(dated_trips(table, DateRange(day, day)), [day])
+    results.recompute(dated_trips(table, DateRange(day, day), rules.strict_date), [day], rules)
     return results.figures_of(day)
 
 
@@ -99,6 +117,7 @@ def backfill(
     dates: DateRange = ALL_DATES,
     run_id: str | None = None,
     months_per_step: int = 12,
+    rules: CountingRules = CountingRules(),
 ) -> DataFrame:
     """Recompute the results of ``dates``, and return how much is stored for each date of the months found.
 
@@ -113,7 +132,7 @@ def backfill(
         if run_id and storage.exists(marker):
             continue
         step = DateRange(start, end)
-        results.recompute(dated_trips(table, step), step)
+        results.recompute(dated_trips(table, step, rules.strict_date), step, rules)
         if run_id:
             storage.write_bytes(marker, b"")
     return results.sizes_of(days)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from cabstand.models.transformer import FeatureTransformer
 from cabstand.operators.splits import held_out_rows, train_rows
 from cabstand.operators.training_rows import label_readings, labelled_dataset
 from cabstand.schemas import DATASET, TRAINING_ROWS
-from cabstand.session import cached
+from cabstand.session import alongside, cached
 from cabstand.sinks.results import write_result
 from cabstand.sources.tables import read_checked, read_parquet
 from cabstand.storage import Storage
@@ -51,20 +51,30 @@ def preprocess(spark: SparkSession, training_rows: str, output: str) -> DataFram
     ``labels.json`` tells how many rows were left out for a missing or an invalid duration.
     """
     table = read_checked(spark, training_rows, TRAINING_ROWS.names)
-    labels = {"ok": 0, "missing": 0, "invalid": 0} | dict(label_readings(table).groupBy("status").count().collect())
-    log.info("%(missing)d rows have no duration and %(invalid)d an invalid one", labels)
-    Storage(spark).write_json(f"{output}/{LABEL_REPORT}", labels)
-    stored = write_result(labelled_dataset(table).to(DATASET), output, DATASETS, partition_by="split")
+    with alongside(spark, lambda: _report_labels(table, f"{output}/{LABEL_REPORT}")):
+        stored = write_result(labelled_dataset(table).to(DATASET), output, DATASETS, partition_by="split")
     FeatureTransformer.fit(train_rows(stored)).save(spark, f"{output}/{TRANSFORMER}")
     return stored
 
 
-@contextmanager
-def open_dataset(spark: SparkSession, path: str) -> Iterator[Dataset]:
-    """The output of :func:`preprocess`, or a training table that is labelled, split and cached for the block."""
+def read_dataset(spark: SparkSession, path: str) -> Dataset:
+    """The output of :func:`preprocess`, or a training table that is labelled and split as it is read."""
     if Storage(spark).exists(f"{path}/{TRANSFORMER}"):
         rows = read_parquet(spark, f"{path}/{DATASETS}", DATASET)
-        yield Dataset(rows, FeatureTransformer.load(spark, f"{path}/{TRANSFORMER}"))
-        return
-    with cached(labelled_dataset(read_checked(spark, path, TRAINING_ROWS.names))) as rows:
-        yield Dataset(rows)
+        return Dataset(rows, FeatureTransformer.load(spark, f"{path}/{TRANSFORMER}"))
+    return Dataset(labelled_dataset(read_checked(spark, path, TRAINING_ROWS.names)))
+
+
+@contextmanager
+def open_dataset(spark: SparkSession, path: str) -> Iterator[Dataset]:
+    """Like :func:`read_dataset`, for several passes: a training table is labelled once and cached for the block."""
+    data = read_dataset(spark, path)
+    with nullcontext() if data.saved_transformer else cached(data.rows):
+        yield data
+
+
+def _report_labels(training_rows: DataFrame, path: str) -> None:
+    found = label_readings(training_rows).groupBy("status").count().collect()
+    labels = {"ok": 0, "missing": 0, "invalid": 0} | dict(found)
+    log.info("%(missing)d rows have no duration and %(invalid)d an invalid one", labels)
+    Storage(training_rows.sparkSession).write_json(path, labels)

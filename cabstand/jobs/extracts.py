@@ -11,10 +11,11 @@ from cabstand.operators.extracts import trip_extract
 from cabstand.operators.file_audits import extract_calendar
 from cabstand.operators.training_rows import training_table
 from cabstand.operators.trips import dated_trips
+from cabstand.schemas import EXTRACT_KEYS
 from cabstand.sinks.extract_files import publish_extracts, read_published_extracts
 from cabstand.sinks.quarantine import quarantine_path, screened
 from cabstand.sinks.results import write_result
-from cabstand.sources.csv_lines import HEADER, check_lines, good_lines
+from cabstand.sources.csv_lines import check_lines, good_lines, readable_files
 from cabstand.sources.file_kinds import EXTRACT_FILES, MONTHLY_TRIP_FILES
 from cabstand.sources.lines import list_files, read_lines
 
@@ -29,17 +30,16 @@ def publish_trip_extracts(
     Every date of a month that has a readable file is published, also when its extract is empty. Extracts
     of other months stay, so a file that is absent or corrupt never blanks what was published before.
     """
-    lines = read_lines(spark, source, MONTHLY_TRIP_FILES, dates)
-    with screened(lines, MONTHLY_TRIP_FILES, quarantine_path(folder)) as checked:
-        readable = checked.where((F.col("role") == HEADER) & F.isnull("reason"))
-        days = days_in_months(readable, "file_date", dates)
+    files = read_lines(spark, source, MONTHLY_TRIP_FILES, dates)
+    days = days_in_months(readable_files(files, MONTHLY_TRIP_FILES), "file_date", dates)
+    with screened(files, MONTHLY_TRIP_FILES, quarantine_path(folder), keep=EXTRACT_KEYS) as checked:
         publish_extracts(trip_extract(dated_trips(trips_of(checked), dates)), folder, days)
     return read_published_extracts(spark, folder)
 
 
 def check_extract_calendar(spark: SparkSession, source: str, dates: DateRange) -> DataFrame:
     """Tell for every folder and date whether it has a usable extract."""
-    checked = check_lines(read_lines(spark, source, EXTRACT_FILES, dates), EXTRACT_FILES)
+    checked = check_lines(read_lines(spark, source, EXTRACT_FILES, dates), EXTRACT_FILES, keep=())
     return extract_calendar(list_files(spark, source), checked, dates)
 
 
@@ -48,8 +48,8 @@ def gather_extracts(spark: SparkSession, source: str, output: str, dates: DateRa
 
     ``output`` receives ``extracts``, the ``quarantine``, and ``gaps``: the dates without a usable extract.
     """
-    lines = read_lines(spark, source, EXTRACT_FILES, dates)
-    with screened(lines, EXTRACT_FILES, f"{output}/quarantine") as checked:
+    files = read_lines(spark, source, EXTRACT_FILES, dates)
+    with screened(files, EXTRACT_FILES, f"{output}/quarantine") as checked:
         calendar = extract_calendar(list_files(spark, source), checked, dates)
         gaps = write_result(calendar.where(F.col("status") != "ok"), output, "gaps")
         if not gaps.isEmpty():
@@ -61,8 +61,8 @@ def build_training_table(
     spark: SparkSession, source: str, output: str, dates: DateRange = ALL_DATES
 ) -> DataFrame:
     """Write the extracts of ``dates`` as ``training_rows`` in ``output``, ready for preprocessing."""
-    lines = read_lines(spark, source, EXTRACT_FILES, dates)
-    with screened(lines, EXTRACT_FILES, f"{output}/quarantine") as checked:
+    files = read_lines(spark, source, EXTRACT_FILES, dates)
+    with screened(files, EXTRACT_FILES, f"{output}/quarantine") as checked:
         return write_result(training_table(extract_rows_of(checked)), output, "training_rows")
 
 

@@ -13,7 +13,7 @@ from cabstand.sinks.dated_table import DatedTable
 from cabstand.sinks.quarantine import quarantine_path, quarantine_table, screened
 from cabstand.sources.csv_lines import check_lines, good_lines, rejected_lines
 from cabstand.sources.file_kinds import MONTHLY_TRIP_FILES
-from cabstand.sources.lines import read_lines
+from cabstand.sources.lines import FileLines, read_lines
 from cabstand.sources.tables import read_parquet
 
 
@@ -25,7 +25,7 @@ def ingest_trip_files(
     Files are loaded whole, for the months that ``dates`` touches. Loading a file again replaces its rows.
     With ``strict``, a bad line or an unreadable file stops the job before the table changes.
     """
-    load_trip_lines(read_lines(spark, source, MONTHLY_TRIP_FILES, dates), table, strict)
+    load_trip_files(read_lines(spark, source, MONTHLY_TRIP_FILES, dates), table, strict)
     return ingested_trips(spark, table).read()
 
 
@@ -33,16 +33,17 @@ def validate_trip_files(
     spark: SparkSession, source: str, quarantine: str, dates: DateRange = ALL_DATES
 ) -> DataFrame:
     """Quarantine what an ingest would turn away, without loading anything, and return the quarantine."""
-    lines = read_lines(spark, source, MONTHLY_TRIP_FILES, dates)
+    files = read_lines(spark, source, MONTHLY_TRIP_FILES, dates)
     table = quarantine_table(spark, quarantine)
-    rejected = rejected_lines(check_lines(lines, MONTHLY_TRIP_FILES))
-    table.reload_files(rejected, MONTHLY_TRIP_FILES.files_of(lines))
+    rejected = rejected_lines(check_lines(files, MONTHLY_TRIP_FILES, keep=()))
+    table.reload_files(rejected, MONTHLY_TRIP_FILES.with_file_date(files.paths))
     return table.read()
 
 
 def audit_trip_files(spark: SparkSession, source: str) -> DataFrame:
     """List every file that has landed, with its state, its line counts and how its header drifts."""
-    return file_inventory(check_lines(read_lines(spark, source), MONTHLY_TRIP_FILES), MONTHLY_TRIP_FILES)
+    checked = check_lines(read_lines(spark, source), MONTHLY_TRIP_FILES, keep=())
+    return file_inventory(checked, MONTHLY_TRIP_FILES)
 
 
 def load_keyed_trips(spark: SparkSession, trips: str, table: str) -> DataFrame:
@@ -61,10 +62,11 @@ def ingested_trips(spark: SparkSession, table: str) -> DatedTable:
     return DatedTable(spark, table, INGESTED_TRIPS)
 
 
-def load_trip_lines(lines: DataFrame, table: str, strict: bool = False) -> None:
-    """Load the lines of whole monthly files into ``table``, in place of any earlier rows of these files."""
-    with screened(lines, MONTHLY_TRIP_FILES, quarantine_path(table), strict=strict) as checked:
-        ingested_trips(lines.sparkSession, table).reload_files(trips_of(checked), checked)
+def load_trip_files(files: FileLines, table: str, strict: bool = False) -> None:
+    """Load whole monthly files into ``table``, in place of any earlier rows of these files."""
+    with screened(files, MONTHLY_TRIP_FILES, quarantine_path(table), strict=strict) as checked:
+        stored = ingested_trips(checked.sparkSession, table)
+        stored.reload_files(trips_of(checked), MONTHLY_TRIP_FILES.with_file_date(files.paths))
 
 
 def trips_of(checked: DataFrame) -> DataFrame:

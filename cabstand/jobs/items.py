@@ -23,15 +23,14 @@ from cabstand.sources.tables import read_parquet
 from cabstand.storage import Storage
 
 # The only columns that each job reads from a monthly file, and so the only ones that can reject a line.
-VENDOR_COLUMNS = ("vendorid", PICKUP, "total_amount")
-ZONE_COLUMNS = (PICKUP, "pulocationid", "dolocationid")
+VENDOR_FILES = MONTHLY_TRIP_FILES.reading("vendorid", PICKUP, "total_amount")
+ZONE_FILES = MONTHLY_TRIP_FILES.reading(PICKUP, "pulocationid", "dolocationid")
 
 
 def update_vendor_items(spark: SparkSession, source: str, store: str, dates: DateRange = ALL_DATES) -> DataFrame:
     """Upsert each vendor's daily mean trip amount from monthly files, and return the whole store."""
     items = vendor_store(spark, store)
-    lines = read_lines(spark, source, MONTHLY_TRIP_FILES, dates)
-    with screened(lines, MONTHLY_TRIP_FILES, quarantine_path(store), VENDOR_COLUMNS) as checked:
+    with screened(read_lines(spark, source, VENDOR_FILES, dates), VENDOR_FILES, quarantine_path(store)) as checked:
         items.upsert(vendor_items(vendor_daily_mean(dated_trips(trips_of(checked), dates))))
     return items.read()
 
@@ -39,8 +38,7 @@ def update_vendor_items(spark: SparkSession, source: str, store: str, dates: Dat
 def update_zone_items(spark: SparkSession, source: str, store: str, dates: DateRange = ALL_DATES) -> DataFrame:
     """Upsert each zone's daily number of trips from monthly files, and return the whole store."""
     items = zone_store(spark, store)
-    lines = read_lines(spark, source, MONTHLY_TRIP_FILES, dates)
-    with screened(lines, MONTHLY_TRIP_FILES, quarantine_path(store), ZONE_COLUMNS) as checked:
+    with screened(read_lines(spark, source, ZONE_FILES, dates), ZONE_FILES, quarantine_path(store)) as checked:
         items.upsert(zone_items(zone_daily_activity(dated_trips(trips_of(checked), dates))))
     return items.read()
 

@@ -11,7 +11,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.date_range import ALL_DATES, DateRange
-from cabstand.jobs.datasets import Dataset, open_dataset, preprocess
+from cabstand.jobs.datasets import Dataset, open_dataset, preprocess, read_dataset
 from cabstand.models.duration import DurationModel, newest_model
 from cabstand.models.evaluation import measure_mse, saved_model_errors
 from cabstand.models.fine_tuning import fine_tune
@@ -52,8 +52,7 @@ def loss_history(spark: SparkSession, output: str) -> DataFrame:
 
 def evaluate_models(spark: SparkSession, models: str, dataset: str, reports: str) -> DataFrame:
     """Measure every saved model on the test set, write a JSON report for each, and return the errors."""
-    with open_dataset(spark, dataset) as data:
-        errors = saved_model_errors(data.test, read_parquet(spark, models, SAVED_MODELS))
+    errors = saved_model_errors(read_dataset(spark, dataset).test, read_parquet(spark, models, SAVED_MODELS))
     for error in errors:
         write_report(spark, f"{reports}/model_id={error.model_id}", "mse", error.mse)
     return small_table(spark, map(asdict, errors), MODEL_ERRORS)
@@ -120,8 +119,7 @@ def _train_and_save(data: Dataset, output: str, settings: TrainingSettings) -> D
 
 def _predict_test_set(spark: SparkSession, trained: str, dataset: str, output: str) -> None:
     model = newest_model(read_parquet(spark, f"{trained}/{MODEL}", SAVED_MODELS))
-    with open_dataset(spark, dataset) as data:
-        _store_predictions(model, data.test, output)
+    _store_predictions(model, read_dataset(spark, dataset).test, output)
 
 
 def _store_predictions(model: DurationModel | LinearDurationModel, test: DataFrame, output: str) -> DataFrame:

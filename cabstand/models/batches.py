@@ -12,6 +12,9 @@ from cabstand.schemas import FEATURES, LABEL
 # A matrix of the seven features, with NaN for null, and the labels of its rows.
 LabelledBatch = tuple[np.ndarray, np.ndarray]
 
+# Batches are measured in pieces whose intermediate matrices fit the processor's cache.
+PIECE_ROWS = 768
+
 
 def as_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
     """Arrow columns of doubles side by side, with NaN for null."""
@@ -44,6 +47,10 @@ def sum_over_batches(
     """The sum of ``measure(features, labels)`` over all batches of labelled ``rows``."""
 
     def task(batches: Iterator[LabelledBatch]) -> np.ndarray:
-        return sum((measure(*batch) for batch in batches), np.zeros(size))
+        total = np.zeros(size)
+        for features, labels in batches:
+            for start in range(0, len(labels), PIECE_ROWS):
+                total += measure(features[start : start + PIECE_ROWS], labels[start : start + PIECE_ROWS])
+        return total
 
     return sum_over_partitions(rows, task, size)

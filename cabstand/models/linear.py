@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.models.transformer import FeatureTransformer
-from cabstand.schemas import LABEL
+from cabstand.schemas import CATEGORICAL_FEATURES, LABEL
 from cabstand.storage import Storage
 
 PENALTY = 0.01
@@ -49,8 +49,8 @@ class LinearDurationModel:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction`` to rows that have the seven features."""
         weights = F.expr(f"array({', '.join(f'{weight!r}D' for weight in self.weights)})")
-        start = _scaled_surcharge() * self.weights[0] + self.intercept
-        prediction = F.aggregate("hot_slots", start, lambda total, slot: total + weights[slot])
+        hot = (F.get(weights, F.get("hot_slots", index)) for index in range(len(CATEGORICAL_FEATURES)))
+        prediction = sum(map(F.zeroifnull, hot), _scaled_surcharge() * self.weights[0] + self.intercept)
         return self.transformer.encode(rows).select(*rows.columns, prediction.alias("prediction"))
 
 

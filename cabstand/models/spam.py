@@ -32,8 +32,8 @@ class SpamClassifier:
     @classmethod
     def fit(cls, messages: DataFrame, size: int = VOCABULARY_SIZE) -> "SpamClassifier":
         """Learn from messages whose ``spam`` is 0 or 1. Every count is smoothed by adding one."""
-        counts = build_vocabulary(messages, F.sum("spam").alias("in_spam"), size=size)
-        in_spam, in_other = F.col("in_spam") + 1, F.col("occurrences") - F.col("in_spam") + 1
+        counts = build_vocabulary(messages, ["spam"], size)
+        in_spam, in_other = F.col("spam") + 1, F.col("occurrences") - F.col("spam") + 1
         whole_vocabulary = Window.partitionBy()
         spam_rate, other_rate = (count / F.sum(count).over(whole_vocabulary) for count in (in_spam, in_other))
         weight = F.rint(F.log(spam_rate / other_rate) / WEIGHT_STEP) * WEIGHT_STEP

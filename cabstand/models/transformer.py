@@ -14,6 +14,8 @@ from cabstand.storage import Storage
 # and fitting stops with an error instead of building a model that no task could hold.
 MAX_CATEGORIES = 200_000
 
+NO_SLOT = -1
+
 
 @dataclass(frozen=True)
 class FeatureTransformer:
@@ -74,7 +76,8 @@ class FeatureTransformer:
         ``scaled`` holds the numeric slots, ``hot_slots`` the ascending slots that are 1, ``unseen`` the
         number of values without a slot, and ``width`` the number of slots.
         """
-        slots = F.array_compact(F.array(*(self._slot(name) for name in CATEGORICAL_FEATURES)))
+        # ``array_compact`` would take the whole encoding out of Spark's generated code.
+        slots = F.array_remove(F.array(*(self._slot(name) for name in CATEGORICAL_FEATURES)), NO_SLOT)
         encoded = rows.withColumns({"scaled": F.array(*map(self._scaled, self.means)), "hot_slots": slots})
         return encoded.withColumns(
             {"unseen": len(CATEGORICAL_FEATURES) - F.size("hot_slots"), "width": F.lit(self.width)}
@@ -89,4 +92,4 @@ class FeatureTransformer:
     def _slot(self, name: str) -> Column:
         known = F.expr(f"CAST(array({', '.join(map(str, self.categories[name]))}) AS ARRAY<INT>)")
         place = F.nullif(F.array_position(known, self._filled(name)), F.lit(0))
-        return (place + (self.first_slot(name) - 1)).cast("int")
+        return F.coalesce(place + (self.first_slot(name) - 1), F.lit(NO_SLOT)).cast("int")

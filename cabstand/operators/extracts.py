@@ -20,9 +20,14 @@ def trip_extract(trips: DataFrame, keep_null_keys: bool = False, strict_date: bo
     A trip with a null key or without a date is left out, which can empty whole months. With
     ``keep_null_keys`` null is a value like any other, and ``counts`` adds up to the number of trips.
     """
+    return merge_extract_rows(single_trip_rows(trips, keep_null_keys, strict_date))
+
+
+def single_trip_rows(trips: DataFrame, keep_null_keys: bool = False, strict_date: bool = False) -> DataFrame:
+    """The trips that enter the extract, each as its keys with ``counts`` 1. ``trips`` may be a stream."""
     dated = with_service_date(trips, strict_date)
     kept = dated if keep_null_keys else dated.where(all_present(*DATED_KEYS))
-    return merge_extract_rows(kept.withColumn("counts", F.lit(1)))
+    return kept.select(*DATED_KEYS, F.lit(1).alias("counts"))
 
 
 def merge_extract_rows(rows: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
-from cabstand.functions.json_values import ANY_VALUE, json_member, json_number, json_string
+from cabstand.functions.json_values import ANY_VALUE, json_number, json_object, json_string
 from cabstand.schemas import layout
 
 JSON_MEDIA_TYPE = "application/json"
@@ -42,12 +42,12 @@ def trip_samples(body: Column) -> Column:
         numbers = (json_number(sample[name]).alias(name.lower()) for name in SAMPLE_MEMBERS)
         return F.when(sample.isNotNull(), F.struct(*numbers))
 
-    return _all_or_nothing(F.transform(json_member(body, "samples", ArrayType(sample_layout)), features))
+    return _all_or_nothing(F.transform(_samples(body, sample_layout), features))
 
 
 def text_samples(body: Column) -> Column:
     """A body's samples as texts; null unless they are all strings."""
-    return _all_or_nothing(F.transform(json_member(body, "samples", ArrayType(ANY_VALUE)), json_string))
+    return _all_or_nothing(F.transform(_samples(body, ANY_VALUE), json_string))
 
 
 def sample_rows(requests: DataFrame) -> DataFrame:
@@ -57,6 +57,10 @@ def sample_rows(requests: DataFrame) -> DataFrame:
     return unpacked.select("request_id", "position", "sample.*")
 
 
+def _samples(body: Column, kind: DataType) -> Column:
+    return json_object(body, layout(samples=ArrayType(kind)))["samples"]
+
+
 def _all_or_nothing(samples: Column) -> Column:
     complete = F.filter(F.array(samples), lambda values: F.forall(values, lambda value: value.isNotNull()))
     return F.get(complete, 0)

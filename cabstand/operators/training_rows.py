@@ -1,11 +1,17 @@
 """From trips and extracts to the features and label of the duration model."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.date_range import ALL_DATES, DateRange
 from cabstand.functions.dates import day_and_month, trip_seconds
-from cabstand.functions.durations import duration_status, format_duration, is_duration, parse_duration
+from cabstand.functions.durations import (
+    duration_status,
+    format_duration,
+    is_duration,
+    parse_duration,
+    valid_duration_seconds,
+)
 from cabstand.functions.keys import DIGEST
 from cabstand.operators.extracts import DATED_KEYS
 from cabstand.operators.numbering import number_copies
@@ -49,16 +55,21 @@ def label_readings(training_rows: DataFrame) -> DataFrame:
 
 def features_and_label(training_rows: DataFrame) -> DataFrame:
     """``row_id``, the seven features and the label in seconds, which is null unless it is valid."""
-    numeric = {SURCHARGE: F.col(SURCHARGE).cast("double"), LABEL: parse_duration(F.col("duration"))}
-    return training_rows.withColumns(numeric).select("row_id", *FEATURES, LABEL)
+    return _with_label(training_rows, parse_duration(F.col("duration")))
 
 
 def labelled_dataset(training_rows: DataFrame) -> DataFrame:
     """The rows that have a valid label, each assigned to the train or the test set."""
-    labelled = features_and_label(training_rows.where(is_duration(F.col("duration"))))
+    text = F.col("duration")
+    labelled = _with_label(training_rows.where(is_duration(text)), valid_duration_seconds(text))
     return labelled.withColumn("split", hash_split(F.col("row_id"))).select(DATASET.names)
 
 
+def _with_label(training_rows: DataFrame, seconds: Column) -> DataFrame:
+    numeric = {SURCHARGE: F.col(SURCHARGE).cast("double"), LABEL: seconds}
+    return training_rows.withColumns(numeric).select("row_id", *FEATURES, LABEL)
+
+
 def _with_hours_and_seconds(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {"pickup_hour": F.hour(PICKUP), "dropoff_hour": F.hour(DROPOFF), LABEL: trip_seconds()}

@@ -16,15 +16,20 @@ VOCABULARY_SIZE = 2000
 SEQUENCE_LENGTH = 60
 
 
-def build_vocabulary(messages: DataFrame, *measures: Column, size: int = VOCABULARY_SIZE) -> DataFrame:
+def build_vocabulary(messages: DataFrame, totals: Sequence[str] = (), size: int = VOCABULARY_SIZE) -> DataFrame:
     """The ``size`` most frequent tokens, with a ``token_id`` that numbers them in code point order.
 
-    ``measures`` are further aggregates over the messages, taken once for each occurrence of a token.
+    ``totals`` are columns of the messages to add up, once for each occurrence of a token. No token holds a
+    space, so the pieces between spaces are counted first, and the costly pattern only sees each distinct one.
     """
+    sums = [F.sum(name).alias(name) for name in ("occurrences", *totals)]
+    pieces = messages.select(F.explode(F.split("sms", " ")).alias("piece"), F.lit(1).alias("occurrences"), *totals)
     frequent = (
-        messages.withColumn("token", F.explode(tokens(F.col("sms"))))
+        pieces.groupBy("piece")
+        .agg(*sums)
+        .withColumn("token", F.explode(tokens(F.col("piece"))))
         .groupBy("token")
-        .agg(F.count("*").alias("occurrences"), *measures)
+        .agg(*sums)
         .orderBy(F.desc("occurrences"), "token")
         .limit(size)
     )

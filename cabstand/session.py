@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +15,9 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+# An input that leaves cores idle is cut into at most this many times as many tasks.
+MAX_SPREAD = 8
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -71,6 +76,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a small input among idle cores, ahead of costly work on each row. A large one is left alone."""
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(min(cores, splits * MAX_SPREAD)) if 0 < splits < cores else scan
+
+
+@contextmanager
+def alongside(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[None]:
+    """Run independent Spark ``actions`` while the block runs, so that each uses the cores the others leave.
+
+    All of them are awaited at the end of the block, and the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        yield
+    for action in running:
+        action.result()
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the block, then restore the earlier ones."""

@@ -3,18 +3,18 @@
 Any Spark job can read the table. It expects one writer at a time.
 """
 
-from collections.abc import Container, Sequence
-from dataclasses import dataclass
+from collections.abc import Container, Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand.date_range import days_in_months
 from cabstand.operators.lookups import lookup_join
-from cabstand.session import cached, checkpoint, small_table
+from cabstand.session import cached, checkpoint, small_table, temporary_settings
 from cabstand.storage import STAGING, Storage
 
 # Spark's folder name for a null partition value.
@@ -22,6 +22,9 @@ UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "mode": "FAILFAST"}
 
+# Each date costs a file, however few rows it has. Without this, one task would write all the small ones.
+SHARE_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
 
 @dataclass
 class DatedTable:
@@ -64,15 +67,12 @@ class DatedTable:
         Spark's own append would also commit whatever an interrupted writer had left behind.
         """
         self.recover()
-        stored = set(self._storage.names(self.path))
         with self._storage.staging(self.path) as staging:
-            self._writer(rows).save(f"{staging}/rows")
-            for name in self._storage.names(f"{staging}/rows"):
-                if not name.startswith(self.date_column):
-                    continue
-                files = self._storage.names(f"{staging}/rows/{name}") if name in stored else None
-                for part in [f"{name}/{file}" for file in files] if files else [name]:
-                    self._storage.move(f"{staging}/rows/{part}", f"{self.path}/{part}")
+            staged = self._stage(rows, staging)
+            self._adopt_new_dates(staged)
+            for day in staged.stored_dates():
+                for name in self._storage.names(staged._folder(day)):
+                    self._storage.move(f"{staged._folder(day)}/{name}", f"{self._folder(day)}/{name}")
 
     def replace(self, rows: DataFrame, dates: Container[date | None]) -> None:
         """Make ``rows`` the content of their dates, and empty any other stored date that is in ``dates``.
@@ -80,9 +80,9 @@ class DatedTable:
         ``rows`` must not be computed from this table; :meth:`rewrite` is for that.
         """
         self.recover()
-        self._overwrite(rows, dates)
+        self._overwrite(self._by_date(rows), dates)
 
-    def rewrite(self, rows: DataFrame, dates: Sequence[date | None], change: str | None = None) -> None:
+    def rewrite(self, rows: DataFrame, dates: Iterable[date | None], change: str | None = None) -> None:
         """Like :meth:`replace`, for ``rows`` computed from what was read after :meth:`recover`.
 
         Spark drops a date's folder before it moves the new one in, and rows that exist nowhere else would
@@ -90,8 +90,8 @@ class DatedTable:
         from there. A named ``change`` is remembered, see :meth:`has_applied`.
         """
         with self._storage.staging(self.path) as staging:
-            rows.select(self.schema.names).write.parquet(f"{staging}/rows")
-            intent = {"dates": [_format_date(day) for day in dates], "change": change}
+            emptied = set(dates) - set(self._stage(rows, staging).stored_dates())
+            intent = {"emptied": [_format_date(day) for day in emptied], "change": change}
             self._storage.write_json(f"{staging}/intent.json", intent)
             self._finish(staging, intent)
 
@@ -140,9 +140,25 @@ class DatedTable:
             if intent:
                 self._finish(staging, intent)
 
+    def _stage(self, rows: DataFrame, staging: str) -> "DatedTable":
+        staged = self._staged_in(staging)
+        staged._save(self._by_date(rows), "error")
+        return staged
+
+    def _staged_in(self, staging: str) -> "DatedTable":
+        return replace(self, path=f"{staging}/rows")
+
+    def _adopt_new_dates(self, staged: "DatedTable") -> None:
+        stored = set(self.stored_dates())
+        for day in staged.stored_dates():
+            if day not in stored:
+                self._storage.move(staged._folder(day), self._folder(day))
+
     def _finish(self, staging: str, intent: dict) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{staging}/rows")
-        self._overwrite(rows, {_parse_date(value) for value in intent["dates"]})
+        staged, emptied = self._staged_in(staging), {_parse_date(value) for value in intent["emptied"]}
+        self._adopt_new_dates(staged)
+        if emptied or staged.stored_dates():
+            self._overwrite(staged.read(), emptied)
         if intent["change"]:
             self._storage.write_bytes(f"{self.path}/_applied/{intent['change']}", b"")
         self._storage.write_json(f"{staging}/intent.json", None)
@@ -150,7 +166,7 @@ class DatedTable:
     def _overwrite(self, rows: DataFrame, dates: Container[date | None]) -> None:
         folders = (self._folder(day) for day in self.stored_dates() if day in dates)
         earlier_files = {folder: self._storage.names(folder) for folder in folders}
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
+        self._save(rows, "overwrite")
         # Spark leaves a date alone if it has no new rows. Every write names its files afresh, so such a
         # date is one whose files are still the same.
         for folder, files in earlier_files.items():
@@ -158,14 +174,17 @@ class DatedTable:
                 nothing = small_table(self.spark, [], self.schema).drop(self.date_column)
                 nothing.write.format(self.file_format).options(**self._options).mode("overwrite").save(folder)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _by_date(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(self.schema.names)
         if self.summary:
-            by_date = rows.repartition(self.spark.sparkContext.defaultParallelism, self.date_column)
-        else:
-            by_date = rows.hint("rebalance", self.date_column)
-        ordered = by_date.sortWithinPartitions(self.date_column, *self.order)
-        return ordered.write.format(self.file_format).options(**self._options).partitionBy(self.date_column)
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.date_column)
+        return rows.hint("rebalance", self.date_column)
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        ordered = rows.sortWithinPartitions(self.date_column, *self.order)
+        writer = ordered.write.options(**self._options, partitionOverwriteMode="dynamic")
+        with temporary_settings(rows.sparkSession, SHARE_SMALL_WRITES):
+            writer.save(self.path, self.file_format, mode, self.date_column)
 
     def _folder(self, day: date | None) -> str:
         return f"{self.path}/{self.date_column}={_format_date(day)}"

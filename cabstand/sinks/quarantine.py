@@ -10,6 +10,7 @@ from cabstand.session import cached
 from cabstand.sinks.dated_table import DatedTable
 from cabstand.sources.csv_lines import check_lines, rejected_lines
 from cabstand.sources.file_kinds import FileKind
+from cabstand.sources.lines import FileLines
 
 
 class RejectedInput(ValueError):
@@ -28,15 +29,16 @@ def quarantine_table(spark: SparkSession, path: str) -> DatedTable:
 
 @contextmanager
 def screened(
-    lines: DataFrame, kind: FileKind, quarantine: str, columns: Sequence[str] | None = None, strict: bool = False
+    files: FileLines, kind: FileKind, quarantine: str, keep: Sequence[str] | None = None, strict: bool = False
 ) -> Iterator[DataFrame]:
-    """The checked ``lines``, parsed once for the block, after the rejected ones went to ``quarantine``.
+    """The checked lines of ``files``, parsed once for the block, after the rejected went to ``quarantine``.
 
-    A file's earlier entries there are replaced. With ``strict``, any rejected line stops the job.
+    A file's earlier entries there are replaced. Of a good line only the columns to ``keep`` are held, by
+    default all. With ``strict``, any rejected line stops the job.
     """
-    with cached(check_lines(lines, kind, columns)) as checked:
+    with cached(check_lines(files, kind, keep)) as checked:
         rejected = rejected_lines(checked)
-        quarantine_table(lines.sparkSession, quarantine).reload_files(rejected, checked)
+        quarantine_table(checked.sparkSession, quarantine).reload_files(rejected, kind.with_file_date(files.paths))
         example = rejected.first() if strict else None
         if example:
             raise RejectedInput(f"{example.file_path}: {example.reason}; all rejected lines are in {quarantine}")

@@ -4,15 +4,17 @@ Spark's CSV reader binds a schema by position, so files with reordered, absent o
 read wrongly without a word. Here each header is turned into field positions once, and joined to its lines.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from cabstand.functions.csv_fields import has_value, header_names, parse_field, split_fields, unpadded
+from cabstand.functions.csv_fields import has_value, header_names, parse_field, split_fields, unpadded, valid_field
 from cabstand.operators.lookups import lookup_join
 from cabstand.schemas import PICKUP, QUARANTINE
 from cabstand.sources.file_kinds import FileKind
+from cabstand.sources.lines import FileLines
 
 # The roles of a line.
 HEADER, BLANK, DATA = "header", "blank", "data"
@@ -21,41 +23,29 @@ HEADER, BLANK, DATA = "header", "blank", "data"
 UNREADABLE_FILE, FIELD_COUNT, INVALID_VALUE = "unreadable_file", "field_count", "invalid_value"
 
 
-def check_lines(lines: DataFrame, kind: FileKind, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per line, with its ``file_date``, its ``role``, and the typed values of ``columns``.
+def check_lines(files: FileLines, kind: FileKind, keep: Sequence[str] | None = None) -> DataFrame:
+    """One row per line, with its ``file_date``, its ``role``, and the typed values of the columns to ``keep``.
 
     ``reason`` is null unless the line is turned away; ``bad_column`` then names the first invalid value.
-    Only ``columns`` are read, by default all, so a fault elsewhere in a line does not reject it. A file is
-    readable if its header names the pickup time. The text of a good line is not kept.
+    All columns of ``kind`` are checked, and by default kept. The text of a good line is not kept.
     """
-    kinds = {field.name: field.dataType for field in kind.columns if columns is None or field.name in columns}
-    role = f"CASE WHEN is_header THEN '{HEADER}' WHEN content = '' THEN '{BLANK}' ELSE '{DATA}' END"
-    texts = (f"trim(get(fields, {name}_position)) AS {name}_text" for name in kinds)
-    values = (f"{parse_field(f'{name}_text', kinds[name])} AS {name}" for name in kinds)
-    faults = " ".join(f"WHEN {name} IS NULL AND {has_value(f'{name}_text')} THEN '{name}'" for name in kinds)
-    bad_column = f"if(role = '{DATA}' AND complete, CASE {faults} END, NULL)"
-    reason = f"""CASE
-        WHEN complete IS NULL THEN '{UNREADABLE_FILE}'
-        WHEN role = '{DATA}' AND NOT complete THEN '{FIELD_COUNT}'
-        WHEN bad_column IS NOT NULL THEN '{INVALID_VALUE}' END"""
-    return (
-        lookup_join(lines, _layouts(lines, kind, list(kinds)), ["file_path"], "left")
-        .selectExpr("*", f"{unpadded('line')} AS content")
-        .selectExpr("*", f"{role} AS role", f"{split_fields('content')} AS fields")
-        .selectExpr("*", "array_size(fields) = field_count AS complete", *texts)
-        .selectExpr("*", *values)
-        # Filters cannot move below a generator. Without it, a filter on the reason would parse lines again.
-        .selectExpr("*", f"explode(array({bad_column})) AS bad_column")
-        .selectExpr("*", f"{reason} AS reason")
-        .select(
-            "file_path",
-            F.coalesce("file_date", kind.file_date(F.col("file_path"))).alias("file_date"),
-            "role",
-            "reason",
-            "bad_column",
-            F.expr(f"if(role = '{DATA}' AND reason IS NULL, NULL, line) AS line"),
-            *kinds,
-        )
+    types = {field.name: field.dataType for field in kind.columns}
+    keep = list(types if keep is None else keep)
+    is_data, complete = F.col("role") == DATA, F.col("complete")
+    reason = (
+        F.when(complete.isNull(), UNREADABLE_FILE)
+        .when(is_data & ~complete, FIELD_COUNT)
+        .when(F.isnotnull("bad_column"), INVALID_VALUE)
+    )
+    placed = lookup_join(files.lines, _layouts(files, kind), ["file_path"], "left")
+    return _parse(placed, types, keep).select(
+        "file_path",
+        F.coalesce("file_date", kind.file_date(F.col("file_path"))).alias("file_date"),
+        "role",
+        reason.alias("reason"),
+        "bad_column",
+        F.when(~is_data | reason.isNotNull(), F.col("line")).alias("line"),
+        *keep,
     )
 
 
@@ -70,13 +60,34 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reason")).select(QUARANTINE.names)
 
 
-def _layouts(lines: DataFrame, kind: FileKind, columns: Sequence[str]) -> DataFrame:
+def readable_files(files: FileLines, kind: FileKind) -> DataFrame:
+    """``file_path``, ``file_date`` and the header's ``names``, for files whose header names the pickup time."""
+    named = files.headers.selectExpr("file_path", f"{header_names('line')} AS names")
+    return kind.with_file_date(named.where(F.array_contains("names", PICKUP)))
+
+
+def _layouts(files: FileLines, kind: FileKind) -> DataFrame:
     """Each readable file's date, number of fields, and position of each column, or -1 if it is absent."""
-    positions = (f"int(array_position(names, '{name}')) - 1 AS {name}_position" for name in columns)
+    positions = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in kind.columns.names)
+    return readable_files(files, kind).selectExpr(
+        "file_path", "file_date", "size(names) AS field_count", f"array({positions}) AS positions"
+    )
+
+
+def _parse(lines: DataFrame, types: Mapping[str, DataType], keep: Sequence[str]) -> DataFrame:
+    role = f"CASE WHEN is_header THEN '{HEADER}' WHEN content = '' THEN '{BLANK}' ELSE '{DATA}' END"
+    texts, values, faults = [], [], []
+    for index, (name, kind) in enumerate(types.items()):
+        text, read = f"{name}_text", parse_field if name in keep else valid_field
+        texts.append(f"trim(get(fields, get(positions, {index}))) AS {text}")
+        values.append(f"{read(text, kind)} AS {name}")
+        faults.append(f"WHEN {name} IS NULL AND {has_value(text)} THEN '{name}'")
+    bad_column = f"if(role = '{DATA}' AND complete, CASE {' '.join(faults)} END, NULL)"
     return (
-        lines.where("is_header")
-        .selectExpr("file_path", f"{header_names('line')} AS names")
-        .where(F.array_contains("names", PICKUP))
-        .selectExpr("file_path", "size(names) AS field_count", *positions)
-        .withColumn("file_date", kind.file_date(F.col("file_path")))
+        lines.selectExpr("*", f"{unpadded('line')} AS content")
+        .selectExpr("*", f"{role} AS role", f"{split_fields('content')} AS fields")
+        .selectExpr("*", "array_size(fields) = field_count AS complete", *texts)
+        .selectExpr("*", *values)
+        # Filters cannot move below a generator. Without it, a filter on the reason would parse lines again.
+        .selectExpr("*", f"explode(array({bad_column})) AS bad_column")
     )

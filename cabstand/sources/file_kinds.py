@@ -1,6 +1,6 @@
 """The two families of CSV files, each recognised by a dated name."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +18,18 @@ class FileKind:
     columns: StructType
     monthly: bool
 
+    def reading(self, *names: str) -> "FileKind":
+        """The same files with only the named columns, so that a fault in another does not reject a line."""
+        return replace(self, columns=StructType([field for field in self.columns if field.name in names]))
+
     def file_date(self, path: Column) -> Column:
         """The date in a file's name, or the first of its month; null for other names and unreal dates."""
         written = F.regexp_extract(F.substring_index(path, "/", -1), rf"\A{self.name_pattern}\z", 1)
         return F.replace(written, F.lit("_"), F.lit("-")).try_cast("date")
 
-    def files_of(self, lines: DataFrame) -> DataFrame:
-        """The distinct ``file_path`` and ``file_date`` of ``lines``."""
-        return lines.select("file_path").distinct().withColumn("file_date", self.file_date(F.col("file_path")))
+    def with_file_date(self, rows: DataFrame) -> DataFrame:
+        """Add ``file_date`` to rows that have a ``file_path``."""
+        return rows.withColumn("file_date", self.file_date(F.col("file_path")))
 
     def file_dates(self, dates: DateRange) -> DateRange:
         """The dates in the names of the files that hold the rows of ``dates``."""

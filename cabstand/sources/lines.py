@@ -1,10 +1,12 @@
-"""CSV files as rows of ``file_path``, ``is_header`` and ``line``.
+"""CSV files as rows of text.
 
 A source is either a folder of text files, searched recursively, or a Parquet table of their numbered
 lines, whose path ends in ``.parquet``. Large files are split over many tasks in both cases.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +15,30 @@ from pyspark.sql import functions as F
 
 from cabstand.date_range import ALL_DATES, DateRange
 from cabstand.schemas import BOOLEAN, FILE_LINES
+from cabstand.session import checkpoint, spread, temporary_settings
 from cabstand.sources.file_kinds import FileKind, is_later_part, whole_file_path
 from cabstand.sources.tables import read_parquet
 
+# With these, a scan neither splits a file nor packs several into one task.
+ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+
+
+@dataclass(frozen=True)
+class FileLines:
+    """Some text files: their ``paths``, their first lines as ``headers``, and all their ``lines``.
+
+    Each table has a ``file_path``. The last two have the text in ``line``; ``lines`` also has ``is_header``.
+    """
+
+    paths: DataFrame
+    headers: DataFrame
+    lines: DataFrame
+
 
 def read_lines(
     spark: SparkSession, source: str, kind: FileKind | None = None, dates: DateRange = ALL_DATES
-) -> DataFrame:
-    """The lines of the files of ``kind`` that hold ``dates``, or of all files if no kind is given."""
+) -> FileLines:
+    """The files of ``kind`` that hold ``dates``, or all files if no kind is given."""
     if is_line_table(source):
         return from_numbered_lines(read_parquet(spark, source, FILE_LINES), kind, dates)
     return from_text_files(spark, [source], kind, dates)
@@ -28,31 +46,28 @@ def read_lines(
 
 def from_text_files(
     spark: SparkSession, paths: list[str], kind: FileKind | None = None, dates: DateRange = ALL_DATES
-) -> DataFrame:
+) -> FileLines:
     """Like :func:`read_lines`, from the text files at or under ``paths``."""
-    path = F.col("_metadata.file_path")
+    part_path, block_start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    file_path, line = whole_file_path(part_path).alias("file_path"), F.col("value").alias("line")
     # A predicate on file metadata prunes the listing, so files that are not wanted are never opened.
-    wanted = _wanted(whole_file_path(path), kind, dates)
-    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(wanted)
-    block_start = F.col("_metadata.file_block_start")
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(_wanted(file_path, kind, dates))
+
+    openings = text.where(~is_later_part(part_path)).select(file_path, line)
+    with temporary_settings(spark, ONE_TASK_PER_FILE):
+        headers = checkpoint(openings.mapInArrow(_first_row, openings.schema).hint("rebalance"))
+
     opens_block = F.arrow_udf(_differs_from_previous, BOOLEAN).asNondeterministic()
-    marked = text.select(
-        path.alias("part_path"),
-        (opens_block(F.xxhash64(path, block_start)) & (block_start == 0)).alias("is_header"),
-        F.col("value").alias("line"),
-    )
-    repeats_header = F.col("is_header") & is_later_part(F.col("part_path"))
-    return marked.where(~repeats_header).select(
-        whole_file_path(F.col("part_path")).alias("file_path"), "is_header", "line"
-    )
-
-
-def from_numbered_lines(
-    lines: DataFrame, kind: FileKind | None = None, dates: DateRange = ALL_DATES
-) -> DataFrame:
+    is_header = opens_block(F.xxhash64(part_path, block_start)) & (block_start == 0)
+    return FileLines(headers.select("file_path"), headers, text.select(file_path, is_header.alias("is_header"), line))
+
+
+def from_numbered_lines(table: DataFrame, kind: FileKind | None = None, dates: DateRange = ALL_DATES) -> FileLines:
     """Like :func:`read_lines`, from rows of ``file_path``, ``line_no`` and ``line``."""
-    wanted = lines.where(_wanted(F.col("file_path"), kind, dates))
-    return wanted.select("file_path", (F.col("line_no") == 1).alias("is_header"), "line")
+    wanted = table.where(_wanted(F.col("file_path"), kind, dates))
+    lines = wanted.select("file_path", (F.col("line_no") == 1).alias("is_header"), "line")
+    headers = lines.where("is_header").drop("is_header")
+    return FileLines(lines.select("file_path").distinct(), headers, spread(lines))
 
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:
@@ -72,6 +87,14 @@ def _wanted(path: Column, kind: FileKind | None, dates: DateRange) -> Column:
     return kind.file_dates(dates).covers(kind.file_date(path)) if kind else F.lit(True)
 
 
+def _first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's first row. The rest of a large file is never read."""
+    # Asking for a second batch reaches the end of a small file, which lets Spark reuse the Python worker.
+    opening = list(islice(batches, 2))
+    if opening:
+        yield opening[0].slice(0, 1)
+
+
 def _differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Mark where a task's input moves on to another file block. ``lag`` would need a shuffle for this."""
     previous = None

@@ -12,7 +12,8 @@ from pyspark.sql.types import BinaryType, StructType, TimestampType
 from cabstand.schemas import FILE_LINES, LONG, STRING, layout
 from cabstand.session import temporary_settings
 from cabstand.sources.file_kinds import FileKind, whole_file_path
-from cabstand.sources.lines import from_numbered_lines, from_text_files, is_line_table
+from cabstand.sources.lines import FileLines, from_numbered_lines, from_text_files, is_line_table
+from cabstand.storage import Storage
 
 # What Spark's binary file source offers. Only the path is used, so no content is read.
 FILE_LISTING = layout(path=STRING, modificationTime=TimestampType(), length=LONG, content=BinaryType())
@@ -38,12 +39,14 @@ class Feed:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows of arriving Parquet files."""
+        if not Storage(spark).exists(self.source):
+            raise FileNotFoundError(f"There is nothing to follow at {self.source}")
         # A stream's path must be a folder or a pattern. As a pattern, ``{name.parquet}`` may be a file too.
         pattern = re.sub(r"[^/]+\.parquet$", r"{\g<0>}", self.source)
         return _reader(spark, schema, self.files_per_batch).parquet(pattern)
 
-    def start_on_lines(
-        self, spark: SparkSession, kind: FileKind, handle: Callable[[DataFrame, int], None]
+    def start_on_files(
+        self, spark: SparkSession, kind: FileKind, handle: Callable[[FileLines, int], None]
     ) -> StreamingQuery:
         """Start passing the lines of arriving files of ``kind`` to ``handle``, whole files at a time.
 

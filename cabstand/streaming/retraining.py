@@ -21,6 +21,7 @@ from cabstand.sinks.dated_table import DatedTable
 from cabstand.sinks.quarantine import screened
 from cabstand.sinks.results import write_result
 from cabstand.sources.file_kinds import EXTRACT_FILES
+from cabstand.sources.lines import FileLines
 from cabstand.sources.tables import digest, read_if_written
 from cabstand.streaming.feed import Feed
 
@@ -59,10 +60,10 @@ def follow_extracts_and_retrain(
     table = DatedTable(spark, f"{output}/training_rows", TRAINING_TABLE, "extract_date")
     promotion = _Promotion(Catalogue(spark, catalogue), ModelStore(spark, models), group)
 
-    def retrain(lines: DataFrame, batch: int) -> None:
-        with screened(lines, EXTRACT_FILES, f"{output}/quarantine") as checked:
+    def retrain(files: FileLines, batch: int) -> None:
+        with screened(files, EXTRACT_FILES, f"{output}/quarantine") as checked:
             rows = extract_rows_of(checked)
-            table.reload_files(training_table(rows), checked)
+            table.reload_files(training_table(rows), EXTRACT_FILES.with_file_date(files.paths))
             if rows.isEmpty():
                 return
         with cached(labelled_dataset(table.read())) as labelled:
@@ -71,7 +72,7 @@ def follow_extracts_and_retrain(
             decision = promotion.consider(model, data, digest(feed.progress, batch))
         write_result(small_table(spark, [decision], RETRAINING_LOG).drop("batch"), output, f"log/batch={batch}")
 
-    return feed.start_on_lines(spark, EXTRACT_FILES, retrain)
+    return feed.start_on_files(spark, EXTRACT_FILES, retrain)
 
 
 def retraining_log(spark: SparkSession, output: str) -> DataFrame:

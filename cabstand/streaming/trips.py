@@ -11,18 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.date_range import days_in_months
 from cabstand.jobs.daily import DailyResults
-from cabstand.jobs.ingest import ingested_trips, load_trip_lines
+from cabstand.jobs.ingest import ingested_trips, load_trip_files
 from cabstand.models.duration import newest_model
 from cabstand.models.evaluation import errors_by_date
-from cabstand.operators.extracts import merge_extract_rows, trip_extract
+from cabstand.operators.extracts import merge_extract_rows, single_trip_rows
 from cabstand.operators.items import vendor_items
 from cabstand.operators.vendors import vendor_daily_mean
 from cabstand.operators.zones import zone_daily_activity
 from cabstand.schemas import DAILY_MODEL_ERRORS, EXTRACT, SAVED_MODELS, TRIPS, ZONE_ACTIVITY
-from cabstand.session import cached
 from cabstand.sinks.dated_table import DatedTable
 from cabstand.sinks.keyed_store import KeyedStore, vendor_store
 from cabstand.sources.file_kinds import MONTHLY_TRIP_FILES
+from cabstand.sources.lines import FileLines
 from cabstand.sources.tables import read_parquet
 from cabstand.streaming.feed import Feed
 
@@ -32,19 +32,19 @@ SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
 
 def follow_trip_files(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Load monthly files into the trip table as they arrive. A replayed file replaces its own rows."""
-    return feed.start_on_lines(spark, MONTHLY_TRIP_FILES, lambda lines, _: load_trip_lines(lines, table))
+    return feed.start_on_files(spark, MONTHLY_TRIP_FILES, lambda files, _: load_trip_files(files, table))
 
 
 def follow_daily_results(spark: SparkSession, feed: Feed, table: str, output: str) -> StreamingQuery:
     """Load monthly files as they arrive, and recompute the three daily results of the months they touch."""
     trips, results = ingested_trips(spark, table), DailyResults.at(spark, output)
 
-    def refresh(lines: DataFrame, _: int) -> None:
-        load_trip_lines(lines, table)
-        days = set(days_in_months(MONTHLY_TRIP_FILES.files_of(lines), "file_date"))
+    def refresh(files: FileLines, _: int) -> None:
+        load_trip_files(files, table)
+        days = set(days_in_months(MONTHLY_TRIP_FILES.with_file_date(files.paths), "file_date"))
         results.recompute(trips.read(days), days)
 
-    return feed.start_on_lines(spark, MONTHLY_TRIP_FILES, refresh)
+    return feed.start_on_files(spark, MONTHLY_TRIP_FILES, refresh)
 
 
 def follow_vendor_items(spark: SparkSession, feed: Feed, store: str) -> StreamingQuery:
@@ -78,15 +78,14 @@ def follow_trip_extract(spark: SparkSession, feed: Feed, table: str) -> Streamin
     """
     extracts = extract_table(spark, table)
 
-    def merge(trips: DataFrame, batch: int) -> None:
+    def merge(arrived: DataFrame, batch: int) -> None:
         if extracts.has_applied(f"batch-{batch}"):
             return
-        with cached(trip_extract(trips)) as arrived:
-            dates = extracts.dates_in(arrived)
-            merged = merge_extract_rows(extracts.read(dates).unionByName(arrived))
-            extracts.rewrite(merged, dates, change=f"batch-{batch}")
+        dates = extracts.dates_in(arrived)
+        merged = merge_extract_rows(extracts.read(dates).select(arrived.columns).unionByName(arrived))
+        extracts.rewrite(merged, dates, change=f"batch-{batch}")
 
-    return feed.start(feed.read(spark, TRIPS), merge)
+    return feed.start(single_trip_rows(feed.read(spark, TRIPS)), merge)
 
 
 def zone_activity_store(spark: SparkSession, path: str) -> KeyedStore:

@@ -46,9 +46,11 @@ def test_a_file_split_over_tasks_and_batches_has_one_header(spark, tmp_path):
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     }
     with temporary_settings(spark, settings):
-        read = read_lines(spark, folder).withColumn("task", F.spark_partition_id()).collect()
+        text = read_lines(spark, folder)
+        read = text.lines.withColumn("task", F.spark_partition_id()).collect()
     assert len(read) == 506 and len({row.task for row in read}) > 3
     assert [row.line for row in read if row.is_header] == ["header"] * 3
+    assert_same_rows(text.headers, [(row.file_path, row.line) for row in read if row.is_header])
 
 
 def test_loading_a_file_again_replaces_its_rows_and_its_quarantine(spark, tmp_path):
