@@ -44,10 +44,12 @@ JOBS = (
     training.train_linear_baseline,
     training.resume_training,
     registry.register_models,
+    registry.release_model,
     scoring.score_trips,
     scoring.score_requests,
     messages.save_vocabulary,
     messages.train_spam_classifier,
+    messages.classify_requests,
     trips.follow_trip_files,
     trips.follow_daily_results,
     trips.follow_vendor_items,

@@ -44,12 +44,14 @@ class DateRange:
 ALL_DATES = DateRange()
 
 
-def days_in_months(rows: DataFrame, date_column: str, within: DateRange = ALL_DATES) -> list[date]:
-    """In order, the dates of every month that occurs in ``date_column``, as far as they lie ``within``.
+def distinct_dates(rows: DataFrame, day: Column | str) -> list[date | None]:
+    """The distinct values of ``day``. The calendar bounds their number, whatever the number of rows."""
+    return [row[0] for row in rows.select(day).distinct().collect()]
+
 
-    Only the distinct months are collected, and the calendar bounds their number.
-    """
+def days_in_months(rows: DataFrame, date_column: str, within: DateRange = ALL_DATES) -> list[date]:
+    """In order, the dates of every month that occurs in ``date_column``, as far as they lie ``within``."""
     day = F.col(date_column)
-    found = rows.where(within.whole_months().covers(day)).select(F.trunc(day, "month")).distinct().collect()
-    days = (month + ONE_DAY * offset for (month,) in sorted(found) for offset in range(month_end(month).day))
+    months = distinct_dates(rows.where(within.whole_months().covers(day)), F.trunc(day, "month"))
+    days = (month + ONE_DAY * offset for month in sorted(months) for offset in range(month_end(month).day))
     return [day for day in days if day in within]

@@ -11,7 +11,7 @@ from cabstand.models.transformer import FeatureTransformer
 from cabstand.operators.splits import held_out_rows, train_rows
 from cabstand.operators.training_rows import label_readings, labelled_dataset
 from cabstand.schemas import DATASET, TRAINING_ROWS
-from cabstand.session import alongside, cached
+from cabstand.session import alongside, cached, spread
 from cabstand.sinks.results import write_result
 from cabstand.sources.tables import read_checked, read_parquet
 from cabstand.storage import Storage
@@ -62,7 +62,7 @@ def read_dataset(spark: SparkSession, path: str) -> Dataset:
     if Storage(spark).exists(f"{path}/{TRANSFORMER}"):
         rows = read_parquet(spark, f"{path}/{DATASETS}", DATASET)
         return Dataset(rows, FeatureTransformer.load(spark, f"{path}/{TRANSFORMER}"))
-    return Dataset(labelled_dataset(read_checked(spark, path, TRAINING_ROWS.names)))
+    return Dataset(labelled_dataset(spread(read_checked(spark, path, TRAINING_ROWS.names))))
 
 
 @contextmanager

@@ -4,16 +4,16 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabstand.date_range import ALL_DATES, DateRange
 from cabstand.jobs.ingest import trips_of
 from cabstand.operators.items import vendor_items, zone_items
-from cabstand.operators.lookups import lookup_join
 from cabstand.operators.trips import dated_trips
 from cabstand.operators.vendors import vendor_daily_mean
 from cabstand.operators.zones import zone_daily_activity
 from cabstand.schemas import PICKUP, TRIPS
-from cabstand.session import checkpoint
+from cabstand.session import alongside, checkpoint
 from cabstand.sinks.item_export import FolderWriter, ItemWriter, export_items
 from cabstand.sinks.keyed_store import vendor_store, zone_store
 from cabstand.sinks.quarantine import quarantine_path, screened
@@ -52,10 +52,12 @@ def rebuild_zone_items(spark: SparkSession, trips: str, store: str, dates: DateR
 
 
 def catch_up_vendor_items(spark: SparkSession, trips: str, store: str) -> DataFrame:
-    """Add the vendor items of every date that the store lacks altogether, and return the added items."""
+    """Add the vendor items of every date that the store lacks altogether, and return the added items.
+
+    From a trip table that is stored by service date, only the folders of those dates are read.
+    """
     items = vendor_store(spark, store)
-    dated = dated_trips(read_parquet(spark, trips, TRIPS))
-    outstanding = lookup_join(dated, items.dates(), ["service_date"], "left_anti")
+    outstanding = dated_trips(read_parquet(spark, trips, TRIPS)).where(~F.col("service_date").isin(items.dates()))
     added = checkpoint(vendor_items(vendor_daily_mean(outstanding)))
     items.add(added)
     return added
@@ -66,8 +68,9 @@ def export_daily_items(
 ) -> None:
     """Send the items of ``dates`` to external stores. ``open_writer`` is given ``"vendor"`` or ``"zone"``."""
     dated = dated_trips(read_parquet(spark, trips, TRIPS), dates)
-    export_items(vendor_items(vendor_daily_mean(dated)), partial(open_writer, "vendor"))
-    export_items(zone_items(zone_daily_activity(dated)), partial(open_writer, "zone"))
+    vendors, zones = vendor_items(vendor_daily_mean(dated)), zone_items(zone_daily_activity(dated))
+    with alongside(spark, lambda: export_items(vendors, partial(open_writer, "vendor"))):
+        export_items(zones, partial(open_writer, "zone"))
 
 
 def export_items_to_folder(spark: SparkSession, trips: str, folder: str, dates: DateRange = ALL_DATES) -> None:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.models.spam import SpamClassifier
+from cabstand.operators.requests import text_requests
 from cabstand.operators.splits import hash_split, held_out_rows, train_rows
 from cabstand.operators.vocabulary import VOCABULARY_SIZE, build_vocabulary
-from cabstand.schemas import SMS_MESSAGES
+from cabstand.schemas import SCORING_REQUESTS, SMS_MESSAGES
 from cabstand.sinks.reports import write_report
 from cabstand.sinks.results import write_result
 from cabstand.sources.tables import read_parquet
@@ -35,3 +36,13 @@ def train_spam_classifier(spark: SparkSession, messages: str, output: str) -> Da
     accuracy = predictions.agg(F.avg((F.col("predicted") == F.col("spam")).cast("double"))).first()[0]
     write_report(spark, output, "accuracy", accuracy)
     return predictions
+
+
+def classify_requests(spark: SparkSession, requests: str, model: str, output: str) -> DataFrame:
+    """Judge the texts of logged requests with a saved classifier, and return one verdict per text.
+
+    They are stored as ``verdicts`` in ``output``, each with its ``position`` in its request.
+    """
+    asked = text_requests(read_parquet(spark, requests, SCORING_REQUESTS))
+    texts = asked.select("request_id", F.posexplode("texts").alias("position", "sms"))
+    return write_result(SpamClassifier.load(spark, model).transform(texts), output, "verdicts")

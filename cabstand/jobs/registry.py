@@ -6,7 +6,9 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.jobs.datasets import open_dataset
+from cabstand.jobs.training import MODEL, PREPROCESSED, TRAINED, run_duration_workflow
 from cabstand.models.evaluation import mean_predictor_mse, saved_model_errors
+from cabstand.models.training import TrainingSettings
 from cabstand.operators.catalogue import APPROVED, STATUSES
 from cabstand.schemas import BOOLEAN, DOUBLE, MODEL_ERRORS, SAVED_MODELS, layout
 from cabstand.session import small_table
@@ -65,3 +67,24 @@ def register_models(
         {**asdict(model), "max_mse": threshold, "admitted": model.model_id in admitted} for model in candidates
     )
     return small_table(spark, decisions, DECISIONS)
+
+
+def release_model(
+    spark: SparkSession,
+    training_rows: str,
+    output: str,
+    catalogue: str,
+    model_store: str,
+    group: str = DURATION_GROUP,
+    max_mse: float | None = None,
+    status: str = APPROVED,
+    settings: TrainingSettings = TrainingSettings(),
+) -> DataFrame:
+    """Run the duration workflow, register its model if it passes the gate, and return the decision.
+
+    Once approved, the model answers the requests of ``group``. A rerun on unchanged input trains and
+    registers nothing again.
+    """
+    run_duration_workflow(spark, training_rows, output, settings)
+    model, dataset = f"{output}/{TRAINED}/{MODEL}", f"{output}/{PREPROCESSED}"
+    return register_models(spark, model, dataset, catalogue, group, max_mse, status, model_store=model_store)

@@ -32,6 +32,9 @@ log = logging.getLogger(__name__)
 MODEL = "model"
 HISTORY = "history.json"
 
+# The folders of the workflow's stages.
+PREPROCESSED, TRAINED, EVALUATED = "preprocess", "train", "evaluate"
+
 PREDICTIONS = layout(row_id=LONG, duration_seconds=DOUBLE, prediction=DOUBLE)
 EPOCH_LOSSES = layout(epoch=INT, loss=DOUBLE, validation_loss=DOUBLE)
 STEP_LOSSES = layout(step=INT, train_mse=DOUBLE, test_mse=DOUBLE)
@@ -65,7 +68,7 @@ def run_duration_workflow(
 
     A restart skips every stage that finished with the same input files and settings.
     """
-    preprocessed, trained, evaluated = (f"{output}/{stage}" for stage in ("preprocess", "train", "evaluate"))
+    preprocessed, trained, evaluated = (f"{output}/{stage}" for stage in (PREPROCESSED, TRAINED, EVALUATED))
     data_key = fingerprint(spark, [training_rows])
     model_key = digest(data_key, settings)
     _run_stage(spark, preprocessed, data_key, lambda: preprocess(spark, training_rows, preprocessed))

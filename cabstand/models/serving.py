@@ -25,7 +25,7 @@ def answer_requests(requests: DataFrame, packages: DataFrame, saved_models: Data
     in. Samples are scored inside their request's row, so nothing is shuffled to put a response together.
     """
     serving = serving_packages(packages).select("model_group", "package_id", "model_id")
-    routes = lookup_join(serving, saved_models.select("model_id"), ["model_id"], "left_semi")
+    routes = serving.join(saved_models.select("model_id"), "model_id", "left_semi")
     status = (
         F.when(~is_json("content_type"), "bad_content_type")
         .when(F.isnull("samples"), "bad_body")

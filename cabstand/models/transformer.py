@@ -2,24 +2,30 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.operators.feature_stats import category_counts, numeric_stats
-from cabstand.schemas import CATEGORICAL_FEATURES, SURCHARGE
+from cabstand.operators.lookups import lookup_join
+from cabstand.schemas import CATEGORICAL_FEATURES, INT, SURCHARGE, layout
+from cabstand.session import small_table
 from cabstand.storage import Storage
 
 # Days, months, hours and zones make about 600 categories. Beyond this many, a column holds something else,
 # and fitting stops with an error instead of building a model that no task could hold.
 MAX_CATEGORIES = 200_000
 
+# A feature with up to this many categories is encoded by searching their list, a wider one by a join.
+MAX_SEARCHED_CATEGORIES = 1000
+
 NO_SLOT = -1
 
 
 @dataclass(frozen=True)
 class FeatureTransformer:
-    """What was learnt from a training table, and its application to any table as column expressions.
+    """What was learnt from a training table, and its application to any table.
 
     An encoding has one slot per numeric column, then one per category of each categorical feature. A value
     that was not seen in fitting sets no slot. A column that had no values has None for its statistics.
@@ -76,11 +82,16 @@ class FeatureTransformer:
         ``scaled`` holds the numeric slots, ``hot_slots`` the ascending slots that are 1, ``unseen`` the
         number of values without a slot, and ``width`` the number of slots.
         """
+        placed = reduce(self._with_place, CATEGORICAL_FEATURES, rows)
+        slots = (F.col(f"{name}_place") + (self.first_slot(name) - 1) for name in CATEGORICAL_FEATURES)
         # ``array_compact`` would take the whole encoding out of Spark's generated code.
-        slots = F.array_remove(F.array(*(self._slot(name) for name in CATEGORICAL_FEATURES)), NO_SLOT)
-        encoded = rows.withColumns({"scaled": F.array(*map(self._scaled, self.means)), "hot_slots": slots})
-        return encoded.withColumns(
-            {"unseen": len(CATEGORICAL_FEATURES) - F.size("hot_slots"), "width": F.lit(self.width)}
+        hot_slots = F.array_remove(F.array(*(F.coalesce(slot, F.lit(NO_SLOT)) for slot in slots)), NO_SLOT)
+        return placed.select(
+            *rows.columns,
+            F.array(*map(self._scaled, self.means)).alias("scaled"),
+            hot_slots.alias("hot_slots"),
+            (len(CATEGORICAL_FEATURES) - F.size(hot_slots)).alias("unseen"),
+            F.lit(self.width).alias("width"),
         )
 
     def _filled(self, name: str) -> Column:
@@ -89,7 +100,13 @@ class FeatureTransformer:
     def _scaled(self, name: str) -> Column:
         return (self._filled(name).cast("double") - F.lit(self.means[name])) / F.lit(self.scales[name])
 
-    def _slot(self, name: str) -> Column:
-        known = F.expr(f"CAST(array({', '.join(map(str, self.categories[name]))}) AS ARRAY<INT>)")
-        place = F.nullif(F.array_position(known, self._filled(name)), F.lit(0))
-        return F.coalesce(place + (self.first_slot(name) - 1), F.lit(NO_SLOT)).cast("int")
+    def _with_place(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add where the feature's value stands among its categories, counted from 1; null if it is unseen."""
+        categories, place = self.categories[name], f"{name}_place"
+        if len(categories) <= MAX_SEARCHED_CATEGORIES:
+            known = F.expr(f"CAST(array({', '.join(map(str, categories))}) AS ARRAY<INT>)")
+            return rows.withColumn(place, F.nullifzero(F.array_position(known, self._filled(name)).cast("int")))
+        numbered = ({"category": value, place: number} for number, value in enumerate(categories, start=1))
+        places = small_table(rows.sparkSession, numbered, layout(category=INT, **{place: INT}))
+        keyed = rows.withColumn("category", self._filled(name))
+        return lookup_join(keyed, places, ["category"], "left").drop("category")

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabstand.functions.json_values import ANY_VALUE, json_number_at, json_object
-from cabstand.schemas import layout
-from cabstand.sinks.reports import METRIC_PATHS
+from cabstand.schemas import METRIC_PATHS, layout
 
 APPROVED = "Approved"
 STATUSES = (APPROVED, "Rejected", "PendingManualApproval")

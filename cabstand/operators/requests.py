@@ -50,6 +50,13 @@ def text_samples(body: Column) -> Column:
     return _all_or_nothing(F.transform(_samples(body, ANY_VALUE), json_string))
 
 
+def text_requests(requests: DataFrame) -> DataFrame:
+    """``request_id`` and ``texts`` of each distinct request that sends texts as JSON and accepts JSON."""
+    accepted = distinct_requests(requests.where(is_json("content_type") & is_json("accept")))
+    texts = F.explode(F.array_compact(F.array(text_samples(F.col("body")))))
+    return accepted.select("request_id", texts.alias("texts"))
+
+
 def sample_rows(requests: DataFrame) -> DataFrame:
     """One typed row per trip sample of each JSON request, with its ``position`` from 0."""
     samples = F.posexplode(trip_samples(F.col("body"))).alias("position", "sample")

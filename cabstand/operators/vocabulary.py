@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.text import tokens, words
-from cabstand.operators.requests import distinct_requests, is_json, text_samples
+from cabstand.operators.requests import text_requests
 
 # The number of tokens in a vocabulary, and of ids in a sequence.
 VOCABULARY_SIZE = 2000
@@ -66,10 +66,8 @@ def token_sequences(messages: DataFrame, known: Sequence[str], length: int = SEQ
 
 def sequence_responses(requests: DataFrame, known: Sequence[str], length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Answer each JSON request of texts with a JSON array of their word sequences."""
-    accepted = distinct_requests(requests.where(is_json("content_type") & is_json("accept")))
-    texts = F.explode(F.array_compact(F.array(text_samples(F.col("body"))))).alias("texts")
     sequences = _sequences(F.transform("texts", words), known, length, first_id=0)
-    return accepted.select("request_id", texts).select(
+    return text_requests(requests).select(
         "request_id",
         F.size("texts").alias("sample_count"),
         F.replace(F.to_json(sequences), F.lit(","), F.lit(", ")).alias("response"),

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstand.jobs import messages as jobs
 from cabstand.operators import vocabulary
 from cabstand.plans import sql
-from cabstand.session import new_workspace
+from cabstand.session import new_workspace, spread
 from cabstand.sources.tables import load_table, table_path
 
 _TOKENS_SQL = r"regexp_extract_all(lower(coalesce(sms, '')), '[\pL\pN_]{2,}')"
@@ -17,6 +17,43 @@ vocabulary AS (
         GROUP BY token ORDER BY occurrences DESC, token LIMIT 2000
     )
 )"""
+_REQUEST_TEXTS_SQL = f"""{sql.requests("VARCHAR")},
+accepted AS (
+    SELECT * FROM requests
+    WHERE samples IS NOT NULL AND content_type = 'application/json' AND accept = 'application/json'
+),
+texts AS (
+    SELECT request_id, (generate_subscripts(samples, 1) - 1)::INT AS position, unnest(samples) ->> '$' AS sms
+    FROM accepted
+)"""
+
+
+def _verdicts_sql(texts: str, keys: str) -> str:
+    """``verdicts``: what naive Bayes over the ``labelled`` train messages makes of each row of ``texts``."""
+    return f"""
+labelled AS (
+    SELECT *, ('0x' || md5('40:' || message_id)[:8])::BIGINT % 100 < 30 AS is_test
+    FROM sms_messages WHERE sms IS NOT NULL AND spam IN (0, 1)
+),
+smoothed AS (
+    SELECT token, 1 + count(*) FILTER (spam = 1) AS in_spam, 1 + count(*) FILTER (spam = 0) AS in_other
+    FROM (SELECT spam, unnest({_TOKENS_SQL}) AS token FROM labelled WHERE NOT is_test)
+    GROUP BY token ORDER BY count(*) DESC, token LIMIT 2000
+),
+ratios AS (
+    SELECT token, (in_spam / sum(in_spam) OVER ()) / (in_other / sum(in_other) OVER ()) AS ratio FROM smoothed
+),
+prior AS (
+    SELECT ln((1 + count(*) FILTER (spam = 1)) / (1 + count(*) FILTER (spam = 0))) FROM labelled WHERE NOT is_test
+),
+evidence AS (
+    SELECT {keys}, (FROM prior) + coalesce(sum(round(ln(ratio) * 2 ** 32) / 2 ** 32), 0) AS log_odds
+    FROM (SELECT {keys}, unnest({_TOKENS_SQL} || [NULL]) AS token FROM {texts}) LEFT JOIN ratios USING (token)
+    GROUP BY {keys}
+),
+verdicts AS (
+    SELECT {keys}, 1 / (1 + exp(-log_odds)) AS probability, (probability > 0.5)::INT AS predicted FROM evidence
+)"""
 
 
 def _sequences_sql(texts: str, keys: str, pieces: str, first_id: int = 0) -> str:
@@ -41,7 +78,7 @@ SMS_VOCABULARY_SQL = f"WITH {_VOCABULARY_SQL} SELECT * FROM vocabulary"
 
 def sms_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Each message as the 60 ids of its words, looked up as they stand."""
-    return vocabulary.word_sequences(load_table(spark, tables, "sms_messages"), _known_tokens(spark, tables))
+    return vocabulary.word_sequences(_messages(spark, tables), _known_tokens(spark, tables))
 
 
 SMS_SEQUENCES_SQL = f"""
@@ -51,7 +88,7 @@ SELECT message_id, token_ids FROM sequences"""
 
 def sms_sequences_reserved_zero(spark: SparkSession, tables: str) -> DataFrame:
     """Each message as the 60 ids of its tokens, with 0 reserved for padding and unknown tokens."""
-    return vocabulary.token_sequences(load_table(spark, tables, "sms_messages"), _known_tokens(spark, tables))
+    return vocabulary.token_sequences(_messages(spark, tables), _known_tokens(spark, tables))
 
 
 SMS_SEQUENCES_RESERVED_ZERO_SQL = f"""
@@ -66,12 +103,7 @@ def sms_request_sequences(spark: SparkSession, tables: str) -> DataFrame:
 
 
 SMS_REQUEST_SEQUENCES_SQL = f"""
-WITH {sql.requests("VARCHAR")},
-accepted AS (
-    SELECT * FROM requests
-    WHERE samples IS NOT NULL AND content_type = 'application/json' AND accept = 'application/json'
-),
-texts AS (SELECT request_id, generate_subscripts(samples, 1) AS position, unnest(samples) ->> '$' AS sms FROM accepted),
+WITH {_REQUEST_TEXTS_SQL},
 {_sequences_sql("texts", "request_id, position", _WORDS_SQL)}
 SELECT request_id, count(position)::INT AS sample_count,
     '[' || coalesce(string_agg(token_ids::VARCHAR, ', ' ORDER BY position), '') || ']' AS response
@@ -83,5 +115,26 @@ def sms_spam_job(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.train_spam_classifier(spark, table_path(tables, "sms_messages"), new_workspace(spark))
 
 
+SMS_SPAM_JOB_SQL = f"""
+WITH {_verdicts_sql("(SELECT * FROM labelled WHERE is_test)", "message_id, spam")}
+SELECT * FROM verdicts"""
+
+
+def sms_request_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """A trained spam classifier's verdict on each text of each logged request."""
+    output = new_workspace(spark)
+    jobs.train_spam_classifier(spark, table_path(tables, "sms_messages"), output)
+    return jobs.classify_requests(spark, table_path(tables, "scoring_requests"), f"{output}/model", output)
+
+
+SMS_REQUEST_VERDICTS_SQL = f"""
+WITH {_REQUEST_TEXTS_SQL}, {_verdicts_sql("texts", "request_id, position")}
+SELECT * FROM verdicts"""
+
+
+def _messages(spark: SparkSession, tables: str) -> DataFrame:
+    return spread(load_table(spark, tables, "sms_messages"))
+
+
 def _known_tokens(spark: SparkSession, tables: str) -> list[str]:
     return vocabulary.vocabulary_tokens(vocabulary.build_vocabulary(load_table(spark, tables, "sms_messages")))

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.jobs import scoring
+from cabstand.jobs import registry, scoring
 from cabstand.models.serving import answer_requests, responses
 from cabstand.operators.requests import distinct_requests, sample_rows
 from cabstand.plans import sql
+from cabstand.plans.models import copy_of_catalogue
 from cabstand.session import new_workspace
+from cabstand.sinks.catalogue import ModelStore
 from cabstand.sources.tables import load_table, table_path
 
 
@@ -43,6 +45,16 @@ WITH {sql.TRIP_SAMPLES}, {sql.SERVING_PACKAGES},
 SELECT request_id, position, package_id, prediction FROM scored"""
 
 
+def release_and_score_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The prediction for each servable sample, once a newly trained model has been through the gate."""
+    catalogue, output = copy_of_catalogue(spark, tables), new_workspace(spark)
+    models = ModelStore(spark, f"{output}/saved_models")
+    models.append(load_table(spark, tables, "saved_models"))
+    registry.release_model(spark, table_path(tables, "training_rows"), output, catalogue.path, models.path)
+    requests = table_path(tables, "scoring_requests")
+    return scoring.score_requests(spark, requests, catalogue.path, models.path, output)
+
+
 def scoring_responses(spark: SparkSession, tables: str) -> DataFrame:
     """The answer to every request: a JSON array of durations, or the reason why it was refused."""
     requests = distinct_requests(load_table(spark, tables, "scoring_requests"))

@@ -149,6 +149,12 @@ MODEL_PACKAGES = layout(
     registration=STRING,
 )
 
+# Where each metric's number stands in a package's JSON report.
+METRIC_PATHS = {
+    "mse": ("regression_metrics", "mse", "value"),
+    "accuracy": ("classification_metrics", "accuracy", "value"),
+}
+
 SCORING_REQUESTS = layout(
     request_id=LONG,
     received_at=WALL_CLOCK,

@@ -97,11 +97,15 @@ def alongside(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[N
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the block, then restore the earlier ones."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
+    """Apply session settings for the block, then restore the earlier ones.
+
+    A setting that already has its value is left to whoever gave it, so overlapping blocks leave nothing behind.
+    """
+    current = {name: spark.conf.get(name, None) for name in settings}
+    earlier = {name: value for name, value in current.items() if value != settings[name]}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in earlier:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in earlier.items():

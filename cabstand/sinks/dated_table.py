@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabstand.date_range import days_in_months
+from cabstand.date_range import days_in_months, distinct_dates
 from cabstand.operators.lookups import lookup_join
 from cabstand.session import cached, checkpoint, small_table, temporary_settings
 from cabstand.storage import STAGING, Storage
@@ -57,9 +57,9 @@ class DatedTable:
         values = (name[len(prefix) :] for name in self._storage.names(self.path) if name.startswith(prefix))
         return [_parse_date(value) for value in values]
 
-    def dates_in(self, rows: DataFrame) -> list[date | None]:
-        """The distinct dates of ``rows``. The calendar bounds their number, whatever the number of rows."""
-        return [row[0] for row in rows.select(self.date_column).distinct().collect()]
+    def dates_in(self, rows: DataFrame) -> set[date | None]:
+        """The dates under which ``rows`` would be stored."""
+        return set(distinct_dates(rows, self.date_column))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without touching stored files. Each new file appears whole or not at all.
@@ -183,7 +183,7 @@ class DatedTable:
     def _save(self, rows: DataFrame, mode: str) -> None:
         ordered = rows.sortWithinPartitions(self.date_column, *self.order)
         writer = ordered.write.options(**self._options, partitionOverwriteMode="dynamic")
-        with temporary_settings(rows.sparkSession, SHARE_SMALL_WRITES):
+        with temporary_settings(rows.sparkSession, {} if self.summary else SHARE_SMALL_WRITES):
             writer.save(self.path, self.file_format, mode, self.date_column)
 
     def _folder(self, day: date | None) -> str:

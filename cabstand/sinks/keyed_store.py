@@ -1,12 +1,13 @@
 """Small daily results kept by key, such as the vendor and zone items."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabstand.date_range import DateRange
+from cabstand.date_range import DateRange, distinct_dates
 from cabstand.schemas import DATE, VENDOR_ITEMS, ZONE_ITEMS, layout
 from cabstand.sinks.dated_table import DatedTable
 
@@ -28,10 +29,10 @@ class KeyedStore:
         """All stored rows."""
         return self._table.read().drop("service_month")
 
-    def dates(self) -> DataFrame:
-        """The distinct ``service_date`` values, once any interrupted write has been finished."""
+    def dates(self) -> list[date]:
+        """The dates that have any row, once an interrupted write has been finished."""
         self._table.recover()
-        return self.read().select("service_date").distinct()
+        return distinct_dates(self.read(), "service_date")
 
     def changes(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that are new or differ from the stored row."""

@@ -2,16 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+from cabstand.schemas import METRIC_PATHS
 from cabstand.storage import Storage
 
 REPORT_NAME = "evaluation.json"
 
-# Where each metric's number stands in a report.
-METRIC_PATHS = {
-    "mse": ("regression_metrics", "mse", "value"),
-    "accuracy": ("classification_metrics", "accuracy", "value"),
-}
-
 
 def evaluation_report(metric: str, value: float | None) -> dict:
     """The report of one metric. A single test set gives no deviation, which is written as ``"NaN"``."""

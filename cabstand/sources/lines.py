@@ -7,6 +7,7 @@ lines, whose path ends in ``.parquet``. Large files are split over many tasks in
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,14 @@ from cabstand.session import checkpoint, spread, temporary_settings
 from cabstand.sources.file_kinds import FileKind, is_later_part, whole_file_path
 from cabstand.sources.tables import read_parquet
 
-# With these, a scan neither splits a file nor packs several into one task.
-ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+# With these, a scan neither splits a file nor packs several into one task. The lock keeps one stream from
+# taking them back while another depends on them.
+ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+_HEADER_SCAN = Lock()
 
 
 @dataclass(frozen=True)
@@ -54,7 +61,7 @@ def from_text_files(
     text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(_wanted(file_path, kind, dates))
 
     openings = text.where(~is_later_part(part_path)).select(file_path, line)
-    with temporary_settings(spark, ONE_TASK_PER_FILE):
+    with _HEADER_SCAN, temporary_settings(spark, ONE_TASK_PER_FILE):
         headers = checkpoint(openings.mapInArrow(_first_row, openings.schema).hint("rebalance"))
 
     opens_block = F.arrow_udf(_differs_from_previous, BOOLEAN).asNondeterministic()

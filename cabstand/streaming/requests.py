@@ -1,40 +1,53 @@
-"""Scoring prediction requests as they are logged."""
+"""Scoring prediction requests as they are logged.
+
+A request may be repeated at any time, so no watermark could ever clear Spark's streaming de-duplication,
+which would also send every copy of a much repeated request to one task. Instead each batch merges its own
+copies before they are shuffled, and is compared with a table of the ids answered so far. A repeat carries its
+original's time, so only the dates that occur in the batch are read from that table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.models.serving import answer_requests, refused_requests, sample_predictions
 from cabstand.operators.requests import distinct_requests
-from cabstand.schemas import MODEL_PACKAGES, SAMPLE_PREDICTIONS, SAVED_MODELS, SCORING_REQUESTS
+from cabstand.schemas import DATE, LONG, MODEL_PACKAGES, SAMPLE_PREDICTIONS, SAVED_MODELS, SCORING_REQUESTS, layout
 from cabstand.session import cached
+from cabstand.sinks.dated_table import DatedTable
 from cabstand.sinks.results import write_result
 from cabstand.sources.tables import read_if_written, read_parquet
 from cabstand.streaming.feed import Feed
 
-# A repeat may come at any time, so every request id is remembered. RocksDB keeps them on disk, not the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+ANSWERED_IDS = layout(received_date=DATE, request_id=LONG, batch=LONG)
 
 
 def follow_requests(spark: SparkSession, feed: Feed, catalogue: str, models: str, output: str) -> StreamingQuery:
     """Answer each arriving request once, with the package that serves its group at that time.
 
-    Every batch adds a folder of its own to ``predictions`` and to ``refused``, which a replay overwrites.
+    Every batch adds a folder of its own to ``predictions`` and to ``refused``, which a replay overwrites,
+    and its ids to ``answered``.
     """
+    answered = DatedTable(spark, f"{output}/answered", ANSWERED_IDS, "received_date")
 
-    def answer(requests: DataFrame, batch: int) -> None:
+    def answer(arrived: DataFrame, batch: int) -> None:
+        # A replay may find its own ids there already, and must not take them for repeats.
+        earlier = answered.read(answered.dates_in(_ids_of(arrived, batch))).where(F.col("batch") < batch)
+        requests = distinct_requests(arrived).join(earlier, "request_id", "left_anti")
         packages = read_parquet(spark, catalogue, MODEL_PACKAGES)
         with cached(answer_requests(requests, packages, read_parquet(spark, models, SAVED_MODELS))) as answers:
             write_result(sample_predictions(answers), output, f"predictions/batch={batch}")
             write_result(refused_requests(answers), output, f"refused/batch={batch}")
+            answered.append(_ids_of(answers, batch))
 
-    return feed.start(distinct_requests(feed.read(spark, SCORING_REQUESTS)), answer, settings=STATE_ON_DISK)
+    return feed.start(feed.read(spark, SCORING_REQUESTS), answer)
 
 
 def streamed_predictions(spark: SparkSession, output: str) -> DataFrame:
     """All predictions that :func:`follow_requests` has stored in ``output``."""
     return read_if_written(spark, f"{output}/predictions", SAMPLE_PREDICTIONS)
+
+
+def _ids_of(requests: DataFrame, batch: int) -> DataFrame:
+    received_date = F.col("received_at").cast("date").alias("received_date")
+    return requests.select(received_date, "request_id", F.lit(batch).cast("long").alias("batch"))

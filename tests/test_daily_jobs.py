@@ -59,6 +59,17 @@ def test_a_backfill_equals_its_days_and_clears_dates_that_are_now_empty(spark, t
         assert_same_rows(together[name].read(), by_day[name].read())
 
 
+def test_the_counting_rules_reach_all_three_results(spark, deliver, output):
+    stray = trip(source_month=feb(1), dolocationid=11, congestion_surcharge=None)
+    trips = deliver([stray, trip("2019-01-02 08:00:00")])
+    assert_same_rows(daily.run_daily(spark, trips, output, jan(2)).drop("service_date"), [("extract", 0, 0.0)])
+    rules = daily.CountingRules(strict_date=True, all_zones=True, keep_null_keys=True)
+    expected = [("vendor_mean", 1, 10.0), ("zone_activity", 10, 1.0), ("zone_activity", 11, 1.0), ("extract", 0, 1.0)]
+    assert_same_rows(daily.run_daily(spark, trips, output, jan(2), rules).drop("service_date"), expected)
+    sizes = daily.backfill(spark, trips, output, rules=rules).where("vendor_rows > 0")
+    assert_same_rows(sizes, [(jan(1), 1, 2, 2, 1, 1), (jan(2), 1, 1, 1, 1, 1)])
+
+
 def test_a_resumed_backfill_skips_finished_steps(spark, deliver, output):
     run = partial(daily.backfill, spark, deliver(THREE_DAYS), output, run_id="history", months_per_step=1)
     with stopped_at(DatedTable, "replace", after_calls=4):
@@ -100,6 +111,15 @@ def test_an_interrupted_catch_up_completes_and_then_adds_nothing(spark, deliver,
     assert vendor_store(spark, output).read().count() == 4 and done.items() < data_files(output).items()
 
 
+def test_a_catch_up_does_not_open_the_folders_of_finished_dates(spark, tmp_path, deliver, output):
+    table = str(tmp_path / "by_date")
+    items.catch_up_vendor_items(spark, deliver([trip()]), output)
+    ingest.load_keyed_trips(spark, deliver(THREE_DAYS), table)
+    # A corrupt file, made up for the test, that would fail any job that read it.
+    (tmp_path / "by_date" / "service_date=2019-01-01" / "broken.parquet").write_text("not Parquet")
+    assert_same_rows(items.catch_up_vendor_items(spark, table, output).select("service_date"), [(jan(2),), (feb(1),)])
+
+
 def test_an_interrupted_rebuild_keeps_the_rest_of_the_month(spark, deliver, output):
     items.rebuild_zone_items(spark, deliver(THREE_DAYS), output, DateRange(jan(1), feb(1)))
     rebuild = partial(items.rebuild_zone_items, spark, deliver([]), output, DateRange(jan(2), feb(1)))

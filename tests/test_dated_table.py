@@ -71,6 +71,14 @@ def test_rows_lost_in_the_middle_of_a_rewrite_come_back_once(spark, table, frame
     assert_same_rows(restarted.read(), [(jan(1), "a", 10), *STORED[1:]])
 
 
+def test_a_rewrite_stopped_between_new_dates_is_finished(table, frame):
+    rows = [(jan(1), "z", 7), (jan(8), "z", 8), (jan(9), "z", 9)]
+    with stopped_at(Storage, "move", after_calls=1):
+        table.rewrite(frame(rows), [jan(1), jan(2), jan(8), jan(9)])
+    table.recover()
+    assert_same_rows(table.read(), [*rows, *STORED[3:]])
+
+
 def test_a_rewrite_that_was_never_fully_staged_changes_nothing(table, frame):
     with stopped_at(Storage, "write_json"):
         table.rewrite(frame([]), [jan(1)], change="first")

@@ -20,7 +20,7 @@ from cabstand.session import small_table
 from cabstand.sources.tables import load_table, table_path
 from cabstand.storage import Storage
 from tests.builders import saved_model, training_row, write_table
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.dense_model import dense_inputs
 
 
@@ -98,6 +98,12 @@ def test_fitting_refuses_a_column_that_is_not_categorical(monkeypatch, column):
         FeatureTransformer.fit(column("day", range(6)))
 
 
+def test_wide_features_are_encoded_the_same_by_a_join(spark, monkeypatch, odd_tables):
+    monkeypatch.setattr(transformer, "MAX_SEARCHED_CATEGORIES", 2)
+    encoded = features.saved_transformer_apply(spark, odd_tables)
+    assert_matches_sql(encoded, odd_tables, features.SAVED_TRANSFORMER_APPLY_SQL)
+
+
 def test_sparse_vectors_equal_the_dense_encoding(spark, odd_tables):
     stored = saved_model(1)
     fitted = newest_model(small_table(spark, [stored], SAVED_MODELS)).transformer

@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from cabstand.jobs import scoring as jobs
+from cabstand.jobs.registry import DURATION_GROUP
 from cabstand.models import duration
 from cabstand.operators import lookups
+from cabstand.operators.catalogue import serving_package
 from cabstand.operators.requests import sample_rows
 from cabstand.plans import scoring
 from cabstand.schemas import SCORING_REQUESTS, TRIPS
@@ -65,6 +67,19 @@ def test_bodies_are_held_to_the_json_standard(spark):
     assert_same_rows(unpacked.select("request_id", "day"), [(0, 2.0)])
 
 
+def test_a_released_model_answers_its_group_and_no_other(spark, medium_tables):
+    packages = load_table(spark, medium_tables, "model_packages")
+    replaced = serving_package(packages, DURATION_GROUP).package_id
+    released = packages.agg({"package_id": "max"}).first()[0] + 1
+    before = run_sql(medium_tables, f"{scoring.SCORE_REQUESTS_JOB_SQL} ORDER BY request_id, position").to_pylist()
+    after = sorted(scoring.release_and_score_requests(spark, medium_tables).collect())
+    assert released in {row.package_id for row in after}
+    for old, new in zip(before, after, strict=True):
+        assert (new.request_id, new.position) == (old["request_id"], old["position"])
+        assert new.package_id == (released if old["package_id"] == replaced else old["package_id"])
+        assert (new.prediction == pytest.approx(old["prediction"], rel=1e-9)) == (new.package_id != released)
+
+
 def test_scoring_again_replaces_the_earlier_scores(spark, tmp_path, odd_tables):
     for rows in ([trip(), trip("2019-01-02 08:00:00")], [trip(), trip()]):
         trips = write_table(tmp_path / "trips.parquet", rows, TRIPS)

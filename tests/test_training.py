@@ -207,3 +207,16 @@ def test_the_best_admitted_model_serves_and_a_retry_appends_nothing(spark, tmp_p
     assert sorted(row.value for row in quality_gate(catalogue.read()).collect()) == [100.0] * 2 + [400.0] * 4
     with pytest.raises(ValueError, match="status must be one of"):
         register(status="approved")
+
+
+def test_a_release_registers_a_passing_model_once_and_keeps_it_for_serving(spark, tmp_path, rows_path):
+    catalogue, store = Catalogue(spark, f"{tmp_path}/catalogue"), f"{tmp_path}/models"
+    release = partial(registry.release_model, spark, rows_path, f"{tmp_path}/run", catalogue.path, store)
+    assert not release(max_mse=0).first().admitted and catalogue.read().isEmpty()
+    decision = release().first()
+    assert decision.admitted and release().first() == decision
+    assert_same_rows(catalogue.read().select("version", "model_id"), [(1, decision.model_id)])
+
+    (kept,) = spark.read.parquet(store).collect()
+    _, inputs, labels = labelled(str(tmp_path), "test")
+    assert decision.mse == pytest.approx(np.mean((dense_predictions(kept.asDict(), inputs) - labels) ** 2))
