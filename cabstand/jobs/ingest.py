@@ -42,8 +42,8 @@ def validate_trip_files(
 
 def audit_trip_files(spark: SparkSession, source: str) -> DataFrame:
     """List every file that has landed, with its state, its line counts and how its header drifts."""
-    checked = check_lines(read_lines(spark, source), MONTHLY_TRIP_FILES, keep=())
-    return file_inventory(checked, MONTHLY_TRIP_FILES)
+    files = read_lines(spark, source)
+    return file_inventory(check_lines(files, MONTHLY_TRIP_FILES, keep=()), files.headers, MONTHLY_TRIP_FILES)
 
 
 def load_keyed_trips(spark: SparkSession, trips: str, table: str) -> DataFrame:

@@ -9,26 +9,18 @@ from cabstand.sources.csv_lines import BLANK, DATA, HEADER, UNREADABLE_FILE
 from cabstand.sources.file_kinds import EXTRACT_FILES, FileKind, folder_of
 
 
-def file_inventory(checked: DataFrame, kind: FileKind) -> DataFrame:
+def file_inventory(checked: DataFrame, headers: DataFrame, kind: FileKind) -> DataFrame:
     """One row per file: ``ignored``, ``unreadable``, ``empty`` or ``ok``, its line counts and header drift."""
-    is_data = F.col("role") == DATA
-    files = checked.groupBy("file_path").agg(
-        F.count_if(F.col("reason") == UNREADABLE_FILE).alias("unreadable_lines"),
-        F.count_if(is_data).alias("data_lines"),
-        F.count_if(F.col("role") == BLANK).alias("blank_lines"),
-        F.count_if(is_data & F.isnotnull("reason")).alias("bad_lines"),
-        F.collect_set(F.when(F.col("role") == HEADER, F.col("line"))).alias("only_header"),
-    )
     status = (
-        F.when(kind.file_date(F.col("file_path")).isNull(), "ignored")
-        .when(F.col("unreadable_lines") > 0, "unreadable")
+        F.when(F.isnull("file_date"), "ignored")
+        .when(~F.col("readable"), "unreadable")
         .when(F.col("data_lines") == 0, "empty")
         .otherwise("ok")
     )
     usable = F.col("status").isin("ok", "empty")
-    found = F.array_remove(F.expr(header_names("get(only_header, 0)")), "")
-    expected = F.lit(kind.columns.names)
-    return files.withColumn("status", status).select(
+    found, expected = F.array_remove(F.expr(header_names("line")), ""), F.lit(kind.columns.names)
+    files = _line_counts(checked).join(headers, "file_path", "left").withColumn("status", status)
+    return files.select(
         "file_path",
         "status",
         "data_lines",
@@ -49,14 +41,12 @@ def extract_calendar(files: DataFrame, checked: DataFrame, dates: DateRange) ->
     folder = folder_of(F.col("file_path")).alias("folder")
     every_date = F.explode(F.sequence(F.lit(dates.start), F.lit(dates.end)))
     calendar = files.select(folder).distinct().withColumn("extract_date", every_date)
-    landed = (
-        file_inventory(checked, EXTRACT_FILES)
-        .groupBy(folder, EXTRACT_FILES.file_date(F.col("file_path")).alias("extract_date"))
-        .agg(
-            F.bool_or(F.col("status") != "unreadable").alias("readable"),
-            F.sum(F.col("data_lines") - F.col("bad_lines")).alias("good_lines"),
-            F.sum("bad_lines").alias("bad_lines"),
-        )
+    landed = _line_counts(checked).select(
+        folder,
+        F.col("file_date").alias("extract_date"),
+        "readable",
+        (F.col("data_lines") - F.col("bad_lines")).alias("good_lines"),
+        F.when(F.col("readable"), F.col("bad_lines")).alias("bad_lines"),
     )
     status = (
         F.when(F.isnull("readable"), "missing")
@@ -69,3 +59,13 @@ def extract_calendar(files: DataFrame, checked: DataFrame, dates: DateRange) ->
         .select("folder", "extract_date", status.alias("status"), "good_lines", "bad_lines")
         .fillna(0, ["good_lines", "bad_lines"])
     )
+
+
+def _line_counts(checked: DataFrame) -> DataFrame:
+    is_data = F.col("role") == DATA
+    return checked.groupBy("file_path", "file_date").agg(
+        (F.count_if(F.col("reason") == UNREADABLE_FILE) == 0).alias("readable"),
+        F.count_if(is_data).alias("data_lines"),
+        F.count_if(F.col("role") == BLANK).alias("blank_lines"),
+        F.count_if(is_data & F.isnotnull("reason")).alias("bad_lines"),
+    )
