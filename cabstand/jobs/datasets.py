@@ -62,7 +62,7 @@ def read_dataset(spark: SparkSession, path: str) -> Dataset:
     if Storage(spark).exists(f"{path}/{TRANSFORMER}"):
         rows = read_parquet(spark, f"{path}/{DATASETS}", DATASET)
         return Dataset(rows, FeatureTransformer.load(spark, f"{path}/{TRANSFORMER}"))
-    return Dataset(labelled_dataset(spread(read_checked(spark, path, TRAINING_ROWS.names))))
+    return Dataset(labelled_dataset(spread(read_checked(spark, path, TRAINING_ROWS.names), "row_id")))
 
 
 @contextmanager

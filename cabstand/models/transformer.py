@@ -17,8 +17,8 @@ from cabstand.storage import Storage
 # and fitting stops with an error instead of building a model that no task could hold.
 MAX_CATEGORIES = 200_000
 
-# A feature with up to this many categories is encoded by searching their list, a wider one by a join.
-MAX_SEARCHED_CATEGORIES = 1000
+# Categories that lie this close together are looked up in an array, by their value. Others take a join.
+MAX_INDEXED_SPAN = 2000
 
 NO_SLOT = -1
 
@@ -82,11 +82,10 @@ class FeatureTransformer:
         ``scaled`` holds the numeric slots, ``hot_slots`` the ascending slots that are 1, ``unseen`` the
         number of values without a slot, and ``width`` the number of slots.
         """
-        placed = reduce(self._with_place, CATEGORICAL_FEATURES, rows)
-        slots = (F.col(f"{name}_place") + (self.first_slot(name) - 1) for name in CATEGORICAL_FEATURES)
+        slots = (F.coalesce(f"{name}_slot", F.lit(NO_SLOT)) for name in CATEGORICAL_FEATURES)
         # ``array_compact`` would take the whole encoding out of Spark's generated code.
-        hot_slots = F.array_remove(F.array(*(F.coalesce(slot, F.lit(NO_SLOT)) for slot in slots)), NO_SLOT)
-        return placed.select(
+        hot_slots = F.array_remove(F.array(*slots), NO_SLOT)
+        return reduce(self._with_slot, CATEGORICAL_FEATURES, rows).select(
             *rows.columns,
             F.array(*map(self._scaled, self.means)).alias("scaled"),
             hot_slots.alias("hot_slots"),
@@ -100,13 +99,14 @@ class FeatureTransformer:
     def _scaled(self, name: str) -> Column:
         return (self._filled(name).cast("double") - F.lit(self.means[name])) / F.lit(self.scales[name])
 
-    def _with_place(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add where the feature's value stands among its categories, counted from 1; null if it is unseen."""
-        categories, place = self.categories[name], f"{name}_place"
-        if len(categories) <= MAX_SEARCHED_CATEGORIES:
-            known = F.expr(f"CAST(array({', '.join(map(str, categories))}) AS ARRAY<INT>)")
-            return rows.withColumn(place, F.nullifzero(F.array_position(known, self._filled(name)).cast("int")))
-        numbered = ({"category": value, place: number} for number, value in enumerate(categories, start=1))
-        places = small_table(rows.sparkSession, numbered, layout(category=INT, **{place: INT}))
-        keyed = rows.withColumn("category", self._filled(name))
-        return lookup_join(keyed, places, ["category"], "left").drop("category")
+    def _with_slot(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the slot of the feature's value, which is null if the value is unseen."""
+        slots = {category: slot for slot, category in enumerate(self.categories[name], self.first_slot(name))}
+        value, low, high = self._filled(name), min(slots, default=0), max(slots, default=0)
+        if high - low < MAX_INDEXED_SPAN:
+            entries = ", ".join(str(slots.get(category, "NULL")) for category in range(low, high + 1))
+            by_value = F.expr(f"CAST(array({entries}) AS ARRAY<INT>)")
+            return rows.withColumn(f"{name}_slot", F.get(by_value, F.try_subtract(value, F.lit(low))))
+        records = ({"category": category, f"{name}_slot": slot} for category, slot in slots.items())
+        lookup = small_table(rows.sparkSession, records, layout(category=INT, **{f"{name}_slot": INT}))
+        return lookup_join(rows.withColumn("category", value), lookup, ["category"], "left").drop("category")

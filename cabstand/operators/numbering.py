@@ -16,8 +16,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     """Add column ``name``, counting from 0 the rows that share non-null ``keys``, by ascending ``order``.
 
     A window sorts each group in one task, so it is only given groups of up to ``MAX_WINDOW_ROWS``. Larger
-    ones are cut into ranges that are numbered in parallel. ``rows`` is read more than once; cache it if it
-    is costly to compute.
+    ones are cut into ranges that are numbered in parallel, and come out in consecutive partitions. ``rows``
+    is read more than once; cache it if it is costly to compute.
     """
     sizes = rows.groupBy(*keys).agg((F.count("*") > MAX_WINDOW_ROWS).alias("_crowded"))
     crowded = checkpoint(sizes.where("_crowded"))

@@ -133,7 +133,7 @@ SELECT * FROM verdicts"""
 
 
 def _messages(spark: SparkSession, tables: str) -> DataFrame:
-    return spread(load_table(spark, tables, "sms_messages"))
+    return spread(load_table(spark, tables, "sms_messages"), "message_id")
 
 
 def _known_tokens(spark: SparkSession, tables: str) -> list[str]:

@@ -76,10 +76,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a small input among idle cores, ahead of costly work on each row. A large one is left alone."""
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share a small input among idle cores, ahead of costly work on each row. A large one is left alone.
+
+    ``key`` is a column whose values hardly repeat.
+    """
     cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    return scan.repartition(min(cores, splits * MAX_SPREAD)) if 0 < splits < cores else scan
+    return scan.repartition(min(cores, splits * MAX_SPREAD), key) if 0 < splits < cores else scan
 
 
 @contextmanager

@@ -165,14 +165,14 @@ class DatedTable:
 
     def _overwrite(self, rows: DataFrame, dates: Container[date | None]) -> None:
         folders = (self._folder(day) for day in self.stored_dates() if day in dates)
-        earlier_files = {folder: self._storage.names(folder) for folder in folders}
+        witnesses = [(folder, name) for folder in folders for name in self._storage.names(folder, limit=1)]
         self._save(rows, "overwrite")
         # Spark leaves a date alone if it has no new rows. Every write names its files afresh, so such a
-        # date is one whose files are still the same.
-        for folder, files in earlier_files.items():
-            if self._storage.names(folder) == files:
+        # date is one that still has one of its earlier files.
+        for folder, name in witnesses:
+            if self._storage.exists(f"{folder}/{name}"):
                 nothing = small_table(self.spark, [], self.schema).drop(self.date_column)
-                nothing.write.format(self.file_format).options(**self._options).mode("overwrite").save(folder)
+                nothing.write.options(**self._options).save(folder, self.file_format, "overwrite")
 
     def _by_date(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(self.schema.names)

@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from cabstand.operators.numbering import number_rows
 from cabstand.schemas import EXTRACT_KEYS, EXTRACT_RECORD, LONG, layout
-from cabstand.session import cached
-from cabstand.sinks.dated_table import CSV_OPTIONS
-from cabstand.sources.file_kinds import EXTRACT_FILES, EXTRACT_NAME_FORMAT, PART_NAME_FORMAT, whole_file_path
+from cabstand.session import cached, temporary_settings
+from cabstand.sinks.dated_table import CSV_OPTIONS, SHARE_SMALL_WRITES
+from cabstand.sources.file_kinds import EXTRACT_FILES, EXTRACT_NAME_FORMAT, whole_file_path
 from cabstand.storage import Storage
 
-ROWS_PER_FILE = 500_000
-
 # The header names that differ from the column names. The index column has none.
 PUBLISHED_NAMES = {"row_index": "", "pulocationid": "PULocationID", "dolocationid": "DOLocationID"}
 PUBLISHED_RECORD = layout(layout(row_index=LONG), EXTRACT_RECORD)
@@ -25,9 +23,9 @@ HEADER = [PUBLISHED_NAMES.get(name, name) for name in PUBLISHED_RECORD.names]
 def publish_extracts(extract: DataFrame, folder: str, dates: Iterable[date]) -> None:
     """Publish the extract of each of ``dates`` in ``folder``. A date without rows gets just the header.
 
-    A date of more than ``ROWS_PER_FILE`` rows becomes a folder of numbered parts under the same name, each
-    written by its own task. An extract is finished out of sight and then renamed into place, so a reader
-    never finds a partial one. The copy that it supersedes is kept under ``_superseded``.
+    A date that is too large for one task becomes a folder of numbered parts under the same name. An extract
+    is finished out of sight and then put in place by a single rename, so a reader never finds a partial one.
+    The copy that it supersedes is kept under ``_superseded``.
     """
     storage = Storage(extract.sparkSession)
     archive = f"{folder}/_superseded/{uuid.uuid4().hex}"
@@ -36,7 +34,7 @@ def publish_extracts(extract: DataFrame, folder: str, dates: Iterable[date]) ->
         published = set(storage.names(folder))
         for day in dates:
             name = EXTRACT_NAME_FORMAT.format(day)
-            finished = _assemble(storage, f"{staging}/parts/service_date={day}", f"{staging}/{name}")
+            finished = _finished_extract(storage, f"{staging}/parts/service_date={day}")
             if name in published:
                 storage.move(f"{folder}/{name}", f"{archive}/{name}")
             storage.move(finished, f"{folder}/{name}")
@@ -53,31 +51,18 @@ def read_published_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_parts(extract: DataFrame, folder: str) -> None:
+    # Numbering leaves a small date in one task and a large one in consecutive tasks, so no shuffle follows.
     numbered = number_rows(extract, ["service_date"], EXTRACT_KEYS, "row_index")
-    tasks = int(extract.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        numbered.withColumn("part", F.floor(F.col("row_index") / ROWS_PER_FILE))
-        .repartition(tasks, "service_date", "part")
-        .sortWithinPartitions("service_date", "part", "row_index")
-        .select("service_date", "part", *PUBLISHED_RECORD.names)
-        .toDF("service_date", "part", *HEADER)
-        .write.partitionBy("service_date", "part")
-        .options(**CSV_OPTIONS, emptyValue="", maxRecordsPerFile=0)
-        .csv(folder, compression="none")
-    )
+    ordered = numbered.sortWithinPartitions("service_date", *EXTRACT_KEYS)
+    headed = ordered.select("service_date", *PUBLISHED_RECORD.names).toDF("service_date", *HEADER)
+    writer = headed.write.partitionBy("service_date").options(**CSV_OPTIONS, maxRecordsPerFile=0)
+    with temporary_settings(extract.sparkSession, SHARE_SMALL_WRITES):
+        writer.csv(folder, compression="none", emptyValue="")
 
 
-def _assemble(storage: Storage, written: str, target: str) -> str:
-    """The path of one date's finished extract, made from the parts that Spark has ``written``."""
-    parts = {
-        int(part.removeprefix("part=")): f"{written}/{part}/{name}"
-        for part in storage.names(written)
-        for name in storage.names(f"{written}/{part}")
-    }
-    if len(parts) == 1:
-        return parts[0]
+def _finished_extract(storage: Storage, written: str) -> str:
+    """The path of one date's extract: the only file that Spark has ``written`` for it, or else all of them."""
+    parts = storage.names(written, limit=2)
     if not parts:
-        storage.write_bytes(target, f"{','.join(HEADER)}\n".encode())
-    for number, path in parts.items():
-        storage.move(path, f"{target}/{PART_NAME_FORMAT.format(number)}")
-    return target
+        storage.write_bytes(written, f"{','.join(HEADER)}\n".encode())
+    return f"{written}/{parts[0]}" if len(parts) == 1 else written

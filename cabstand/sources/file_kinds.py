@@ -41,9 +41,8 @@ MONTHLY_TRIP_FILES = FileKind(r"yellow_tripdata_((?!0000)\d{4}-\d\d)\.csv", TRIP
 EXTRACT_FILES = FileKind(r"((?!0000)\d{4}_\d\d_\d\d)_df\.csv", EXTRACT_RECORD, monthly=False)
 EXTRACT_NAME_FORMAT = "{0.year:04}_{0.month:02}_{0.day:02}_df.csv"
 
-# An extract too large for one file is a folder of the same name, with headed parts numbered from 0.
-PART_NAME_FORMAT = "part-{:06}.csv"
-PART_PATTERN = r"(?<=\.csv)/part-(\d+)\.csv\z"
+# An extract too large for one file is a folder of the same name, whose parts all start with the same header.
+PART_PATTERN = r"(?<=\.csv)/part-[^/]+\.csv\z"
 
 
 def whole_file_path(path: Column) -> Column:
@@ -51,11 +50,6 @@ def whole_file_path(path: Column) -> Column:
     return F.regexp_replace(path, PART_PATTERN, "")
 
 
-def is_later_part(path: Column) -> Column:
-    """Whether ``path`` continues a file that began in an earlier part."""
-    return F.coalesce(F.regexp_extract(path, PART_PATTERN, 1).try_cast("long") > 0, F.lit(False))
-
-
 def folder_of(path: Column) -> Column:
     """What precedes the last slash of ``path``; empty without one."""
     return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)

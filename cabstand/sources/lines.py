@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cabstand.date_range import ALL_DATES, DateRange
 from cabstand.schemas import BOOLEAN, FILE_LINES
 from cabstand.session import checkpoint, spread, temporary_settings
-from cabstand.sources.file_kinds import FileKind, is_later_part, whole_file_path
+from cabstand.sources.file_kinds import FileKind, whole_file_path
 from cabstand.sources.tables import read_parquet
 
 # With these, a scan neither splits a file nor packs several into one task. The lock keeps one stream from
@@ -60,9 +60,9 @@ def from_text_files(
     # A predicate on file metadata prunes the listing, so files that are not wanted are never opened.
     text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(_wanted(file_path, kind, dates))
 
-    openings = text.where(~is_later_part(part_path)).select(file_path, line)
+    openings = text.select(file_path, line)
     with _HEADER_SCAN, temporary_settings(spark, ONE_TASK_PER_FILE):
-        headers = checkpoint(openings.mapInArrow(_first_row, openings.schema).hint("rebalance"))
+        headers = checkpoint(openings.mapInArrow(_first_row, openings.schema).dropDuplicates(["file_path"]))
 
     opens_block = F.arrow_udf(_differs_from_previous, BOOLEAN).asNondeterministic()
     is_header = opens_block(F.xxhash64(part_path, block_start)) & (block_start == 0)
@@ -72,9 +72,12 @@ def from_text_files(
 def from_numbered_lines(table: DataFrame, kind: FileKind | None = None, dates: DateRange = ALL_DATES) -> FileLines:
     """Like :func:`read_lines`, from rows of ``file_path``, ``line_no`` and ``line``."""
     wanted = table.where(_wanted(F.col("file_path"), kind, dates))
-    lines = wanted.select("file_path", (F.col("line_no") == 1).alias("is_header"), "line")
-    headers = lines.where("is_header").drop("is_header")
-    return FileLines(lines.select("file_path").distinct(), headers, spread(lines))
+    is_header = F.col("line_no") == 1
+    return FileLines(
+        paths=wanted.select("file_path").distinct(),
+        headers=wanted.where(is_header).select("file_path", "line"),
+        lines=spread(wanted, "line_no").select("file_path", is_header.alias("is_header"), "line"),
+    )
 
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -27,12 +28,12 @@ class Storage:
         system, location = self._locate(path)
         return system.makeQualified(location).toUri().toString()
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in ``folder``; none if it does not exist."""
+    def names(self, folder: str, limit: int | None = None) -> list[str]:
+        """The sorted names in ``folder``, or any ``limit`` of them; none if it does not exist."""
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+        return sorted(entry.getPath().getName() for entry in islice(system.listStatus(location), limit))
 
     def read_bytes(self, path: str) -> bytes:
         system, location = self._locate(path)

@@ -99,7 +99,7 @@ def test_fitting_refuses_a_column_that_is_not_categorical(monkeypatch, column):
 
 
 def test_wide_features_are_encoded_the_same_by_a_join(spark, monkeypatch, odd_tables):
-    monkeypatch.setattr(transformer, "MAX_SEARCHED_CATEGORIES", 2)
+    monkeypatch.setattr(transformer, "MAX_INDEXED_SPAN", 2)
     encoded = features.saved_transformer_apply(spark, odd_tables)
     assert_matches_sql(encoded, odd_tables, features.SAVED_TRANSFORMER_APPLY_SQL)
 

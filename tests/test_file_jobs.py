@@ -138,10 +138,11 @@ def test_an_interrupted_publication_leaves_nothing_partial_or_doubled(spark, tmp
 
 def test_a_large_extract_is_published_in_parts_and_gathered_whole(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(numbering, "MAX_WINDOW_ROWS", 10)
-    monkeypatch.setattr(extract_files, "ROWS_PER_FILE", 10)
     trips = [*(trip(seconds=seconds) for seconds in range(25, 0, -1)), trip("2019-01-02 08:00:00")]
     folder, output = write_files(tmp_path / "in", {JANUARY: csv_lines(trips)}), str(tmp_path / "out")
-    published = extracts.publish_trip_extracts(spark, folder, output, FIRST_DAYS)
+    three_ranges = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, three_ranges):
+        published = extracts.publish_trip_extracts(spark, folder, output, FIRST_DAYS)
 
     parts = sorted(Path(output, "2019_01_01_df.csv").glob("part-*"))
     lines = [line.split(",") for part in parts for line in part.read_text().splitlines()[1:]]

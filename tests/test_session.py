@@ -24,9 +24,9 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
 def test_only_an_input_that_leaves_cores_idle_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     small, large = spark.range(100, numPartitions=1), spark.range(100, numPartitions=cores)
-    assert session.spread(large) is large
-    assert session.spread(small).rdd.getNumPartitions() == min(cores, session.MAX_SPREAD)
-    assert_same_rows(session.spread(small), small)
+    assert session.spread(large, "id") is large
+    assert session.spread(small, "id").rdd.getNumPartitions() == min(cores, session.MAX_SPREAD)
+    assert_same_rows(session.spread(small, "id"), small)
 
 
 def test_actions_run_during_the_block_and_their_failure_is_raised(spark):

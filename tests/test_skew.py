@@ -103,10 +103,11 @@ def test_daily_results_scan_once_and_shuffle_partial_sums_once(spark, plan_of, s
 
 
 def test_line_parsing_is_not_shuffled_and_small_enough_to_be_compiled(spark, plan_of, small_tables):
-    lines = read_lines(spark, table_path(small_tables, "trip_lines"), MONTHLY_TRIP_FILES)
-    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    many_splits = {"spark.sql.files.maxPartitionBytes": "64"}
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false", **many_splits}):
+        lines = read_lines(spark, table_path(small_tables, "trip_lines"), MONTHLY_TRIP_FILES)
         rejected = check_lines(lines, MONTHLY_TRIP_FILES).where("reason IS NOT NULL")
         plan, code = plan_of(rejected), plan_of(rejected, "codegen")
-    assert "hashpartitioning" not in plan and plan.count("split(") == 1
+    assert "partitioning" not in plan.lower() and plan.count("split(") == 1
     # The JVM leaves longer methods to its interpreter, which makes parsing three times slower.
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
