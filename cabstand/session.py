@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs more distinct stages than the default of 100, and streams would compile them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression triples the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

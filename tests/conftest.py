@@ -16,6 +16,10 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
+            # Thousands of tiny jobs gain nothing from the optimising compiler, and lose from recompiling.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
             # A zone with daylight saving shows up any conversion of wall-clock times.
             "spark.sql.session.timeZone": "America/New_York",
         },
