@@ -67,7 +67,7 @@ class DailyResults:
             lambda: self.vendor_means.replace(vendor_daily_mean(dated), dates),
             lambda: self.zone_activity.replace(zone_daily_activity(dated, rules.all_zones), dates),
         ):
-            self.extracts.replace(trip_extract(dated, rules.keep_null_keys), dates)
+            self.extracts.expecting(dated).replace(trip_extract(dated, rules.keep_null_keys), dates)
 
     def figures_of(self, day: date) -> DataFrame:
         """One date's stored results as rows of ``result``, ``item`` and ``value``; the extract by its size."""

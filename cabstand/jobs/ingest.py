@@ -5,7 +5,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.date_range import ALL_DATES, DateRange, days_in_months
+from cabstand.date_range import ALL_DATES, DateRange
 from cabstand.operators.file_audits import file_inventory
 from cabstand.operators.trips import keyed_trips, with_service_date
 from cabstand.schemas import INGESTED_TRIPS, KEYED_TRIPS, TRIPS
@@ -52,8 +52,9 @@ def load_keyed_trips(spark: SparkSession, trips: str, table: str) -> DataFrame:
     Only new ids are appended, so loading the same input again adds nothing. Copies are numbered within the
     input, which should therefore hold all that has landed so far for the months it covers.
     """
-    arrived, stored = read_parquet(spark, trips, TRIPS), DatedTable(spark, table, KEYED_TRIPS)
-    stored.insert_new(keyed_trips(arrived), ["trip_id"], {None, *days_in_months(arrived, "source_month")})
+    arrived = with_service_date(read_parquet(spark, trips, TRIPS))
+    stored = DatedTable(spark, table, KEYED_TRIPS).expecting(arrived)
+    stored.insert_new(keyed_trips(arrived), ["trip_id"], stored.sizes)
     return stored.read()
 
 
@@ -65,8 +66,9 @@ def ingested_trips(spark: SparkSession, table: str) -> DatedTable:
 def load_trip_files(files: FileLines, table: str, strict: bool = False) -> None:
     """Load whole monthly files into ``table``, in place of any earlier rows of these files."""
     with screened(files, MONTHLY_TRIP_FILES, quarantine_path(table), strict=strict) as checked:
-        stored = ingested_trips(checked.sparkSession, table)
-        stored.reload_files(trips_of(checked), MONTHLY_TRIP_FILES.with_file_date(files.paths))
+        trips = trips_of(checked)
+        stored = ingested_trips(trips.sparkSession, table).expecting(trips)
+        stored.reload_files(trips, MONTHLY_TRIP_FILES.with_file_date(files.paths))
 
 
 def trips_of(checked: DataFrame) -> DataFrame:

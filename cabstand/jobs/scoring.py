@@ -23,8 +23,8 @@ def score_trips(
     They are stored by service date, in place of any earlier scores of ``dates``.
     """
     model = newest_model(read_parquet(spark, models, SAVED_MODELS))
-    scores = DatedTable(spark, table, SCORED_TRIPS)
-    scores.replace(model.transform(trip_features(read_parquet(spark, trips, TRIPS), dates)), dates)
+    features, scores = trip_features(read_parquet(spark, trips, TRIPS), dates), DatedTable(spark, table, SCORED_TRIPS)
+    scores.expecting(features).replace(model.transform(features), dates)
     return scores.read()
 
 

@@ -3,8 +3,8 @@
 Any Spark job can read the table. It expects one writer at a time.
 """
 
-from collections.abc import Container, Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Container, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand.date_range import days_in_months, distinct_dates
+from cabstand.operators.balancing import rebalance_by_date
 from cabstand.operators.lookups import lookup_join
 from cabstand.session import cached, checkpoint, small_table, temporary_settings
 from cabstand.storage import STAGING, Storage
@@ -31,7 +32,7 @@ class DatedTable:
     """The table at ``path``, partitioned by ``date_column`` and sorted by ``order`` within each file.
 
     A ``summary`` has a few rows per date and gets one file for each. In any other table Spark spreads a
-    large date over as many tasks and files as it needs.
+    large date over as many tasks and files as it needs; ``sizes`` are the rows expected for each.
     """
 
     spark: SparkSession
@@ -41,6 +42,11 @@ class DatedTable:
     file_format: str = "parquet"
     order: Sequence[str] = ()
     summary: bool = False
+    sizes: Mapping[date | None, int] = field(default_factory=dict)
+
+    def expecting(self, rows: DataFrame) -> "DatedTable":
+        """This table, prepared for a write whose dates are as uneven as those of ``rows``."""
+        return replace(self, sizes=dict(rows.groupBy(self.date_column).count().collect()))
 
     def read(self, dates: Container[date | None] | None = None) -> DataFrame:
         """The rows of ``dates``, by default all. Folders of other dates are not even listed."""
@@ -178,7 +184,7 @@ class DatedTable:
         rows = rows.select(self.schema.names)
         if self.summary:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, self.date_column)
-        return rows.hint("rebalance", self.date_column)
+        return rebalance_by_date(rows, self.date_column, self.sizes)
 
     def _save(self, rows: DataFrame, mode: str) -> None:
         ordered = rows.sortWithinPartitions(self.date_column, *self.order)

@@ -81,9 +81,9 @@ def follow_trip_extract(spark: SparkSession, feed: Feed, table: str) -> Streamin
     def merge(arrived: DataFrame, batch: int) -> None:
         if extracts.has_applied(f"batch-{batch}"):
             return
-        dates = extracts.dates_in(arrived)
-        merged = merge_extract_rows(extracts.read(dates).select(arrived.columns).unionByName(arrived))
-        extracts.rewrite(merged, dates, change=f"batch-{batch}")
+        touched = extracts.expecting(arrived)
+        merged = merge_extract_rows(touched.read(touched.sizes).select(arrived.columns).unionByName(arrived))
+        touched.rewrite(merged, touched.sizes, change=f"batch-{batch}")
 
     return feed.start(single_trip_rows(feed.read(spark, TRIPS)), merge)
 

@@ -12,10 +12,12 @@ from cabstand.operators import lookups, numbering, ranks
 from cabstand.plans import daily
 from cabstand.schemas import DOUBLE, LONG, layout
 from cabstand.session import small_table, temporary_settings
+from cabstand.sinks.dated_table import DatedTable
 from cabstand.sources.csv_lines import check_lines
 from cabstand.sources.file_kinds import MONTHLY_TRIP_FILES
 from cabstand.sources.lines import read_lines
 from cabstand.sources.tables import table_path
+from tests.builders import jan
 from tests.comparison import assert_same_rows
 
 
@@ -74,6 +76,18 @@ def test_identical_rows_are_numbered_in_pieces_too(spark, monkeypatch, skewed):
         assert largest_partition(copies) <= 500
 
 
+@pytest.mark.parametrize("hot_date", [jan(1), None])
+def test_a_hot_date_of_equal_rows_is_written_by_several_tasks(spark, tmp_path, hot_date):
+    value = F.when(F.col("id") % 3 > 0, F.xxhash64("id"))
+    day = F.when(value.isNotNull(), F.date_add(F.lit(jan(2)), F.pmod(value, 20).cast("int"))).otherwise(hot_date)
+    rows = spark.range(600_000, numPartitions=8).select(day.alias("service_date"), value.alias("value"))
+    table = DatedTable(spark, str(tmp_path), rows.schema)
+    table.expecting(rows).append(rows)
+    files = table.read().groupBy("service_date", F.input_file_name()).count().groupBy("service_date")
+    assert_same_rows(files.sum("count"), rows.groupBy("service_date").count())
+    assert_same_rows(files.count().where("count > 1").select("service_date"), [(hot_date,)])
+
+
 @pytest.mark.parametrize("bins", [2, ranks.BINS])
 def test_values_at_ranks_equal_those_of_a_sort(spark, monkeypatch, bins):
     monkeypatch.setattr(ranks, "BINS", bins)
