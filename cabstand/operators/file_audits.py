@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cabstand.date_range import DateRange
 from cabstand.functions.csv_fields import header_names
-from cabstand.sources.csv_lines import BLANK, DATA, HEADER, UNREADABLE_FILE
-from cabstand.sources.file_kinds import EXTRACT_FILES, FileKind, folder_of
+from cabstand.sources.csv_lines import BLANK, DATA, UNREADABLE_FILE
+from cabstand.sources.file_kinds import FileKind, folder_of
 
 
 def file_inventory(checked: DataFrame, headers: DataFrame, kind: FileKind) -> DataFrame:

@@ -108,7 +108,7 @@ STREAM_SCORE_REQUESTS_SQL = SCORE_REQUESTS_JOB_SQL
 
 
 def stream_retrain_and_promote(spark: SparkSession, tables: str) -> DataFrame:
-    """The decision on each model that arriving extracts gave rise to."""
+    """The decision on each model that arriving extracts gave rise to, starting without any stored model."""
     feed, output = _feed(spark, tables, "extract_lines"), new_workspace(spark)
     catalogue, models = copy_of_catalogue(spark, tables).path, f"{output}/saved_models"
     retraining.follow_extracts_and_retrain(spark, feed, catalogue, models, output).awaitTermination()

@@ -3,13 +3,12 @@
 Any Spark job can read the table. It expects one writer at a time.
 """
 
+import dataclasses
 from collections.abc import Container, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand.date_range import days_in_months, distinct_dates
@@ -27,7 +26,7 @@ CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "m
 SHARE_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 
-@dataclass
+@dataclasses.dataclass
 class DatedTable:
     """The table at ``path``, partitioned by ``date_column`` and sorted by ``order`` within each file.
 
@@ -42,11 +41,11 @@ class DatedTable:
     file_format: str = "parquet"
     order: Sequence[str] = ()
     summary: bool = False
-    sizes: Mapping[date | None, int] = field(default_factory=dict)
+    sizes: Mapping[date | None, int] = dataclasses.field(default_factory=dict)
 
     def expecting(self, rows: DataFrame) -> "DatedTable":
         """This table, prepared for a write whose dates are as uneven as those of ``rows``."""
-        return replace(self, sizes=dict(rows.groupBy(self.date_column).count().collect()))
+        return dataclasses.replace(self, sizes=dict(rows.groupBy(self.date_column).count().collect()))
 
     def read(self, dates: Container[date | None] | None = None) -> DataFrame:
         """The rows of ``dates``, by default all. Folders of other dates are not even listed."""
@@ -152,7 +151,7 @@ class DatedTable:
         return staged
 
     def _staged_in(self, staging: str) -> "DatedTable":
-        return replace(self, path=f"{staging}/rows")
+        return dataclasses.replace(self, path=f"{staging}/rows")
 
     def _adopt_new_dates(self, staged: "DatedTable") -> None:
         stored = set(self.stored_dates())

@@ -55,6 +55,13 @@ def test_the_exact_split_has_the_prescribed_size(spark, count):
     assert split.where("split = 'test'").count() == math.ceil(Decimal(3 * count) / 10)
 
 
+def test_the_exact_split_takes_the_lowest_draws_of_any_ids(spark):
+    ids = [-(2**63), -1, 0, 1, 2**32, 2**53, 2**53 + 1, 2**63 - 1]
+    rows = small_table(spark, ({"row_id": row_id} for row_id in ids), layout(row_id=LONG))
+    by_draw = exact_split(rows).orderBy(F.xxhash64(F.lit(40), "row_id")).collect()
+    assert [row.split for row in by_draw] == ["test"] * 3 + ["train"] * 5
+
+
 def test_the_exact_split_is_even_and_ignores_the_layout(spark, medium_tables):
     split = features.exact_size_split(spark, medium_tables)
     assert_same_rows(split, exact_split(split.select("row_id").repartition(7)))

@@ -19,7 +19,7 @@ from cabstand.streaming import requests, retraining, trips
 from cabstand.streaming.feed import Feed
 from tests import odd_tables as odd
 from tests.builders import csv_lines, data_files, numbered, request, trip, write_files, write_table
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
 
 class ForgetfulFeed(Feed):
@@ -163,3 +163,16 @@ def test_only_improving_models_are_promoted_once_and_then_serve(spark, tmp_path,
 def test_retraining_on_the_standard_tables_promotes_a_model(spark, medium_tables):
     (decision,) = streams.stream_retrain_and_promote(spark, medium_tables).collect()
     assert decision.promoted and decision.mse < decision.mean_predictor_mse and decision.version > 1
+
+
+def test_awkward_extracts_are_all_used_and_decided_by_the_gate(spark, odd_tables, empty_tables):
+    (decision,) = streams.stream_retrain_and_promote(spark, odd_tables).collect()
+    labelled = run_sql(odd_tables, files.EXTRACT_TRAINING_ROWS_SQL)["duration"].drop_null()
+    assert decision.train_rows + decision.test_rows == len(labelled)
+    assert decision.serving_mse is None and decision.promoted == (decision.mse <= decision.mean_predictor_mse)
+    assert streams.stream_retrain_and_promote(spark, empty_tables).isEmpty()
+
+
+def test_a_missing_source_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="nothing to follow"):
+        trips.follow_zone_activity(spark, Feed(f"{tmp_path}/trips.parquet", f"{tmp_path}/progress"), f"{tmp_path}/out")

@@ -11,7 +11,7 @@ from cabstand.models import duration, fine_tuning
 from cabstand.models.duration import newest_model
 from cabstand.models.training import TrainingSettings, train_network
 from cabstand.operators.catalogue import NoApprovedPackage, quality_gate, serving_package
-from cabstand.plans import daily, features, models
+from cabstand.plans import daily, features, models, scoring
 from cabstand.schemas import FEATURES, LABEL, SAVED_MODELS, TRAINING_ROWS
 from cabstand.session import temporary_settings
 from cabstand.sinks.catalogue import Catalogue
@@ -84,8 +84,10 @@ def test_a_model_from_trips_covers_the_extract_and_beats_the_mean(spark, medium_
     [
         models.train_network_job,
         models.duration_model_job,
+        models.duration_loss_history,
         models.trips_to_duration_model,
         models.linear_duration_baseline,
+        scoring.release_and_score_requests,
     ],
 )
 def test_awkward_tables_give_finite_results(spark, request, plan, tables):
