@@ -44,12 +44,12 @@ class DurationModel:
     @property
     def model_id(self) -> int:
         """An id that follows from the model's content, so that saving it twice never makes two models."""
-        return int(hashlib.sha256(repr(self._content()).encode()).hexdigest()[:15], 16)
+        return int(hashlib.sha256(repr(self.content()).encode()).hexdigest()[:15], 16)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """This model as one row of a saved-models table, stamped with the present time in UTC."""
         saved_at = datetime.now(UTC).replace(tzinfo=None)
-        row = {"model_id": self.model_id, "saved_at": saved_at, **self._content()}
+        row = {"model_id": self.model_id, "saved_at": saved_at, **self.content()}
         return small_table(spark, [row], SAVED_MODELS)
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -83,7 +83,8 @@ class DurationModel:
                 values[:, index] = known[nearest] == column
         return Inputs(slots, values)
 
-    def _content(self) -> dict:
+    def content(self) -> dict:
+        """Transformer and weights as the columns of a saved-models table."""
         mean, scale = self._surcharge_scaling()
         return {
             "encoded": self.encoded,

@@ -2,12 +2,11 @@
 
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.models.transformer import FeatureTransformer
+from cabstand.models.transformer import FeatureTransformer, feature_vectors
 from cabstand.schemas import CATEGORICAL_FEATURES, LABEL
 from cabstand.storage import Storage
 
@@ -49,24 +48,7 @@ class LinearDurationModel:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction`` to rows that have the seven features."""
         weights = F.expr(f"array({', '.join(f'{weight!r}D' for weight in self.weights)})")
+        surcharge = F.zeroifnull(F.col("scaled")[0]) * self.weights[0]
         hot = (F.get(weights, F.get("hot_slots", index)) for index in range(len(CATEGORICAL_FEATURES)))
-        prediction = sum(map(F.zeroifnull, hot), _scaled_surcharge() * self.weights[0] + self.intercept)
+        prediction = sum(map(F.zeroifnull, hot), surcharge + self.intercept)
         return self.transformer.encode(rows).select(*rows.columns, prediction.alias("prediction"))
-
-
-def feature_vectors(rows: DataFrame, transformer: FeatureTransformer) -> DataFrame:
-    """Add the encoding as a sparse ``features`` vector, as Spark ML estimators take it."""
-    encoded = transformer.encode(rows).withColumns(
-        {"surcharge": _scaled_surcharge(), "hot_slots": F.col("hot_slots").cast("array<string>")}
-    )
-    parts = ["surcharge"]
-    if transformer.width > 1:
-        slots = [str(slot) for slot in range(1, transformer.width)]
-        encoded = CountVectorizerModel.from_vocabulary(slots, "hot_slots", "one_hot").transform(encoded)
-        parts.append("one_hot")
-    assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(encoded)
-    return assembled.select(*rows.columns, "features")
-
-
-def _scaled_surcharge() -> Column:
-    return F.coalesce(F.col("scaled")[0], F.lit(0.0))

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,3 +111,15 @@ class FeatureTransformer:
         records = ({"category": category, f"{name}_slot": slot} for category, slot in slots.items())
         lookup = small_table(rows.sparkSession, records, layout(category=INT, **{f"{name}_slot": INT}))
         return lookup_join(rows.withColumn("category", value), lookup, ["category"], "left").drop("category")
+
+
+def feature_vectors(rows: DataFrame, transformer: FeatureTransformer) -> DataFrame:
+    """Add the encoding as a sparse ``features`` vector, as Spark ML estimators take it."""
+    numeric = {f"{name}_scaled": F.zeroifnull(F.col("scaled")[slot]) for slot, name in enumerate(transformer.means)}
+    encoded = transformer.encode(rows).withColumns({**numeric, "hot_slots": F.col("hot_slots").cast("array<string>")})
+    parts, slots = list(numeric), [str(slot) for slot in range(len(numeric), transformer.width)]
+    if slots:
+        encoded = CountVectorizerModel.from_vocabulary(slots, "hot_slots", "one_hot").transform(encoded)
+        parts.append("one_hot")
+    assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(encoded)
+    return assembled.select(*rows.columns, "features")

@@ -1,5 +1,6 @@
 """Setting bad lines and unreadable files aside, so that nothing is dropped silently."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ from cabstand.sources.csv_lines import check_lines, rejected_lines
 from cabstand.sources.file_kinds import FileKind
 from cabstand.sources.lines import FileLines
 
+log = logging.getLogger(__name__)
+
 
 class RejectedInput(ValueError):
     """A strict job met a bad line or an unreadable file."""
@@ -38,8 +41,11 @@ def screened(
     """
     with cached(check_lines(files, kind, keep)) as checked:
         rejected = rejected_lines(checked)
-        quarantine_table(checked.sparkSession, quarantine).reload_files(rejected, kind.with_file_date(files.paths))
-        example = rejected.first() if strict else None
-        if example:
+        table = quarantine_table(checked.sparkSession, quarantine).expecting(rejected)
+        table.reload_files(rejected, kind.with_file_date(files.paths))
+        if table.sizes:
+            log.warning("%d lines were turned away; they are in %s", sum(table.sizes.values()), quarantine)
+        if table.sizes and strict:
+            example = rejected.first()
             raise RejectedInput(f"{example.file_path}: {example.reason}; all rejected lines are in {quarantine}")
         yield checked

@@ -66,7 +66,11 @@ def follow_zone_activity(spark: SparkSession, feed: Feed, store: str) -> Streami
 
 
 def follow_model_error(spark: SparkSession, feed: Feed, models: str, store: str) -> StreamingQuery:
-    """Keep the daily error of the newest saved model current, to tell when retraining is due."""
+    """Keep the daily error of the newest saved model current, to tell when retraining is due.
+
+    The model is chosen at the start. Give a newer one its own progress folder and store, or the errors of
+    the two are averaged together.
+    """
     errors = errors_by_date(feed.read(spark, TRIPS), newest_model(read_parquet(spark, models, SAVED_MODELS)))
     return feed.start(errors, _upsert_into(model_error_store(spark, store)), "update", SMALL_STATE)
 

@@ -10,8 +10,7 @@ from cabstand.functions.durations import format_duration, parse_duration
 from cabstand.jobs.datasets import LABEL_REPORT, open_dataset, preprocess
 from cabstand.models import transformer
 from cabstand.models.duration import newest_model
-from cabstand.models.linear import feature_vectors
-from cabstand.models.transformer import FeatureTransformer
+from cabstand.models.transformer import FeatureTransformer, feature_vectors
 from cabstand.operators.splits import exact_split, hash_split
 from cabstand.operators.training_rows import features_and_label
 from cabstand.plans import features, sql

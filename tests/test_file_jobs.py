@@ -53,11 +53,11 @@ def test_a_file_split_over_tasks_and_batches_has_one_header(spark, tmp_path):
     assert_same_rows(text.headers, [(row.file_path, row.line) for row in read if row.is_header])
 
 
-def test_loading_a_file_again_replaces_its_rows_and_its_quarantine(spark, tmp_path):
+def test_loading_a_file_again_replaces_its_rows_and_its_quarantine(spark, tmp_path, caplog):
     table = str(tmp_path / "trips")
     first = {f"a/{JANUARY}": [*csv_lines([trip(), trip(None)]), "cut"], f"b/{JANUARY}": csv_lines([trip()])}
     ingest.ingest_trip_files(spark, write_files(tmp_path / "in", first), table)
-    assert quarantined(spark, table) == [("cut", "field_count")]
+    assert quarantined(spark, table) == [("cut", "field_count")] and "1 lines were turned away" in caplog.text
 
     corrected = write_files(tmp_path / "in" / "a", {JANUARY: csv_lines([trip("2019-01-05 08:00:00")])})
     stored = ingest.ingest_trip_files(spark, corrected, table)
