@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cabstand.operators.feature_stats import category_counts, numeric_stats
 from cabstand.operators.lookups import lookup_join
 from cabstand.schemas import CATEGORICAL_FEATURES, INT, SURCHARGE, layout
-from cabstand.session import small_table
+from cabstand.session import alongside, small_table
 from cabstand.storage import Storage
 
 # Days, months, hours and zones make about 600 categories. Beyond this many, a column holds something else,
@@ -40,9 +40,10 @@ class FeatureTransformer:
     @classmethod
     def fit(cls, rows: DataFrame, numeric: Sequence[str] = (SURCHARGE,)) -> "FeatureTransformer":
         """Learn medians, scales, modes and categories from ``rows``, which is read a few times."""
-        stats = numeric_stats(rows, numeric)
-        counts = category_counts(rows).where(F.isnotnull("category"))
-        seen = counts.orderBy("category").limit(MAX_CATEGORIES + 1).collect()
+        counts = category_counts(rows).where(F.isnotnull("category")).orderBy("category")
+        with alongside(rows.sparkSession, counts.limit(MAX_CATEGORIES + 1).collect) as (counting,):
+            stats = numeric_stats(rows, numeric)
+        seen = counting.result()
         if len(seen) > MAX_CATEGORIES:
             raise ValueError(f"The categorical features have more than {MAX_CATEGORIES} distinct values")
 

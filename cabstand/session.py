@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -88,14 +88,14 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def alongside(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[None]:
+def alongside(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[list[Future]]:
     """Run independent Spark ``actions`` while the block runs, so that each uses the cores the others leave.
 
     All of them are awaited at the end of the block, and the first failure is raised.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        yield
+        yield running
     for action in running:
         action.result()
 

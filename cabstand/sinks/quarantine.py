@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.schemas import QUARANTINE
-from cabstand.session import cached
+from cabstand.session import alongside, cached
 from cabstand.sinks.dated_table import DatedTable
 from cabstand.sources.csv_lines import check_lines, rejected_lines
 from cabstand.sources.file_kinds import FileKind
@@ -34,18 +34,19 @@ def quarantine_table(spark: SparkSession, path: str) -> DatedTable:
 def screened(
     files: FileLines, kind: FileKind, quarantine: str, keep: Sequence[str] | None = None, strict: bool = False
 ) -> Iterator[DataFrame]:
-    """The checked lines of ``files``, parsed once for the block, after the rejected went to ``quarantine``.
+    """The checked lines of ``files``, parsed once for the block, while the rejected go to ``quarantine``.
 
     A file's earlier entries there are replaced. Of a good line only the columns to ``keep`` are held, by
-    default all. With ``strict``, any rejected line stops the job.
+    default all. With ``strict``, any rejected line stops the job before the block.
     """
+    spark = files.lines.sparkSession
     with cached(check_lines(files, kind, keep)) as checked:
         rejected = rejected_lines(checked)
-        table = quarantine_table(checked.sparkSession, quarantine).expecting(rejected)
-        table.reload_files(rejected, kind.with_file_date(files.paths))
-        if table.sizes:
-            log.warning("%d lines were turned away; they are in %s", sum(table.sizes.values()), quarantine)
-        if table.sizes and strict:
-            example = rejected.first()
-            raise RejectedInput(f"{example.file_path}: {example.reason}; all rejected lines are in {quarantine}")
-        yield checked
+        table = quarantine_table(spark, quarantine).expecting(rejected)
+        with alongside(spark, lambda: table.reload_files(rejected, kind.with_file_date(files.paths))):
+            if table.sizes:
+                log.warning("%d lines were turned away; they are in %s", sum(table.sizes.values()), quarantine)
+            if table.sizes and strict:
+                example = rejected.first()
+                raise RejectedInput(f"{example.file_path}: {example.reason}; all rejected lines are in {quarantine}")
+            yield checked
