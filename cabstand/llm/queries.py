@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.llm import bpe
+from cabstand.llm.embedding_dedup import embedding_duplicates
+from cabstand.llm.main_text import extract_main_text
 from cabstand.llm.mixing import Mixture, plan_mix
+from cabstand.llm.near_duplicates import near_duplicate_classes
 from cabstand.llm.repetition import measure_repetition
 from cabstand.llm.sharding import assign_shards, numbered_shards
+from cabstand.llm.substrings import remove_repeated_passages
 from cabstand.llm.toxicity import fit_toxicity, score_toxicity
 from cabstand.operators.lookups import lookup_join
 from cabstand.sources.tables import table_path
@@ -29,6 +33,34 @@ def standard_tokenizer(spark: SparkSession, folder: str | None = None) -> bpe.To
     return bpe.read_tokenizer(spark, f"{folder}/{RANK_FILE}")
 
 
+def passage_removal(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words every document loses to earlier ones, where, and a digest of the words that it keeps."""
+    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
+    return remove_repeated_passages(_texts(spark, tables)).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2(F.coalesce(kept_words, F.lit("")), 256).alias("kept_sha256"),
+        "removed",
+    )
+
+
+def document_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicate_classes(_texts(spark, tables))
+
+
+def embedding_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The links and the near-duplicate group of every embedding."""
+    return embedding_duplicates(read_table(spark, tables, "embeddings"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    extracted = extract_main_text(read_table(spark, tables, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with its slot and shard."""
     return assign_shards(read_table(spark, tables, "documents"), numbered_shards(SHARD_COUNT))
