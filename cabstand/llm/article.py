@@ -37,7 +37,7 @@ class Evidence:
     """What a slot has held over some ``pages``.
 
     ``constants`` are the hashes of the texts that all of them had there. ``lowest`` and ``highest`` bound a
-    fingerprint of the pages, and are equal if these were all copies of one article.
+    hash of each page's headlines and longest text, and are equal if all were copies of one article.
     """
 
     pages: int
@@ -64,7 +64,9 @@ class Evidence:
 def sample_of(page: Node) -> list[Term]:
     """The expression of one page, with ``Evidence`` in its slots."""
     expression = expression_of(page)
-    fingerprint = _hash(max((node.text for node, _ in _texts(page, False)), key=len, default=""))
+    texts = [(node.text, parent.tag) for node, parent in _texts(page, False)]
+    longest = max((text for text, _ in texts), key=len, default="")
+    fingerprint = _hash("".join(text for text, tag in texts if tag in ("h1", "h2")) + longest)
     for term in all_terms(expression):
         if term.label == TEXT:
             term.filling = _evidence(term.filling, fingerprint)

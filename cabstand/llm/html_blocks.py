@@ -77,7 +77,8 @@ def parse_blocks(page: str) -> Node:
 class _Builder:
     def __init__(self) -> None:
         self.open = [Node("body")]
-        self._too_deep: Counter[str] = Counter()
+        # Open blocks that are not in the tree, because they lie too deep or inside an opaque element.
+        self._skipped: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = False
@@ -85,7 +86,7 @@ class _Builder:
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS and self._opaque:
-            self._too_deep[tag] += 1
+            self._skipped[tag] += 1
         elif tag in BLOCKS:
             self.end_text()
             if tag not in BREAKS:
@@ -98,15 +99,16 @@ class _Builder:
     def end(self, tag: str) -> None:
         if tag == self._opaque:
             self._opaque = None
-            self._too_deep.clear()
+            self._skipped.clear()
         elif tag == "a":
             self._in_link = False
+        elif self._skipped.get(tag):
+            self._skipped[tag] -= 1
+            if not self._opaque:
+                self.end_text()
         elif tag in BLOCKS:
             self.end_text()
-            if self._too_deep.get(tag):
-                self._too_deep[tag] -= 1
-            else:
-                self._pop(tag)
+            self._pop(tag)
 
     def add_text(self, text: str) -> None:
         if not self._opaque:
@@ -123,7 +125,7 @@ class _Builder:
         while self.open[-1].tag == "p" or self.open[-1].tag in IMPLIED_ENDS.get(tag, ()):
             self.open.pop()
         if len(self.open) >= MAX_DEPTH:
-            self._too_deep[tag] += 1
+            self._skipped[tag] += 1
             return
         node = Node(tag, _names(attributes) if attributes else "")
         self.open[-1].children.append(node)
@@ -133,7 +135,7 @@ class _Builder:
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag == tag:
                 del self.open[depth:]
-                self._too_deep.clear()
+                self._skipped.clear()
                 self._opaque = None
                 return
 

@@ -4,7 +4,7 @@ An expression is a sequence of terms: text slots, elements and groups, each poss
 is no alternation, so two expressions can always be aligned into one that covers both.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from typing import Any
@@ -34,15 +34,8 @@ class Term:
 
 def expression_of(parent: Node) -> list[Term]:
     """The expression for one page's blocks, with repetitions folded. Its slots are filled with their text nodes."""
-    terms: list[Term] = []
-    for node in parent.children:
-        if node.tag == TEXT:
-            terms.append(Term(TEXT, filling=[node]))
-        else:
-            terms.append(Term(f"{node.tag}.{node.names.split()[0]}" if node.names else node.tag, expression_of(node)))
-        while len(terms) > 1 and _fold_last(terms):
-            pass
-    return terms
+    # Runs of one term are folded first, so that a group is recognised however long the runs inside it are.
+    return _folded(_folded(map(_term_of, parent.children), 1), MAX_PERIOD)
 
 
 def generalise(wrapper: list[Term], sample: list[Term], grow: bool = True) -> list[Term]:
@@ -90,6 +83,21 @@ def render(expression: list[Term]) -> str:
     return "".join(parts)
 
 
+def _term_of(node: Node) -> Term:
+    if node.tag == TEXT:
+        return Term(TEXT, filling=[node])
+    return Term(f"{node.tag}.{node.names.split()[0]}" if node.names else node.tag, expression_of(node))
+
+
+def _folded(terms: Iterable[Term], max_period: int) -> list[Term]:
+    folded: list[Term] = []
+    for term in terms:
+        folded.append(term)
+        while len(folded) > 1 and _fold_last(folded, max_period):
+            pass
+    return folded
+
+
 def _labels(terms: list[Term]) -> list[str]:
     return [term.label for term in terms]
 
@@ -114,9 +122,9 @@ def _alike(first: list[Term], second: list[Term]) -> bool:
     )
 
 
-def _fold_last(terms: list[Term]) -> bool:
+def _fold_last(terms: list[Term], max_period: int) -> bool:
     """If the last terms repeat what stands before them, make the two one repeated term."""
-    for period in range(1, min(MAX_PERIOD, len(terms) - 1) + 1):
+    for period in range(1, min(max_period, len(terms) - 1) + 1):
         last, before = terms[-period:], terms[-period - 1]
         if not (before.is_group and _alike(before.body, last)):
             if not _alike(terms[-2 * period : -period], last):
