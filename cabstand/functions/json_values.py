@@ -1,15 +1,21 @@
-"""Strict JSON reading. Left alone, Spark takes single quotes, text after the document and ``"7"`` for 7."""
+"""Strict JSON reading. Left alone, Spark takes single quotes, text after the document and ``"7"`` for 7.
+
+Values of any type are read as text. To tell the string ``"7"`` from the number then, every string of the document,
+member names included, first gets a mark. Of members with the same name, the last one counts.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from cabstand.schemas import STRING, layout
 
-ANY_VALUE = VariantType()
+ANY_VALUE = STRING
 
+_MARK = "s"
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -17,35 +23,47 @@ _STRICT_OPTIONS = {
 }
 
 
+def json_members(**members: DataType) -> StructType:
+    """The type of an object of which these ``members`` are read."""
+    return layout(**{_MARK + name: kind for name, kind in members.items()})
+
+
+def json_member(parsed: Column, name: str) -> Column:
+    """One of the :func:`json_members` of an object."""
+    return parsed[_MARK + name]
+
+
 def json_object(text: Column, members: StructType) -> Column:
-    """The named ``members`` of a JSON object; null unless ``text`` is one valid object and they fit their types.
+    """The ``members`` of a JSON object; null unless ``text`` is one valid object and they fit their types.
 
     The parser stops at the end of the first value. To notice anything after it, the text is read as the
-    first of two documents, and the second, which holds a hash of the text, must come out intact.
+    first of two documents, and the second, whose only name has no mark, must come out intact.
     """
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
-    schema = layout(documents=ArrayType(layout(members, _seal=ANY_VALUE)), corrupt=STRING)
+    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
+    wrapped = F.concat(F.lit('{"documents":['), marked, F.lit(',{"_seal":0}]}'))
+    schema = layout(documents=ArrayType(layout(members, _seal=STRING)), corrupt=STRING)
 
     def first_document(parsed: Column) -> Column:
         documents = parsed["documents"]
-        sealed = F.get(documents, 1)["_seal"].try_cast("long") == seal
-        return F.when(parsed["corrupt"].isNull() & sealed, F.get(documents, 0))
+        return F.when(parsed["corrupt"].isNull() & F.get(documents, 1)["_seal"].isNotNull(), F.get(documents, 0))
 
     # Passing the parsed value through a lambda parses once, however often ``first_document`` looks at it.
     return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_OPTIONS)), first_document)[0]
 
 
 def json_number(value: Column) -> Column:
-    """A JSON value as a double, or null unless it is a number. A string keeps its quotes and fails the cast."""
-    return F.to_json(value).try_cast("double")
+    """A JSON value as a double, or null unless it is a number. One beyond a double's range is infinite."""
+    # The parser hands such a number over as "Infinity" in quotes.
+    return F.btrim(value, F.lit('"')).try_cast("double")
 
 
 def json_string(value: Column) -> Column:
     """A JSON value as text, or null unless it is a string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
 
 
 def json_number_at(value: Column, path: Sequence[str]) -> Column:
     """The number that the nested members ``path`` lead to inside a JSON value, or null."""
-    return json_number(F.try_variant_get(value, f"$.{'.'.join(path)}", "variant"))
+    for name in path:
+        value = json_member(F.from_json(F.when(value.startswith("{"), value), json_members(**{name: ANY_VALUE})), name)
+    return json_number(value)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cabstand.functions.json_values import ANY_VALUE, json_number_at, json_object
-from cabstand.schemas import METRIC_PATHS, layout
+from cabstand.functions.json_values import ANY_VALUE, json_member, json_members, json_number_at, json_object
+from cabstand.schemas import METRIC_PATHS
 
 APPROVED = "Approved"
 STATUSES = (APPROVED, "Rejected", "PendingManualApproval")
@@ -39,8 +39,11 @@ def serving_package(packages: DataFrame, group: str) -> Row:
 
 def reported_metrics(packages: DataFrame) -> DataFrame:
     """Add ``mse`` and ``accuracy`` from each package's JSON report; null where it holds no such number."""
-    families = layout(**{path[0]: ANY_VALUE for path in METRIC_PATHS.values()})
-    metrics = {metric: json_number_at(F.col("parsed")[path[0]], path[1:]) for metric, path in METRIC_PATHS.items()}
+    families = json_members(**{path[0]: ANY_VALUE for path in METRIC_PATHS.values()})
+    metrics = {
+        metric: json_number_at(json_member(F.col("parsed"), family), path)
+        for metric, (family, *path) in METRIC_PATHS.items()
+    }
     return packages.withColumn("parsed", json_object(F.col("report"), families)).withColumns(metrics).drop("parsed")
 
 

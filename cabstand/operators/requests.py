@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from cabstand.functions.json_values import ANY_VALUE, json_number, json_object, json_string
-from cabstand.schemas import layout
+from cabstand.functions.json_values import ANY_VALUE, json_member, json_members, json_number, json_object, json_string
 
 JSON_MEDIA_TYPE = "application/json"
 
@@ -36,10 +35,10 @@ def trip_samples(body: Column) -> Column:
 
     A feature that is absent or not a number is null, and leaves the rest of its sample intact.
     """
-    sample_layout = layout(**dict.fromkeys(SAMPLE_MEMBERS, ANY_VALUE))
+    sample_layout = json_members(**dict.fromkeys(SAMPLE_MEMBERS, ANY_VALUE))
 
     def features(sample: Column) -> Column:
-        numbers = (json_number(sample[name]).alias(name.lower()) for name in SAMPLE_MEMBERS)
+        numbers = (json_number(json_member(sample, name)).alias(name.lower()) for name in SAMPLE_MEMBERS)
         return F.when(sample.isNotNull(), F.struct(*numbers))
 
     return _all_or_nothing(F.transform(_samples(body, sample_layout), features))
@@ -65,7 +64,7 @@ def sample_rows(requests: DataFrame) -> DataFrame:
 
 
 def _samples(body: Column, kind: DataType) -> Column:
-    return json_object(body, layout(samples=ArrayType(kind)))["samples"]
+    return json_member(json_object(body, json_members(samples=ArrayType(kind))), "samples")
 
 
 def _all_or_nothing(samples: Column) -> Column:
