@@ -14,7 +14,7 @@ from typing import Any, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cabstand.jobs import daily, datasets, extracts, ingest, items, messages, registry, scoring, training
+from cabstand.jobs import daily, datasets, extracts, ingest, items, messages, registry, scheduled, scoring, training
 from cabstand.session import build_session
 from cabstand.streaming import requests, retraining, trips
 
@@ -23,6 +23,7 @@ JOBS = (
     ingest.validate_trip_files,
     ingest.ingest_trip_files,
     ingest.load_keyed_trips,
+    scheduled.publish_daily,
     daily.run_daily,
     daily.backfill,
     daily.publish_on_time_means,
@@ -40,12 +41,14 @@ JOBS = (
     training.train_duration_model,
     training.evaluate_models,
     training.run_duration_workflow,
+    training.train_from_extracts,
     training.train_from_trips,
     training.train_linear_baseline,
     training.resume_training,
     registry.register_models,
     registry.release_model,
     scoring.score_trips,
+    scoring.encode_requests,
     scoring.score_requests,
     messages.save_vocabulary,
     messages.train_spam_classifier,

@@ -14,12 +14,12 @@ ABSENT_DURATIONS = ("", "NaT")
 
 def duration_status(text: Column) -> Column:
     """``ok``, ``missing`` for an absent duration, or ``invalid`` for a garbled one."""
-    text = F.trim(text)
-    return (
-        F.when(text.rlike(DURATION_PATTERN), "ok")
-        .when(text.isNull() | text.isin(*ABSENT_DURATIONS), "missing")
-        .otherwise("invalid")
-    )
+    return F.when(is_duration(text), "ok").when(is_absent(text), "missing").otherwise("invalid")
+
+
+def is_absent(text: Column) -> Column:
+    """Whether ``text`` says that there is no duration."""
+    return text.isNull() | F.trim(text).isin(*ABSENT_DURATIONS)
 
 
 def is_duration(text: Column) -> Column:

@@ -18,7 +18,7 @@ from cabstand.schemas import DATE, EXTRACT, EXTRACT_KEYS, TRIPS, VENDOR_MEANS, Z
 from cabstand.session import alongside, small_table
 from cabstand.sinks.dated_table import DatedTable
 from cabstand.sinks.results import write_result
-from cabstand.sources.tables import read_parquet
+from cabstand.sources.tables import read_checked, read_parquet
 from cabstand.storage import Storage
 
 CALENDAR = layout(service_date=DATE)
@@ -140,16 +140,17 @@ def backfill(
 
 def publish_on_time_means(spark: SparkSession, trips: str, output: str, dates: DateRange = ALL_DATES) -> None:
     """Store the vendor means as each date's scheduled run saw them, without the trips that landed later."""
-    on_time = on_time_trips(dated_trips(read_parquet(spark, trips, TRIPS), dates))
+    on_time = on_time_trips(dated_trips(read_checked(spark, trips, TRIPS.names), dates))
     DailyResults.at(spark, output).vendor_means.replace(vendor_daily_mean(on_time), dates)
 
 
 def refresh_late_trips(spark: SparkSession, trips: str, output: str, dates: DateRange = ALL_DATES) -> DataFrame:
     """Correct the stored vendor means for trips that landed late, and return each mean before and after.
 
-    Dates without late trips are not rewritten. The corrections are kept as ``late_corrections``.
+    Dates without late trips are not rewritten. The corrections are kept as ``late_corrections``. A table
+    without ``landed_at``, such as one ingested from monthly files, cannot tell what was late and is refused.
     """
-    late = late_trip_corrections(dated_trips(read_parquet(spark, trips, TRIPS), dates))
+    late = late_trip_corrections(dated_trips(read_checked(spark, trips, TRIPS.names), dates))
     corrections = write_result(late, output, "late_corrections")
     corrected = corrections.withColumns({**day_and_month(), "total_amount": F.col("final_mean")})
     DailyResults.at(spark, output).vendor_means.upsert(corrected, ["service_date", "vendorid"])

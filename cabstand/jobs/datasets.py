@@ -5,22 +5,25 @@ from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from cabstand.models.transformer import FeatureTransformer
+from cabstand.functions.durations import is_absent
+from cabstand.models.transformer import STATISTICS, FeatureTransformer, TableTransformer
 from cabstand.operators.splits import held_out_rows, train_rows
-from cabstand.operators.training_rows import label_readings, labelled_dataset
-from cabstand.schemas import DATASET, TRAINING_ROWS
-from cabstand.session import alongside, cached, spread
+from cabstand.operators.training_rows import labelled_dataset
+from cabstand.schemas import DATASET
+from cabstand.session import cached, spread
 from cabstand.sinks.results import write_result
-from cabstand.sources.tables import read_checked, read_parquet
+from cabstand.sources.tables import read_parquet
+from cabstand.sources.training_tables import read_training_table
 from cabstand.storage import Storage
 
 log = logging.getLogger(__name__)
 
 # What preprocessing leaves in its output folder.
 DATASETS = "datasets"
-TRANSFORMER = "transformer.json"
+TRANSFORMER = "transformer"
 LABEL_REPORT = "labels.json"
 
 
@@ -29,7 +32,7 @@ class Dataset:
     """Labelled, split ``rows``, and the transformer fitted on their train side if one was saved."""
 
     rows: DataFrame
-    saved_transformer: FeatureTransformer | None = None
+    saved_transformer: TableTransformer | None = None
 
     @property
     def train(self) -> DataFrame:
@@ -41,28 +44,36 @@ class Dataset:
 
     def transformer(self) -> FeatureTransformer:
         """The saved transformer, or one fitted on the train rows now."""
-        return self.saved_transformer or FeatureTransformer.fit(self.train)
+        return (self.saved_transformer or TableTransformer.fit(self.train)).for_model()
 
 
-def preprocess(spark: SparkSession, training_rows: str, output: str) -> DataFrame:
+def preprocess(spark: SparkSession, training_rows: str, output: str, split_by: str = "row_id") -> DataFrame:
     """Label and split a training table, fit the transformer on its train side, and return the stored sets.
 
+    The table is Parquet, or headed CSV if its path ends in ``.csv``. Rows equal in ``split_by`` fall on one side.
     Features and label stay in one row, under ``datasets/split=train`` and ``datasets/split=test``.
     ``labels.json`` tells how many rows were left out for a missing or an invalid duration.
     """
-    table = read_checked(spark, training_rows, TRAINING_ROWS.names)
-    with alongside(spark, lambda: _report_labels(table, f"{output}/{LABEL_REPORT}")):
-        stored = write_result(labelled_dataset(table).to(DATASET), output, DATASETS, partition_by="split")
-    FeatureTransformer.fit(train_rows(stored)).save(spark, f"{output}/{TRANSFORMER}")
+    given, kept = Observation(), Observation()
+    missing = F.count_if(is_absent(F.col("duration"))).alias("missing")
+    table = read_training_table(spark, training_rows).observe(given, F.count("*").alias("rows"), missing)
+    labelled = labelled_dataset(table, split_by).to(DATASET).observe(kept, F.count("*").alias("ok"))
+    stored = write_result(labelled, output, DATASETS, partition_by="split")
+
+    labels = {"ok": kept.get["ok"], "missing": given.get["missing"]}
+    labels["invalid"] = given.get["rows"] - sum(labels.values())
+    log.info("%(missing)d rows have no duration and %(invalid)d an invalid one", labels)
+    Storage(spark).write_json(f"{output}/{LABEL_REPORT}", labels)
+    TableTransformer.fit(train_rows(stored)).save(f"{output}/{TRANSFORMER}")
     return stored
 
 
 def read_dataset(spark: SparkSession, path: str) -> Dataset:
     """The output of :func:`preprocess`, or a training table that is labelled and split as it is read."""
-    if Storage(spark).exists(f"{path}/{TRANSFORMER}"):
+    if Storage(spark).exists(f"{path}/{TRANSFORMER}/{STATISTICS}"):
         rows = read_parquet(spark, f"{path}/{DATASETS}", DATASET)
-        return Dataset(rows, FeatureTransformer.load(spark, f"{path}/{TRANSFORMER}"))
-    return Dataset(labelled_dataset(spread(read_checked(spark, path, TRAINING_ROWS.names), "row_id")))
+        return Dataset(rows, TableTransformer.load(spark, f"{path}/{TRANSFORMER}"))
+    return Dataset(labelled_dataset(spread(read_training_table(spark, path), "row_id")))
 
 
 @contextmanager
@@ -71,10 +82,3 @@ def open_dataset(spark: SparkSession, path: str) -> Iterator[Dataset]:
     data = read_dataset(spark, path)
     with nullcontext() if data.saved_transformer else cached(data.rows):
         yield data
-
-
-def _report_labels(training_rows: DataFrame, path: str) -> None:
-    found = label_readings(training_rows).groupBy("status").count().collect()
-    labels = {"ok": 0, "missing": 0, "invalid": 0} | dict(found)
-    log.info("%(missing)d rows have no duration and %(invalid)d an invalid one", labels)
-    Storage(training_rows.sparkSession).write_json(path, labels)

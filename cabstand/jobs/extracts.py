@@ -1,42 +1,57 @@
 """Publishing daily extracts from monthly files, and gathering published extracts for training."""
 
 import logging
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.date_range import ALL_DATES, DateRange, days_in_months
-from cabstand.jobs.ingest import trips_of
-from cabstand.operators.extracts import trip_extract
+from cabstand.jobs.ingest import count_trips, counted_trips
+from cabstand.operators.extracts import extract_of_counted
 from cabstand.operators.file_audits import extract_calendar
 from cabstand.operators.training_rows import training_table
 from cabstand.operators.trips import dated_trips
-from cabstand.schemas import EXTRACT_KEYS
+from cabstand.schemas import EXTRACT_KEYS, GATHERED_EXTRACTS
+from cabstand.session import alongside, cached
+from cabstand.sinks.dated_table import DatedTable
 from cabstand.sinks.extract_files import publish_extracts, read_published_extracts
-from cabstand.sinks.quarantine import quarantine_path, screened
+from cabstand.sinks.quarantine import StagedLines, quarantine_path, set_aside, staged_lines
 from cabstand.sinks.results import write_result
-from cabstand.sources.csv_lines import check_lines, good_lines, readable_files
+from cabstand.sources.csv_lines import check_lines, readable_files
 from cabstand.sources.file_kinds import EXTRACT_FILES, MONTHLY_TRIP_FILES
-from cabstand.sources.lines import list_files, read_lines
+from cabstand.sources.lines import FileLines, list_files, read_lines
 
 log = logging.getLogger(__name__)
 
 
 def publish_trip_extracts(
-    spark: SparkSession, source: str, folder: str, dates: DateRange = ALL_DATES
+    spark: SparkSession, source: str, folder: str, dates: DateRange = ALL_DATES, single_file: bool = False
 ) -> DataFrame:
-    """Publish one extract file per date from monthly files, and return all rows published in ``folder``.
+    """Publish one extract per date from monthly files, and return all rows published in ``folder``.
 
     Every date of a month that has a readable file is published, also when its extract is empty. Extracts
     of other months stay, so a file that is absent or corrupt never blanks what was published before.
+    An extract is a folder of headed parts, or with ``single_file`` a plain file that one task writes.
     """
     files = read_lines(spark, source, MONTHLY_TRIP_FILES, dates)
     days = days_in_months(readable_files(files, MONTHLY_TRIP_FILES), "file_date", dates)
-    with screened(files, MONTHLY_TRIP_FILES, quarantine_path(folder), keep=EXTRACT_KEYS) as checked:
-        publish_extracts(trip_extract(dated_trips(trips_of(checked), dates)), folder, days)
+    with cached(count_trips(files, MONTHLY_TRIP_FILES, EXTRACT_KEYS, dates)) as counted:
+        publish_counted(counted, files, folder, days, single_file)
     return read_published_extracts(spark, folder)
 
 
+def publish_counted(
+    counted: DataFrame, files: FileLines, folder: str, days: Iterable[date], single_file: bool = False
+) -> None:
+    """Publish the extracts of ``days`` from ``counted`` trips, and quarantine the rejected lines."""
+    quarantine = quarantine_path(folder)
+    with alongside(counted.sparkSession, lambda: set_aside(counted, files, MONTHLY_TRIP_FILES, quarantine)):
+        publish_extracts(extract_of_counted(counted_trips(counted)), folder, days, single_file)
+
+
 def check_extract_calendar(spark: SparkSession, source: str, dates: DateRange) -> DataFrame:
     """Tell for every folder and date whether it has a usable extract."""
     checked = check_lines(read_lines(spark, source, EXTRACT_FILES, dates), EXTRACT_FILES, keep=())
@@ -48,24 +63,43 @@ def gather_extracts(spark: SparkSession, source: str, output: str, dates: DateRa
 
     ``output`` receives ``extracts``, the ``quarantine``, and ``gaps``: the dates without a usable extract.
     """
-    files = read_lines(spark, source, EXTRACT_FILES, dates)
-    with screened(files, EXTRACT_FILES, f"{output}/quarantine") as checked:
-        calendar = extract_calendar(list_files(spark, source), checked, dates)
+    table = gathered_extracts(spark, output)
+    table.recover()
+    with staged_extracts(read_lines(spark, source, EXTRACT_FILES, dates), output) as staged:
+        calendar = extract_calendar(list_files(spark, source), _as_checked(staged), dates)
         gaps = write_result(calendar.where(F.col("status") != "ok"), output, "gaps")
         if not gaps.isEmpty():
             log.warning("Some dates have no usable extract; they are listed in %s/gaps", output)
-        return write_result(extract_rows_of(checked), output, "extracts")
+        table.commit(staged.good, replaced=table.stored_dates())
+    return table.read()
+
+
+def gathered_extracts(spark: SparkSession, output: str) -> DatedTable:
+    """The table that :func:`gather_extracts` writes."""
+    return DatedTable(spark, f"{output}/extracts", GATHERED_EXTRACTS, "extract_date")
 
 
 def build_training_table(
     spark: SparkSession, source: str, output: str, dates: DateRange = ALL_DATES
 ) -> DataFrame:
     """Write the extracts of ``dates`` as ``training_rows`` in ``output``, ready for preprocessing."""
-    files = read_lines(spark, source, EXTRACT_FILES, dates)
-    with screened(files, EXTRACT_FILES, f"{output}/quarantine") as checked:
-        return write_result(training_table(extract_rows_of(checked)), output, "training_rows")
-
-
-def extract_rows_of(checked: DataFrame) -> DataFrame:
-    """The good lines of checked extract files, with the ``extract_date`` in their file's name."""
-    return good_lines(checked).withColumnRenamed("file_date", "extract_date")
+    with staged_extracts(read_lines(spark, source, EXTRACT_FILES, dates), output) as staged:
+        return write_result(training_table(staged.good.table.read()), output, "training_rows")
+
+
+@contextmanager
+def staged_extracts(files: FileLines, output: str) -> Iterator[StagedLines]:
+    """The lines of extract files, parsed once for the block, while the rejected go to ``output``'s quarantine."""
+    spark = files.lines.sparkSession
+    checked = check_lines(files, EXTRACT_FILES).withColumnRenamed("file_date", "extract_date")
+    with (
+        staged_lines(checked, gathered_extracts(spark, output)) as staged,
+        alongside(spark, lambda: set_aside(staged.rejected, files, EXTRACT_FILES, f"{output}/quarantine")),
+    ):
+        yield staged
+
+
+def _as_checked(staged: StagedLines) -> DataFrame:
+    good = staged.good.table.read().selectExpr("file_path", "extract_date AS file_date", "1 AS copies")
+    rejected = staged.rejected.select("rejection.file_path", "rejection.file_date", "*")
+    return good.unionByName(rejected, allowMissingColumns=True).withColumn("blank", F.lit(False))

@@ -3,16 +3,19 @@
 ``source`` is a folder of CSV files or a table of their lines; see :mod:`cabstand.sources.lines`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabstand.date_range import ALL_DATES, DateRange
 from cabstand.operators.file_audits import file_inventory
 from cabstand.operators.trips import keyed_trips, with_service_date
-from cabstand.schemas import INGESTED_TRIPS, KEYED_TRIPS, TRIPS
+from cabstand.schemas import INGESTED_TRIPS, KEYED_TRIPS, PICKUP, TRIPS
 from cabstand.sinks.dated_table import DatedTable
-from cabstand.sinks.quarantine import quarantine_path, quarantine_table, screened
-from cabstand.sources.csv_lines import check_lines, good_lines, rejected_lines
-from cabstand.sources.file_kinds import MONTHLY_TRIP_FILES
+from cabstand.sinks.quarantine import quarantine_path, quarantine_table, set_aside, staged_lines
+from cabstand.sources.csv_lines import check_lines, is_good
+from cabstand.sources.file_kinds import MONTHLY_TRIP_FILES, FileKind
 from cabstand.sources.lines import FileLines, read_lines
 from cabstand.sources.tables import read_parquet
 
@@ -34,27 +37,26 @@ def validate_trip_files(
 ) -> DataFrame:
     """Quarantine what an ingest would turn away, without loading anything, and return the quarantine."""
     files = read_lines(spark, source, MONTHLY_TRIP_FILES, dates)
-    table = quarantine_table(spark, quarantine)
-    rejected = rejected_lines(check_lines(files, MONTHLY_TRIP_FILES, keep=()))
-    table.reload_files(rejected, MONTHLY_TRIP_FILES.with_file_date(files.paths))
-    return table.read()
+    set_aside(check_lines(files, MONTHLY_TRIP_FILES, keep=()), files, MONTHLY_TRIP_FILES, quarantine)
+    return quarantine_table(spark, quarantine).read()
 
 
 def audit_trip_files(spark: SparkSession, source: str) -> DataFrame:
     """List every file that has landed, with its state, its line counts and how its header drifts."""
     files = read_lines(spark, source)
-    return file_inventory(check_lines(files, MONTHLY_TRIP_FILES, keep=()), files.headers, MONTHLY_TRIP_FILES)
+    return file_inventory(check_lines(files, MONTHLY_TRIP_FILES, keep=()), files.parts, MONTHLY_TRIP_FILES)
 
 
 def load_keyed_trips(spark: SparkSession, trips: str, table: str) -> DataFrame:
     """Store trips by service date under a stable ``trip_id``, and return the stored table.
 
-    Only new ids are appended, so loading the same input again adds nothing. Copies are numbered within the
-    input, which should therefore hold all that has landed so far for the months it covers.
+    ``trips`` may be a new delivery or everything that has landed so far. Trips that are stored already add nothing.
     """
     arrived = with_service_date(read_parquet(spark, trips, TRIPS))
     stored = DatedTable(spark, table, KEYED_TRIPS).expecting(arrived)
-    stored.insert_new(keyed_trips(arrived), ["trip_id"], stored.sizes)
+    stored.recover()
+    known_dates = stored.sizes.keys() & stored.stored_dates()
+    stored.append(keyed_trips(arrived, stored.read(known_dates) if known_dates else None))
     return stored.read()
 
 
@@ -65,12 +67,29 @@ def ingested_trips(spark: SparkSession, table: str) -> DatedTable:
 
 def load_trip_files(files: FileLines, table: str, strict: bool = False) -> None:
     """Load whole monthly files into ``table``, in place of any earlier rows of these files."""
-    with screened(files, MONTHLY_TRIP_FILES, quarantine_path(table), strict=strict) as checked:
-        trips = trips_of(checked)
-        stored = ingested_trips(trips.sparkSession, table).expecting(trips)
-        stored.reload_files(trips, MONTHLY_TRIP_FILES.with_file_date(files.paths))
+    stored = ingested_trips(files.lines.sparkSession, table)
+    with staged_lines(_as_trips(check_lines(files, MONTHLY_TRIP_FILES)), stored) as staged:
+        set_aside(staged.rejected, files, MONTHLY_TRIP_FILES, quarantine_path(table), strict)
+        stored.forget_files(MONTHLY_TRIP_FILES.with_file_date(files.paths))
+        stored.commit(staged.good)
+
+
+def count_trips(files: FileLines, kind: FileKind, keys: Sequence[str], dates: DateRange) -> DataFrame:
+    """Reduce monthly files in one pass to the ``copies`` of each ``service_date`` and ``keys`` within ``dates``.
+
+    Rejected lines are counted along, under their ``rejection``. All other lines add up in one row of nulls.
+    """
+    trips = _as_trips(check_lines(files, kind, keep=list(dict.fromkeys([PICKUP, *keys]))))
+    # As a filter, this would be moved below the parsing, and parse the line again.
+    wanted = is_good() & dates.covers(F.col("service_date"))
+    values = (F.when(wanted, F.col(name)).alias(name) for name in ("service_date", *keys))
+    return trips.groupBy("rejection", *values).agg(F.sum("copies").alias("copies"))
+
+
+def counted_trips(counted: DataFrame) -> DataFrame:
+    """The rows of :func:`count_trips` that stand for trips."""
+    return counted.where(F.isnotnull("service_date")).drop("rejection")
 
 
-def trips_of(checked: DataFrame) -> DataFrame:
-    """The good lines of checked monthly files as trips, with ``source_month`` and ``service_date``."""
-    return with_service_date(good_lines(checked).withColumnRenamed("file_date", "source_month"))
+def _as_trips(checked: DataFrame) -> DataFrame:
+    return with_service_date(checked.withColumnRenamed("file_date", "source_month"))

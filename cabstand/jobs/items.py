@@ -1,46 +1,65 @@
 """Keeping the keyed vendor and zone stores up to date, and exporting their items."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.date_range import ALL_DATES, DateRange
-from cabstand.jobs.ingest import trips_of
+from cabstand.jobs.ingest import count_trips, counted_trips
 from cabstand.operators.items import vendor_items, zone_items
 from cabstand.operators.trips import dated_trips
-from cabstand.operators.vendors import vendor_daily_mean
-from cabstand.operators.zones import zone_daily_activity
+from cabstand.operators.vendors import vendor_daily_mean, vendor_mean_of_counted
+from cabstand.operators.zones import zone_activity_of_counted, zone_daily_activity
 from cabstand.schemas import PICKUP, TRIPS
-from cabstand.session import alongside, checkpoint
+from cabstand.session import alongside, cached, checkpoint
 from cabstand.sinks.item_export import FolderWriter, ItemWriter, export_items
-from cabstand.sinks.keyed_store import vendor_store, zone_store
-from cabstand.sinks.quarantine import quarantine_path, screened
+from cabstand.sinks.keyed_store import KeyedStore, vendor_store, zone_store
+from cabstand.sinks.quarantine import quarantine_path, set_aside
 from cabstand.sources.file_kinds import MONTHLY_TRIP_FILES
-from cabstand.sources.lines import read_lines
+from cabstand.sources.lines import FileLines, read_lines
 from cabstand.sources.tables import read_parquet
 from cabstand.storage import Storage
 
-# The only columns that each job reads from a monthly file, and so the only ones that can reject a line.
-VENDOR_FILES = MONTHLY_TRIP_FILES.reading("vendorid", PICKUP, "total_amount")
-ZONE_FILES = MONTHLY_TRIP_FILES.reading(PICKUP, "pulocationid", "dolocationid")
+
+@dataclass(frozen=True)
+class ItemJob:
+    """How one store's items come from monthly files. Only the pickup and ``columns`` can spoil a line for it."""
+
+    columns: tuple[str, ...]
+    summarise: Callable[[DataFrame], DataFrame]
+    as_items: Callable[[DataFrame], DataFrame]
+    open_store: Callable[[SparkSession, str], KeyedStore]
+
+    def count(self, files: FileLines, dates: DateRange) -> DataFrame:
+        """The trips of ``dates`` counted by this job's columns, and the lines that it rejects."""
+        return count_trips(files, MONTHLY_TRIP_FILES.reading(PICKUP, *self.columns), self.columns, dates)
+
+    def store(self, counted: DataFrame, files: FileLines, store: str) -> DataFrame:
+        """Upsert the items of ``counted`` trips, quarantine the rejected lines, and return the whole store."""
+        spark = counted.sparkSession
+        items, quarantine = self.open_store(spark, store), quarantine_path(store)
+        with cached(counted), alongside(spark, lambda: set_aside(counted, files, MONTHLY_TRIP_FILES, quarantine)):
+            items.upsert(self.as_items(self.summarise(counted_trips(counted))))
+        return items.read()
+
+
+VENDOR_JOB = ItemJob(("vendorid", "total_amount"), vendor_mean_of_counted, vendor_items, vendor_store)
+ZONE_JOB = ItemJob(("pulocationid", "dolocationid"), zone_activity_of_counted, zone_items, zone_store)
 
 
 def update_vendor_items(spark: SparkSession, source: str, store: str, dates: DateRange = ALL_DATES) -> DataFrame:
     """Upsert each vendor's daily mean trip amount from monthly files, and return the whole store."""
-    items = vendor_store(spark, store)
-    with screened(read_lines(spark, source, VENDOR_FILES, dates), VENDOR_FILES, quarantine_path(store)) as checked:
-        items.upsert(vendor_items(vendor_daily_mean(dated_trips(trips_of(checked), dates))))
-    return items.read()
+    files = read_lines(spark, source, MONTHLY_TRIP_FILES, dates)
+    return VENDOR_JOB.store(VENDOR_JOB.count(files, dates), files, store)
 
 
 def update_zone_items(spark: SparkSession, source: str, store: str, dates: DateRange = ALL_DATES) -> DataFrame:
     """Upsert each zone's daily number of trips from monthly files, and return the whole store."""
-    items = zone_store(spark, store)
-    with screened(read_lines(spark, source, ZONE_FILES, dates), ZONE_FILES, quarantine_path(store)) as checked:
-        items.upsert(zone_items(zone_daily_activity(dated_trips(trips_of(checked), dates))))
-    return items.read()
+    files = read_lines(spark, source, MONTHLY_TRIP_FILES, dates)
+    return ZONE_JOB.store(ZONE_JOB.count(files, dates), files, store)
 
 
 def rebuild_zone_items(spark: SparkSession, trips: str, store: str, dates: DateRange) -> DataFrame:

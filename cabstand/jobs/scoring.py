@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from cabstand.date_range import ALL_DATES, DateRange
 from cabstand.models.duration import newest_model
-from cabstand.models.serving import SERVED, answer_requests, refused_requests, sample_predictions
+from cabstand.models.serving import (
+    SERVED,
+    answer_requests,
+    encode_samples,
+    refused_requests,
+    route_requests,
+    sample_predictions,
+)
 from cabstand.operators.requests import distinct_requests
 from cabstand.operators.training_rows import trip_features
 from cabstand.schemas import MODEL_PACKAGES, SAVED_MODELS, SCORED_TRIPS, SCORING_REQUESTS, TRIPS
@@ -42,3 +49,15 @@ def score_requests(spark: SparkSession, requests: str, catalogue: str, models: s
         write_result(refused_requests(answers), output, "refused")
         served = answers.where(F.col("status") == SERVED).select("request_id", "package_id", "predictions")
         return sample_predictions(write_result(served, output, "responses", file_format="json"))
+
+
+def encode_requests(spark: SparkSession, requests: str, catalogue: str, models: str, output: str) -> DataFrame:
+    """Encode the samples of logged requests as their group's serving model would, and return the encodings.
+
+    ``output`` receives them as ``encodings``, and the ``refused`` requests with their reasons.
+    """
+    saved_models = read_parquet(spark, models, SAVED_MODELS)
+    logged = distinct_requests(read_parquet(spark, requests, SCORING_REQUESTS))
+    with cached(route_requests(logged, read_parquet(spark, catalogue, MODEL_PACKAGES), saved_models)) as routed:
+        write_result(refused_requests(routed), output, "refused")
+        return write_result(encode_samples(routed, saved_models), output, "encodings")

@@ -9,20 +9,23 @@ from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabstand.date_range import ALL_DATES, DateRange
 from cabstand.jobs.datasets import Dataset, open_dataset, preprocess, read_dataset
+from cabstand.jobs.extracts import gather_extracts, gathered_extracts
 from cabstand.models.duration import DurationModel, newest_model
 from cabstand.models.evaluation import measure_mse, saved_model_errors
 from cabstand.models.fine_tuning import fine_tune
 from cabstand.models.linear import PENALTY, LinearDurationModel
 from cabstand.models.training import TrainingSettings, train_network
 from cabstand.operators.extracts import trip_extract
-from cabstand.operators.training_rows import extract_dataset
+from cabstand.operators.splits import hash_split
+from cabstand.operators.training_rows import extract_dataset, timed_extract_rows, training_table
 from cabstand.operators.trips import dated_trips
-from cabstand.schemas import DOUBLE, INT, LABEL, LONG, MODEL_ERRORS, SAVED_MODELS, TRIPS, layout
+from cabstand.schemas import DOUBLE, FEATURES, INT, LABEL, LONG, MODEL_ERRORS, SAVED_MODELS, TRIPS, layout
 from cabstand.session import small_table
-from cabstand.sinks.reports import write_report
+from cabstand.sinks.reports import read_report, write_report
 from cabstand.sinks.results import write_result
 from cabstand.sources.tables import digest, fingerprint, read_parquet
 from cabstand.storage import Storage
@@ -33,7 +36,8 @@ MODEL = "model"
 HISTORY = "history.json"
 
 # The folders of the workflow's stages.
-PREPROCESSED, TRAINED, EVALUATED = "preprocess", "train", "evaluate"
+GATHERED, PREPROCESSED, TRAINED, EVALUATED = "gather", "preprocess", "train", "evaluate"
+TRAINING_CSV = "training_rows.csv"
 
 PREDICTIONS = layout(row_id=LONG, duration_seconds=DOUBLE, prediction=DOUBLE)
 EPOCH_LOSSES = layout(epoch=INT, loss=DOUBLE, validation_loss=DOUBLE)
@@ -62,21 +66,47 @@ def evaluate_models(spark: SparkSession, models: str, dataset: str, reports: str
 
 
 def run_duration_workflow(
-    spark: SparkSession, training_rows: str, output: str, settings: TrainingSettings = TrainingSettings()
+    spark: SparkSession,
+    training_rows: str,
+    output: str,
+    settings: TrainingSettings = TrainingSettings(),
+    split_by: str = "row_id",
 ) -> DataFrame:
     """Preprocess, train and evaluate in one run, and return the predictions for the test set.
 
     A restart skips every stage that finished with the same input files and settings.
     """
     preprocessed, trained, evaluated = (f"{output}/{stage}" for stage in (PREPROCESSED, TRAINED, EVALUATED))
-    data_key = fingerprint(spark, [training_rows])
+    data_key = fingerprint(spark, [training_rows], split_by)
     model_key = digest(data_key, settings)
-    _run_stage(spark, preprocessed, data_key, lambda: preprocess(spark, training_rows, preprocessed))
+    _run_stage(spark, preprocessed, data_key, lambda: preprocess(spark, training_rows, preprocessed, split_by))
     _run_stage(spark, trained, model_key, lambda: train_duration_model(spark, preprocessed, trained, settings))
     _run_stage(spark, evaluated, model_key, lambda: _predict_test_set(spark, trained, preprocessed, evaluated))
     return read_parquet(spark, f"{evaluated}/predictions", PREDICTIONS)
 
 
+def train_from_extracts(
+    spark: SparkSession, source: str, output: str, dates: DateRange, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
+    """Go from the published extracts of ``dates`` to an evaluated model, and return their rows with predictions.
+
+    ``output/gather`` receives the gathered extracts, their gaps, the quarantine and the training table as headed
+    CSV, which the duration workflow then takes. A restart skips every stage whose inputs are unchanged.
+    """
+    gathered = f"{output}/{GATHERED}"
+
+    def gather() -> None:
+        rows = training_table(timed_extract_rows(gather_extracts(spark, source, gathered, dates)))
+        write_result(rows.select("row_id", "trip_key", *FEATURES, "duration"), gathered, TRAINING_CSV, "csv")
+
+    _run_stage(spark, gathered, fingerprint(spark, [source], dates), gather)
+    run_duration_workflow(spark, f"{gathered}/{TRAINING_CSV}", output, settings, split_by="trip_key")
+    model = newest_model(read_parquet(spark, f"{output}/{TRAINED}/{MODEL}", SAVED_MODELS))
+    test_mse = F.lit(read_report(spark, f"{output}/{EVALUATED}", "mse")).cast("double")
+    scored = model.transform(timed_extract_rows(gathered_extracts(spark, gathered).read()))
+    return scored.withColumns({"split": hash_split(F.col("trip_key")), "test_mse": test_mse})
+
+
 def train_from_trips(
     spark: SparkSession,
     trips: str,

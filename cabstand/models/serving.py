@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 
 from cabstand.models.batches import as_matrix
 from cabstand.models.duration import DurationModel, model_groups
+from cabstand.models.transformer import one_hot, with_slots
 from cabstand.operators.catalogue import serving_packages
-from cabstand.operators.lookups import lookup_join
+from cabstand.operators.lookups import Lookup, lookup_join
 from cabstand.operators.requests import is_json, trip_samples
-from cabstand.schemas import SAMPLE_PREDICTIONS
+from cabstand.schemas import CATEGORICAL_FEATURES, FEATURES, SAMPLE_PREDICTIONS, SURCHARGE
 from cabstand.session import checkpoint
 
 SERVED = "ok"
 
 
-def answer_requests(requests: DataFrame, packages: DataFrame, saved_models: DataFrame) -> DataFrame:
-    """Add a ``status`` to distinct ``requests``, and ``package_id`` and ``predictions`` to the served ones.
+def route_requests(requests: DataFrame, packages: DataFrame, saved_models: DataFrame) -> DataFrame:
+    """Add to distinct ``requests`` their ``samples``, a ``status``, and the serving ``package_id`` and ``model_id``.
 
     The status is the first of ``bad_content_type``, ``bad_body``, ``bad_accept`` and ``no_model`` that
-    applies, else ``ok``. If the model of a group's newest approved package is not kept, no older one steps
-    in. Samples are scored inside their request's row, so nothing is shuffled to put a response together.
+    applies, else ``ok``. If the model of a group's newest approved package is not kept, no older one steps in.
     """
     serving = serving_packages(packages).select("model_group", "package_id", "model_id")
     routes = serving.join(saved_models.select("model_id"), "model_id", "left_semi")
@@ -34,12 +34,44 @@ def answer_requests(requests: DataFrame, packages: DataFrame, saved_models: Data
         .otherwise(SERVED)
     )
     # Filters cannot move below a generator. Without it, a filter on the status would parse each body again.
-    answers = (
+    return (
         lookup_join(requests, routes, ["model_group"], "left")
         .withColumn("samples", F.explode(F.array(trip_samples(F.col("body")))))
-        .withColumns({"status": status, "predictions": F.lit(None).cast("array<double>")})
+        .withColumn("status", status)
+    )
+
+
+def encode_samples(routed: DataFrame, saved_models: DataFrame) -> DataFrame:
+    """One row per sample of each served request, encoded by its model's transformer. Weights are not read."""
+    samples = routed.where(F.col("status") == SERVED).select(
+        "request_id", "package_id", "model_id", F.posexplode("samples").alias("position", "sample")
+    )
+    named = F.transform(
+        F.arrays_zip(F.lit(list(CATEGORICAL_FEATURES)).alias("name"), "categories"),
+        lambda feature: F.transform(
+            feature["categories"],
+            lambda category: F.struct(feature["name"].alias("feature"), category.cast("double").alias("category")),
+        ),
+    )
+    entries = saved_models.select("model_id", F.posexplode(F.flatten(named)).alias("place", "entry"))
+    slots = Lookup(entries.selectExpr("model_id", "entry.*", "place + 1 AS slot"))
+    statistics = saved_models.selectExpr(
+        "model_id", "fills", "surcharge_mean", "surcharge_scale", "1 + size(flatten(categories)) AS width"
     )
-    in_use = saved_models.join(serving.select("model_id").distinct(), "model_id", "left_semi")
+    filled = {name: F.coalesce(F.col("sample")[name], F.col("fills")[place]) for place, name in enumerate(FEATURES)}
+    scaled = (filled.pop(SURCHARGE) - F.col("surcharge_mean")) / F.col("surcharge_scale")
+    slotted = with_slots(lookup_join(samples, statistics, ["model_id"]), slots, filled, ["model_id"])
+    return slotted.select("request_id", "position", "package_id", scaled.alias("surcharge_scaled"), *one_hot(), "width")
+
+
+def answer_requests(requests: DataFrame, packages: DataFrame, saved_models: DataFrame) -> DataFrame:
+    """Add the ``status`` and ``package_id`` of :func:`route_requests`, and ``predictions`` to served requests.
+
+    Samples are scored inside their request's row, so nothing is shuffled to put a response together.
+    """
+    routed = route_requests(requests, packages, saved_models)
+    answers = routed.withColumn("predictions", F.lit(None).cast("array<double>"))
+    in_use = saved_models.join(serving_packages(packages).select("model_id").distinct(), "model_id", "left_semi")
     for number, models in enumerate(model_groups(in_use)):
         # Storing the answers so far lets go of one group of models before the next is sent to the tasks.
         so_far = checkpoint(answers) if number else answers
@@ -66,7 +98,7 @@ def sample_predictions(answers: DataFrame) -> DataFrame:
 def refused_requests(answers: DataFrame) -> DataFrame:
     """The requests that were not served, as they were logged, with the ``reason``."""
     refused = answers.where(F.col("status") != SERVED)
-    return refused.drop("package_id", "predictions").withColumnRenamed("status", "reason")
+    return refused.drop("package_id", "model_id", "samples", "predictions").withColumnRenamed("status", "reason")
 
 
 def _predictions(models: dict[int, DurationModel]) -> Column:

@@ -63,6 +63,8 @@ class DurationRegressor(Estimator, HasMaxIter, HasSeed, HasStepSize, DefaultPara
 
     encoded = Param(Params._dummy(), "encoded", "whether inputs are one-hot encoded", TypeConverters.toBoolean)
     batchSize = Param(Params._dummy(), "batchSize", "rows in a mini-batch", TypeConverters.toInt)
+    shards = Param(Params._dummy(), "shards", "tasks that share an epoch; None leaves it to the number of rows")
+    scaleRate = Param(Params._dummy(), "scaleRate", "whether the rate follows the shards", TypeConverters.toBoolean)
 
     def __init__(self, settings: TrainingSettings = TrainingSettings()):
         super().__init__()
@@ -82,4 +84,6 @@ class DurationRegressor(Estimator, HasMaxIter, HasSeed, HasStepSize, DefaultPara
             "batch_size": self.batchSize,
             "learning_rate": self.stepSize,
             "seed": self.seed,
+            "shards": self.shards,
+            "scale_rate": self.scaleRate,
         }

@@ -42,8 +42,9 @@ DRIFT_STEPS = 2000
 class TrainingSettings:
     """``encoded`` feeds the network the one-hot encoding instead of the seven plain features.
 
-    ``learning_rate`` is adjusted to the number and length of the shards. The rate starts at twice that and
-    falls to zero, so that a day-long label in one of the last batches cannot throw the weights off.
+    ``shards`` is the number of tasks that share an epoch; :func:`shard_count` chooses it if it is not given.
+    The rate starts at twice ``learning_rate`` and falls to zero, so that a day-long label in one of the last
+    batches cannot throw the weights off. ``scale_rate`` adjusts it to the number and length of the shards.
     """
 
     encoded: bool = True
@@ -51,15 +52,25 @@ class TrainingSettings:
     batch_size: int = 24
     learning_rate: float = LEARNING_RATE
     seed: int = SPLIT_SEED
+    shards: int | None = None
+    scale_rate: bool = True
+
+    def schedule(self, rows: int) -> tuple[int, float]:
+        """The shards and the peak rate with which these settings train on that many rows."""
+        shards = self.shards or shard_count(rows)
+        gain = math.sqrt(min(shards, DRIFT_STEPS * self.batch_size * shards / rows)) if self.scale_rate else 1
+        return shards, 2 * self.learning_rate * gain
 
 
 @dataclass(frozen=True)
 class EpochLoss:
-    """Mean squared errors in seconds squared: over the epoch's batches, and on held-out rows after it."""
+    """Mean squared errors in seconds squared, over the epoch's batches and on held-out rows, and how it was run."""
 
     epoch: int
     loss: float
     validation_loss: float | None
+    shards: int
+    peak_rate: float
 
 
 def shard_count(rows: int) -> int:
@@ -89,7 +100,7 @@ def train_network(
         adam, loss = _run_epoch(train, model, scales, adam, settings, epoch)
         model = replace(model, network=scales.fold_into(adam.network))
         validation_loss = None if validation is None else measure_mse(model.transform(validation))
-        history.append(EpochLoss(epoch + 1, loss, validation_loss))
+        history.append(EpochLoss(epoch + 1, loss, validation_loss, *settings.schedule(scales.rows)))
         log.info("%s", history[-1])
     return model, history
 
@@ -133,10 +144,8 @@ class _Scales:
 def _run_epoch(
     train: DataFrame, model: DurationModel, scales: _Scales, start: Adam, settings: TrainingSettings, epoch: int
 ) -> tuple[Adam, float]:
-    shards = shard_count(scales.rows)
+    shards, peak_rate = settings.schedule(scales.rows)
     rows_per_shard = scales.rows / shards
-    gain = math.sqrt(min(shards, DRIFT_STEPS * settings.batch_size / rows_per_shard))
-    peak_rate = 2 * settings.learning_rate * gain
 
     def train_shard(batches: Iterator[LabelledBatch]) -> np.ndarray:
         adam = Adam(start.state.copy(), start.steps)

@@ -1,22 +1,30 @@
-"""The feature transformer: fill gaps, standardise the numeric columns, one-hot encode the others."""
+"""The feature transformer: fill gaps, standardise the numeric columns, one-hot encode the others.
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+An encoding has one slot per numeric column, then one per category of each categorical feature. A value that was
+not seen in fitting sets no slot. Fitting leaves the categories in a table, however many there are. They are only
+brought into memory for a model, which holds weights for each of them anyway.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.operators.feature_stats import category_counts, numeric_stats
-from cabstand.operators.lookups import lookup_join
-from cabstand.schemas import CATEGORICAL_FEATURES, INT, SURCHARGE, layout
-from cabstand.session import alongside, small_table
+from cabstand.operators.feature_stats import category_counts, category_modes, category_slots, numeric_stats
+from cabstand.operators.lookups import Lookup, lookup_join
+from cabstand.schemas import CATEGORICAL_FEATURES, INT, LONG, STRING, SURCHARGE, layout
+from cabstand.session import alongside, checkpoint, small_table
+from cabstand.sinks.results import write_result
+from cabstand.sources.tables import read_parquet
 from cabstand.storage import Storage
 
-# Days, months, hours and zones make about 600 categories. Beyond this many, a column holds something else,
-# and fitting stops with an error instead of building a model that no task could hold.
-MAX_CATEGORIES = 200_000
+# What a saved transformer consists of.
+STATISTICS, CATEGORIES = "statistics.json", "categories"
+CATEGORY_COUNTS = layout(feature=STRING, category=INT, row_count=LONG)
 
 # Categories that lie this close together are looked up in an array, by their value. Others take a join.
 MAX_INDEXED_SPAN = 2000
@@ -25,44 +33,87 @@ NO_SLOT = -1
 
 
 @dataclass(frozen=True)
-class FeatureTransformer:
-    """What was learnt from a training table, and its application to any table.
-
-    An encoding has one slot per numeric column, then one per category of each categorical feature. A value
-    that was not seen in fitting sets no slot. A column that had no values has None for its statistics.
-    """
+class _Statistics:
+    """The fills and scales of a transformer. A column that had no values has None for its statistics."""
 
     fills: dict[str, float | None]
     means: dict[str, float | None]
     scales: dict[str, float | None]
-    categories: dict[str, list[int]]
+
+    def fill(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with medians and modes in place of nulls."""
+        return rows.withColumns({name: self._filled(name) for name in self.fills})
+
+    def _filled(self, name: str) -> Column:
+        return F.coalesce(name, F.lit(self.fills[name]))
+
+    def _scaled(self, name: str) -> Column:
+        return (self._filled(name).cast("double") - F.lit(self.means[name])) / F.lit(self.scales[name])
+
+    def _encoding(self, width: int) -> list[Column]:
+        return [F.array(*map(self._scaled, self.means)).alias("scaled"), *one_hot(), F.lit(width).alias("width")]
+
+
+@dataclass(frozen=True)
+class TableTransformer(_Statistics):
+    """What was learnt from a training table, with the ``categories`` and their counts as a table."""
+
+    categories: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, numeric: Sequence[str] = (SURCHARGE,)) -> "FeatureTransformer":
+    def fit(cls, rows: DataFrame, numeric: Sequence[str] = (SURCHARGE,)) -> "TableTransformer":
         """Learn medians, scales, modes and categories from ``rows``, which is read a few times."""
-        counts = category_counts(rows).where(F.isnotnull("category")).orderBy("category")
-        with alongside(rows.sparkSession, counts.limit(MAX_CATEGORIES + 1).collect) as (counting,):
+
+        def fit_categorical() -> tuple[DataFrame, dict]:
+            counts = checkpoint(category_counts(rows).where(F.isnotnull("category")))
+            return counts, dict(category_modes(counts).select("feature", "fill_value").collect())
+
+        with alongside(rows.sparkSession, fit_categorical) as (categorical,):
             stats = numeric_stats(rows, numeric)
-        seen = counting.result()
-        if len(seen) > MAX_CATEGORIES:
-            raise ValueError(f"The categorical features have more than {MAX_CATEGORIES} distinct values")
-
-        fills = {name: column.median for name, column in stats.items()}
-        categories = {}
-        for name in CATEGORICAL_FEATURES:
-            frequency = {row.category: row.row_count for row in seen if row.feature == name}
-            categories[name] = list(frequency)
-            # Categories ascend and ``max`` keeps the first of equals, so the smallest mode wins.
-            fills[name] = max(frequency, key=frequency.get, default=None)
-        means = {name: column.mean for name, column in stats.items()}
-        return cls(fills, means, {name: column.scale for name, column in stats.items()}, categories)
+        categories, modes = categorical.result()
+        return cls(
+            fills={name: column.median for name, column in stats.items()} | modes,
+            means={name: column.mean for name, column in stats.items()},
+            scales={name: column.scale for name, column in stats.items()},
+            categories=categories,
+        )
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FeatureTransformer":
-        return cls(**Storage(spark).read_json(path))
+    def load(cls, spark: SparkSession, folder: str) -> "TableTransformer":
+        categories = read_parquet(spark, f"{folder}/{CATEGORIES}", CATEGORY_COUNTS)
+        return cls(**Storage(spark).read_json(f"{folder}/{STATISTICS}"), categories=categories)
+
+    def save(self, folder: str) -> None:
+        write_result(self.categories, folder, CATEGORIES)
+        statistics = {"fills": self.fills, "means": self.means, "scales": self.scales}
+        Storage(self.categories.sparkSession).write_json(f"{folder}/{STATISTICS}", statistics)
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add each row's encoding in sparse form.
+
+        ``scaled`` holds the numeric slots, ``hot_slots`` the ascending slots that are 1, ``unseen`` the
+        number of values without a slot, and ``width`` the number of slots.
+        """
+        slots = Lookup(category_slots(self.categories, len(self.means)).drop("row_count"))
+        slotted = with_slots(rows, slots, {name: self._filled(name) for name in CATEGORICAL_FEATURES})
+        return slotted.select(*rows.columns, *self._encoding(len(self.means) + slots.rows))
+
+    def for_model(self) -> "FeatureTransformer":
+        """The same transformer with its categories in memory."""
+        seen = self.categories.select("feature", "category").toArrow().sort_by("category")
+        lists = {name: seen.filter(pc.field("feature") == name)["category"].to_pylist() for name in CATEGORICAL_FEATURES}
+        return FeatureTransformer(self.fills, self.means, self.scales, lists)
+
+
+@dataclass(frozen=True)
+class FeatureTransformer(_Statistics):
+    """The transformer inside a model, with the ascending ``categories`` of each feature."""
+
+    categories: dict[str, list[int]]
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        Storage(spark).write_json(path, asdict(self))
+    @classmethod
+    def fit(cls, rows: DataFrame) -> "FeatureTransformer":
+        return TableTransformer.fit(rows).for_model()
 
     @property
     def width(self) -> int:
@@ -74,32 +125,9 @@ class FeatureTransformer:
         earlier = CATEGORICAL_FEATURES[: CATEGORICAL_FEATURES.index(feature)]
         return len(self.means) + sum(len(self.categories[name]) for name in earlier)
 
-    def fill(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with medians and modes in place of nulls."""
-        return rows.withColumns({name: self._filled(name) for name in self.fills})
-
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add each row's encoding in sparse form.
-
-        ``scaled`` holds the numeric slots, ``hot_slots`` the ascending slots that are 1, ``unseen`` the
-        number of values without a slot, and ``width`` the number of slots.
-        """
-        slots = (F.coalesce(f"{name}_slot", F.lit(NO_SLOT)) for name in CATEGORICAL_FEATURES)
-        # ``array_compact`` would take the whole encoding out of Spark's generated code.
-        hot_slots = F.array_remove(F.array(*slots), NO_SLOT)
-        return reduce(self._with_slot, CATEGORICAL_FEATURES, rows).select(
-            *rows.columns,
-            F.array(*map(self._scaled, self.means)).alias("scaled"),
-            hot_slots.alias("hot_slots"),
-            (len(CATEGORICAL_FEATURES) - F.size(hot_slots)).alias("unseen"),
-            F.lit(self.width).alias("width"),
-        )
-
-    def _filled(self, name: str) -> Column:
-        return F.coalesce(name, F.lit(self.fills[name]))
-
-    def _scaled(self, name: str) -> Column:
-        return (self._filled(name).cast("double") - F.lit(self.means[name])) / F.lit(self.scales[name])
+        """The same as :meth:`TableTransformer.encode`."""
+        return reduce(self._with_slot, CATEGORICAL_FEATURES, rows).select(*rows.columns, *self._encoding(self.width))
 
     def _with_slot(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the slot of the feature's value, which is null if the value is unseen."""
@@ -114,6 +142,23 @@ class FeatureTransformer:
         return lookup_join(rows.withColumn("category", value), lookup, ["category"], "left").drop("category")
 
 
+def with_slots(rows: DataFrame, slots: Lookup, values: Mapping[str, Column], keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``<feature>_slot`` for each of ``values``, from ``slots`` of ``keys``, ``feature`` and ``category``."""
+    for name, value in values.items():
+        asked = rows.withColumns({"feature": F.lit(name), "category": value})
+        found = slots.join(asked, [*keys, "feature", "category"], "left")
+        rows = found.withColumnRenamed("slot", f"{name}_slot").drop("feature", "category")
+    return rows
+
+
+def one_hot() -> list[Column]:
+    """``hot_slots`` and ``unseen``, from the ``<feature>_slot`` of every categorical feature."""
+    slots = (F.coalesce(f"{name}_slot", F.lit(NO_SLOT)) for name in CATEGORICAL_FEATURES)
+    # ``array_compact`` would take the whole encoding out of Spark's generated code.
+    hot_slots = F.array_remove(F.array(*slots), NO_SLOT)
+    return [hot_slots.alias("hot_slots"), (len(CATEGORICAL_FEATURES) - F.size(hot_slots)).alias("unseen")]
+
+
 def feature_vectors(rows: DataFrame, transformer: FeatureTransformer) -> DataFrame:
     """Add the encoding as a sparse ``features`` vector, as Spark ML estimators take it."""
     numeric = {f"{name}_scaled": F.zeroifnull(F.col("scaled")[slot]) for slot, name in enumerate(transformer.means)}

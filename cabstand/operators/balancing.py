@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # A hot date is cut into pieces no smaller than this, and no more of them than keep every core busy.
 MIN_PIECE_ROWS = 50_000
 PIECES_PER_CORE = 4
+# Without sizes, a piece of a date holds what this many input tasks have of it.
+TASKS_PER_PIECE = 32
 
 
 def rebalance_by_date(rows: DataFrame, date_column: str, sizes: Mapping[date | None, int]) -> DataFrame:
@@ -17,6 +19,9 @@ def rebalance_by_date(rows: DataFrame, date_column: str, sizes: Mapping[date | N
 
     Spark splits any large date further, but it goes by shuffled bytes, and so overlooks a mass of equal rows.
     """
+    if not sizes:
+        salted = rows.withColumn("_salt", F.floor(F.spark_partition_id() / TASKS_PER_PIECE))
+        return salted.hint("rebalance", date_column, "_salt").drop("_salt")
     fair_share = sum(sizes.values()) / (PIECES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
     piece = max(MIN_PIECE_ROWS, fair_share)
     hot = {str(day or ""): math.ceil(size / piece) for day, size in sizes.items() if size > piece}

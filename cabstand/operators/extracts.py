@@ -23,6 +23,14 @@ def trip_extract(trips: DataFrame, keep_null_keys: bool = False, strict_date: bo
     return merge_extract_rows(single_trip_rows(trips, keep_null_keys, strict_date))
 
 
+def extract_of_counted(counted: DataFrame) -> DataFrame:
+    """Like :func:`trip_extract`, for trips that are counted in ``copies``, by the extract's keys or by more."""
+    complete = counted.where(all_present(*DATED_KEYS)).withColumnRenamed("copies", "counts")
+    if set(complete.columns) != {*DATED_KEYS, "counts"}:
+        return merge_extract_rows(complete)
+    return complete.withColumns(day_and_month()).select(EXTRACT.names)
+
+
 def single_trip_rows(trips: DataFrame, keep_null_keys: bool = False, strict_date: bool = False) -> DataFrame:
     """The trips that enter the extract, each as its keys with ``counts`` 1. ``trips`` may be a stream."""
     dated = with_service_date(trips, strict_date)

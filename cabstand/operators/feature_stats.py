@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from cabstand.operators.numbering import number_rows
 from cabstand.operators.ranks import neighbours_at
 from cabstand.schemas import CATEGORICAL_FEATURES
 
@@ -65,37 +66,29 @@ def category_counts(rows: DataFrame) -> DataFrame:
     return values.groupBy("feature", "category").agg(F.count("*").alias("row_count"))
 
 
-def category_modes(rows: DataFrame) -> DataFrame:
-    """Each categorical feature's most frequent value, the smallest on a tie, and how full the column is."""
+def category_modes(counts: DataFrame) -> DataFrame:
+    """From :func:`category_counts`, each feature's commonest value, the smallest on a tie, and how full it is."""
     category, row_count = F.col("category"), F.col("row_count")
     present_count = F.when(category.isNotNull(), row_count)
-    modes = (
-        category_counts(rows)
-        .groupBy("feature")
-        .agg(
-            F.min_by(category, F.struct(category.isNull(), -row_count, category)).alias("fill_value"),
-            F.max(present_count).alias("fill_count"),
-            F.sum(F.when(category.isNull(), row_count)).alias("missing_count"),
-            F.count(category).alias("category_count"),
-        )
+    modes = counts.groupBy("feature").agg(
+        F.min_by(category, F.struct(category.isNull(), -row_count, category)).alias("fill_value"),
+        F.max(present_count).alias("fill_count"),
+        F.sum(F.when(category.isNull(), row_count)).alias("missing_count"),
+        F.count(category).alias("category_count"),
     )
-    features = rows.sparkSession.tvf.explode(F.lit(list(CATEGORICAL_FEATURES))).toDF("feature")
-    counts = ["fill_count", "missing_count", "category_count"]
-    return features.join(modes, "feature", "left").fillna(0, counts)
+    features = counts.sparkSession.tvf.explode(F.lit(list(CATEGORICAL_FEATURES))).toDF("feature")
+    return features.join(modes, "feature", "left").fillna(0, ["fill_count", "missing_count", "category_count"])
 
 
-def category_slots(rows: DataFrame, first_slot: int) -> DataFrame:
-    """The one-hot layout: a ``slot`` for every category, by feature and then by ascending category."""
-    categories = category_counts(rows).where(F.isnotnull("category"))
-    # The first window holds one row per feature, the second the distinct values of one feature.
+def category_slots(counts: DataFrame, first_slot: int) -> DataFrame:
+    """From :func:`category_counts`, which are read a few times, a ``slot`` by feature and ascending category."""
+    categories = counts.where(F.isnotnull("category"))
+    # This window and the broadcast hold one row per feature.
     feature_order = Window.orderBy(F.array_position(F.lit(list(CATEGORICAL_FEATURES)), F.col("feature")))
-    category_order = Window.partitionBy("feature").orderBy("category")
-    widths = categories.groupBy("feature").agg(F.count_if(F.col("row_count") > 0).alias("width"))
-    starts = widths.select("feature", (F.sum("width").over(feature_order) - F.col("width")).alias("start"))
-    slot = first_slot + F.col("start") + F.row_number().over(category_order) - 1
-    return categories.join(starts, "feature").select(
-        "feature", "category", slot.cast("int").alias("slot"), "row_count"
-    )
+    start = first_slot + F.sum("count").over(feature_order) - F.col("count")
+    starts = categories.groupBy("feature").count().select("feature", start.alias("start"))
+    numbered = number_rows(categories, ["feature"], ["category"], "place").join(F.broadcast(starts), "feature")
+    return numbered.selectExpr("feature", "category", "int(start + place) AS slot", "row_count")
 
 
 def _stats_after_filling(rows: DataFrame, name: str, summary: Row) -> NumericStats:

@@ -1,15 +1,15 @@
 """What has landed: the state of each file, and the dates that have no usable extract."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.date_range import DateRange
 from cabstand.functions.csv_fields import header_names
-from cabstand.sources.csv_lines import BLANK, DATA, UNREADABLE_FILE
+from cabstand.sources.csv_lines import UNREADABLE_FILE
 from cabstand.sources.file_kinds import FileKind, folder_of
 
 
-def file_inventory(checked: DataFrame, headers: DataFrame, kind: FileKind) -> DataFrame:
+def file_inventory(checked: DataFrame, parts: DataFrame, kind: FileKind) -> DataFrame:
     """One row per file: ``ignored``, ``unreadable``, ``empty`` or ``ok``, its line counts and header drift."""
     status = (
         F.when(F.isnull("file_date"), "ignored")
@@ -18,8 +18,9 @@ def file_inventory(checked: DataFrame, headers: DataFrame, kind: FileKind) -> Da
         .otherwise("ok")
     )
     usable = F.col("status").isin("ok", "empty")
-    found, expected = F.array_remove(F.expr(header_names("line")), ""), F.lit(kind.columns.names)
-    files = _line_counts(checked).join(headers, "file_path", "left").withColumn("status", status)
+    found, expected = F.array_remove(F.expr(header_names("header")), ""), F.lit(kind.columns.names)
+    headers = parts.groupBy("file_path").agg(F.min_by("header", "part_path").alias("header"))
+    files = _line_counts(checked).join(headers, "file_path").withColumn("status", status)
     return files.select(
         "file_path",
         "status",
@@ -62,10 +63,16 @@ def extract_calendar(files: DataFrame, checked: DataFrame, dates: DateRange) ->
 
 
 def _line_counts(checked: DataFrame) -> DataFrame:
-    is_data = F.col("role") == DATA
-    return checked.groupBy("file_path", "file_date").agg(
+    header_of = F.when(F.col("rejection.like_header"), F.col("rejection.part_path")).alias("header_of")
+    kinds = checked.groupBy("file_path", "file_date", "blank", "rejection.reason", header_of).sum("copies")
+    lines, is_data = F.col("sum(copies)") - F.isnotnull("header_of").cast("long"), ~F.col("blank")
+
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, lines).otherwise(0))
+
+    return kinds.groupBy("file_path", "file_date").agg(
         (F.count_if(F.col("reason") == UNREADABLE_FILE) == 0).alias("readable"),
-        F.count_if(is_data).alias("data_lines"),
-        F.count_if(F.col("role") == BLANK).alias("blank_lines"),
-        F.count_if(is_data & F.isnotnull("reason")).alias("bad_lines"),
+        lines_where(is_data).alias("data_lines"),
+        lines_where(~is_data).alias("blank_lines"),
+        lines_where(is_data & F.isnotnull("reason")).alias("bad_lines"),
     )

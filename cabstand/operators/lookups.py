@@ -11,18 +11,29 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 SALTS = 32
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``lookup``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+class Lookup:
+    """A lookup table, computed once and measured.
 
-    The lookup is computed once and measured. A small one is broadcast, and ``rows`` is not shuffled at
-    all. A large one is joined on the keys and a salt, so that no task receives all rows of a hot key.
+    A small one is broadcast, and the rows joined to it are not shuffled at all. A large one is joined on the keys
+    and a salt, so that no task receives all rows of a hot key.
     """
-    lookup = checkpoint(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-
-    # The partition number separates even identical rows, and a retried task gives them the same salt.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+    def __init__(self, table: DataFrame):
+        self._table = checkpoint(table)
+        self.rows, size = self._table.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+        self._small = (size or 0) <= MAX_BROADCAST_BYTES
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the table; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        if self._small:
+            return rows.join(F.broadcast(self._table), list(keys), how)
+        salt = "_salt" + "_" * max(map(len, rows.columns))
+        # The partition number separates even identical rows, and a retried task gives them the same salt.
+        salted = rows.withColumn(salt, F.spark_partition_id() % SALTS)
+        copies = self._table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        return salted.join(copies.hint("merge"), [*keys, salt], how).drop(salt)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a :class:`Lookup` that is needed only once."""
+    return Lookup(lookup).join(rows, keys, how)

@@ -12,7 +12,7 @@ from cabstand.functions.durations import (
     parse_duration,
     valid_duration_seconds,
 )
-from cabstand.functions.keys import DIGEST
+from cabstand.functions.keys import DIGEST, all_present
 from cabstand.operators.extracts import DATED_KEYS
 from cabstand.operators.numbering import number_copies
 from cabstand.operators.splits import hash_split
@@ -45,6 +45,16 @@ def training_table(extract_lines: DataFrame) -> DataFrame:
     )
 
 
+def timed_extract_rows(extract_lines: DataFrame) -> DataFrame:
+    """The lines of extract files that have both times, with their hours, their label and a ``trip_key``.
+
+    The key is equal for all copies of a trip, so a split by it never tests on what was trained on.
+    """
+    timed = _with_hours_and_seconds(extract_lines.where(all_present(PICKUP, DROPOFF)))
+    key = F.xxhash64(PICKUP, DROPOFF, *FEATURES)
+    return timed.withColumns({"trip_key": key, LABEL: F.col(LABEL).cast("double")})
+
+
 def label_readings(training_rows: DataFrame) -> DataFrame:
     """Each row's duration in ``seconds``, and a ``status`` that tells absent labels from garbled ones."""
     text = F.col("duration")
@@ -55,19 +65,18 @@ def label_readings(training_rows: DataFrame) -> DataFrame:
 
 def features_and_label(training_rows: DataFrame) -> DataFrame:
     """``row_id``, the seven features and the label in seconds, which is null unless it is valid."""
-    return _with_label(training_rows, parse_duration(F.col("duration")))
+    return _with_label(training_rows, parse_duration(F.col("duration"))).select("row_id", *FEATURES, LABEL)
 
 
-def labelled_dataset(training_rows: DataFrame) -> DataFrame:
-    """The rows that have a valid label, each assigned to the train or the test set."""
+def labelled_dataset(training_rows: DataFrame, split_by: str = "row_id") -> DataFrame:
+    """The rows that have a valid label, each assigned to the train or the test set by its ``split_by``."""
     text = F.col("duration")
     labelled = _with_label(training_rows.where(is_duration(text)), valid_duration_seconds(text))
-    return labelled.withColumn("split", hash_split(F.col("row_id"))).select(DATASET.names)
+    return labelled.withColumn("split", hash_split(F.col(split_by))).select(DATASET.names)
 
 
 def _with_label(training_rows: DataFrame, seconds: Column) -> DataFrame:
-    numeric = {SURCHARGE: F.col(SURCHARGE).cast("double"), LABEL: seconds}
-    return training_rows.withColumns(numeric).select("row_id", *FEATURES, LABEL)
+    return training_rows.withColumns({SURCHARGE: F.col(SURCHARGE).cast("double"), LABEL: seconds})
 
 
 def _with_hours_and_seconds(rows: DataFrame) -> DataFrame:

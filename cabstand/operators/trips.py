@@ -7,7 +7,8 @@ from cabstand.date_range import ALL_DATES, DateRange
 from cabstand.functions.dates import service_date
 from cabstand.functions.keys import DIGEST
 from cabstand.operators.numbering import number_copies
-from cabstand.schemas import KEYED_TRIPS, PICKUP, TRIP_RECORD
+from cabstand.schemas import KEYED_TRIPS, PICKUP, TRIP_RECORD, TRIPS
+from cabstand.session import checkpoint
 
 
 def with_service_date(trips: DataFrame, strict_date: bool = False) -> DataFrame:
@@ -30,12 +31,20 @@ def dated_trips(trips: DataFrame, dates: DateRange = ALL_DATES, strict_date: boo
     return with_service_date(trips, strict_date).where(dates.covers(F.col("service_date")))
 
 
-def keyed_trips(trips: DataFrame) -> DataFrame:
-    """Every trip with a unique ``trip_id``, although the source has no key and repeats rows.
+def keyed_trips(trips: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The trips that are not ``stored`` yet, with a unique ``trip_id``, although the source has no key.
 
-    Copies are numbered in the order in which they landed, so later deliveries never change an earlier id.
+    Copies are numbered in the order in which they landed, on from the stored ones, so no delivery changes an
+    earlier id. A copy that landed at the very time of a stored one is taken for that one.
     """
-    copies = number_copies(trips, ["source_month", *TRIP_RECORD.names], order=["landed_at"])
+    content = ["source_month", *TRIP_RECORD.names]
+    if stored is None:
+        copies = number_copies(trips, content, order=["landed_at"])
+    else:
+        stored = stored.select(TRIPS.names)
+        fresh = checkpoint(trips.select(TRIPS.names).exceptAll(stored))
+        both = stored.withColumn("fresh", F.lit(False)).union(fresh.withColumn("fresh", F.lit(True)))
+        copies = number_copies(both, content, order=["fresh", "landed_at"]).where("fresh")
     trip_id = F.concat_ws("-", *map(F.hex, DIGEST), F.col("occurrence").cast("string"))
     return with_service_date(copies).withColumn("trip_id", trip_id).select(KEYED_TRIPS.names)
 

@@ -16,6 +16,14 @@ def vendor_daily_mean(trips: DataFrame, strict_date: bool = False) -> DataFrame:
     return vendor_daily_totals(trips, strict_date).withColumns(day_and_month()).select(VENDOR_MEANS.names)
 
 
+def vendor_mean_of_counted(counted: DataFrame) -> DataFrame:
+    """Like :func:`vendor_daily_mean`, for rows that each stand for ``copies`` trips."""
+    revenue = F.sum(F.col("total_amount") * F.col("copies")).cast("double")
+    priced = F.sum(F.when(F.isnotnull("total_amount"), F.col("copies")))
+    means = _vendor_days(counted).agg(F.try_divide(revenue, priced).alias("total_amount"))
+    return means.withColumns(day_and_month()).select(VENDOR_MEANS.names)
+
+
 def vendor_daily_totals(trips: DataFrame, strict_date: bool = False) -> DataFrame:
     """``trip_count``, ``revenue`` and the mean ``total_amount`` of each vendor on each date."""
     return _vendor_days(trips, strict_date).agg(

@@ -1,6 +1,6 @@
 """Daily traffic per zone. A dropoff belongs to its trip's date, even after midnight."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.dates import day_and_month
@@ -10,7 +10,7 @@ from cabstand.schemas import ZONE_ACTIVITY
 
 def zone_daily_flows(trips: DataFrame, strict_date: bool = False) -> DataFrame:
     """``pickups``, ``dropoffs``, ``same_zone`` trips and ``trip_count`` of every zone on each date."""
-    return _count_trip_ends(trips, strict_date).where(F.isnotnull("locationid"))
+    return _count_trip_ends(trips, F.lit(1), strict_date).where(F.isnotnull("locationid"))
 
 
 def zone_daily_activity(trips: DataFrame, all_zones: bool = False, strict_date: bool = False) -> DataFrame:
@@ -19,9 +19,12 @@ def zone_daily_activity(trips: DataFrame, all_zones: bool = False, strict_date:
     The published figure only lists zones in which some trip of that date both starts and ends.
     ``all_zones`` lists the others too.
     """
-    flows = zone_daily_flows(trips, strict_date)
-    listed = flows if all_zones else flows.where(F.col("same_zone") > 0)
-    return listed.withColumns({**day_and_month(), "count": F.col("trip_count")}).select(ZONE_ACTIVITY.names)
+    return _activity(zone_daily_flows(trips, strict_date), all_zones)
+
+
+def zone_activity_of_counted(counted: DataFrame) -> DataFrame:
+    """Like :func:`zone_daily_activity`, for rows that each stand for ``copies`` trips."""
+    return _activity(_count_trip_ends(counted, F.col("copies")), all_zones=False)
 
 
 def busiest_zones(trips: DataFrame, places: int = 10) -> DataFrame:
@@ -34,7 +37,7 @@ def busiest_zones(trips: DataFrame, places: int = 10) -> DataFrame:
         ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     return (
-        _count_trip_ends(trips)
+        _count_trip_ends(trips, F.lit(1))
         .select(
             "service_date",
             F.row_number().over(ranking).alias("place"),
@@ -46,20 +49,30 @@ def busiest_zones(trips: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def _count_trip_ends(trips: DataFrame, strict_date: bool = False) -> DataFrame:
+def _activity(flows: DataFrame, all_zones: bool) -> DataFrame:
+    listed = flows if all_zones else flows.where(F.col("same_zone") > 0)
+    return listed.withColumns({**day_and_month(), "count": F.col("trip_count")}).select(ZONE_ACTIVITY.names)
+
+
+def _count_trip_ends(trips: DataFrame, weight: Column, strict_date: bool = False) -> DataFrame:
     """Count both ends of every trip in one scan and one shuffle. Unknown zones form the null group."""
     ends = dated_trips(trips, strict_date=strict_date).select(
         "service_date",
+        weight.alias("weight"),
         (F.col("pulocationid") == F.col("dolocationid")).alias("stays"),
         F.posexplode(F.array("pulocationid", "dolocationid")).alias("end", "locationid"),
     )
     is_pickup = F.col("end") == 0
+
+    def trips_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("weight")).otherwise(0))
+
     return (
         ends.groupBy("service_date", "locationid")
         .agg(
-            F.count_if(is_pickup).alias("pickups"),
-            F.count_if(~is_pickup).alias("dropoffs"),
-            F.count_if(is_pickup & F.col("stays")).alias("same_zone"),
+            trips_where(is_pickup).alias("pickups"),
+            trips_where(~is_pickup).alias("dropoffs"),
+            trips_where(is_pickup & F.col("stays")).alias("same_zone"),
         )
         .withColumn("trip_count", F.col("pickups") + F.col("dropoffs") - F.col("same_zone"))
     )

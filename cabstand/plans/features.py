@@ -5,15 +5,15 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.jobs.datasets import TRANSFORMER, preprocess
+from cabstand.jobs.datasets import preprocess
 from cabstand.models.duration import newest_model
-from cabstand.models.transformer import FeatureTransformer
+from cabstand.models.transformer import TableTransformer
 from cabstand.operators import feature_stats
 from cabstand.operators.splits import exact_split, train_rows
 from cabstand.operators.training_rows import features_and_label, label_readings, labelled_dataset
 from cabstand.plans import sql
 from cabstand.schemas import DOUBLE, FEATURES, LABEL, LONG, STRING, SURCHARGE, layout
-from cabstand.session import cached, new_workspace, small_table
+from cabstand.session import cached, checkpoint, new_workspace, small_table
 from cabstand.sources.tables import load_table, table_path
 
 NUMERIC_COLUMNS = (SURCHARGE, "duration")
@@ -114,7 +114,7 @@ def approx_feature_medians(spark: SparkSession, tables: str) -> DataFrame:
 
 def categorical_feature_modes(spark: SparkSession, tables: str) -> DataFrame:
     """The value that fills the gaps of each categorical feature."""
-    return feature_stats.category_modes(load_table(spark, tables, "training_rows"))
+    return feature_stats.category_modes(feature_stats.category_counts(load_table(spark, tables, "training_rows")))
 
 
 CATEGORICAL_FEATURE_MODES_SQL = f"""
@@ -125,7 +125,8 @@ FROM modes LEFT JOIN (SELECT * FROM counts WHERE category IS NULL) USING (place)
 
 def category_slots(spark: SparkSession, tables: str) -> DataFrame:
     """The position of every category in the feature vector, after the two numeric columns."""
-    return feature_stats.category_slots(load_table(spark, tables, "training_rows"), len(NUMERIC_COLUMNS))
+    counts = checkpoint(feature_stats.category_counts(load_table(spark, tables, "training_rows")))
+    return feature_stats.category_slots(counts, len(NUMERIC_COLUMNS))
 
 
 CATEGORY_SLOTS_SQL = f"""
@@ -136,7 +137,7 @@ SELECT feature, category, slot, row_count FROM slots JOIN features USING (place)
 def impute_features(spark: SparkSession, tables: str) -> DataFrame:
     """The training table with medians and modes in its gaps."""
     with cached(features_and_label(load_table(spark, tables, "training_rows"))) as rows:
-        return FeatureTransformer.fit(rows, [SURCHARGE, LABEL]).fill(rows)
+        return TableTransformer.fit(rows, [SURCHARGE, LABEL]).fill(rows)
 
 
 IMPUTE_FEATURES_SQL = f"""
@@ -158,10 +159,10 @@ def feature_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
     This describes the data. A model must learn from :func:`holdout_feature_vectors` instead.
     """
-    path = f"{new_workspace(spark)}/{TRANSFORMER}"
+    path = new_workspace(spark)
     with cached(features_and_label(load_table(spark, tables, "training_rows"))) as rows:
-        FeatureTransformer.fit(rows, [SURCHARGE, LABEL]).save(spark, path)
-    encoded = FeatureTransformer.load(spark, path).encode(rows)
+        TableTransformer.fit(rows, [SURCHARGE, LABEL]).save(path)
+    encoded = TableTransformer.load(spark, path).encode(rows)
     return encoded.selectExpr(
         "row_id", "scaled[0] AS surcharge_scaled", "scaled[1] AS duration_scaled", "hot_slots", "width"
     )
@@ -178,7 +179,7 @@ def holdout_feature_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Labelled rows encoded without leakage: fitted on the train side alone, and without the label."""
     rows = labelled_dataset(load_table(spark, tables, "training_rows"))
     with cached(train_rows(rows).select(*FEATURES)) as train:
-        encoded = FeatureTransformer.fit(train).encode(rows)
+        encoded = TableTransformer.fit(train).encode(rows)
     return encoded.selectExpr("row_id", "split", "scaled[0] AS surcharge_scaled", "hot_slots", "width")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.date_range import DateRange
 from cabstand.jobs import registry, training
 from cabstand.models.duration import newest_model, parameter_rows
 from cabstand.models.evaluation import errors_by_zone_and_hour
@@ -12,7 +13,8 @@ from cabstand.operators.extracts import DATED_KEYS
 from cabstand.operators.splits import held_out_rows
 from cabstand.operators.training_rows import labelled_dataset
 from cabstand.plans import sql
-from cabstand.schemas import LABEL
+from cabstand.plans.files import TRAINING_DATES
+from cabstand.schemas import DROPOFF, LABEL, PICKUP, SURCHARGE
 from cabstand.session import new_workspace
 from cabstand.sinks.catalogue import Catalogue
 from cabstand.sources.tables import load_table, table_path
@@ -60,6 +62,13 @@ def trips_to_duration_model(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select(*DATED_KEYS, LABEL, "split", "prediction")
 
 
+def extracts_to_duration_model(spark: SparkSession, tables: str, dates: DateRange = TRAINING_DATES) -> DataFrame:
+    """Every timed row of a range of published extracts, with the prediction of a network trained on them."""
+    scored = training.train_from_extracts(spark, table_path(tables, "extract_lines"), new_workspace(spark), dates)
+    given = ("file_path", PICKUP, DROPOFF, "day", "pulocationid", "dolocationid", "month", SURCHARGE)
+    return scored.select(*given, LABEL, "split", "prediction", "test_mse")
+
+
 def linear_duration_baseline(spark: SparkSession, tables: str) -> DataFrame:
     """The test predictions of the ridge regression that the network has to beat."""
     return training.train_linear_baseline(spark, table_path(tables, "training_rows"), new_workspace(spark))

@@ -33,6 +33,29 @@ def request_samples(spark: SparkSession, tables: str) -> DataFrame:
 REQUEST_SAMPLES_SQL = f"WITH {sql.TRIP_SAMPLES} SELECT * EXCLUDE (model_group, accept) FROM trip_samples"
 
 
+def request_feature_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The encoding of each servable sample under the transformer of its group's serving model."""
+    inputs = (table_path(tables, name) for name in ("scoring_requests", "model_packages", "saved_models"))
+    return scoring.encode_requests(spark, *inputs, new_workspace(spark))
+
+
+REQUEST_FEATURE_VECTORS_SQL = f"""
+WITH {sql.TRIP_SAMPLES}, {sql.SERVING_PACKAGES},
+filled AS (
+    SELECT *, list_transform([{sql.FEATURES}], lambda given, i: coalesce(given, fills[i])) AS x
+    FROM trip_samples JOIN serving USING (model_group) JOIN saved_models USING (model_id)
+    WHERE accept = 'application/json'
+)
+SELECT request_id, position, package_id, (x[5] - surcharge_mean) / surcharge_scale AS surcharge_scaled,
+    list_filter(
+        list_transform([1, 2, 3, 4, 6, 7], lambda place, i:
+            (len(flatten(categories[:i - 1])) + list_position(categories[i]::DOUBLE[], x[place]))::INT),
+        lambda slot: slot IS NOT NULL
+    ) AS hot_slots,
+    (6 - len(hot_slots))::INT AS unseen, (1 + len(flatten(categories)))::INT AS width
+FROM filled"""
+
+
 def score_requests_job(spark: SparkSession, tables: str) -> DataFrame:
     """The prediction for each sample of each request that could be served."""
     inputs = (table_path(tables, name) for name in ("scoring_requests", "model_packages", "saved_models"))

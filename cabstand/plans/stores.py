@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from cabstand.date_range import DateRange
 from cabstand.jobs import items as jobs
+from cabstand.jobs.scheduled import Destinations, publish_daily
 from cabstand.operators import items, zones
 from cabstand.plans import sql
-from cabstand.schemas import VENDOR_ITEMS, ZONE_ITEMS
+from cabstand.plans.files import TRIP_EXTRACT_JOB_SQL
+from cabstand.schemas import PICKUP, VENDOR_ITEMS, ZONE_ITEMS
 from cabstand.session import new_workspace
 from cabstand.sinks.item_export import read_exported_items
 from cabstand.sinks.keyed_store import KeyedStore, vendor_store, zone_store
@@ -61,6 +63,31 @@ UNION ALL BY NAME
 SELECT * FROM zone_items ANTI JOIN new_zone_items USING (service_date, location)"""
 
 
+def scheduled_publish_job(spark: SparkSession, tables: str, logical_date: date = date(2019, 1, 2)) -> DataFrame:
+    """Both stores and the published extract after one scheduled run from the monthly files."""
+    stores = (copy(spark, tables).path for copy in (copy_of_vendor_store, copy_of_zone_store))
+    destinations = Destinations(*stores, extracts=f"{new_workspace(spark)}/extracts")
+    return publish_daily(spark, table_path(tables, "trip_lines"), destinations, logical_date)
+
+
+def _store_after_run_sql(store: str, item: str, value: str, read: list[str]) -> str:
+    columns = f"service_date, {item}::BIGINT AS item, {value}::VARCHAR::DOUBLE AS value, id"
+    return f"""
+WITH {sql.monthly_files(read)}, fresh AS (SELECT * FROM new_{store} WHERE service_date = '2019-01-01')
+SELECT {columns} FROM fresh
+UNION ALL SELECT {columns} FROM {store} ANTI JOIN fresh USING (service_date, {item})"""
+
+
+SCHEDULED_PUBLISH_JOB_SQL = f"""
+SELECT 'vendor_mean' AS result, * FROM ({
+    _store_after_run_sql("vendor_items", "vendorid", "total_amount", ["vendorid", PICKUP, "total_amount"])})
+UNION ALL SELECT 'zone_activity', * FROM ({
+    _store_after_run_sql("zone_items", "location", "count", [PICKUP, "pulocationid", "dolocationid"])})
+UNION ALL BY NAME
+SELECT 'extract' AS result, service_date, row_index AS item, counts::DOUBLE AS value, {sql.EXTRACT_KEYS}
+FROM ({TRIP_EXTRACT_JOB_SQL}) WHERE service_date = '2019-01-01'"""
+
+
 def zone_items_range_rerun(spark: SparkSession, tables: str, dates: DateRange = FEBRUARY_2019) -> DataFrame:
     """The zone store after a date range was recomputed from the trips."""
     store = copy_of_zone_store(spark, tables)

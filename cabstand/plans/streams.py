@@ -77,7 +77,7 @@ def stream_trip_extract(spark: SparkSession, tables: str) -> DataFrame:
     """The daily extracts once all trips have arrived."""
     table = new_workspace(spark)
     trips.follow_trip_extract(spark, _feed(spark, tables, "trips"), table).awaitTermination()
-    return trips.extract_table(spark, table).read()
+    return trips.streamed_extract(spark, table)
 
 
 STREAM_TRIP_EXTRACT_SQL = TRIP_EXTRACT_SQL

@@ -78,6 +78,7 @@ EXTRACT_RECORD = layout(
     layout(day=INT), StructType([TRIP_RECORD[name] for name in EXTRACT_KEYS]), month=INT, counts=LONG
 )
 EXTRACT = layout(layout(service_date=DATE), EXTRACT_RECORD)
+GATHERED_EXTRACTS = layout(layout(file_path=STRING, extract_date=DATE), EXTRACT_RECORD)
 
 VENDOR_MEANS = layout(service_date=DATE, vendorid=INT, day=INT, month=INT, total_amount=DOUBLE)
 ZONE_ACTIVITY = layout(service_date=DATE, locationid=INT, day=INT, month=INT, count=LONG)

@@ -100,6 +100,15 @@ def alongside(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[l
         action.result()
 
 
+def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other ``settings``, which queries that other threads plan do not see."""
+    copy = spark.newSession()
+    inherited = spark.conf.getAll.items() - copy.conf.getAll.items()
+    for name, value in {**dict(inherited), **settings}.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the block, then restore the earlier ones.

@@ -4,7 +4,8 @@ Any Spark job can read the table. It expects one writer at a time.
 """
 
 import dataclasses
-from collections.abc import Container, Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import cached_property
 
@@ -15,7 +16,8 @@ from cabstand.date_range import days_in_months, distinct_dates
 from cabstand.operators.balancing import rebalance_by_date
 from cabstand.operators.lookups import lookup_join
 from cabstand.session import cached, checkpoint, small_table, temporary_settings
-from cabstand.storage import STAGING, Storage
+from cabstand.sinks import swap
+from cabstand.storage import Storage
 
 # Spark's folder name for a null partition value.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -57,7 +59,7 @@ class DatedTable:
         return rows.select(self.schema.names)
 
     def stored_dates(self) -> list[date | None]:
-        """The dates that have a folder, even an emptied one."""
+        """The dates that have a folder."""
         prefix = f"{self.date_column}="
         values = (name[len(prefix) :] for name in self._storage.names(self.path) if name.startswith(prefix))
         return [_parse_date(value) for value in values]
@@ -66,18 +68,14 @@ class DatedTable:
         """The dates under which ``rows`` would be stored."""
         return set(distinct_dates(rows, self.date_column))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` without touching stored files. Each new file appears whole or not at all.
+    def append(self, rows: DataFrame, change: str | None = None) -> None:
+        """Add ``rows`` without touching stored files. A named ``change`` is remembered, see :meth:`has_applied`.
 
         Spark's own append would also commit whatever an interrupted writer had left behind.
         """
         self.recover()
-        with self._storage.staging(self.path) as staging:
-            staged = self._stage(rows, staging)
-            self._adopt_new_dates(staged)
-            for day in staged.stored_dates():
-                for name in self._storage.names(staged._folder(day)):
-                    self._storage.move(f"{staged._folder(day)}/{name}", f"{self._folder(day)}/{name}")
+        with self._staged(rows) as staged:
+            self.commit(staged, change=change)
 
     def replace(self, rows: DataFrame, dates: Container[date | None]) -> None:
         """Make ``rows`` the content of their dates, and empty any other stored date that is in ``dates``.
@@ -85,20 +83,33 @@ class DatedTable:
         ``rows`` must not be computed from this table; :meth:`rewrite` is for that.
         """
         self.recover()
-        self._overwrite(self._by_date(rows), dates)
+        stored = (day for day in self.stored_dates() if day in dates)
+        witnesses = [(day, name) for day in stored for name in self._storage.names(self._folder(day), limit=1)]
+        self._save(rows, "overwrite")
+        # Spark leaves a date alone if it has no new rows. Every write names its files afresh, so such a
+        # date is one that still has one of its earlier files.
+        emptied = [day for day, name in witnesses if self._storage.exists(f"{self._folder(day)}/{name}")]
+        if emptied:
+            with self._storage.staging(self.path) as staging:
+                self.commit(StagedRows(self, staging), emptied)
 
     def rewrite(self, rows: DataFrame, dates: Iterable[date | None], change: str | None = None) -> None:
         """Like :meth:`replace`, for ``rows`` computed from what was read after :meth:`recover`.
 
         Spark drops a date's folder before it moves the new one in, and rows that exist nowhere else would
-        be lost to a stop in between. They are therefore staged first, and a restart finishes the change
-        from there. A named ``change`` is remembered, see :meth:`has_applied`.
+        be lost to a stop in between. They are therefore staged and swapped in, which a restart can finish.
         """
-        with self._storage.staging(self.path) as staging:
-            emptied = set(dates) - set(self._stage(rows, staging).stored_dates())
-            intent = {"emptied": [_format_date(day) for day in emptied], "change": change}
-            self._storage.write_json(f"{staging}/intent.json", intent)
-            self._finish(staging, intent)
+        with self._staged(rows) as staged:
+            self.commit(staged, {*dates, *staged.table.stored_dates()}, change)
+
+    def commit(self, staged: "StagedRows", replaced: Iterable[date | None] = (), change: str | None = None) -> None:
+        """Empty the ``replaced`` dates and add the ``staged`` files, by renames alone."""
+        folders = map(self._folder_name, replaced)
+        swap.swap_in(self._storage, self.path, staged.staging, staged.name, folders, change)
+
+    def write_new(self, rows: DataFrame, *outer_folders: str) -> None:
+        """Create the table from ``rows``, with its dates inside folders for the values of ``outer_folders``."""
+        self._save(rows, "error", *outer_folders)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows`` in place of those with equal ``keys``. Only their dates are read and written."""
@@ -112,16 +123,15 @@ class DatedTable:
                 kept = self.read(dates).join(rows, list(keys), "left_anti")
                 self.rewrite(kept.unionByName(rows.select(self.schema.names)), dates)
 
-    def insert_new(self, rows: DataFrame, keys: Sequence[str], dates: Container[date | None]) -> None:
-        """Append those of ``rows`` whose ``keys`` are not stored yet. All of them must lie within ``dates``."""
-        self.recover()
-        self.append(rows.join(self.read(dates), list(keys), "left_anti"))
-
     def reload_files(self, rows: DataFrame, files: DataFrame) -> None:
-        """Store ``rows`` in place of everything that came earlier from a ``file_path`` in ``files``.
+        """Store ``rows`` in place of everything that came earlier from ``files``."""
+        self.forget_files(files)
+        self.append(rows)
+
+    def forget_files(self, files: DataFrame) -> None:
+        """Rewrite the dates that hold rows of a ``file_path`` in ``files`` without these rows.
 
         A file's rows are undated or lie in the month of its ``file_date``, so only those dates are searched.
-        Dates that hold rows of a reloaded file are rewritten; rows of new files are simply appended.
         """
         self.recover()
         if self.stored_dates():
@@ -130,54 +140,21 @@ class DatedTable:
             dates = self.dates_in(lookup_join(self.read(within_reach), paths, ["file_path"], "left_semi"))
             if dates:
                 self.rewrite(lookup_join(self.read(dates), paths, ["file_path"], "left_anti"), dates)
-        self.append(rows)
 
     def has_applied(self, change: str) -> bool:
-        """Whether the rewrite of that name is part of the table."""
-        self.recover()
-        return self._storage.exists(f"{self.path}/_applied/{change}")
+        """Whether the write of that name is part of the table."""
+        return swap.has_applied(self._storage, self.path, change)
 
     def recover(self) -> None:
-        """Finish a rewrite that an earlier run staged but did not complete."""
-        for name in self._storage.names(f"{self.path}/{STAGING}"):
-            staging = f"{self.path}/{STAGING}/{name}"
-            intent = self._storage.find_json(f"{staging}/intent.json")
-            if intent:
-                self._finish(staging, intent)
-
-    def _stage(self, rows: DataFrame, staging: str) -> "DatedTable":
-        staged = self._staged_in(staging)
-        staged._save(self._by_date(rows), "error")
-        return staged
-
-    def _staged_in(self, staging: str) -> "DatedTable":
-        return dataclasses.replace(self, path=f"{staging}/rows")
-
-    def _adopt_new_dates(self, staged: "DatedTable") -> None:
-        stored = set(self.stored_dates())
-        for day in staged.stored_dates():
-            if day not in stored:
-                self._storage.move(staged._folder(day), self._folder(day))
-
-    def _finish(self, staging: str, intent: dict) -> None:
-        staged, emptied = self._staged_in(staging), {_parse_date(value) for value in intent["emptied"]}
-        self._adopt_new_dates(staged)
-        if emptied or staged.stored_dates():
-            self._overwrite(staged.read(), emptied)
-        if intent["change"]:
-            self._storage.write_bytes(f"{self.path}/_applied/{intent['change']}", b"")
-        self._storage.write_json(f"{staging}/intent.json", None)
-
-    def _overwrite(self, rows: DataFrame, dates: Container[date | None]) -> None:
-        folders = (self._folder(day) for day in self.stored_dates() if day in dates)
-        witnesses = [(folder, name) for folder in folders for name in self._storage.names(folder, limit=1)]
-        self._save(rows, "overwrite")
-        # Spark leaves a date alone if it has no new rows. Every write names its files afresh, so such a
-        # date is one that still has one of its earlier files.
-        for folder, name in witnesses:
-            if self._storage.exists(f"{folder}/{name}"):
-                nothing = small_table(self.spark, [], self.schema).drop(self.date_column)
-                nothing.write.options(**self._options).save(folder, self.file_format, "overwrite")
+        """Finish a write that an earlier run staged but did not complete."""
+        swap.finish_interrupted(self._storage, self.path)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator["StagedRows"]:
+        with self._storage.staging(self.path) as staging:
+            staged = StagedRows(self, staging)
+            staged.table.write_new(rows)
+            yield staged
 
     def _by_date(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(self.schema.names)
@@ -185,14 +162,17 @@ class DatedTable:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, self.date_column)
         return rebalance_by_date(rows, self.date_column, self.sizes)
 
-    def _save(self, rows: DataFrame, mode: str) -> None:
-        ordered = rows.sortWithinPartitions(self.date_column, *self.order)
-        writer = ordered.write.options(**self._options, partitionOverwriteMode="dynamic")
+    def _save(self, rows: DataFrame, mode: str, *outer_folders: str) -> None:
+        folders = [*outer_folders, self.date_column]
+        writer = self._by_date(rows).sortWithinPartitions(*folders, *self.order).write.options(**self._options)
         with temporary_settings(rows.sparkSession, {} if self.summary else SHARE_SMALL_WRITES):
-            writer.save(self.path, self.file_format, mode, self.date_column)
+            writer.save(self.path, self.file_format, mode, folders, partitionOverwriteMode="dynamic")
 
     def _folder(self, day: date | None) -> str:
-        return f"{self.path}/{self.date_column}={_format_date(day)}"
+        return f"{self.path}/{self._folder_name(day)}"
+
+    def _folder_name(self, day: date | None) -> str:
+        return f"{self.date_column}={day.isoformat() if day else UNDATED}"
 
     @property
     def _options(self) -> dict[str, str]:
@@ -203,8 +183,17 @@ class DatedTable:
         return Storage(self.spark)
 
 
-def _format_date(day: date | None) -> str:
-    return day.isoformat() if day else UNDATED
+@dataclasses.dataclass(frozen=True)
+class StagedRows:
+    """Rows in the layout of ``target`` that wait in the folder ``name`` of one of its ``staging`` folders."""
+
+    target: DatedTable
+    staging: str
+    name: str = "rows"
+
+    @property
+    def table(self) -> DatedTable:
+        return dataclasses.replace(self.target, path=f"{self.staging}/{self.name}")
 
 
 def _parse_date(value: str) -> date | None:

@@ -1,16 +1,17 @@
 """Publishing each date's extract as ``YYYY_MM_DD_df.csv``: a header, then rows in key order after an index."""
 
-import uuid
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabstand.operators.lookups import lookup_join
 from cabstand.operators.numbering import number_rows
-from cabstand.schemas import EXTRACT_KEYS, EXTRACT_RECORD, LONG, layout
-from cabstand.session import cached, temporary_settings
+from cabstand.schemas import EXTRACT_KEYS, EXTRACT_RECORD, LONG, PICKUP, layout
+from cabstand.session import temporary_settings
 from cabstand.sinks.dated_table import CSV_OPTIONS, SHARE_SMALL_WRITES
+from cabstand.sinks.swap import finish_interrupted, swap_in
 from cabstand.sources.file_kinds import EXTRACT_FILES, EXTRACT_NAME_FORMAT, whole_file_path
 from cabstand.storage import Storage
 
@@ -19,25 +20,30 @@ PUBLISHED_NAMES = {"row_index": "", "pulocationid": "PULocationID", "dolocationi
 PUBLISHED_RECORD = layout(layout(row_index=LONG), EXTRACT_RECORD)
 HEADER = [PUBLISHED_NAMES.get(name, name) for name in PUBLISHED_RECORD.names]
 
+# A new part starts with the first pickup minute after each multiple of this many rows.
+PART_ROWS = 400_000
+MINUTES_PER_DAY = 24 * 60
 
-def publish_extracts(extract: DataFrame, folder: str, dates: Iterable[date]) -> None:
-    """Publish the extract of each of ``dates`` in ``folder``. A date without rows gets just the header.
 
-    A date that is too large for one task becomes a folder of numbered parts under the same name. An extract
-    is finished out of sight and then put in place by a single rename, so a reader never finds a partial one.
-    The copy that it supersedes is kept under ``_superseded``.
+def publish_extracts(extract: DataFrame, folder: str, dates: Iterable[date], single_file: bool = False) -> None:
+    """Publish the extract of each of ``dates`` in ``folder``. ``extract`` is read a few times.
+
+    Whatever its size, an extract is a folder of headed parts, ``part-00000.csv`` onwards; without rows it has one
+    part with just the header. ``single_file`` publishes plain files instead, each written by one task.
+
+    Extracts are finished out of sight and renamed into place, so a reader never finds a partial one. If a run stops
+    among the renames, the next one completes them first.
     """
     storage = Storage(extract.sparkSession)
-    archive = f"{folder}/_superseded/{uuid.uuid4().hex}"
-    with storage.staging(folder) as staging, cached(extract):
-        _write_parts(extract, f"{staging}/parts")
-        published = set(storage.names(folder))
-        for day in dates:
-            name = EXTRACT_NAME_FORMAT.format(day)
-            finished = _finished_extract(storage, f"{staging}/parts/service_date={day}")
-            if name in published:
-                storage.move(f"{folder}/{name}", f"{archive}/{name}")
-            storage.move(finished, f"{folder}/{name}")
+    finish_interrupted(storage, folder)
+    with storage.staging(folder) as staging:
+        _write_parts(_numbered(extract, single_file), f"{staging}/parts")
+        names, moves = {day: EXTRACT_NAME_FORMAT.format(day) for day in dates}, {}
+        for day, name in names.items():
+            for number, part in enumerate(_written_parts(storage, f"{staging}/parts/service_date={day}")):
+                moves[part] = f"{staging}/extracts/{name}" + ("" if single_file else f"/part-{number:05}.csv")
+        storage.move_all(moves)
+        swap_in(storage, folder, staging, "extracts", names.values())
 
 
 def read_published_extracts(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,19 +56,41 @@ def read_published_extracts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _write_parts(extract: DataFrame, folder: str) -> None:
-    # Numbering leaves a small date in one task and a large one in consecutive tasks, so no shuffle follows.
-    numbered = number_rows(extract, ["service_date"], EXTRACT_KEYS, "row_index")
-    ordered = numbered.sortWithinPartitions("service_date", *EXTRACT_KEYS)
-    headed = ordered.select("service_date", *PUBLISHED_RECORD.names).toDF("service_date", *HEADER)
-    writer = headed.write.partitionBy("service_date").options(**CSV_OPTIONS, maxRecordsPerFile=0)
-    with temporary_settings(extract.sparkSession, SHARE_SMALL_WRITES):
+def _numbered(extract: DataFrame, single_file: bool) -> DataFrame:
+    """Add each row's ``part`` and ``row_index``.
+
+    The pickup is the first key, so the counts of its minutes tell where each part starts. One shuffle then both
+    numbers the rows and brings each part together.
+    """
+    minute = F.timestamp_diff("MINUTE", F.col("service_date").cast("timestamp_ntz"), F.col(PICKUP))
+    rows = extract.withColumn("minute", F.greatest(F.lit(-1), F.least(F.nvl(minute, F.lit(-1)), F.lit(MINUTES_PER_DAY))))
+    before = F.sum("count").over(Window.partitionBy("service_date").orderBy("minute")) - F.col("count")
+    later_minutes = (
+        rows.groupBy("service_date", "minute")
+        .count()
+        .select("service_date", "minute", before.alias("first_row"), F.floor(before / PART_ROWS).alias("part"))
+        .withColumn("first_row", F.min("first_row").over(Window.partitionBy("service_date", "part")))
+        .where(F.col("part") > 0)
+    )
+    placed = lookup_join(rows, later_minutes, ["service_date", "minute"], "left").fillna(0, ["first_row", "part"])
+    numbered = number_rows(placed, ["service_date", "part"], EXTRACT_KEYS, "row_index")
+    numbered = numbered.withColumn("row_index", F.col("first_row") + F.col("row_index"))
+    return numbered.withColumn("part", F.lit(0)).repartition("service_date") if single_file else numbered
+
+
+def _write_parts(numbered: DataFrame, folder: str) -> None:
+    place = ["service_date", "part"]
+    ordered = numbered.sortWithinPartitions(*place, *EXTRACT_KEYS)
+    headed = ordered.select(*place, *PUBLISHED_RECORD.names).toDF(*place, *HEADER)
+    writer = headed.write.partitionBy(*place).options(**CSV_OPTIONS, maxRecordsPerFile=0)
+    with temporary_settings(numbered.sparkSession, SHARE_SMALL_WRITES):
         writer.csv(folder, compression="none", emptyValue="")
 
 
-def _finished_extract(storage: Storage, written: str) -> str:
-    """The path of one date's extract: the only file that Spark has ``written`` for it, or else all of them."""
-    parts = storage.names(written, limit=2)
+def _written_parts(storage: Storage, written: str) -> list[str]:
+    """One date's files in row order. A part too large for one task has several, from consecutive tasks."""
+    parts = sorted(storage.names(written), key=lambda name: int(name.partition("=")[2]))
     if not parts:
         storage.write_bytes(written, f"{','.join(HEADER)}\n".encode())
-    return f"{written}/{parts[0]}" if len(parts) == 1 else written
+        return [written]
+    return [f"{written}/{part}/{name}" for part in parts for name in storage.names(f"{written}/{part}")]

@@ -1,17 +1,26 @@
-"""Setting bad lines and unreadable files aside, so that nothing is dropped silently."""
+"""Setting bad lines and unreadable files aside, so that nothing is dropped silently.
 
+Lines are parsed once and never cached. A job that sums them up carries the rejected ones through its aggregation,
+and a job that keeps them all stages good and rejected ones in a single write.
+"""
+
+import dataclasses
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabstand.schemas import QUARANTINE
-from cabstand.session import alongside, cached
-from cabstand.sinks.dated_table import DatedTable
-from cabstand.sources.csv_lines import check_lines, rejected_lines
+from cabstand.session import cached
+from cabstand.sinks.dated_table import DatedTable, StagedRows
+from cabstand.sources.csv_lines import good_or_rejected, rejected_lines
 from cabstand.sources.file_kinds import FileKind
 from cabstand.sources.lines import FileLines
+from cabstand.sources.tables import read_if_written
+from cabstand.storage import Storage
 
 log = logging.getLogger(__name__)
 
@@ -20,33 +29,48 @@ class RejectedInput(ValueError):
     """A strict job met a bad line or an unreadable file."""
 
 
+@dataclass(frozen=True)
+class StagedLines:
+    """The ``good`` lines, ready to be moved into their table, and the ``rejected`` ones as they were checked."""
+
+    good: StagedRows
+    rejected: DataFrame
+
+
 def quarantine_path(output: str) -> str:
     """Where a job that writes the table ``output`` keeps what it turned away: right beside it."""
     return f"{output.rstrip('/')}_quarantine"
 
 
 def quarantine_table(spark: SparkSession, path: str) -> DatedTable:
-    """The rejected lines at ``path``, stored by the date in their file's name."""
+    """The rejected lines at ``path``, stored by the date in their file's name. A file without bytes has a null line."""
     return DatedTable(spark, path, QUARANTINE, "file_date")
 
 
+def set_aside(checked: DataFrame, files: FileLines, kind: FileKind, quarantine: str, strict: bool = False) -> None:
+    """Make the rejections among ``checked`` the entries of ``files`` in ``quarantine``.
+
+    ``checked`` is read once. With ``strict``, any rejection then raises ``RejectedInput``.
+    """
+    with cached(rejected_lines(checked)) as rejected:
+        table = quarantine_table(checked.sparkSession, quarantine).expecting(rejected)
+        table.reload_files(rejected, kind.with_file_date(files.paths))
+        if table.sizes:
+            log.warning("%d lines were turned away; they are in %s", sum(table.sizes.values()), quarantine)
+        if table.sizes and strict:
+            example = rejected.first()
+            raise RejectedInput(f"{example.file_path}: {example.reason}; all rejected lines are in {quarantine}")
+
+
 @contextmanager
-def screened(
-    files: FileLines, kind: FileKind, quarantine: str, keep: Sequence[str] | None = None, strict: bool = False
-) -> Iterator[DataFrame]:
-    """The checked lines of ``files``, parsed once for the block, while the rejected go to ``quarantine``.
+def staged_lines(checked: DataFrame, table: DatedTable) -> Iterator[StagedLines]:
+    """Write ``checked`` lines, which have the columns of ``table``, into its staging folder for the block.
 
-    A file's earlier entries there are replaced. Of a good line only the columns to ``keep`` are held, by
-    default all. With ``strict``, any rejected line stops the job before the block.
+    The files of good lines keep a column ``rejection`` that is always null.
     """
-    spark = files.lines.sparkSession
-    with cached(check_lines(files, kind, keep)) as checked:
-        rejected = rejected_lines(checked)
-        table = quarantine_table(spark, quarantine).expecting(rejected)
-        with alongside(spark, lambda: table.reload_files(rejected, kind.with_file_date(files.paths))):
-            if table.sizes:
-                log.warning("%d lines were turned away; they are in %s", sum(table.sizes.values()), quarantine)
-            if table.sizes and strict:
-                example = rejected.first()
-                raise RejectedInput(f"{example.file_path}: {example.reason}; all rejected lines are in {quarantine}")
-            yield checked
+    columns = [*table.schema.names, "rejection"]
+    rows = good_or_rejected(checked).select(*columns, F.isnull("rejection").alias("good"))
+    with Storage(table.spark).staging(table.path) as staging:
+        dataclasses.replace(table, path=f"{staging}/lines", schema=rows.schema).write_new(rows, "good")
+        rejected = read_if_written(table.spark, f"{staging}/lines/good=false", rows.select("rejection").schema)
+        yield StagedLines(StagedRows(table, staging, "lines/good=true"), rejected.withColumn("copies", F.lit(1)))

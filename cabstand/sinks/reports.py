@@ -17,3 +17,9 @@ def evaluation_report(metric: str, value: float | None) -> dict:
 def write_report(spark: SparkSession, folder: str, metric: str, value: float | None) -> None:
     """Write the report of one metric as ``evaluation.json`` in ``folder``."""
     Storage(spark).write_json(f"{folder}/{REPORT_NAME}", evaluation_report(metric, value))
+
+
+def read_report(spark: SparkSession, folder: str, metric: str) -> float | None:
+    """The value that :func:`write_report` wrote."""
+    family, name, member = METRIC_PATHS[metric]
+    return Storage(spark).read_json(f"{folder}/{REPORT_NAME}")[family][name][member]

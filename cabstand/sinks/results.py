@@ -8,8 +8,8 @@ def write_result(
 ) -> DataFrame:
     """Write ``rows`` as table ``name`` in the folder ``output``, and return what was written.
 
-    Only an earlier table of that name is replaced, never the folder that the caller named.
+    Only an earlier table of that name is replaced, never the folder that the caller named. CSV has headers.
     """
-    path = f"{output}/{name}"
-    rows.write.save(path, file_format, "overwrite", partition_by)
-    return rows.sparkSession.read.load(path, file_format, rows.schema).select(rows.columns)
+    path, options = f"{output}/{name}", {"header": "true"} if file_format == "csv" else {}
+    rows.write.save(path, file_format, "overwrite", partition_by, **options)
+    return rows.sparkSession.read.load(path, file_format, rows.schema, **options).select(rows.columns)

@@ -2,11 +2,14 @@
 
 Spark's CSV reader binds a schema by position, so files with reordered, absent or extra columns would be
 read wrongly without a word. Here each header is turned into field positions once, and joined to its lines.
+
+A task cannot tell a file's first line from a repeat of it further down. Both fail the check, because a column's
+name is no timestamp, and one of them is taken off again when the rejected lines are counted.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -16,78 +19,95 @@ from cabstand.schemas import PICKUP, QUARANTINE
 from cabstand.sources.file_kinds import FileKind
 from cabstand.sources.lines import FileLines
 
-# The roles of a line.
-HEADER, BLANK, DATA = "header", "blank", "data"
-
 # The reasons for which a line is turned away.
 UNREADABLE_FILE, FIELD_COUNT, INVALID_VALUE = "unreadable_file", "field_count", "invalid_value"
 
+# Counted lines are written out again this many at a time, so that no array grows with their number.
+_RUN = 100_000
+
 
 def check_lines(files: FileLines, kind: FileKind, keep: Sequence[str] | None = None) -> DataFrame:
-    """One row per line, with its ``file_date``, its ``role``, and the typed values of the columns to ``keep``.
+    """Each line's ``file_path``, ``file_date``, ``copies``, whether it is ``blank``, and the values to ``keep``.
 
-    ``reason`` is null unless the line is turned away; ``bad_column`` then names the first invalid value.
-    All columns of ``kind`` are checked, and by default kept. The text of a good line is not kept.
+    ``rejection`` is null unless the line is turned away; it then holds the line, its origin, the ``reason`` and
+    the first ``bad_column``. All columns of ``kind`` are checked, and by default kept.
     """
     types = {field.name: field.dataType for field in kind.columns}
     keep = list(types if keep is None else keep)
-    is_data, complete = F.col("role") == DATA, F.col("complete")
     reason = (
-        F.when(complete.isNull(), UNREADABLE_FILE)
-        .when(is_data & ~complete, FIELD_COUNT)
+        F.when(F.isnull("complete"), UNREADABLE_FILE)
+        .when(~F.col("blank") & ~F.col("complete"), FIELD_COUNT)
         .when(F.isnotnull("bad_column"), INVALID_VALUE)
     )
-    placed = lookup_join(files.lines, _layouts(files, kind), ["file_path"], "left")
+    like_header = F.equal_null("line", "header").alias("like_header")
+    notes = F.struct("file_date", "file_path", "line", reason.alias("reason"), "bad_column", "part_path", like_header)
+    placed = lookup_join(files.lines, _layouts(files, kind), ["part_path"])
     return _parse(placed, types, keep).select(
-        "file_path",
-        F.coalesce("file_date", kind.file_date(F.col("file_path"))).alias("file_date"),
-        "role",
-        reason.alias("reason"),
-        "bad_column",
-        F.when(~is_data | reason.isNotNull(), F.col("line")).alias("line"),
-        *keep,
+        "file_path", "file_date", "copies", "blank", F.when(reason.isNotNull(), notes).alias("rejection"), *keep
     )
 
 
-def good_lines(checked: DataFrame) -> DataFrame:
-    """``file_path``, ``file_date`` and the typed values of the lines that passed."""
-    good = checked.where((F.col("role") == DATA) & F.isnull("reason"))
-    return good.drop("role", "reason", "bad_column", "line")
+def is_good() -> Column:
+    """Whether a checked line holds a record."""
+    return ~F.col("blank") & F.isnull("rejection")
+
+
+def good_or_rejected(checked: DataFrame) -> DataFrame:
+    """The checked lines without the blank ones of readable files."""
+    return checked.where(~F.col("blank") | F.isnotnull("rejection"))
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """Every bad line, and every line of an unreadable file, unchanged and with its reason."""
-    return checked.where(F.isnotnull("reason")).select(QUARANTINE.names)
+    true_header = F.col("rejection.like_header") & (F.col("rejection.reason") != UNREADABLE_FILE)
+    counted = (
+        checked.where(F.isnotnull("rejection"))
+        .groupBy("rejection")
+        .agg((F.sum("copies") - true_header.cast("long")).alias("copies"))
+        .where(F.col("copies") > 0)
+    )
+    return (
+        counted.select("rejection.*", F.explode(F.sequence("copies", F.lit(1), F.lit(-_RUN))).alias("left"))
+        .select("*", F.explode(F.sequence(F.lit(1), F.least("left", F.lit(_RUN)))))
+        .select(QUARANTINE.names)
+    )
+
+
+def turned_away(files: FileLines, checked: DataFrame) -> FileLines:
+    """The rejected lines as a source of their own, for a job that reads fewer columns and may accept them."""
+    rejected = checked.where(F.isnotnull("rejection"))
+    return FileLines(files.parts, rejected.select("rejection.part_path", "rejection.line", "copies"))
 
 
 def readable_files(files: FileLines, kind: FileKind) -> DataFrame:
-    """``file_path``, ``file_date`` and the header's ``names``, for files whose header names the pickup time."""
-    named = files.headers.selectExpr("file_path", f"{header_names('line')} AS names")
-    return kind.with_file_date(named.where(F.array_contains("names", PICKUP)))
+    """``file_path`` and ``file_date`` of the parts whose header names the pickup time."""
+    return _layouts(files, kind).where(F.isnotnull("field_count")).select("file_path", "file_date")
 
 
 def _layouts(files: FileLines, kind: FileKind) -> DataFrame:
-    """Each readable file's date, number of fields, and position of each column, or -1 if it is absent."""
+    """Each part's date, its number of fields if it is readable, and each column's position, or -1 if absent."""
     positions = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in kind.columns.names)
-    return readable_files(files, kind).selectExpr(
-        "file_path", "file_date", "size(names) AS field_count", f"array({positions}) AS positions"
+    named = kind.with_file_date(files.parts).selectExpr("*", f"{header_names('header')} AS names")
+    return named.selectExpr(
+        "* EXCEPT (names)",
+        f"if(array_contains(names, '{PICKUP}'), size(names), NULL) AS field_count",
+        f"array({positions}) AS positions",
     )
 
 
 def _parse(lines: DataFrame, types: Mapping[str, DataType], keep: Sequence[str]) -> DataFrame:
-    role = f"CASE WHEN is_header THEN '{HEADER}' WHEN content = '' THEN '{BLANK}' ELSE '{DATA}' END"
     texts, values, faults = [], [], []
     for index, (name, kind) in enumerate(types.items()):
         text, read = f"{name}_text", parse_field if name in keep else valid_field
         texts.append(f"trim(get(fields, get(positions, {index}))) AS {text}")
         values.append(f"{read(text, kind)} AS {name}")
         faults.append(f"WHEN {name} IS NULL AND {has_value(text)} THEN '{name}'")
-    bad_column = f"if(role = '{DATA}' AND complete, CASE {' '.join(faults)} END, NULL)"
+    bad_column = f"if(NOT blank AND complete, CASE {' '.join(faults)} END, NULL)"
     return (
         lines.selectExpr("*", f"{unpadded('line')} AS content")
-        .selectExpr("*", f"{role} AS role", f"{split_fields('content')} AS fields")
+        .selectExpr("*", "content <=> '' AS blank", f"{split_fields('content')} AS fields")
         .selectExpr("*", "array_size(fields) = field_count AS complete", *texts)
         .selectExpr("*", *values)
-        # Filters cannot move below a generator. Without it, a filter on the reason would parse lines again.
+        # Filters cannot move below a generator. Without it, a filter on the rejection would parse lines again.
         .selectExpr("*", f"explode(array({bad_column})) AS bad_column")
     )

@@ -41,8 +41,8 @@ MONTHLY_TRIP_FILES = FileKind(r"yellow_tripdata_((?!0000)\d{4}-\d\d)\.csv", TRIP
 EXTRACT_FILES = FileKind(r"((?!0000)\d{4}_\d\d_\d\d)_df\.csv", EXTRACT_RECORD, monthly=False)
 EXTRACT_NAME_FORMAT = "{0.year:04}_{0.month:02}_{0.day:02}_df.csv"
 
-# An extract too large for one file is a folder of the same name, whose parts all start with the same header.
-PART_PATTERN = r"(?<=\.csv)/part-[^/]+\.csv\z"
+# An extract is one file, or a folder of that name whose parts each start with a header.
+PART_PATTERN = r"(?<=_df\.csv)/part-[^/]+\.csv\z"
 
 
 def whole_file_path(path: Column) -> Column:

@@ -1,46 +1,51 @@
 """CSV files as rows of text.
 
 A source is either a folder of text files, searched recursively, or a Parquet table of their numbered
-lines, whose path ends in ``.parquet``. Large files are split over many tasks in both cases.
+lines, whose path ends in ``.parquet``. Large files are split over many tasks in both cases. Names, dates and
+headers are worked out once for each file; a line carries nothing but its text and where it came from.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
-from threading import Lock
+from urllib.parse import unquote
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.date_range import ALL_DATES, DateRange
-from cabstand.schemas import BOOLEAN, FILE_LINES
-from cabstand.session import checkpoint, spread, temporary_settings
+from cabstand.schemas import FILE_LINES, STRING, layout
+from cabstand.session import checkpoint, separate_session, small_table, spread
 from cabstand.sources.file_kinds import FileKind, whole_file_path
 from cabstand.sources.tables import read_parquet
 
-# With these, a scan neither splits a file nor packs several into one task. The lock keeps one stream from
-# taking them back while another depends on them.
+# With these, a scan neither splits a file nor packs several into one task.
 ONE_TASK_PER_FILE = {
     "spark.sql.files.maxPartitionBytes": "1t",
     "spark.sql.files.openCostInBytes": "1t",
     "spark.sql.files.maxPartitionNum": str(2**31 - 1),
 }
-_HEADER_SCAN = Lock()
 
 
 @dataclass(frozen=True)
 class FileLines:
-    """Some text files: their ``paths``, their first lines as ``headers``, and all their ``lines``.
+    """Some text files, each stored whole or as several headed parts.
 
-    Each table has a ``file_path``. The last two have the text in ``line``; ``lines`` also has ``is_header``.
+    ``parts`` has a row of ``part_path``, ``file_path`` and ``header`` for each. ``lines`` has ``part_path``,
+    ``line`` and ``copies``, the number of lines that the row stands for. Headers are among the lines. A part
+    without any bytes has a null header and one null line.
     """
 
-    paths: DataFrame
-    headers: DataFrame
+    parts: DataFrame
     lines: DataFrame
 
+    @property
+    def paths(self) -> DataFrame:
+        """Each ``file_path`` once."""
+        return self.parts.select("file_path").distinct()
+
 
 def read_lines(
     spark: SparkSession, source: str, kind: FileKind | None = None, dates: DateRange = ALL_DATES
@@ -54,38 +59,31 @@ def read_lines(
 def from_text_files(
     spark: SparkSession, paths: list[str], kind: FileKind | None = None, dates: DateRange = ALL_DATES
 ) -> FileLines:
-    """Like :func:`read_lines`, from the text files at or under ``paths``."""
-    part_path, block_start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    file_path, line = whole_file_path(part_path).alias("file_path"), F.col("value").alias("line")
-    # A predicate on file metadata prunes the listing, so files that are not wanted are never opened.
-    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(_wanted(file_path, kind, dates))
-
-    openings = text.select(file_path, line)
-    with _HEADER_SCAN, temporary_settings(spark, ONE_TASK_PER_FILE):
-        headers = checkpoint(openings.mapInArrow(_first_row, openings.schema).dropDuplicates(["file_path"]))
-
-    opens_block = F.arrow_udf(_differs_from_previous, BOOLEAN).asNondeterministic()
-    is_header = opens_block(F.xxhash64(part_path, block_start)) & (block_start == 0)
-    return FileLines(headers.select("file_path"), headers, text.select(file_path, is_header.alias("is_header"), line))
+    """Like :func:`read_lines`, from the text files at or under ``paths``. Other files are never opened."""
+    wanted = _wanted(_listing(spark, paths), kind, dates)
+    locations = [_literally(unquote(row.part_path)) for row in wanted.collect()]
+    openings = _text(separate_session(spark, ONE_TASK_PER_FILE), locations).withColumnRenamed("line", "header")
+    parts = checkpoint(wanted.join(openings.mapInArrow(_first_row, openings.schema), "part_path", "left"))
+    lines = _text(spark, locations).union(parts.where(F.isnull("header")).select("part_path", "header"))
+    return FileLines(parts, lines.withColumn("copies", F.lit(1)))
 
 
 def from_numbered_lines(table: DataFrame, kind: FileKind | None = None, dates: DateRange = ALL_DATES) -> FileLines:
     """Like :func:`read_lines`, from rows of ``file_path``, ``line_no`` and ``line``."""
-    wanted = table.where(_wanted(F.col("file_path"), kind, dates))
-    is_header = F.col("line_no") == 1
-    return FileLines(
-        paths=wanted.select("file_path").distinct(),
-        headers=wanted.where(is_header).select("file_path", "line"),
-        lines=spread(wanted, "line_no").select("file_path", is_header.alias("is_header"), "line"),
-    )
+    table = table.withColumnRenamed("file_path", "part_path")
+    headers = table.select("part_path", F.when(F.col("line_no") == 1, F.col("line")).alias("header"))
+    parts = headers.groupBy("part_path").agg(F.get(F.collect_list("header"), 0).alias("header"))
+    lines = spread(table, "line_no").select("part_path", "line", F.lit(1).alias("copies"))
+    return FileLines(_wanted(checkpoint(parts), kind, dates), lines)
 
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:
     """The distinct ``file_path`` of everything in a source. No line is read."""
     if is_line_table(source):
-        return read_parquet(spark, source, FILE_LINES).select("file_path").distinct()
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    return listing.select(whole_file_path(F.col("_metadata.file_path")).alias("file_path")).distinct()
+        parts = read_parquet(spark, source, FILE_LINES).select(F.col("file_path").alias("part_path")).distinct()
+    else:
+        parts = _listing(spark, [source])
+    return _wanted(parts, None, ALL_DATES).select("file_path").distinct()
 
 
 def is_line_table(source: str) -> bool:
@@ -93,8 +91,28 @@ def is_line_table(source: str) -> bool:
     return source.rstrip("/").endswith(".parquet")
 
 
-def _wanted(path: Column, kind: FileKind | None, dates: DateRange) -> Column:
-    return kind.file_dates(dates).covers(kind.file_date(path)) if kind else F.lit(True)
+def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The listing that Spark plans a scan from. Unlike any scan, it includes files without bytes."""
+    found = spark.read.text(paths, recursiveFileLookup=True).inputFiles()
+    # Scans spell an address without a host with one slash.
+    records = ({"part_path": path.replace(":///", ":/", 1)} for path in found)
+    return small_table(spark, records, layout(part_path=STRING))
+
+
+def _wanted(parts: DataFrame, kind: FileKind | None, dates: DateRange) -> DataFrame:
+    named = parts.withColumn("file_path", whole_file_path(F.col("part_path")))
+    return named.where(kind.file_dates(dates).covers(kind.file_date(F.col("file_path")))) if kind else named
+
+
+def _literally(path: str) -> str:
+    """``path`` with its wildcard characters escaped."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _text(spark: SparkSession, locations: list[str]) -> DataFrame:
+    if not locations:
+        return small_table(spark, [], layout(part_path=STRING, line=STRING))
+    return spark.read.text(locations, lineSep="\n").selectExpr("_metadata.file_path AS part_path", "value AS line")
 
 
 def _first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,14 +121,3 @@ def _first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     opening = list(islice(batches, 2))
     if opening:
         yield opening[0].slice(0, 1)
-
-
-def _differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Mark where a task's input moves on to another file block. ``lag`` would need a shuffle for this."""
-    previous = None
-    for batch in batches:
-        blocks = batch.to_numpy()
-        differs = blocks != np.roll(blocks, 1)
-        if len(blocks):
-            differs[0], previous = blocks[0] != previous, blocks[-1]
-        yield pa.array(differs)

@@ -51,7 +51,11 @@ def read_if_written(
 
 def read_checked(spark: SparkSession, path: str, required: Iterable[str]) -> DataFrame:
     """A table with its own types. A missing ``required`` column is an error instead of a column of nulls."""
-    table = spark.read.parquet(path)
+    return require_columns(spark.read.parquet(path), required, path)
+
+
+def require_columns(table: DataFrame, required: Iterable[str], path: str) -> DataFrame:
+    """``table``, which was read from ``path``, unless it lacks a ``required`` column."""
     present = {name.lower() for name in table.columns}
     missing = [name for name in required if name not in present]
     if missing:

@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import islice
 from typing import Any
@@ -11,6 +12,10 @@ from pyspark.sql import SparkSession
 
 STAGING = "_staging"
 
+# A rename mostly waits for the storage to answer, so many are shared among threads.
+MOVES_PER_THREAD = 16
+MAX_THREADS = 32
+
 
 class Storage:
     """The few Hadoop file operations that jobs need beside Spark's own readers and writers."""
@@ -73,6 +78,11 @@ class Storage:
         if not system.rename(self._path(source), location):
             raise OSError(f"Could not move {source} to {target}")
 
+    def move_all(self, moves: Mapping[str, str]) -> None:
+        """Rename each source to its target, in any order."""
+        with ThreadPoolExecutor(min(len(moves) // MOVES_PER_THREAD + 1, MAX_THREADS)) as pool:
+            list(pool.map(self.move, moves, moves.values()))
+
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:
         """A new folder under ``parent`` that readers do not see.

@@ -1,8 +1,9 @@
 """A folder in which files keep arriving, read as a stream with saved progress."""
 
 import re
+import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,7 @@ class Feed:
 
     Without an ``interval``, such as ``"5 minutes"``, a stream processes what has arrived and then ends, which
     suits a scheduler. A batch that was interrupted is delivered again with the same rows and number, and all
-    handlers in this package are written so that it then counts once. An output belongs to one ``progress``
-    folder; start afresh with both or with neither.
+    handlers in this package are written so that it then counts once.
     """
 
     source: str
@@ -37,6 +37,30 @@ class Feed:
     files_per_batch: int | None = None
     interval: str | None = None
 
+    def claim(self, spark: SparkSession, output: str) -> None:
+        """Tie ``output`` to this feed's progress, or raise ``ValueError`` if either is tied to another.
+
+        Batch numbers start again with every progress folder, so an output that goes by them cannot take a second.
+        """
+        storage = Storage(spark)
+        ours, theirs = (f"{folder}/_feed.json" for folder in (self.progress, output))
+        name, owner = storage.find_json(ours), storage.find_json(theirs)
+        if owner is None and not storage.names(f"{self.progress}/commits", limit=1):
+            name = owner = name or uuid.uuid4().hex
+            storage.write_json(ours, name)
+            storage.write_json(theirs, name)
+        if name != owner:
+            raise ValueError(f"{output} was not written under {self.progress}; start afresh with both or with neither")
+
+    def for_version(self, spark: SparkSession, version: object) -> "Feed":
+        """This feed, starting over from its first file whenever ``version`` is not that of the last run."""
+        storage, versions = Storage(spark), f"{self.progress}/versions"
+        latest = max(storage.names(versions), default="")
+        if latest.partition("-")[2] != str(version):
+            latest = f"{len(storage.names(versions)):06}-{version}"
+            storage.write_bytes(f"{versions}/{latest}/_started", b"")
+        return replace(self, progress=f"{versions}/{latest}")
+
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows of arriving Parquet files."""
         if not Storage(spark).exists(self.source):

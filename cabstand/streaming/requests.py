@@ -28,6 +28,7 @@ def follow_requests(spark: SparkSession, feed: Feed, catalogue: str, models: str
     Every batch adds a folder of its own to ``predictions`` and to ``refused``, which a replay overwrites,
     and its ids to ``answered``.
     """
+    feed.claim(spark, output)
     answered = DatedTable(spark, f"{output}/answered", ANSWERED_IDS, "received_date")
 
     def answer(arrived: DataFrame, batch: int) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.jobs.datasets import Dataset
-from cabstand.jobs.extracts import extract_rows_of
+from cabstand.jobs.extracts import staged_extracts
 from cabstand.jobs.registry import DURATION_GROUP, passes_gate
 from cabstand.models.duration import DurationModel
 from cabstand.models.evaluation import mean_predictor_mse, measure_models
@@ -18,7 +18,6 @@ from cabstand.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TRAINING_ROWS,
 from cabstand.session import cached, small_table
 from cabstand.sinks.catalogue import Catalogue, ModelStore
 from cabstand.sinks.dated_table import DatedTable
-from cabstand.sinks.quarantine import screened
 from cabstand.sinks.results import write_result
 from cabstand.sources.file_kinds import EXTRACT_FILES
 from cabstand.sources.lines import FileLines
@@ -50,21 +49,31 @@ def follow_extracts_and_retrain(
     output: str,
     group: str = DURATION_GROUP,
     settings: TrainingSettings = TrainingSettings(),
+    min_growth: float = 0.1,
 ) -> StreamingQuery:
     """Add arriving extract files to the training table, retrain on all of it, and register what passes.
 
+    Retraining waits until the labelled rows differ in number by ``min_growth`` from those of the last model, so
+    all retraining together costs a fixed multiple of the latest. With 0, every delivery of rows leads to a model.
+
     A model passes if, on the held-out rows, it does no worse than the mean train label and no worse than the
     model now serving ``group``. A row never changes sides, so held-out rows stay unseen by every version.
     ``output`` receives ``training_rows``, the ``quarantine`` and a ``log`` of every decision.
     """
+    feed.claim(spark, output)
     table = DatedTable(spark, f"{output}/training_rows", TRAINING_TABLE, "extract_date")
     promotion = _Promotion(Catalogue(spark, catalogue), ModelStore(spark, models), group)
 
+    def is_due(batch: int) -> bool:
+        last = retraining_log(spark, output).where(F.col("batch") < batch).orderBy(F.desc("batch")).first()
+        known = last.train_rows + last.test_rows if last else 0
+        return not known or abs(labelled_dataset(table.read()).count() - known) >= min_growth * known
+
     def retrain(files: FileLines, batch: int) -> None:
-        with screened(files, EXTRACT_FILES, f"{output}/quarantine") as checked:
-            rows = extract_rows_of(checked)
-            table.reload_files(training_table(rows), EXTRACT_FILES.with_file_date(files.paths))
-            if rows.isEmpty():
+        with staged_extracts(files, output) as staged:
+            arrived = staged.good.table
+            table.reload_files(training_table(arrived.read()), EXTRACT_FILES.with_file_date(files.paths))
+            if not (arrived.stored_dates() and is_due(batch)):
                 return
         with cached(labelled_dataset(table.read())) as labelled:
             data = Dataset(labelled)

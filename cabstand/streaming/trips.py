@@ -7,6 +7,7 @@ kept only where the calendar bounds it: one row per date and vendor or zone.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.date_range import days_in_months
@@ -18,7 +19,7 @@ from cabstand.operators.extracts import merge_extract_rows, single_trip_rows
 from cabstand.operators.items import vendor_items
 from cabstand.operators.vendors import vendor_daily_mean
 from cabstand.operators.zones import zone_daily_activity
-from cabstand.schemas import DAILY_MODEL_ERRORS, EXTRACT, SAVED_MODELS, TRIPS, ZONE_ACTIVITY
+from cabstand.schemas import DAILY_MODEL_ERRORS, EXTRACT, INT, SAVED_MODELS, TRIPS, ZONE_ACTIVITY, layout
 from cabstand.sinks.dated_table import DatedTable
 from cabstand.sinks.keyed_store import KeyedStore, vendor_store
 from cabstand.sources.file_kinds import MONTHLY_TRIP_FILES
@@ -68,28 +69,32 @@ def follow_zone_activity(spark: SparkSession, feed: Feed, store: str) -> Streami
 def follow_model_error(spark: SparkSession, feed: Feed, models: str, store: str) -> StreamingQuery:
     """Keep the daily error of the newest saved model current, to tell when retraining is due.
 
-    The model is chosen at the start. Give a newer one its own progress folder and store, or the errors of
-    the two are averaged together.
+    The model is chosen at the start. If it is not that of the last run, all trips are scored again.
     """
-    errors = errors_by_date(feed.read(spark, TRIPS), newest_model(read_parquet(spark, models, SAVED_MODELS)))
+    model = newest_model(read_parquet(spark, models, SAVED_MODELS))
+    feed = feed.for_version(spark, model.model_id)
+    errors = errors_by_date(feed.read(spark, TRIPS), model)
     return feed.start(errors, _upsert_into(model_error_store(spark, store)), "update", SMALL_STATE)
 
 
-def follow_trip_extract(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
-    """Merge arriving trips into the stored extracts of their dates.
+def follow_trip_extract(spark: SparkSession, feed: Feed, table: str, compact_every: int = 100) -> StreamingQuery:
+    """Add arriving trips to the stored extracts of their dates; :func:`streamed_extract` reads them.
 
-    An extract is nearly as large as its trips, so the stored table takes the place of streaming state.
+    An extract is nearly as large as its trips, so the stored table takes the place of streaming state. A batch only
+    appends its own counted rows. After every ``compact_every`` batches, dates with rows of several are merged.
     """
-    extracts = extract_table(spark, table)
+    feed.claim(spark, table)
+    extracts = _extract_table(spark, table)
 
-    def merge(arrived: DataFrame, batch: int) -> None:
-        if extracts.has_applied(f"batch-{batch}"):
-            return
-        touched = extracts.expecting(arrived)
-        merged = merge_extract_rows(touched.read(touched.sizes).select(arrived.columns).unionByName(arrived))
-        touched.rewrite(merged, touched.sizes, change=f"batch-{batch}")
+    def add(arrived: DataFrame, batch: int) -> None:
+        if not extracts.has_applied(f"batch-{batch}"):
+            extracts.append(merge_extract_rows(arrived).withColumn("batch", F.lit(batch)), change=f"batch-{batch}")
+        if (batch + 1) % compact_every == 0:
+            spans = extracts.read().groupBy("service_date").agg((F.min("batch") < F.max("batch")).alias("mixed"))
+            dates = extracts.dates_in(spans.where("mixed"))
+            extracts.rewrite(merge_extract_rows(extracts.read(dates)).withColumn("batch", F.lit(batch)), dates)
 
-    return feed.start(single_trip_rows(feed.read(spark, TRIPS)), merge)
+    return feed.start(single_trip_rows(feed.read(spark, TRIPS)), add)
 
 
 def zone_activity_store(spark: SparkSession, path: str) -> KeyedStore:
@@ -102,9 +107,13 @@ def model_error_store(spark: SparkSession, path: str) -> KeyedStore:
     return KeyedStore(spark, path, DAILY_MODEL_ERRORS)
 
 
-def extract_table(spark: SparkSession, path: str) -> DatedTable:
-    """What :func:`follow_trip_extract` writes."""
-    return DatedTable(spark, path, EXTRACT)
+def streamed_extract(spark: SparkSession, table: str) -> DataFrame:
+    """The extracts that :func:`follow_trip_extract` has stored, with one row per date and keys."""
+    return merge_extract_rows(_extract_table(spark, table).read())
+
+
+def _extract_table(spark: SparkSession, path: str) -> DatedTable:
+    return DatedTable(spark, path, layout(EXTRACT, batch=INT))
 
 
 def _upsert_into(store: KeyedStore) -> Callable[[DataFrame, int], None]:

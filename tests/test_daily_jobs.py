@@ -8,7 +8,7 @@ import pytest
 from cabstand.date_range import DateRange
 from cabstand.jobs import daily, ingest, items
 from cabstand.operators.vendors import vendor_daily_mean
-from cabstand.schemas import LONG, TRIPS, layout
+from cabstand.schemas import INGESTED_TRIPS, LONG, TRIPS, layout
 from cabstand.sinks.dated_table import DatedTable
 from cabstand.sinks.item_export import FolderWriter, export_items, read_exported_items
 from cabstand.sinks.keyed_store import vendor_store
@@ -101,6 +101,21 @@ def test_loading_the_same_trips_again_adds_nothing(spark, deliver, output):
     assert ingest.load_keyed_trips(spark, february, output).count() == 4
 
 
+@pytest.mark.parametrize("landed", [datetime(2019, 1, 1), datetime(2019, 1, 20)])
+def test_a_copy_in_a_later_delivery_is_numbered_on_from_the_stored_one(spark, deliver, output, landed):
+    first, copy = trip(), trip(landed_at=landed)
+    for delivery in ([first], [copy], [first, copy]):
+        stored = ingest.load_keyed_trips(spark, deliver(delivery), output)
+    assert_same_rows(stored.select("occurrence", "landed_at"), [(1, first["landed_at"]), (2, landed)])
+    assert stored.select("trip_id").distinct().count() == 2
+
+
+@pytest.mark.parametrize("job", [daily.publish_on_time_means, daily.refresh_late_trips])
+def test_lateness_cannot_be_judged_without_landing_times(spark, tmp_path, output, job):
+    with pytest.raises(ValueError, match="lacks the columns landed_at"):
+        job(spark, write_table(tmp_path / "ingested.parquet", [trip()], INGESTED_TRIPS), output)
+
+
 def test_an_interrupted_catch_up_completes_and_then_adds_nothing(spark, deliver, output):
     trips = deliver([*THREE_DAYS, trip(vendorid=2)])
     with stopped_at(Storage, "move", after_calls=1):
@@ -123,7 +138,7 @@ def test_a_catch_up_does_not_open_the_folders_of_finished_dates(spark, tmp_path,
 def test_an_interrupted_rebuild_keeps_the_rest_of_the_month(spark, deliver, output):
     items.rebuild_zone_items(spark, deliver(THREE_DAYS), output, DateRange(jan(1), feb(1)))
     rebuild = partial(items.rebuild_zone_items, spark, deliver([]), output, DateRange(jan(2), feb(1)))
-    with stopped_at(DatedTable, "_overwrite"):
+    with stopped_at(Storage, "move", after_calls=1):
         rebuild()
     assert_same_rows(rebuild().select("service_date"), [(jan(1),)])
 

@@ -3,6 +3,7 @@ import pytest
 from cabstand.date_range import ALL_DATES, DateRange
 from cabstand.schemas import DATE, INT, STRING, layout
 from cabstand.session import small_table
+from cabstand.sinks import swap
 from cabstand.sinks.dated_table import DatedTable
 from cabstand.storage import Storage
 from tests.builders import data_files, feb, jan, stopped_at
@@ -60,10 +61,10 @@ def test_a_reloaded_file_loses_its_rows_on_all_dates(table, frame):
 
 def test_rows_lost_in_the_middle_of_a_rewrite_come_back_once(spark, table, frame):
     keys = ["service_date", "file_path"]
-    with stopped_at(DatedTable, "_overwrite"):
-        table.upsert(frame([(jan(1), "a", 9)]), keys)
     # The worst moment for a stop: the date's old rows are gone and the new ones are not there yet.
-    frame([]).drop("service_date").write.mode("overwrite").parquet(f"{table.path}/service_date=2019-01-01")
+    with stopped_at(Storage, "move", after_calls=1):
+        table.upsert(frame([(jan(1), "a", 9)]), keys)
+    assert jan(1) not in table.stored_dates()
 
     restarted = DatedTable(spark, table.path, SCHEMA)
     restarted.upsert(frame([(jan(1), "a", 10)]), keys)
@@ -71,9 +72,10 @@ def test_rows_lost_in_the_middle_of_a_rewrite_come_back_once(spark, table, frame
     assert_same_rows(restarted.read(), [(jan(1), "a", 10), *STORED[1:]])
 
 
-def test_a_rewrite_stopped_between_new_dates_is_finished(table, frame):
+@pytest.mark.parametrize("renames", range(5))
+def test_a_rewrite_stopped_at_any_rename_is_finished(table, frame, renames):
     rows = [(jan(1), "z", 7), (jan(8), "z", 8), (jan(9), "z", 9)]
-    with stopped_at(Storage, "move", after_calls=1):
+    with stopped_at(Storage, "move", after_calls=renames):
         table.rewrite(frame(rows), [jan(1), jan(2), jan(8), jan(9)])
     table.recover()
     assert_same_rows(table.read(), [*rows, *STORED[3:]])
@@ -87,12 +89,26 @@ def test_a_rewrite_that_was_never_fully_staged_changes_nothing(table, frame):
 
 
 def test_a_named_rewrite_counts_as_applied_once_it_is_staged(table, frame):
-    with stopped_at(DatedTable, "_overwrite"):
+    with stopped_at(swap, "_finish"):
         table.rewrite(frame([]), [jan(1)], change="first")
     assert table.has_applied("first") and not table.has_applied("second")
     assert_same_rows(table.read(), STORED[2:])
 
 
+@pytest.mark.parametrize("write", [DatedTable.replace, DatedTable.rewrite])
+def test_replacing_and_emptying_dates_takes_no_more_jobs_than_a_first_write(spark, tmp_path, frame, write):
+    table, days = DatedTable(spark, str(tmp_path), SCHEMA), [jan(day) for day in range(1, 21)]
+
+    def jobs_to_write(rows: list[tuple]) -> int:
+        group = f"{tmp_path}/{len(rows)}"
+        spark.sparkContext.setJobGroup(group, "counted by a test")
+        write(table, frame(rows), days)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_to_write([(day, "a", 1) for day in days]) >= jobs_to_write([(jan(1), "b", 2)]) > 0
+    assert_same_rows(table.read(), [(jan(1), "b", 2)])
+
+
 def test_a_range_cannot_end_before_it_starts():
     with pytest.raises(ValueError, match="after its end"):
         DateRange(jan(2), jan(1))

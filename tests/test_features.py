@@ -10,7 +10,7 @@ from cabstand.functions.durations import format_duration, parse_duration
 from cabstand.jobs.datasets import LABEL_REPORT, open_dataset, preprocess
 from cabstand.models import transformer
 from cabstand.models.duration import newest_model
-from cabstand.models.transformer import FeatureTransformer, feature_vectors
+from cabstand.models.transformer import FeatureTransformer, TableTransformer, feature_vectors
 from cabstand.operators.splits import exact_split, hash_split
 from cabstand.operators.training_rows import features_and_label
 from cabstand.plans import features, sql
@@ -18,7 +18,7 @@ from cabstand.schemas import FEATURES, LONG, SAVED_MODELS, SURCHARGE, TRAINING_R
 from cabstand.session import small_table
 from cabstand.sources.tables import load_table, table_path
 from cabstand.storage import Storage
-from tests.builders import saved_model, training_row, write_table
+from tests.builders import saved_model, training_row, write_files, write_table
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.dense_model import dense_inputs
 
@@ -98,10 +98,16 @@ def test_columns_without_any_value_stay_null(spark, tmp_path, name):
     assert_same_rows(getattr(features, name)(spark, str(tmp_path)), [row.values() for row in expected])
 
 
-def test_fitting_refuses_a_column_that_is_not_categorical(monkeypatch, column):
-    monkeypatch.setattr(transformer, "MAX_CATEGORIES", 10)
-    with pytest.raises(ValueError, match="more than 10 distinct"):
-        FeatureTransformer.fit(column("day", range(6)))
+def test_any_number_of_categories_is_filled_and_encoded_without_collecting_them(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(TableTransformer, "for_model")
+    zones = 200_100
+    rows = (training_row(number, pulocationid=number if number < zones else None) for number in range(zones + 1))
+    write_table(tmp_path / "training_rows.parquet", rows, TRAINING_ROWS)
+    last_two = F.col("row_id") >= zones - 1
+    filled = features.impute_features(spark, str(tmp_path)).where(last_two)
+    assert_same_rows(filled.select("pulocationid"), [(zones - 1,), (0,)])
+    encoded = features.feature_vectors(spark, str(tmp_path)).where(last_two)
+    assert_same_rows(encoded.selectExpr("hot_slots[1]", "width"), [(zones + 2, zones + 7), (3, zones + 7)])
 
 
 def test_wide_features_are_encoded_the_same_by_a_join(spark, monkeypatch, odd_tables):
@@ -135,11 +141,29 @@ def test_preprocessing_reports_labels_and_saves_a_transformer_of_the_train_rows(
     report = Storage(spark).read_json(f"{tmp_path}/{LABEL_REPORT}")
     assert report == {"ok": stored.count(), "missing": 4, "invalid": 9}
     with open_dataset(spark, str(tmp_path)) as data:
-        assert data.saved_transformer == FeatureTransformer.fit(data.train)
-        assert data.saved_transformer != FeatureTransformer.fit(data.rows)
+        assert data.saved_transformer.for_model() == FeatureTransformer.fit(data.train)
+        assert data.saved_transformer.for_model() != FeatureTransformer.fit(data.rows)
 
 
 def test_preprocessing_names_the_columns_that_it_lacks(spark, tmp_path):
     source = write_table(tmp_path / "rows.parquet", [{"row_id": 1, "day": 1}], layout(row_id=LONG, day=LONG))
     with pytest.raises(ValueError, match="lacks the columns pulocationid, .* duration"):
         preprocess(spark, source, str(tmp_path / "out"))
+
+
+def test_a_csv_table_is_preprocessed_like_its_parquet_form(spark, tmp_path, small_tables):
+    load_table(spark, small_tables, "training_rows").repartition(2).write.csv(f"{tmp_path}/rows.csv", header=True)
+    stored = preprocess(spark, f"{tmp_path}/rows.csv", f"{tmp_path}/out")
+    assert_matches_sql(stored, small_tables, features.PREPROCESS_JOB_SQL)
+
+
+def test_csv_rows_get_ids_and_an_invalid_feature_is_an_error(spark, tmp_path):
+    header = ",duration,day,PULocationID,DOLocationID,month,improvement_surcharge,pickup_hour,dropoff_hour"
+    lines = [header, *(f"{index},0 days 00:01:40,2.0,7,NaN,1,.3,8," for index in range(2))]
+    # The line with a word for its day is made up for the test.
+    write_files(tmp_path, {"good.csv": lines, "bad.csv": [header, "0,00:01:40,second,7,7,1,.3,8,8"]})
+    stored = preprocess(spark, f"{tmp_path}/good.csv", f"{tmp_path}/out")
+    assert_same_rows(stored.drop("row_id", "split"), [(2, 7, None, 1, 0.3, 8, None, 100.0)] * 2)
+    assert stored.select("row_id").distinct().count() == 2
+    with pytest.raises(Exception, match="invalid day: second"):
+        preprocess(spark, f"{tmp_path}/bad.csv", f"{tmp_path}/other")

@@ -1,21 +1,23 @@
 """Jobs that read real folders of CSV files. The corrupted lines are made up for the tests."""
 
+from dataclasses import astuple
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from cabstand.date_range import DateRange
-from cabstand.jobs import daily, datasets, extracts, ingest, items
+from cabstand.jobs import daily, datasets, extracts, ingest, items, scheduled
 from cabstand.operators import numbering
 from cabstand.plans import files
+from cabstand.schemas import FILE_LINES
 from cabstand.session import temporary_settings
 from cabstand.sinks import extract_files
-from cabstand.sinks.dated_table import DatedTable
 from cabstand.sinks.quarantine import RejectedInput, quarantine_path, quarantine_table
 from cabstand.sources.lines import read_lines
 from cabstand.storage import Storage
-from tests.builders import csv_lines, feb, jan, stopped_at, trip, write_files
+from tests.builders import csv_lines, data_files, feb, jan, numbered, stopped_at, trip, write_files, write_table
 from tests.comparison import assert_same_rows
 from tests.odd_tables import ERROR_PAGE, EXTRACT_FILES, TRIP_FILES
 
@@ -37,20 +39,34 @@ def test_a_folder_reads_like_the_table_of_its_lines(spark, tmp_path, odd_tables)
     assert_same_rows(loaded, files.trip_csv_ingest(spark, odd_tables))
 
 
-def test_a_file_split_over_tasks_and_batches_has_one_header(spark, tmp_path):
-    lines = ["header", *(f"line {number}" for number in range(500)), "header"]
-    folder = write_files(tmp_path, {"a.csv": lines, "b.csv": lines[:3], "c.csv": lines[:1]})
+def test_a_file_split_over_tasks_has_one_header_and_a_repeat_of_it_is_a_bad_line(spark, tmp_path):
+    lines = [*csv_lines([trip()] * 100), *csv_lines([])]
+    folder = write_files(tmp_path, {f"a [1]/{JANUARY}": lines, f"b%20*/{JANUARY}": lines[:3], FEBRUARY: lines[:1]})
     settings = {
         "spark.sql.files.maxPartitionBytes": "700",
         "spark.sql.files.openCostInBytes": "1",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     }
     with temporary_settings(spark, settings):
-        text = read_lines(spark, folder)
-        read = text.lines.withColumn("task", F.spark_partition_id()).collect()
-    assert len(read) == 506 and len({row.task for row in read}) > 3
-    assert [row.line for row in read if row.is_header] == ["header"] * 3
-    assert_same_rows(text.headers, [(row.file_path, row.line) for row in read if row.is_header])
+        assert read_lines(spark, folder).lines.select(F.spark_partition_id()).distinct().count() > 3
+        audit = ingest.audit_trip_files(spark, folder).select("status", "data_lines", "bad_lines")
+        assert_same_rows(audit, [("ok", 101, 1), ("ok", 2, 0), ("empty", 0, 0)])
+
+
+def test_reading_a_folder_changes_no_setting_of_the_callers_session(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", lambda name, value: pytest.fail(f"{name} was set"))
+    assert read_lines(spark, write_files(tmp_path, {JANUARY: ["a,b", "1,2"]})).parts.first().header == "a,b"
+
+
+def test_a_file_without_bytes_is_audited_quarantined_and_replaces_its_rows(spark, tmp_path):
+    folder, table = write_files(tmp_path / "in", {JANUARY: csv_lines([trip(), trip()])}), str(tmp_path / "trips")
+    assert ingest.ingest_trip_files(spark, folder, table, strict=True).count() == 2
+    write_files(tmp_path / "in", {JANUARY: []})
+    assert_same_rows(ingest.audit_trip_files(spark, folder).select("status", "data_lines"), [("unreadable", 0)])
+    with pytest.raises(RejectedInput, match="unreadable_file"):
+        ingest.ingest_trip_files(spark, folder, table, strict=True)
+    assert ingest.ingest_trip_files(spark, folder, table).isEmpty()
+    assert quarantined(spark, table) == [(None, "unreadable_file")]
 
 
 def test_loading_a_file_again_replaces_its_rows_and_its_quarantine(spark, tmp_path, caplog):
@@ -77,7 +93,7 @@ def test_a_strict_ingest_stops_before_the_table_changes(spark, tmp_path):
     folder = write_files(tmp_path / "in", {JANUARY: [*csv_lines([trip()]), "cut"]})
     with pytest.raises(RejectedInput, match="field_count"):
         ingest.ingest_trip_files(spark, folder, str(tmp_path / "trips"), strict=True)
-    assert not (tmp_path / "trips").exists()
+    assert not data_files(tmp_path / "trips")
 
 
 def test_the_ingested_table_feeds_the_daily_run(spark, tmp_path):
@@ -96,25 +112,26 @@ def test_item_jobs_honour_their_dates_and_survive_a_stop(spark, tmp_path, job):
     assert_same_rows(job(spark, folder, store, FIRST_DAYS).select("service_date"), [(jan(1),)])
     assert quarantined(spark, store) == [("cut", "field_count")]
 
-    with stopped_at(DatedTable, "_overwrite", after_calls=1):
+    with stopped_at(Storage, "move", after_calls=1):
         job(spark, folder, store)
     assert_same_rows(job(spark, folder, store), job(spark, folder, str(tmp_path / "fresh")))
     assert quarantined(spark, store) == [("<html>", "unreadable_file"), ("cut", "field_count")]
 
 
-def test_an_extract_is_a_headed_indexed_file_in_key_order(spark, tmp_path):
+@pytest.mark.parametrize(("single_file", "inside"), [(False, "part-00000.csv"), (True, "")])
+def test_an_extract_is_headed_indexed_and_in_key_order(spark, tmp_path, single_file, inside):
     trips = [trip("2019-01-01 09:00:00"), trip(total_amount=10.5), trip(total_amount=9), trip(total_amount=9)]
     folder = write_files(tmp_path / "in", {JANUARY: csv_lines(trips)})
-    extracts.publish_trip_extracts(spark, folder, str(tmp_path / "out"), DateRange(jan(1), jan(2)))
+    extracts.publish_trip_extracts(spark, folder, str(tmp_path / "out"), DateRange(jan(1), jan(2)), single_file)
 
-    header, *lines = (tmp_path / "out" / "2019_01_01_df.csv").read_text().splitlines()
+    header, *lines = (tmp_path / "out" / "2019_01_01_df.csv" / inside).read_text().splitlines()
     assert header.split(",") == extract_files.HEADER and header.startswith(",day,")
     assert lines == [
         "0,1,2019-01-01 08:00:00,2019-01-01 08:10:00,1,10,10,0.30,9.00,2.50,1,2",
         "1,1,2019-01-01 08:00:00,2019-01-01 08:10:00,1,10,10,0.30,10.50,2.50,1,1",
         "2,1,2019-01-01 09:00:00,2019-01-01 09:10:00,1,10,10,0.30,10.00,2.50,1,1",
     ]
-    assert (tmp_path / "out" / "2019_01_02_df.csv").read_text() == f"{header}\n"
+    assert (tmp_path / "out" / "2019_01_02_df.csv" / inside).read_text() == f"{header}\n"
     assert not (tmp_path / "out" / "2019_01_03_df.csv").exists()
 
 
@@ -129,14 +146,44 @@ def test_republishing_empties_a_date_but_a_corrupt_file_does_not(spark, tmp_path
 def test_an_interrupted_publication_leaves_nothing_partial_or_doubled(spark, tmp_path):
     trips = [trip(f"2019-01-0{day} 08:00:00") for day in (1, 2, 3)]
     folder, output = write_files(tmp_path / "in", {JANUARY: csv_lines(trips)}), str(tmp_path / "out")
-    with stopped_at(Storage, "move", after_calls=1):
+    # Three renames name the parts, and the fourth publishes the first date.
+    with stopped_at(Storage, "move", after_calls=4):
         extracts.publish_trip_extracts(spark, folder, output, FIRST_DAYS)
     assert extract_files.read_published_extracts(spark, output).count() == 1
     published = extracts.publish_trip_extracts(spark, folder, output, FIRST_DAYS)
     assert_same_rows(published.select("day", "row_index"), [(1, 0), (2, 0), (3, 0)])
 
 
-def test_a_large_extract_is_published_in_parts_and_gathered_whole(spark, tmp_path, monkeypatch):
+def test_a_republication_stopped_between_its_renames_is_finished_by_the_next_run(spark, tmp_path):
+    output, first_day = str(tmp_path / "out"), DateRange(jan(1), jan(1))
+    folder = write_files(tmp_path / "in", {JANUARY: csv_lines([trip()])})
+    extracts.publish_trip_extracts(spark, folder, output, first_day)
+    write_files(tmp_path / "in", {JANUARY: csv_lines([trip()] * 3)})
+    with stopped_at(Storage, "move", after_calls=2):
+        extracts.publish_trip_extracts(spark, folder, output, first_day)
+    assert not Path(output, "2019_01_01_df.csv").exists()
+    published = extracts.publish_trip_extracts(spark, folder, output, DateRange(jan(2), jan(2)))
+    assert_same_rows(published.select("day", "counts"), [(1, 3)])
+
+
+def test_parts_are_cut_between_pickup_minutes_and_both_readers_gather_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extract_files, "PART_ROWS", 2)
+    pickups = ["2008-12-01 09:00:00", *(f"2019-01-01 08:{minute:02}:00" for minute in range(22)), "2030-01-01 00:00:00"]
+    trips = [trip(pickup, source_month=jan(1)) for pickup in reversed(pickups)]
+    folder, output = write_files(tmp_path / "in", {JANUARY: csv_lines(trips)}), tmp_path / "out"
+    published = extracts.publish_trip_extracts(spark, folder, str(output), FIRST_DAYS)
+
+    parts = {str(part): part.read_text().splitlines() for part in sorted(output.glob("*_df.csv/part-*"))}
+    lines = [line.split(",") for part in parts.values() for line in part[1:]]
+    assert len(parts) == 12 + 2
+    assert [(int(line[0]), line[2]) for line in lines] == list(enumerate(pickups))
+    for source in (str(output), write_table(tmp_path / "lines.parquet", numbered(parts), FILE_LINES)):
+        gathered = extracts.gather_extracts(spark, source, str(tmp_path / "gathered"), FIRST_DAYS)
+        assert_same_rows(gathered.drop("file_path"), published.drop("file_name", "row_index"))
+        assert quarantine_table(spark, f"{tmp_path}/gathered/quarantine").read().isEmpty()
+
+
+def test_a_hot_minute_is_published_in_parts_and_gathered_whole(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(numbering, "MAX_WINDOW_ROWS", 10)
     trips = [*(trip(seconds=seconds) for seconds in range(25, 0, -1)), trip("2019-01-02 08:00:00")]
     folder, output = write_files(tmp_path / "in", {JANUARY: csv_lines(trips)}), str(tmp_path / "out")
@@ -172,3 +219,30 @@ def test_the_training_table_feeds_preprocessing(spark, tmp_path):
     stored = datasets.preprocess(spark, str(tmp_path / "a" / "training_rows"), str(tmp_path / "b"))
     labels = ["row_id", "duration_seconds"]
     assert_same_rows(stored.select(labels), table.select(labels).dropna())
+
+
+def test_the_scheduled_run_equals_the_three_jobs_also_after_a_stop(spark, tmp_path):
+    faults = [{"tip_amount": "junk"}, {"vendorid": "junk"}, {"pulocationid": "junk"}]
+    trips = [trip(), trip(vendorid=2), trip("2019-01-02 08:00:00"), *(trip(total_amount=40) | fault for fault in faults)]
+    folder = write_files(tmp_path / "in", {JANUARY: [*csv_lines(trips), "cut"], f"late/{JANUARY}": ERROR_PAGE})
+    together = scheduled.Destinations(*(f"{tmp_path}/together/{name}" for name in ("vendors", "zones", "extracts")))
+    with stopped_at(Storage, "move", after_calls=3):
+        scheduled.publish_daily(spark, folder, together, jan(2))
+    figures = scheduled.publish_daily(spark, folder, together, jan(2)).select("result", "item", "value")
+    expected = [("vendor_mean", 1, 30.0), ("vendor_mean", 2, 10.0), ("zone_activity", 10, 4.0), ("extract", 0, 2.0)]
+    assert_same_rows(figures, expected)
+
+    jobs = (items.update_vendor_items, items.update_zone_items, extracts.publish_trip_extracts)
+    readers = (spark.read.parquet, spark.read.parquet, partial(extract_files.read_published_extracts, spark))
+    for job, read, destination in zip(jobs, readers, astuple(together)):
+        alone = job(spark, folder, f"{destination}_alone", DateRange(jan(1), jan(1)))
+        assert_same_rows(read(destination).select(alone.columns), alone)
+        assert quarantined(spark, destination) == quarantined(spark, f"{destination}_alone")
+
+
+def test_a_scheduled_run_without_a_readable_file_fails_and_changes_no_destination(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {JANUARY: ERROR_PAGE, FEBRUARY: csv_lines([trip()])})
+    to = scheduled.Destinations(*(f"{tmp_path}/{name}" for name in ("vendors", "zones", "extracts")))
+    with pytest.raises(daily.MissingInput, match="no readable monthly file of 2019-01"):
+        scheduled.publish_daily(spark, folder, to, jan(2))
+    assert not any(map(data_files, astuple(to))) and len(quarantined(spark, to.extracts)) == len(ERROR_PAGE)

@@ -1,7 +1,6 @@
 """Lines, durations and JSON with random faults, all made up for the tests, against plain Python readers."""
 
 import json
-import math
 import random
 from datetime import datetime
 from decimal import Decimal
@@ -10,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.functions.durations import parse_duration
-from cabstand.operators.catalogue import reported_metrics
+from cabstand.operators.catalogue import quality_gate, reported_metrics
 from cabstand.operators.requests import SAMPLE_MEMBERS, text_samples, trip_samples
 from cabstand.schemas import DOUBLE, FILE_LINES, INT, MONEY, STRING, TRIP_RECORD, WALL_CLOCK, layout
 from cabstand.session import small_table
-from cabstand.sources.csv_lines import check_lines, good_lines, rejected_lines
+from cabstand.sources.csv_lines import check_lines, is_good, rejected_lines
 from cabstand.sources.file_kinds import MONTHLY_TRIP_FILES
 from cabstand.sources.lines import from_numbered_lines
 from tests.builders import numbered
@@ -88,7 +87,7 @@ def json_at(text: str, *path: str) -> object:
 
 
 def number(value: object) -> float | None:
-    return value if isinstance(value, float) and math.isfinite(value) else None
+    return value if isinstance(value, float) else None
 
 
 def samples_of(text: str, kind: type) -> list | None:
@@ -118,7 +117,7 @@ def test_lines_are_typed_or_rejected_for_their_first_fault(spark):
     rows = numbered({"yellow_tripdata_2019-01.csv": [",".join(TRIP_RECORD.names), *lines]})
     files = from_numbered_lines(small_table(spark, rows, FILE_LINES))
     assert min(len(good), len(bad)) > 1000
-    assert_same_rows(good_lines(check_lines(files, MONTHLY_TRIP_FILES)).select(TRIP_RECORD.names), good)
+    assert_same_rows(check_lines(files, MONTHLY_TRIP_FILES).where(is_good()).select(TRIP_RECORD.names), good)
     for keep in (None, ()):
         rejected = rejected_lines(check_lines(files, MONTHLY_TRIP_FILES, keep))
         assert_same_rows(rejected.select("line", "reason", "bad_column"), bad)
@@ -148,3 +147,22 @@ def test_reports_are_read_as_a_strict_parser_reads_them(table_of):
     report = '{"regression_metrics": {"mse": {"value": 1250.5, "standard_deviation": "NaN"}}, "notes": [1]}'
     for text, mse, accuracy in reported_metrics(table_of(garbled([report], JSON_PIECES)).toDF("report")).collect():
         assert (mse, accuracy) == (number(json_at(text, "regression_metrics", "mse", "value")), None), text
+
+
+def test_repeated_names_in_other_members_leave_a_request_intact(table_of):
+    bodies = ['{"samples":[{"day":{"a":1,"a":2},"month":2}]}', '{"samples":[{"day":3}],"_seal":{"a":1,"a":1}}']
+    forged = '{"samples":[{"day":4}]},{"_seal":0}'
+    samples = table_of([*bodies, forged, forged + "]}"]).select(F.inline(trip_samples(F.col("text"))))
+    assert_same_rows(samples.select("day", "month"), [(None, 2.0), (3.0, None)])
+
+
+def test_the_gate_goes_by_the_json_type_of_a_metric(table_of):
+    accuracy = '"classification_metrics":{"accuracy":{"value":0.9}}'
+    verdicts = {
+        '{"regression_metrics":{"mse":{"value":5,"note":1,"note":2}}}': ("mse", 5.0, True),
+        '{"regression_metrics":{"mse":{"value":1e999}},' + accuracy + "}": ("mse", float("inf"), False),
+        '{"regression_metrics":{"mse":{"value":"Infinity"}},' + accuracy + "}": ("accuracy", 0.9, True),
+        '{"regression_metrics":[{"mse":{"value":5}}],' + accuracy + "}": ("accuracy", 0.9, True),
+    }
+    gated = quality_gate(table_of(verdicts).selectExpr("text AS package_id", "text AS report"))
+    assert {row.package_id: (row.metric, row.value, row.admitted) for row in gated.collect()} == verdicts

@@ -1,8 +1,11 @@
 """Every plan that SQL can state returns what its statement returns."""
 
+from functools import partial
+
 import pytest
 
 from cabstand.plans import daily, features, files, messages, models, scoring, stores, streams
+from cabstand.session import alongside
 from tests.comparison import assert_matches_sql
 
 STATED_PLANS = [
@@ -11,14 +14,21 @@ STATED_PLANS = [
     for name, plan in vars(module).items()
     if callable(plan) and f"{name.upper()}_SQL" in vars(module)
 ]
+SCHEDULED_PLANS = {
+    daily.scheduled_daily_run: "no trips of 2019-01",
+    stores.scheduled_publish_job: "no readable monthly file of 2019-01",
+}
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "odd_tables", "empty_tables"])
 @pytest.mark.parametrize(("plan", "statement"), STATED_PLANS)
-def test_plan_matches_its_sql(spark, request, plan, statement, tables):
-    folder = request.getfixturevalue(tables)
-    if plan is daily.scheduled_daily_run and tables == "empty_tables":
-        with pytest.raises(LookupError, match="no trips of 2019-01"):
-            plan(spark, folder)
-    else:
-        assert_matches_sql(plan(spark, folder), folder, statement)
+def test_plan_matches_its_sql(spark, small_tables, odd_tables, empty_tables, plan, statement):
+    def compare(folder: str) -> None:
+        if folder == empty_tables and plan in SCHEDULED_PLANS:
+            with pytest.raises(LookupError, match=SCHEDULED_PLANS[plan]):
+                plan(spark, folder)
+        else:
+            assert_matches_sql(plan(spark, folder), folder, statement)
+
+    # These jobs mostly wait for Spark to plan them, so the three sets of tables take hardly longer than one.
+    with alongside(spark, partial(compare, odd_tables), partial(compare, empty_tables)):
+        compare(small_tables)

@@ -8,16 +8,18 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstand.date_range import DateRange
+from cabstand.jobs.ingest import count_trips
 from cabstand.operators import lookups, numbering, ranks
 from cabstand.plans import daily
-from cabstand.schemas import DOUBLE, LONG, layout
+from cabstand.schemas import DOUBLE, EXTRACT_KEYS, LONG, layout
 from cabstand.session import small_table, temporary_settings
 from cabstand.sinks.dated_table import DatedTable
 from cabstand.sources.csv_lines import check_lines
 from cabstand.sources.file_kinds import MONTHLY_TRIP_FILES
 from cabstand.sources.lines import read_lines
 from cabstand.sources.tables import table_path
-from tests.builders import jan
+from tests.builders import csv_lines, jan, trip, write_files
 from tests.comparison import assert_same_rows
 
 
@@ -120,8 +122,21 @@ def test_line_parsing_is_not_shuffled_and_small_enough_to_be_compiled(spark, pla
     many_splits = {"spark.sql.files.maxPartitionBytes": "64"}
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false", **many_splits}):
         lines = read_lines(spark, table_path(small_tables, "trip_lines"), MONTHLY_TRIP_FILES)
-        rejected = check_lines(lines, MONTHLY_TRIP_FILES).where("reason IS NOT NULL")
+        rejected = check_lines(lines, MONTHLY_TRIP_FILES).where("rejection IS NOT NULL")
         plan, code = plan_of(rejected), plan_of(rejected, "codegen")
     assert "partitioning" not in plan.lower() and plan.count("split(") == 1
     # The JVM leaves longer methods to its interpreter, which makes parsing three times slower.
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+def test_lines_of_a_folder_meet_no_python_and_no_path_pattern_and_are_parsed_once(spark, plan_of, tmp_path):
+    folder = write_files(tmp_path, {"yellow_tripdata_2019-01.csv": csv_lines([trip()])})
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.debug.maxToStringFields": "999"}):
+        lines = read_lines(spark, folder, MONTHLY_TRIP_FILES)
+        counted = count_trips(lines, MONTHLY_TRIP_FILES, EXTRACT_KEYS, DateRange(jan(1), jan(2)))
+        plan, code = plan_of(counted), plan_of(counted, "codegen")
+    for_each_line = plan[: plan.index("BroadcastExchange")]
+    assert "FileScan text" in for_each_line and "yellow_tripdata_(" not in for_each_line
+    assert "part-[" not in for_each_line and for_each_line.count("split(") == 1
+    assert not re.search("Python|Arrow|InMemoryTableScan", plan)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

@@ -11,14 +11,14 @@ from cabstand.models.training import TrainingSettings
 from cabstand.operators.catalogue import serving_package
 from cabstand.plans import files, streams
 from cabstand.plans.stores import copy_of_vendor_store, with_plain_means
-from cabstand.schemas import EXTRACT_RECORD, FILE_LINES, SCORING_REQUESTS, TRIPS
+from cabstand.schemas import EXTRACT_RECORD, FILE_LINES, SAVED_MODELS, SCORING_REQUESTS, TRIPS
 from cabstand.sinks.catalogue import Catalogue, ModelStore
 from cabstand.sinks.quarantine import quarantine_path, quarantine_table
 from cabstand.sources.tables import table_path
 from cabstand.streaming import requests, retraining, trips
 from cabstand.streaming.feed import Feed
 from tests import odd_tables as odd
-from tests.builders import csv_lines, data_files, numbered, request, trip, write_files, write_table
+from tests.builders import csv_lines, data_files, numbered, request, saved_model, trip, write_files, write_table
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
 
@@ -77,10 +77,42 @@ def test_a_zone_that_qualifies_late_counts_its_earlier_trips(spark, tmp_path, de
         assert_same_rows(store.read().select("count"), counts)
 
 
-def test_copies_in_different_deliveries_merge_in_the_extract(spark, tmp_path, odd_tables, deliver_odd_trips):
-    table = trips.extract_table(spark, f"{tmp_path}/out")
-    deliver_odd_trips(partial(trips.follow_trip_extract, table=table.path))
-    assert_matches_sql(table.read(), odd_tables, streams.STREAM_TRIP_EXTRACT_SQL)
+@pytest.mark.parametrize("compact_every", [2, 100])
+def test_copies_in_different_deliveries_merge(spark, tmp_path, odd_tables, deliver_odd_trips, compact_every):
+    deliver_odd_trips(partial(trips.follow_trip_extract, table=f"{tmp_path}/out", compact_every=compact_every))
+    assert_matches_sql(trips.streamed_extract(spark, f"{tmp_path}/out"), odd_tables, streams.STREAM_TRIP_EXTRACT_SQL)
+
+
+def test_a_late_trip_is_appended_and_merged_only_by_compaction(spark, tmp_path, deliver):
+    table = f"{tmp_path}/out"
+    follow = partial(trips.follow_trip_extract, table=table, compact_every=3)
+    deliver(follow, [trip(), trip("2019-01-02 08:00:00")], TRIPS)
+    before = data_files(table)
+    deliver(follow, [trip()], TRIPS)
+    assert before.items() < data_files(table).items()
+    deliver(follow, [trip()], TRIPS)
+    assert_same_rows(spark.read.parquet(table).select("day", "counts"), [(1, 3), (2, 1)])
+    assert len(before.items() & data_files(table).items()) == 1
+
+
+def test_an_output_refuses_a_second_feed_and_a_used_feed_a_second_output(spark, tmp_path, deliver):
+    deliver(partial(trips.follow_trip_extract, table=f"{tmp_path}/out"), [trip()], TRIPS)
+    source, other = f"{tmp_path}/feed.parquet", f"{tmp_path}/other"
+    for start in (
+        partial(trips.follow_trip_extract, spark, Feed(source, other), f"{tmp_path}/out"),
+        partial(trips.follow_trip_extract, spark, Feed(source, f"{tmp_path}/progress"), other),
+        partial(requests.follow_requests, spark, Feed(source, other), "catalogue", "models", f"{tmp_path}/out"),
+    ):
+        with pytest.raises(ValueError, match="was not written under"):
+            start()
+
+
+def test_a_newer_model_scores_all_trips_again(spark, tmp_path, deliver):
+    store, models = trips.model_error_store(spark, f"{tmp_path}/out"), tmp_path / "models.parquet"
+    for count, (model_id, seconds, error) in enumerate([(1, 0, 360_000), (2, 600, 0), (1, 0, 360_000)], start=1):
+        write_table(models, [saved_model(model_id, w3=[0.0] * 64, b3=seconds)], SAVED_MODELS)
+        deliver(partial(trips.follow_model_error, models=str(models), store=store.path), [trip()], TRIPS)
+        assert_same_rows(store.read().select("trip_count", "mse"), [(count, error)])
 
 
 def test_daily_errors_cover_all_deliveries(spark, tmp_path, odd_tables, deliver_odd_trips):
@@ -147,6 +179,8 @@ def test_only_improving_models_are_promoted_once_and_then_serve(spark, tmp_path,
     deliver(follow, extract(2), FILE_LINES, stop=True)
     deliver(follow, numbered({"2019_01_03_df.csv": odd.ERROR_PAGE}), FILE_LINES)
     deliver(partial(follow, settings=TrainingSettings(learning_rate=1e-5)), extract(4), FILE_LINES)
+    deliver(partial(follow, min_growth=0.5), extract(5), FILE_LINES)
+    assert spark.read.parquet(f"{output}/training_rows").count() == 3600
 
     log = retraining.retraining_log(spark, output)
     decisions = log.selectExpr("batch", "train_rows + test_rows", "promoted", "version")

@@ -11,8 +11,8 @@ from cabstand.models import duration, fine_tuning
 from cabstand.models.duration import newest_model
 from cabstand.models.training import TrainingSettings, train_network
 from cabstand.operators.catalogue import NoApprovedPackage, quality_gate, serving_package
-from cabstand.plans import daily, features, models, scoring
-from cabstand.schemas import FEATURES, LABEL, SAVED_MODELS, TRAINING_ROWS
+from cabstand.plans import daily, features, files, models, scoring
+from cabstand.schemas import DROPOFF, FEATURES, LABEL, PICKUP, SAVED_MODELS, TRAINING_ROWS
 from cabstand.session import temporary_settings
 from cabstand.sinks.catalogue import Catalogue
 from cabstand.sources.tables import load_table, table_path
@@ -86,6 +86,7 @@ def test_a_model_from_trips_covers_the_extract_and_beats_the_mean(spark, medium_
         models.duration_model_job,
         models.duration_loss_history,
         models.trips_to_duration_model,
+        models.extracts_to_duration_model,
         models.linear_duration_baseline,
         scoring.release_and_score_requests,
     ],
@@ -109,6 +110,32 @@ def test_weights_depend_on_the_train_rows_alone_and_survive_saving(spark, rows_p
     assert history[1].loss < history[0].loss and history[1].validation_loss < history[0].validation_loss
 
 
+def test_shards_and_rate_can_be_pinned_and_are_recorded(spark, tmp_path, rows_path):
+    pinned = TrainingSettings(epochs=1, learning_rate=0.004, shards=3, scale_rate=False)
+    assert pinned.schedule(10) == pinned.schedule(10**9) == (3, 0.008)
+    training.train_duration_model(spark, rows_path, f"{tmp_path}/out", pinned)
+    (epoch,) = json.loads((tmp_path / "out" / "history.json").read_text())
+    assert (epoch["shards"], epoch["peak_rate"]) == (3, 0.008)
+
+
+def test_a_model_from_extracts_covers_their_rows_and_a_restart_redoes_nothing(spark, tmp_path, medium_tables):
+    source = table_path(medium_tables, "extract_lines")
+    run = partial(training.train_from_extracts, spark, source, str(tmp_path), files.TRAINING_DATES)
+    table = run().toPandas()
+    gathered = run_sql(medium_tables, files.GATHER_EXTRACTS_JOB_SQL).select([PICKUP, DROPOFF]).drop_null()
+    test, train = table[table.split == "test"], table[table.split == "train"]
+    assert len(table) == len(gathered) and 0.27 <= len(test) / len(table) <= 0.33
+    assert table.groupby([PICKUP, DROPOFF, *FEATURES], dropna=False).split.nunique().max() == 1
+    assert spark.read.parquet(f"{tmp_path}/preprocess/datasets/split=train").count() == len(train)
+    np.testing.assert_allclose(table.test_mse, np.mean((test.prediction - test[LABEL]) ** 2))
+    assert_beats_the_mean(test.prediction.to_numpy(), test[LABEL].to_numpy(), train[LABEL])
+    assert not spark.read.parquet(f"{tmp_path}/gather/gaps").isEmpty()
+
+    written = data_files(tmp_path)
+    run()
+    assert data_files(tmp_path) == written
+
+
 def test_a_restart_reuses_finished_stages_until_their_inputs_change(spark, tmp_path, rows_path):
     output = tmp_path / "out"
     run = partial(training.run_duration_workflow, spark, rows_path, str(output))
