@@ -121,9 +121,12 @@ def test_an_interrupted_catch_up_completes_and_then_adds_nothing(spark, deliver,
     with stopped_at(Storage, "move", after_calls=1):
         items.catch_up_vendor_items(spark, trips, output)
     done = data_files(output)
-    assert_same_rows(items.catch_up_vendor_items(spark, trips, output).select("id"), [("1201",)])
-    assert items.catch_up_vendor_items(spark, trips, output).isEmpty()
-    assert vendor_store(spark, output).read().count() == 4 and done.items() < data_files(output).items()
+    assert vendor_store(spark, output).read().count() == 3
+    for _ in range(2):
+        # The restart moves in what the stopped run had staged, and so finds no date to compute.
+        assert items.catch_up_vendor_items(spark, trips, output).isEmpty()
+        assert_same_rows(vendor_store(spark, output).read().select("id"), [("1101",), ("2102",), ("1102",), ("1201",)])
+    assert done.items() < data_files(output).items()
 
 
 def test_a_catch_up_does_not_open_the_folders_of_finished_dates(spark, tmp_path, deliver, output):
