@@ -1,20 +1,28 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014)."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.llm.batches import Columns, map_chunks, numbers
 from cabstand.llm.scratch import Store
 from cabstand.llm.skew import with_summary
 
+# The most links that a task contracts at a time.
+BLOCK_LINKS = 500_000
+
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """Turn links between ``node`` and ``other`` into one link from each node to the least of its component.
 
-    That least node has no row. No step adds links, and the number of steps grows with the logarithm of a
-    component's size.
+    That least node has no row. Links that were found together mostly belong together, so they are first contracted
+    where they lie, block by block. Star steps then join what spans several blocks. No step adds links, and the
+    number of steps grows with the logarithm of a component's size.
     """
-    ordered = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    links = store(ordered.where("node > other").distinct())
+    links = store(links.select("node", "other").where("node != other"))
+    blocks = links.coalesce(links.count() // BLOCK_LINKS + 1)
+    links = store(map_chunks(blocks, _contract, "node long, other long", 16 * BLOCK_LINKS))
     while not _only_stars(links):
         links = store(_small_stars(_large_stars(links)))
     return links
@@ -25,6 +33,19 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("other", "node")).drop("other")
 
 
+def _contract(block: pa.RecordBatch) -> Columns:
+    nodes, ends = np.unique(numbers(block, "node", "other"), return_inverse=True)
+    least = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
+        while ((further := least[least]) != least).any():
+            least = further
+        ends = least[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    moved = nodes[least] != nodes
+    return {"node": nodes[moved], "other": nodes[least[moved]]}
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.union(links.select("other", "node"))
 

@@ -1,60 +1,21 @@
 """Classes of near-duplicate documents, from Order MinHash candidates verified by banded alignment.
 
-The classes are those that aligning every pair with a common sketch would give, but few pairs are aligned:
-
-1. Equal texts become one *node*, and nodes with a common sketch form a *bucket*.
-2. Each node is aligned with one pivot of its buckets. That joins up groups of copies of any size, and a bucket
-   whose nodes are all in one class is settled.
-3. A crowded bucket that stays open usually stems from a passage that many texts contain. A node leaves it if too
-   many of its k-mers occur in no other class for any alignment to succeed.
-4. Steps 2 and 3 are repeated while they pay. Then the pairs that are still in different classes are aligned.
+Equal texts become one *node*, and nodes with a common sketch form a *bucket*. Only the texts of nodes that are in a
+bucket are looked at again; see :mod:`cabstand.llm.buckets`.
 """
 
-import math
-from dataclasses import dataclass
-from functools import partial
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.llm.alignment import within_edits
-from cabstand.llm.arrays import owners_of, ranges, runs
-from cabstand.llm.batches import Columns, lists, map_chunks, map_cogroups, numbers, unused_name, with_fields
-from cabstand.llm.components import connected_components, with_component
-from cabstand.llm.order_minhash import label_occurrences, order_sketches, word_kmers
-from cabstand.llm.scratch import Store, keep, scratch
+from cabstand.llm.batches import Columns, lists, unused_name, with_fields
+from cabstand.llm.buckets import link_buckets
+from cabstand.llm.components import with_component
+from cabstand.llm.order_minhash import NearDuplicateSettings, label_occurrences, order_sketches, word_kmers
+from cabstand.llm.scratch import keep, scratch
 from cabstand.llm.skew import attach, salted_join, salts_seen, with_summary
 
-# Up to this many partners for each node, aligning them all is cheaper than another pass over the buckets.
-FEW = 8
-# The k-mers along one side of a tile of a bucket's pairs, and in the pairs that are aligned together.
-TILE_KMERS = 50_000
-BATCH_KMERS = 1_000_000
-
-_MANY_CLASSES = -1
-
-
-@dataclass(frozen=True)
-class NearDuplicateSettings:
-    """Two texts are linked if the sequences of their ``shingle_words``-grams have an edit ``similarity`` this high.
-
-    That similarity is one less the edit distance over the longer length. A pair at 0.8 shares two thirds of its
-    k-mers or more, so 32 ``sketches`` of 3 ``sampled`` k-mers miss it about once in 100,000 times.
-    """
-
-    shingle_words: int = 5
-    similarity: float = 0.8
-    sketches: int = 32
-    sampled: int = 3
-
-    @property
-    def edit_share(self) -> float:
-        """The edits allowed for each k-mer, with room for the rounding of ``similarity``."""
-        return 1 - self.similarity + 1e-12
-
 
 def near_duplicate_classes(
     documents: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()
@@ -103,11 +64,11 @@ def _classes(documents: DataFrame, settings: NearDuplicateSettings) -> DataFrame
         nodes = store(_nodes(texts, settings))
         entries = nodes.select("node", "length", F.explode("sketches").alias("bucket"))
         shared = with_summary(entries, ["bucket"], F.col("node"), {"size": F.count("*")}, "size > 1")
-        members = store(shared.select("bucket", "node", "length", F.col("node").alias("component")))
+        members = store(shared.select("bucket", "node", "length"))
         candidates = nodes.join(members, "node", "left_semi").select(F.struct("doc_id", "digest").alias("key"), "node")
         bodies = store(texts.join(candidates, "key").dropDuplicates(["key"]).drop("key"))
 
-        components = _link(members, bodies, settings, store)
+        components = link_buckets(members, bodies, settings, store)
         classed = with_component(nodes.select("node", "doc_id", "digest", "rows", "row_salts"), components)
         facts = {
             "key": F.min_by(F.struct("doc_id", "digest"), F.struct(F.isnull("doc_id"), "doc_id", "digest")),
@@ -132,131 +93,3 @@ def _nodes(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
         .withColumnRenamed("salts", "row_salts")
         .withColumn("node", F.monotonically_increasing_id())
     )
-
-
-def _link(members: DataFrame, bodies: DataFrame, settings: NearDuplicateSettings, store: Store) -> DataFrame:
-    """The connected components of the verified links among the ``members`` of buckets."""
-    components = members.select("node", F.col("node").alias("other")).limit(0)
-
-    def merged(pairs: DataFrame) -> DataFrame:
-        return connected_components(components.union(_verified(store(pairs), bodies, settings)), store)
-
-    open_before = math.inf
-    for turn in count():
-        components = merged(_pivot_pairs(members, turn, settings))
-        buckets = store(_open_buckets(with_component(members, components)))
-        buckets = _without_hopeless(buckets, bodies, settings, store)
-        members = buckets.select(*members.columns)
-        partners = F.when(F.col("component") != F.col("main"), F.col("size"))
-        open_pairs, entries = buckets.agg(F.sum(partners), F.count("*")).first()
-        if not entries:
-            return components
-        if open_pairs <= FEW * entries or open_pairs > 0.75 * open_before:
-            return merged(_remaining_pairs(buckets, settings))
-        open_before = open_pairs
-
-
-def _sides() -> Column:
-    """The aggregate that says into how many parts a bucket is cut. Two parts make a tile of its pairs."""
-    return F.ceil(F.sum(F.col("length") + 100) / TILE_KMERS)
-
-
-def _pairs(joined: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Each pair of a node and a ``partner`` of another class once, in a tile of its largest bucket."""
-    longer = F.greatest("length", "partner.length")
-    tile = F.xxhash64("bucket", *(F.pmod(F.xxhash64(node), "sides") for node in ("node", "partner.node")))
-    return (
-        joined.where(F.col("component") != F.col("partner.component"))
-        .where(F.abs(F.col("length") - F.col("partner.length")) <= settings.edit_share * longer)
-        .groupBy("node", F.col("partner.node").alias("other"), longer.alias("longer"))
-        .agg(F.count("*").alias("buckets"), F.max_by(tile, F.struct("sides", "bucket")).alias("tile"))
-    )
-
-
-def _pivot_pairs(members: DataFrame, turn: int, settings: NearDuplicateSettings) -> DataFrame:
-    """One pair for each node, with the pivot that it meets in the most buckets."""
-    pivot = F.min_by(F.struct("node", "length", "component"), F.xxhash64("node", F.lit(turn)))
-    pairs = _pairs(with_summary(members, ["bucket"], F.col("node"), {"partner": pivot, "sides": _sides()}), settings)
-    best = F.max_by(F.struct("other", "longer", "tile"), F.struct("buckets", "other"))
-    return pairs.groupBy("node").agg(best.alias("best")).select("node", "best.*")
-
-
-def _remaining_pairs(buckets: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """The pairs across classes. The largest class of a bucket is never set against itself."""
-    partners = buckets.select("bucket", F.struct("node", "length", "component").alias("partner"))
-    joined = buckets.where("component != main").join(partners, "bucket")
-    return _pairs(joined.where("partner.component = main or partner.node < node"), settings)
-
-
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several classes, with the bucket's ``size`` and ``main`` class."""
-    members = members.select("bucket", "node", "length", "component")
-    classes = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("nodes"), F.sum("length").alias("length"), salts_seen(F.col("node"))
-    )
-    buckets = classes.groupBy("bucket").agg(
-        F.count("*").alias("classes"),
-        F.sum("nodes").alias("size"),
-        F.max_by("component", F.struct("nodes", "component")).alias("main"),
-        _sides().alias("sides"),
-        F.bit_or("salts").alias("salts"),
-    )
-    return salted_join(members, buckets.where("classes > 1"), ["bucket"], F.col("node"))
-
-
-def _without_hopeless(
-    buckets: DataFrame, bodies: DataFrame, settings: NearDuplicateSettings, store: Store
-) -> DataFrame:
-    """Take out of crowded buckets the nodes that need more edits than allowed to become any node of another class."""
-    crowded = F.col("size") > FEW
-    suspects = buckets.where(crowded).select("node", "component").distinct()
-    if suspects.isEmpty():
-        return buckets
-    columns = "label long, node long, component long"
-    kmers = store(map_chunks(suspects.join(bodies, "node"), partial(_kmer_owners, settings), columns))
-    span = {"lowest": F.min("component"), "highest": F.max("component")}
-    private = with_summary(kmers, ["label"], F.col("node"), span, f"lowest = highest and lowest != {_MANY_CLASSES}")
-    counted = buckets.join(private.groupBy("node").agg(F.count("*").alias("edits")), "node", "left")
-    hopeless = crowded & (F.coalesce("edits", F.lit(0)) > settings.edit_share * F.col("length"))
-    return store(_open_buckets(store(counted.where(~hopeless))))
-
-
-def _kmer_owners(settings: NearDuplicateSettings, chunk: pa.RecordBatch) -> Columns:
-    """A row for each k-mer of each text. One that many of the texts have is sent once, as if in many classes."""
-    kmers, offsets = word_kmers(chunk["text"], settings.shingle_words)
-    labels = label_occurrences(kmers, offsets)
-    order = np.argsort(labels)
-    starts, sizes = runs(labels[order])
-    sent = np.where(sizes > FEW, 1, sizes)
-    chosen, common = order[ranges(starts, sent)], np.repeat(sizes > FEW, sent)
-    nodes, components = (column[owners_of(np.diff(offsets))[chosen]] for column in numbers(chunk, "node", "component"))
-    return {
-        "label": labels[chosen].view(np.int64),
-        "node": nodes,
-        "component": np.where(common, _MANY_CLASSES, components),
-    }
-
-
-def _verified(pairs: DataFrame, bodies: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """The pairs that align. A text is sent to a batch once, however many of the batch's pairs it is in."""
-    kmers = pairs.agg(F.sum("longer")).first()[0] or 0
-    batched = pairs.select(F.pmod("tile", F.lit(2 * kmers // BATCH_KMERS + 1)).alias("batch"), "node", "other")
-    needed = batched.select("batch", F.explode(F.array("node", "other")).alias("node")).distinct()
-    texts = needed.join(bodies, "node")
-    return map_cogroups(batched, texts, ["batch"], partial(_align, settings), "node long, other long")
-
-
-def _align(settings: NearDuplicateSettings, pairs: pa.RecordBatch, texts: pa.RecordBatch) -> Columns:
-    kmers, offsets = word_kmers(texts["text"], settings.shingle_words)
-    nodes = texts["node"].to_pylist()
-    sequences = dict(zip(nodes, np.split(kmers, offsets[1:-1])))
-    labels = dict(zip(nodes, np.split(label_occurrences(kmers, offsets), offsets[1:-1])))
-
-    def aligns(node: int, other: int) -> bool:
-        longer = max(len(labels[node]), len(labels[other]))
-        limit = math.floor(settings.edit_share * longer)
-        unmatched = longer - len(np.intersect1d(labels[node], labels[other], assume_unique=True))
-        return unmatched <= limit and within_edits(sequences[node].tolist(), sequences[other].tolist(), limit)
-
-    linked = pairs.filter(list(map(aligns, pairs["node"].to_pylist(), pairs["other"].to_pylist())))
-    return {"node": linked["node"], "other": linked["other"]}

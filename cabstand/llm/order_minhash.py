@@ -1,5 +1,7 @@
 """Order MinHash (Marçais et al., 2019): sketches that collide when two texts share k-mers in the same order."""
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 
@@ -9,6 +11,25 @@ from cabstand.llm.words import Words
 _POSITION_BITS = np.uint64(0xFFFF_FFFF)
 
 
+@dataclass(frozen=True)
+class NearDuplicateSettings:
+    """Two texts are linked if the sequences of their ``shingle_words``-grams have an edit ``similarity`` this high.
+
+    That similarity is one less the edit distance over the longer length. A pair at 0.8 shares two thirds of its
+    k-mers or more, so 32 ``sketches`` of 3 ``sampled`` k-mers miss it about once in 100,000 times.
+    """
+
+    shingle_words: int = 5
+    similarity: float = 0.8
+    sketches: int = 32
+    sampled: int = 3
+
+    @property
+    def edit_share(self) -> float:
+        """The edits allowed for each k-mer, with room for the rounding of ``similarity``."""
+        return 1 - self.similarity + 1e-12
+
+
 def word_kmers(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each run of ``length`` words, and the offsets of the texts. A shorter text is one k-mer."""
     words = Words(texts)

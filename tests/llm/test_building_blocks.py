@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cabstand.llm import components
 from cabstand.llm.batches import rechunk
 from cabstand.llm.components import connected_components
 from cabstand.llm.scratch import keep, scratch
@@ -45,7 +46,9 @@ def test_a_running_aggregate_equals_a_window_without_gathering_a_hot_group(spark
         assert largest_task(running.where("key = 0 and nvl(running, 0) >= 0")) < 1500
 
 
-def test_components_of_paths_stars_and_random_links(spark):
+@pytest.mark.parametrize("block_links", [2, components.BLOCK_LINKS])
+def test_components_of_paths_stars_and_random_links(spark, monkeypatch, block_links):
+    monkeypatch.setattr(components, "BLOCK_LINKS", block_links)
     draw = random.Random(4)
     links = [(node, node + 1) for node in range(40)] + [(99, node) for node in range(50, 100)]
     links += [(draw.randrange(100, 300), draw.randrange(100, 300)) for _ in range(150)]

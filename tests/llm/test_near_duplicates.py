@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cabstand.llm import alignment, near_duplicates
+from cabstand.llm import alignment, buckets
 from cabstand.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from cabstand.llm.order_minhash import label_occurrences, order_sketches, word_kmers
 from tests.comparison import assert_same_rows
@@ -68,7 +68,9 @@ def test_sketches_notice_order_and_repetition_that_sets_of_kmers_hide():
     assert agreement(text(blocks[0] * 2), text(blocks[0] * 8)) < 0.04
 
 
-def test_classes_equal_those_of_aligning_all_pairs(spark):
+@pytest.mark.parametrize("tile_kmers", [300, buckets.TILE_KMERS])
+def test_classes_equal_those_of_aligning_all_pairs(spark, monkeypatch, tile_kmers):
+    monkeypatch.setattr(buckets, "TILE_KMERS", tile_kmers)
     texts = [edited(prose(family, 150), copy, (family, copy)) for family in range(4) for copy in range(14)]
     texts += [prose("shared passage", 150) + prose(("own", number), 6 * number) for number in range(25)]
     chain = prose("chain", 600)
@@ -82,19 +84,20 @@ def test_classes_equal_those_of_aligning_all_pairs(spark):
     assert_same_rows(near_duplicate_classes(table(spark, enumerate(map(text, texts)))), expected)
 
 
-def test_large_groups_and_common_passages_cost_few_alignments_each(spark, monkeypatch):
-    base, aligned, verified = prose("base", 200), [], near_duplicates._verified
+def test_large_groups_and_common_passages_cost_few_comparisons_each(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "TILE_KMERS", 2000)
+    base, compared, verified = prose("base", 200), [], buckets._verified
     copies = [text(base[: number % 200], [f"new{number}"], base[number % 200 :]) for number in range(500)]
     quoting = [text(base, prose(number, 90)) for number in range(500)]
 
-    def counting(pairs, *others):
-        aligned.append(pairs.count())
-        return verified(pairs, *others)
+    def counting(tiles, *others):
+        compared.extend(len(tile.lefts) * len(tile.rights) for tile in tiles.collect())
+        return verified(tiles, *others)
 
-    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    monkeypatch.setattr(buckets, "_verified", counting)
     classes = near_duplicate_classes(table(spark, enumerate(quoting + copies))).select("doc_id", "class_id")
     assert_same_rows(classes, [(number, min(number, 500)) for number in range(1000)])
-    assert sum(aligned) < 3000
+    assert sum(compared) < 3000
 
 
 def test_awkward_rows_are_classed_and_one_row_of_each_class_stays(spark):
