@@ -205,8 +205,9 @@ def _exact_links_of_sample(nodes: DataFrame, settings: GraphSettings) -> DataFra
     """The ``exact_links`` of the sampled nodes that have any, from comparing them with every vector."""
     nodes = nodes.select("node", "draw", "copies", "vector")
     sample = nodes.orderBy("draw").limit(settings.audit_rows).toArrow().combine_chunks().to_batches()
+    parts = (part for batch in sample for part in _by_length(batch))
     shared = nodes.sparkSession.sparkContext.broadcast(
-        {length: (part["node"].to_numpy(), unit_vectors(part)) for batch in sample for length, part in _by_length(batch)}
+        {length: (part["node"].to_numpy(), unit_vectors(part)) for length, part in parts}
     )
 
     def compare(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -13,7 +13,8 @@ MAX_DEPTH = 100
 # HTML elements that start a new block, and those among them that have no content.
 BLOCKS = frozenset(
     "address article aside blockquote br caption center dd details dialog div dl dt fieldset figcaption figure footer"
-    " form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table td th tr ul".split()
+    " form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table"
+    " td th tr ul".split()
 )
 BREAKS = frozenset({"br", "hr"})
 # Elements whose content is not running text.
@@ -37,6 +38,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Python refuses to convert a number of thousands of digits, and no character has one.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _DIGITS = re.compile(r"\d+")
 
 
@@ -112,7 +115,7 @@ class _Builder:
 
     def add_text(self, text: str) -> None:
         if not self._opaque:
-            self._pieces.append(html.unescape(text))
+            self._pieces.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             self._link_chars += len(text.strip()) if self._in_link else 0
 
     def end_text(self) -> None:

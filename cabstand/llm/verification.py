@@ -86,8 +86,8 @@ def _sequences(texts: pa.RecordBatch, settings: NearDuplicateSettings) -> tuple[
     """The k-mers of all texts, a small number for each labelled k-mer, and the offsets of the texts."""
     chunks = [word_kmers(chunk["text"], settings.shingle_words) for chunk in rechunk([texts], CHUNK_BYTES)]
     labels = pc.dictionary_encode(np.concatenate([label_occurrences(*chunk) for chunk in chunks]))
-    lengths = np.concatenate([np.diff(offsets) for _, offsets in chunks])
-    return np.concatenate([kmers for kmers, _ in chunks]), labels.indices.to_numpy().astype(np.intp), offsets_of(lengths)
+    bounds = offsets_of(np.concatenate([np.diff(offsets) for _, offsets in chunks]))
+    return np.concatenate([kmers for kmers, _ in chunks]), labels.indices.to_numpy().astype(np.intp), bounds
 
 
 def _rows_of(members: pa.Array, nodes: pa.Array) -> list[np.ndarray]:

@@ -58,7 +58,8 @@ def test_components_of_paths_stars_and_random_links(spark, monkeypatch, block_li
 
 def test_chunks_are_cut_and_joined_by_size_and_keep_their_rows():
     texts = ["a" * size for size in (2, 2, 500, 2, 42, 42, 42, 2)]
-    batches = [pa.record_batch({"text": pa.array(part, pa.string())}) for part in (texts[:1], [], texts[1:5], texts[5:])]
+    parts = texts[:1], [], texts[1:5], texts[5:]
+    batches = [pa.record_batch({"text": pa.array(part, pa.string())}) for part in parts]
     chunks = [chunk["text"].to_pylist() for chunk in rechunk(batches, 100)]
     assert sum(chunks, []) == texts and list(map(len, chunks)) == [3, 3, 2]
 

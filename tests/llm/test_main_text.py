@@ -1,6 +1,7 @@
 """All pages and addresses are made up for the tests."""
 
 from functools import reduce
+from itertools import count
 
 import pytest
 from hypothesis import given, settings
@@ -67,6 +68,7 @@ def test_mismatches_become_optional_and_repeated_terms(pages, pattern):
             "<form><div>Menu</div><main><h1>T</h1><section><p>long part</section><section><p>end</section></main>",
             ["T", "long part", "end"],
         ),
+        ("a&#" + "1" * 5000 + ";b", ["a\ufffdb"]),
         ("<div>" * 5000 + "<p>deep</p>er", ["deep", "er"]),
     ],
 )
@@ -77,7 +79,8 @@ def test_a_page_on_its_own_is_read_by_its_markup(page, blocks):
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from("<p> </p> <h2> </h2> <li> <div> </div> <br> <td> ? ?".split())), min_size=1))
 def test_whatever_the_markup_an_article_keeps_its_varying_words_in_order(pieces):
-    bodies = [[f" {page}-{at} " if piece == "?" else piece for at, piece in enumerate(own)] for page, own in enumerate(pieces)]
+    numbers = count()
+    bodies = [[f" word{next(numbers)} " if piece == "?" else piece for piece in own] for own in pieces]
     pages = ["".join(["<article>", *body]) for body in bodies]
     wrapper = wrapper_of(*pages)
     for page, body in zip(pages, bodies):

@@ -55,7 +55,7 @@ def test_each_stage_takes_awkward_rows_and_empty_tables(spark, name, stage):
 
 
 def test_digests_of_the_sample_documents_are_those_of_their_kept_words(spark, medium_tables):
-    rows = [tuple(row) for row in queries.read_table(spark, medium_tables, "documents").select("doc_id", "text").collect()]
+    rows = queries.read_table(spark, medium_tables, "documents").select("doc_id", "text").collect()
     expected = {doc_id: sha256(text(words)) for (doc_id, _), words in kept_words(rows, 50).items()}
     assert {row.doc_id: row.kept_sha256 for row in queries.passage_removal(spark, medium_tables).collect()} == expected
     decoded = {row.doc_id: row.decoded_sha256 for row in queries.token_digests(spark, medium_tables).collect()}

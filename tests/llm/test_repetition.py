@@ -59,9 +59,9 @@ def test_each_rule_rejects_on_its_own(spark):
         (4, text(body[:60]) + "".join(f"\n{'menu' * 9}\n{word}" for word in body[60:70])),
         (5, text(body, body[:12])),
     ]
-    verdicts = {row.doc_id: (row.base_failed, row.kept) for row in measure_repetition(table(spark, documents)).collect()}
-    assert [doc_id for doc_id in range(6) if verdicts[doc_id][0]] == [1, 2]
-    assert [doc_id for doc_id in range(6) if verdicts[doc_id][1]] == [0, 5]
+    verdicts = measure_repetition(table(spark, documents)).collect()
+    assert [row.doc_id for row in verdicts if row.base_failed] == [1, 2]
+    assert [row.doc_id for row in verdicts if row.kept] == [0, 5]
     strict = drop_repetitive(table(spark, documents), RepetitionRules(max_ngram_shares={2: 0.05}))
     assert [row.doc_id for row in strict.collect()] == [0]
 
