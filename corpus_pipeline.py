@@ -1,5 +1,7 @@
 """From raw documents to training tokens: filter, deduplicate twice, mix and encode."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from cabstand.llm.repetition import drop_repetitive
 from cabstand.llm.scratch import keep, scratch
 from cabstand.llm.substrings import remove_repeated_passages
 from cabstand.llm.words import WORD_PATTERN
+from cabstand.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES[:-1]:
             docs = store(stage(spark, docs, sf_dir))
         return keep(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the tokens")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
