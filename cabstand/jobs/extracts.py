@@ -13,7 +13,6 @@ from cabstand.jobs.ingest import count_trips, counted_trips
 from cabstand.operators.extracts import extract_of_counted
 from cabstand.operators.file_audits import extract_calendar
 from cabstand.operators.training_rows import training_table
-from cabstand.operators.trips import dated_trips
 from cabstand.schemas import EXTRACT_KEYS, GATHERED_EXTRACTS
 from cabstand.session import alongside, cached
 from cabstand.sinks.dated_table import DatedTable

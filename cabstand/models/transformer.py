@@ -101,8 +101,10 @@ class TableTransformer(_Statistics):
     def for_model(self) -> "FeatureTransformer":
         """The same transformer with its categories in memory."""
         seen = self.categories.select("feature", "category").toArrow().sort_by("category")
-        lists = {name: seen.filter(pc.field("feature") == name)["category"].to_pylist() for name in CATEGORICAL_FEATURES}
-        return FeatureTransformer(self.fills, self.means, self.scales, lists)
+        categories = {
+            name: seen.filter(pc.field("feature") == name)["category"].to_pylist() for name in CATEGORICAL_FEATURES
+        }
+        return FeatureTransformer(self.fills, self.means, self.scales, categories)
 
 
 @dataclass(frozen=True)

@@ -63,7 +63,8 @@ def _numbered(extract: DataFrame, single_file: bool) -> DataFrame:
     numbers the rows and brings each part together.
     """
     minute = F.timestamp_diff("MINUTE", F.col("service_date").cast("timestamp_ntz"), F.col(PICKUP))
-    rows = extract.withColumn("minute", F.greatest(F.lit(-1), F.least(F.nvl(minute, F.lit(-1)), F.lit(MINUTES_PER_DAY))))
+    # Pickups outside their date share one minute on either side of it.
+    rows = extract.withColumn("minute", F.when(minute >= 0, F.least(minute, F.lit(MINUTES_PER_DAY))).otherwise(-1))
     before = F.sum("count").over(Window.partitionBy("service_date").orderBy("minute")) - F.col("count")
     later_minutes = (
         rows.groupBy("service_date", "minute")

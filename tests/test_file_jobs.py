@@ -223,7 +223,8 @@ def test_the_training_table_feeds_preprocessing(spark, tmp_path):
 
 def test_the_scheduled_run_equals_the_three_jobs_also_after_a_stop(spark, tmp_path):
     faults = [{"tip_amount": "junk"}, {"vendorid": "junk"}, {"pulocationid": "junk"}]
-    trips = [trip(), trip(vendorid=2), trip("2019-01-02 08:00:00"), *(trip(total_amount=40) | fault for fault in faults)]
+    trips = [trip(), trip(vendorid=2), trip("2019-01-02 08:00:00")]
+    trips += [trip(total_amount=40) | fault for fault in faults]
     folder = write_files(tmp_path / "in", {JANUARY: [*csv_lines(trips), "cut"], f"late/{JANUARY}": ERROR_PAGE})
     together = scheduled.Destinations(*(f"{tmp_path}/together/{name}" for name in ("vendors", "zones", "extracts")))
     with stopped_at(Storage, "move", after_calls=3):
