@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,9 @@ Columns = Mapping[str, Any]
 # Small enough for the arrays derived from a chunk to stay in the processor's cache.
 CHUNK_BYTES = 512 * 1024
 
+# Spark's default batch of texts takes tens of megabytes, several times over and outside the heap.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """A column name like ``name`` that ``rows`` does not have."""
@@ -52,6 +55,7 @@ def with_fields(
 
     The other columns of ``rows`` never leave the JVM.
     """
+    _prefer_small_batches(rows.sparkSession)
     schema, layout = _schemas(fields)
 
     def evaluate(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -80,6 +84,7 @@ def map_stream(
     size: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Like ``map_chunks``, for a function that keeps state across the chunks of a partition."""
+    _prefer_small_batches(rows.sparkSession)
     schema, layout = _schemas(columns)
     return rows.mapInArrow(lambda batches: (_batch(part, layout) for part in compute(rechunk(batches, size))), schema)
 
@@ -133,6 +138,12 @@ def list_items(column: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
     return pc.list_parent_indices(column).to_numpy(), pa.RecordBatch.from_struct_array(column.flatten())
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """A lazy result runs under the settings of a later time, so this one stays. A caller's own choice is kept."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _schemas(columns: str) -> tuple[StructType, pa.Schema]:
     schema = StructType.fromDDL(columns)
     return schema, to_arrow_schema(schema)

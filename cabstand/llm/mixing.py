@@ -62,13 +62,13 @@ def plan_mix(documents: DataFrame, mixture: Mixture) -> DataFrame:
 def mix_sources(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """Each row, with its columns unchanged, as many times as ``plan_mix`` takes it. Texts are shuffled once."""
     planned = _plan(documents, mixture).groupBy("key").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-    joined, facts = attach(documents, _row_key(), planned.where("copies > 0"), "inner")
+    joined, key, facts = attach(documents, _row_key(), planned.where("copies > 0"), "inner")
     copies, rows = F.col(facts)["copies"], F.col(facts)["rows"]
     # Rows that agree on the key share its copies evenly.
-    place = F.row_number().over(Window.partitionBy(_row_key()).orderBy(copies))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(copies))
     own = unused_name(joined, "_copies")
     counted = joined.withColumn(own, F.floor((copies + rows - place) / rows).cast("int"))
-    return counted.withColumn(own, F.explode(F.array_repeat(F.lit(0), F.col(own)))).drop(facts, own)
+    return counted.withColumn(own, F.explode(F.array_repeat(F.lit(0), F.col(own)))).drop(key, facts, own)
 
 
 def source_targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:

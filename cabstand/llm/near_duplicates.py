@@ -42,11 +42,11 @@ def drop_near_duplicates(documents: DataFrame, settings: NearDuplicateSettings =
     If several rows have the kept id and text, a hash of their other columns chooses among them.
     """
     keepers = _classes(documents, settings).where(F.col("digest") == F.col("key.digest")).select("key")
-    kept, facts = attach(documents, _row_key(), keepers, "inner")
+    kept, key, facts = attach(documents, _row_key(), keepers, "inner")
     others = F.to_json(F.struct("*").dropFields("text"))
     place = unused_name(kept, "_place")
-    numbered = kept.withColumn(place, F.row_number().over(Window.partitionBy(_row_key()).orderBy(F.xxhash64(others))))
-    return numbered.where(F.col(place) == 1).drop(facts, place)
+    numbered = kept.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(others))))
+    return numbered.where(F.col(place) == 1).drop(key, facts, place)
 
 
 def _digest() -> Column:

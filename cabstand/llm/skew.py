@@ -75,13 +75,17 @@ def with_running(
     )
 
 
-def attach(rows: DataFrame, key: Column, facts: DataFrame, how: str = "left") -> tuple[DataFrame, str]:
+def attach(rows: DataFrame, key: Column, facts: DataFrame, how: str = "left") -> tuple[DataFrame, str, str]:
     """Join the ``facts`` whose column ``key`` equals the expression ``key``, whatever columns ``rows`` has.
 
-    Returns the joined rows and the name of the one new column, a struct of the facts.
+    Returns the joined rows and the names of their two new columns: the key, and a struct of the facts.
     """
-    name = unused_name(rows, "_facts")
-    return rows.join(facts.select(F.struct("*").alias(name)), key == F.col(name)["key"], how), name
+    key_name, name = unused_name(rows, "_key"), unused_name(rows, "_facts")
+    # Left inside the join condition, a key would be computed anew for every comparison of the sort.
+    keyed = rows.withColumn(key_name, key.cast(facts.schema["key"].dataType))
+    known = facts.select(F.col("key").alias(key_name), F.struct("*").alias(name))
+    joined = keyed.join(known, keyed[key_name] == known[key_name], how).drop(known[key_name])
+    return joined, key_name, name
 
 
 def _salt(spread: Column) -> Column:

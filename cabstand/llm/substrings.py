@@ -71,9 +71,9 @@ def remove_repeated_passages(
     Every row stays, with its other columns. Null texts stay null, and texts shorter than a window are unchanged.
     Rows with equal ids take nothing from each other. A row with a null id neither loses words nor causes a loss.
     """
-    joined, found = attach(documents, _row_key(), repeated_spans(documents, window, shard_words))
+    joined, key, found = attach(documents, _row_key(), repeated_spans(documents, window, shard_words))
     fields = "text string" + (f", n_words long, n_removed long, removed {_SPANS}" if report else "")
-    return with_fields(joined, [F.col("text"), F.col(found)["spans"]], _cut_out, fields).drop(found)
+    return with_fields(joined, [F.col("text"), F.col(found)["spans"]], _cut_out, fields).drop(key, found)
 
 
 def _row_key() -> Column:
