@@ -5,7 +5,8 @@ Shards are defined by content, so that no text has to be streamed past all of th
 1. The *anchor* of a window is the least hash among its short n-grams, so equal windows have equal anchors.
    Consecutive windows with one anchor form a *segment*.
 2. A segment whose anchor is in no other document cannot repeat anything. Each of the others is cut from the first
-   document that has it, however many copies there are, and goes to the shard of its anchor.
+   document that has it, however many copies there are, and goes to the shard of its anchor. An anchor with more
+   different segments than a shard holds is first dissolved: each of its windows becomes its own anchor.
 3. A shard indexes the segments that later documents might repeat, and streams those that might repeat earlier
    ones through the index. Matching statistics of a window's length or more give the intervals to remove.
 """
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.llm.arrays import RollingHash, merge_intervals, mix, offsets_of, owners_of, ranges, runs, totals
+from cabstand.llm.arrays import RollingHash, merge_intervals, mix, offsets_of, ranges, runs, totals
 from cabstand.llm.batches import Columns, list_items, lists, map_chunks, map_groups, numbers, with_fields
 from cabstand.llm.fm_index import FmIndex
 from cabstand.llm.scratch import Store, keep, scratch
@@ -29,6 +30,7 @@ from cabstand.llm.words import Words, pack
 # The words in an average shard. Indexing takes about 150 bytes of memory for each.
 SHARD_WORDS = 600_000
 
+_SEGMENTS = "doc_id long, version int, start int, length int, anchor long, digest long"
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -42,10 +44,15 @@ def repeated_spans(documents: DataFrame, window: int = 50, shard_words: int = SH
         raise ValueError("A window has at least one word")
     texts = documents.where(F.isnotnull("doc_id")).select(_row_key().alias("key"), "text").select("key.*", "text")
     with scratch(documents.sparkSession) as store:
-        shared = _shared_segments(texts, window, store)
-        pieces = _pieces(texts, _distinct_segments(shared, shard_words, store), window, shard_words)
+        shared = store(_with_shared_anchor(store(map_chunks(texts, partial(_segment, window), _SEGMENTS))))
+        variants = store(_distinct_segments(shared))
+        words, most_of_one_anchor = _sizes(variants)
+        if most_of_one_anchor > shard_words:
+            shared = store(_dissolve_crowded(shared, variants, texts, window, shard_words, store))
+            variants = store(_distinct_segments(shared))
+            words, _ = _sizes(variants)
         matches = map_groups(
-            pieces,
+            _with_text(variants, texts).withColumn("shard", F.pmod(F.xxhash64("anchor"), words // shard_words + 1)),
             ["shard"],
             partial(_match_shard, window),
             "anchor long, digest long, salts long, owner long, in_copies boolean, first int, last int",
@@ -80,17 +87,16 @@ def _row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"))
 
 
-def _shared_segments(texts: DataFrame, window: int, store: Store) -> DataFrame:
-    columns = "doc_id long, version int, start int, length int, anchor long, digest long"
-    segments = store(map_chunks(texts, partial(_segment, window), columns))
+def _with_shared_anchor(segments: DataFrame) -> DataFrame:
+    """The segments whose anchor is in several documents, with the ``earliest`` and ``latest`` of these."""
     reach = {"earliest": F.min("doc_id"), "latest": F.max("doc_id")}
-    return store(with_summary(segments, ["anchor"], F.col("doc_id"), reach, "earliest < latest"))
+    return with_summary(segments, ["anchor"], F.col("doc_id"), reach, "earliest < latest")
 
 
-def _distinct_segments(shared: DataFrame, shard_words: int, store: Store) -> DataFrame:
-    """Each segment once, where it first occurs, with its roles and the number of lanes that its anchor needs."""
+def _distinct_segments(shared: DataFrame) -> DataFrame:
+    """Each segment once, where it first occurs, with the parts that it plays in its shard."""
     first = F.col("first.doc_id")
-    variants = store(
+    return (
         shared.groupBy("anchor", "digest", "length", "earliest", "latest")
         .agg(
             F.min(F.struct("doc_id", "version", "start")).alias("first"),
@@ -108,19 +114,59 @@ def _distinct_segments(shared: DataFrame, shard_words: int, store: Store) -> Dat
             (first < F.col("last")).alias("has_copies"),
         )
     )
-    return with_summary(variants, ["anchor"], F.col("digest"), {"lanes": F.ceil(4 * F.sum("length") / shard_words)})
-
-
-def _pieces(texts: DataFrame, segments: DataFrame, window: int, shard_words: int) -> DataFrame:
-    most_pieces = F.least("lanes", F.col("length") - window + 1)
-    words = segments.agg(F.sum(most_pieces * F.col("length"))).first()[0] or 0
-    wanted = segments.groupBy("doc_id", "version").agg(F.collect_list(F.struct(*segments.columns)).alias("segments"))
-    return map_chunks(
-        texts.join(wanted, ["doc_id", "version"]),
-        partial(_cut_pieces, window, max(1, math.ceil(words / shard_words))),
-        "shard long, anchor long, digest long, copy_salts long, doc_id long, indexed boolean, has_earlier boolean,"
-        " has_copies boolean, skipped int, text binary",
+
+
+def _sizes(variants: DataFrame) -> tuple[int, int]:
+    """The words in all distinct segments, and in those of the largest anchor."""
+    anchors = variants.groupBy("anchor").agg(F.sum("length").alias("words"))
+    return tuple(anchors.agg(F.zeroifnull(F.sum("words")), F.zeroifnull(F.max("words"))).first())
+
+
+def _with_text(variants: DataFrame, texts: DataFrame) -> DataFrame:
+    def cut(chunk: pa.RecordBatch) -> Columns:
+        words = Words(chunk["text"])
+        row, segments = list_items(chunk["segments"])
+        starts, lengths = numbers(segments, "start", "length")
+        excerpts = words.excerpts(words.offsets[row] + starts, lengths)
+        return dict(zip(segments.schema.names, segments.columns), text=excerpts)
+
+    wanted = variants.groupBy("doc_id", "version").agg(F.collect_list(F.struct(*variants.columns)).alias("segments"))
+    return map_chunks(texts.join(wanted, ["doc_id", "version"]), cut, f"{variants.schema.toDDL()}, text binary")
+
+
+def _dissolve_crowded(
+    shared: DataFrame, variants: DataFrame, texts: DataFrame, window: int, shard_words: int, store: Store
+) -> DataFrame:
+    """``shared`` with the segments of crowded anchors replaced by their single windows.
+
+    Such an anchor lies near the edge of a common passage. The windows inside the passage then come down to one
+    segment each, and most of those across its edge turn out to be in one document only.
+    """
+
+    def windows(chunk: pa.RecordBatch) -> Columns:
+        words = Words(chunk["text"])
+        starts, row = words.windows(window)
+        return {
+            "anchor": chunk["anchor"].take(row),
+            "digest": chunk["digest"].take(row),
+            "salts": chunk["copy_salts"].take(row),
+            "skipped": starts - words.offsets[row],
+            "content": RollingHash(words.hashes()).of(starts, window).view(np.int64),
+        }
+
+    sized = with_summary(variants, ["anchor"], F.col("digest"), {"words": F.sum("length")}, f"words > {shard_words}")
+    columns = "anchor long, digest long, salts long, skipped int, content long"
+    singles = map_chunks(store(_with_text(sized, texts)), windows, columns)
+    joined = store(salted_join(shared, singles, ["anchor", "digest"], F.col("doc_id"), "left"))
+    dissolved = joined.where(F.isnotnull("content")).select(
+        "doc_id",
+        "version",
+        (F.col("start") + F.col("skipped")).alias("start"),
+        F.lit(window).alias("length"),
+        F.xxhash64("anchor", "content").alias("anchor"),
+        F.col("content").alias("digest"),
     )
+    return joined.where(F.isnull("content")).select(shared.columns).unionByName(_with_shared_anchor(dissolved))
 
 
 def _segment(window: int, chunk: pa.RecordBatch) -> Columns:
@@ -149,38 +195,15 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _cut_pieces(window: int, shards: int, chunk: pa.RecordBatch) -> Columns:
-    """The text of each segment, for the shard of its anchor.
-
-    An anchor with too many different segments for one shard has several lanes. Its windows choose a lane by their
-    whole content, and each lane gets the part of the segment that spans its windows.
-    """
-    words = Words(chunk["text"])
-    row, segments = list_items(chunk["segments"])
-    starts, lengths, lanes, anchors = numbers(segments, "start", "length", "lanes", "anchor")
-    starts, counts = starts + words.offsets[row], lengths - window + 1
-    segment, places = owners_of(counts), ranges(starts, counts)
-    lane = mix(RollingHash(words.hashes()).of(places, window)) % lanes[segment].view(np.uint64)
-    order = np.lexsort((lane, segment))
-    firsts, sizes = runs(segment[order], lane[order])
-    first, last = order[firsts], order[firsts + sizes - 1]
-    pieces = segments.take(segment[first])
-    return dict(zip(pieces.schema.names, pieces.columns)) | {
-        "shard": mix(mix(anchors[segment[first]]) + lane[first]) % shards,
-        "skipped": places[first] - starts[segment[first]],
-        "text": words.excerpts(places[first], places[last] - places[first] + window),
-    }
-
-
 def _match_shard(window: int, shard: pa.RecordBatch) -> Columns:
-    """Stream each piece once for its first document, and once for all later documents that have a copy."""
+    """Stream each segment once for its first document, and once for all later documents that have a copy."""
     words = Words(shard["text"])
     symbols = words.symbols()
-    owners, skipped = numbers(shard, "doc_id", "skipped")
+    owners = shard["doc_id"].to_numpy()
     indexed, originals, copies = map(np.flatnonzero, numbers(shard, "indexed", "has_earlier", "has_copies"))
 
-    def passages(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return symbols[ranges(words.offsets[pieces], words.counts[pieces])], offsets_of(words.counts[pieces])
+    def passages(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return symbols[ranges(words.offsets[segments], words.counts[segments])], offsets_of(words.counts[segments])
 
     index = FmIndex(*passages(indexed), owners[indexed], int(symbols.max()) + 1)
     streamed = np.concatenate([originals, copies])
@@ -192,15 +215,15 @@ def _match_shard(window: int, shard: pa.RecordBatch) -> Columns:
     spaced, bases = places + np.searchsorted(offsets, places, "right") - 1, offsets + np.arange(len(offsets))
     firsts, lasts = merge_intervals(spaced, spaced + lengths[places])
     query = np.searchsorted(bases, firsts, "right") - 1
-    piece = streamed[query]
+    segment = streamed[query]
     return {
-        "anchor": shard["anchor"].take(piece),
-        "digest": shard["digest"].take(piece),
-        "salts": shard["copy_salts"].take(piece),
-        "owner": owners[piece],
+        "anchor": shard["anchor"].take(segment),
+        "digest": shard["digest"].take(segment),
+        "salts": shard["copy_salts"].take(segment),
+        "owner": owners[segment],
         "in_copies": query >= len(originals),
-        "first": firsts - bases[query] + skipped[piece],
-        "last": lasts - bases[query] + skipped[piece],
+        "first": firsts - bases[query],
+        "last": lasts - bases[query],
     }
 
 

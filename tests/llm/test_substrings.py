@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cabstand.llm import substrings
 from cabstand.llm.fm_index import FmIndex
 from cabstand.llm.substrings import remove_repeated_passages
 from cabstand.llm.wavelet import MinimumTree, WaveletTree
@@ -24,7 +25,8 @@ passages = st.lists(st.tuples(st.integers(-2, 2), st.text("abc", max_size=40)),
 
 def flat(owned: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     symbols = np.array(["abc".index(letter) for _, letters in owned for letter in letters], np.int64)
-    return symbols, np.cumsum([0, *(len(letters) for _, letters in owned)]), np.array([owner for owner, _ in owned], int)
+    offsets = np.cumsum([0, *(len(letters) for _, letters in owned)])
+    return symbols, offsets, np.array([owner for owner, _ in owned], np.int64)
 
 
 def kept_words(rows: list[tuple], window: int) -> dict[tuple, list[str]]:
@@ -109,6 +111,19 @@ def test_hot_anchors_spread_over_many_shards_equal_brute_force(spark, window, vo
     assert_equals_brute_force(spark, rows, window, shard_words=2000)
 
 
+def test_a_passage_that_every_document_has_crowds_no_shard(spark, monkeypatch):
+    rows = [(number, text(prose(number, 20), prose("common", 60), prose(-number, 20))) for number in range(400)]
+    largest, map_groups = [], substrings.map_groups
+
+    def measuring(segments, *others):
+        largest.append(segments.groupBy("shard").sum("length").groupBy().max("sum(length)").first()[0])
+        return map_groups(segments, *others)
+
+    monkeypatch.setattr(substrings, "map_groups", measuring)
+    assert_equals_brute_force(spark, [*rows, (500, rows[7][1])], 50, shard_words=2000)
+    assert largest[0] <= 2 * 2000
+
+
 def test_white_space_and_other_columns_are_kept(spark):
     documents = with_clashing_columns(table(spark, [(1, "b c d"), (2, " a\tb c\nd  e\n\nf b c d\n")]), "n_words")
     shortened = remove_repeated_passages(documents, 3, report=False)
