@@ -22,6 +22,8 @@ from cabstand.storage import Storage
 
 # The prime nearest to 2**32 over the golden ratio, for multiplicative hashing.
 _MULTIPLIER = np.uint32(2_654_435_761)
+# The counts in one shuffled row.
+_SLICE = 2048
 
 
 @dataclass(frozen=True)
@@ -29,13 +31,13 @@ class ToxicitySettings:
     """N-grams of ``orders`` characters are hashed to ``hash_bits`` bits, and count once per text.
 
     The model keeps the ``max_features`` hashes that depend most on the label, among those whose G statistic
-    reaches ``min_evidence``. The default is significance at 0.001, and keeps long texts from adding up noise.
+    reaches ``min_evidence``. By default one hash in 10,000 does so by chance, so long texts add up no noise.
     """
 
-    orders: tuple[int, ...] = (3, 4, 5)
+    orders: tuple[int, ...] = (4, 5, 6)
     hash_bits: int = 20
     smoothing: float = 1.0
-    min_evidence: float = 10.83
+    min_evidence: float = 15.1
     max_features: int = 20_000
     penalty: float = 1.0
     max_iterations: int = 30
@@ -60,7 +62,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(examples: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
-    """Learn from the ``text`` and ``toxic`` (0 or 1) of all ``examples``, which are read three times.
+    """Learn from the ``text`` and ``toxic`` (0 or 1) of all ``examples``, which are read once.
 
     One pass counts n-grams by class, which gives their log-count ratios. A logistic regression is then trained on
     the n-grams scaled by these ratios, so its penalty holds back those that say little on their own.
@@ -69,16 +71,16 @@ def fit_toxicity(examples: DataFrame, settings: ToxicitySettings = ToxicitySetti
     examples of both classes or any telling n-gram, the model gives every text the smoothed share of toxic labels.
     """
     labelled = examples.select("text", F.col("toxic").cast("double").alias("label")).where("label in (0, 1)")
-    toxic, clean = labelled.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     model = partial(ToxicityModel, list(settings.orders), settings.hash_bits)
-    features, ratios = _log_count_ratios(labelled, toxic, clean, settings) if toxic and clean else ([], [])
-    if not len(features):
-        return model([], [], math.log((toxic + 1) / (clean + 1)))
-
-    regression = LogisticRegression(
-        regParam=settings.penalty / (toxic + clean), maxIter=settings.max_iterations, standardization=False
-    )
     with scratch(examples.sparkSession) as store:
+        labelled = store(labelled)
+        toxic, clean = labelled.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+        features, ratios = _log_count_ratios(labelled, toxic, clean, settings) if toxic and clean else ([], [])
+        if not len(features):
+            return model([], [], math.log((toxic + 1) / (clean + 1)))
+        regression = LogisticRegression(
+            regParam=settings.penalty / (toxic + clean), maxIter=settings.max_iterations, standardization=False
+        )
         fitted = regression.fit(store(_scaled_vectors(labelled, features, ratios, settings)))
     return model(features.tolist(), (fitted.coefficients.toArray() * ratios).tolist(), fitted.intercept)
 
@@ -124,23 +126,36 @@ def _ngrams(
     return pairs >> bits, pairs & ((1 << bits) - 1)
 
 
-def _log_count_ratios(
-    labelled: DataFrame, toxic: int, clean: int, settings: ToxicitySettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """The chosen hashes in ascending order, and the log of how much likelier each is in a toxic text."""
+def _ngram_counts(labelled: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """How many ``clean`` and ``toxic`` texts have each ``feature``. Tasks exchange slices of dense tables."""
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros((1 << settings.hash_bits, 2), np.int64)
+        counts = np.zeros(2 << settings.hash_bits, np.int32)
         for chunk in chunks:
             text, feature = _ngrams(chunk["text"], settings.orders, settings.hash_bits)
-            np.add.at(counts.reshape(-1), 2 * feature + chunk["label"].to_numpy().astype(np.int64)[text], 1)
-        seen = np.flatnonzero(counts.any(axis=1))
-        yield {"feature": seen, "clean": counts[seen, 0], "toxic": counts[seen, 1]}
+            np.add.at(counts, 2 * feature + chunk["label"].to_numpy().astype(np.int64)[text], np.int32(1))
+        starts = np.arange(0, len(counts), _SLICE)
+        yield {"start": starts, "counts": lists(np.append(starts, len(counts)), counts)}
+
+    def add_up(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        sums = np.zeros(2 << settings.hash_bits, np.int64)
+        for chunk in chunks:
+            for start, counts in zip(chunk["start"].to_pylist(), chunk["counts"]):
+                sums[start : start + _SLICE] += counts.values.to_numpy()
+        clean, toxic = sums[0::2], sums[1::2]
+        seen = np.flatnonzero(clean | toxic)
+        yield {"feature": seen, "clean": clean[seen], "toxic": toxic[seen]}
+
+    slices = map_stream(labelled, count, "start long, counts array<int>").repartition("start")
+    return map_stream(slices, add_up, "feature long, clean long, toxic long")
 
+
+def _log_count_ratios(
+    labelled: DataFrame, toxic: int, clean: int, settings: ToxicitySettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen hashes in ascending order, and the log of how much likelier each is in a toxic text."""
     chosen = (
-        map_stream(labelled, count, "feature long, clean long, toxic long")
-        .groupBy("feature")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        _ngram_counts(labelled, settings)
         .withColumn("evidence", _g_statistic(toxic, clean))
         .where(F.col("evidence") >= settings.min_evidence)
         .orderBy(F.desc("evidence"), "feature")
