@@ -8,7 +8,7 @@ from cabstand.llm.skew import salted_join, salts_seen, with_running
 
 QUOTE_MARKS = r"^(?:[ \t]*+>)++"
 # A line such as "On Monday, Kim wrote:" that introduces a quotation.
-ATTRIBUTION = r"(?m)^[^\n]*(?:wrote|writes|said):[ \t]*+\n(?=\s*+>)"
+ATTRIBUTION = r"(?dm)^[^\n]*(?:wrote|writes|said):[ \t]*+\n(?=\s*+>)"
 
 # The part of a quoted level that a message must account for, so that a shared greeting does not make it a parent.
 MIN_MATCHED_SHARE = 0.25
@@ -24,7 +24,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     Returns ``conversation_id`` (the id of the first message), ``turn``, ``depth``, ``message_id``, ``parent_id``,
     ``role`` and ``content``, the text without quotations and the lines that introduce them. Turns count from 0 by
-    depth and then time, so a reply always follows what it answers.
+    depth and then time, so a reply always follows what it answers. ``opening``, a hash of the first message, keeps
+    conversations apart whose ids are null or equal.
 
     A message that quotes nothing known starts a conversation; a null text gives empty content. Null times and ids
     sort first, ties are broken by id, role and text, and repeated rows count once. Other columns are ignored.
@@ -32,12 +33,14 @@ def link_replies(messages: DataFrame) -> DataFrame:
     columns = ["sent_at", "message_id", "role", "text"]
     with scratch(messages.sparkSession) as store:
         ordered = messages.select(*columns).distinct().orderBy(*columns)
-        posts = store(ordered.withColumn("serial", F.monotonically_increasing_id()))
-        parsed = posts.withColumn("lines", _lines(F.col("text")))
+        posts = store(ordered.withColumns({"serial": F.monotonically_increasing_id(), "opening": F.xxhash64(*columns)}))
+        parsed = posts.select("serial", "message_id", "role", _lines(F.col("text")).alias("lines"))
         parents = store(_parents(store(_passages(parsed)), store))
         placed = _roots(posts.select("serial").join(parents, "serial", "left"), store)
         numbered = with_running(placed, "root", ["depth", "serial"], F.sum, F.lit(1), store)
-        named = _with_id(_with_id(store(numbered), posts, "root", "conversation_id"), posts, "parent", "parent_id")
+        ids = posts.select("serial", F.col("message_id").alias("parent_id"))
+        roots = posts.select("serial", F.col("message_id").alias("conversation_id"), "opening")
+        named = _look_up(store(_look_up(store(numbered), "parent", ids)), "root", roots)
         return keep(
             named.join(parsed, "serial").select(
                 "conversation_id",
@@ -47,6 +50,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
                 "parent_id",
                 "role",
                 _own_words().alias("content"),
+                "opening",
             )
         )
 
@@ -57,8 +61,8 @@ def format_chats(linked: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
     A conversation of more than ``max_turns`` continues in further parts, so no row grows without bound.
     """
     message = F.struct("turn", "message_id", "parent_id", "role", "content")
-    parts = linked.groupBy("conversation_id", F.floor(F.col("turn") / max_turns).alias("part"))
-    return parts.agg(F.sort_array(F.collect_list(message)).alias("messages"))
+    parts = linked.groupBy("conversation_id", "opening", F.floor(F.col("turn") / max_turns).alias("part"))
+    return parts.agg(F.sort_array(F.collect_list(message)).alias("messages")).drop("opening")
 
 
 def _lines(text: Column) -> Column:
@@ -89,7 +93,8 @@ def _passages(parsed: DataFrame) -> DataFrame:
 
     depths = F.array_distinct(F.col("lines.depth"))
     texts = parsed.select("serial", F.map_from_arrays(depths, F.transform(depths, _normalised_level)).alias("levels"))
-    levels = texts.select("serial", "levels", F.explode("levels").alias("depth", "level")).select(
+    # With a plain ``explode``, Spark would add a test for empty maps that computes them twice more.
+    levels = texts.select("serial", "levels", F.explode_outer("levels").alias("depth", "level")).select(
         "serial",
         "depth",
         "level",
@@ -127,7 +132,8 @@ def _parents(passages: DataFrame, store: Store) -> DataFrame:
 def _roots(tree: DataFrame, store: Store) -> DataFrame:
     """Add each message's ``root`` and ``depth``. Every step doubles the distance that a message has climbed."""
     first = F.isnull("parent")
-    tree = store(tree.withColumns({"root": F.coalesce("parent", "serial"), "depth": (~first).cast("long"), "done": first}))
+    start = {"root": F.coalesce("parent", "serial"), "depth": (~first).cast("long"), "done": first}
+    tree = store(tree.withColumns(start))
     while not (climbing := tree.where(~F.col("done"))).isEmpty():
         above = _look_up(climbing, "root", tree.select("serial", F.struct("root", "depth", "done").alias("above")))
         climbed = above.withColumns(

@@ -35,7 +35,7 @@ def test_replies_are_found_through_rewrapped_trimmed_and_nested_quotes(spark):
         (7, 0, 0, 7, None, "Who said that?"),
     ]
     linked = link_replies(messages)
-    assert_same_rows(linked.drop("role"), expected)
+    assert_same_rows(linked.drop("role", "opening"), expected)
     chats = format_chats(linked, max_turns=3).select("conversation_id", "part", "messages.message_id")
     assert_same_rows(chats, [(0, 0, [0, 2, 5]), (0, 1, [4]), (1, 0, [1, 3, 6]), (7, 0, [7])])
 
@@ -62,6 +62,7 @@ def test_nulls_ties_repeats_and_long_messages_have_their_place(spark):
         (5, 7, "\n".join(long), "user"),
         (6, 8, "".join(f"> {line}\n" for line in long), "assistant"),
         (7, 9, "Echo\n> Echo", "user"),
+        (None, 9, "Another topic", "user"),
     ]
     linked = link_replies(with_clashing_columns(table(spark, rows, MESSAGES), "turn", "depth", "content"))
     expected = [
@@ -73,8 +74,10 @@ def test_nulls_ties_repeats_and_long_messages_have_their_place(spark):
         (5, 0, 5, "\n".join(long)),
         (5, 1, 6, ""),
         (7, 0, 7, "Echo"),
+        (None, 0, None, "Another topic"),
     ]
     assert_same_rows(linked.select("conversation_id", "turn", "message_id", "content"), expected)
+    assert format_chats(linked).count() == 6
 
 
 def test_an_empty_archive_has_no_chats(spark):
