@@ -6,14 +6,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import offsets_of
-from cabstand.llm.batches import CHUNK_BYTES, Columns, lists, rechunk, with_fields
+from cabstand.llm.batches import Columns, lists, with_fields
 from cabstand.llm.merge_replay import Merges, merges_from_ranks, replay
-from cabstand.llm.words import pack, python_strings, unpack
+from cabstand.llm.splitting import Splitter, recent_characters
+from cabstand.llm.words import pack, unpack
 from cabstand.storage import Storage
 
 # The customary split of byte-level vocabularies: contractions, letters, digits, other signs and white space.
@@ -47,11 +47,12 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, packed: bool = False, rou
     A null or empty text has no tokens, and a long one is encoded whole. Repeated rows stay. Other columns pass
     through, except those with the names above, which are replaced.
     """
-    shared, pattern = documents.sparkSession.sparkContext.broadcast(tuple(tokenizer.merges)), tokenizer.pattern
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(tokenizer.merges))
+    splitter = Splitter(tokenizer.pattern, recent_characters())
 
     def compute(texts: pa.Array) -> Columns:
         merges = Merges(*shared.value)
-        ids, offsets = _encode(merges, pattern, texts)
+        ids, offsets = _encode(merges, splitter, texts)
         return {
             "token_ids": pack(ids.astype("<u4"), 4 * offsets) if packed else lists(offsets, ids),
             "n_tokens": np.diff(offsets),
@@ -84,26 +85,13 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return with_fields(rows, [F.col("token_ids")], compute, "decoded binary")
 
 
-def _encode(merges: Merges, pattern: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words, word_counts = _split(pattern, texts)
+def _encode(merges: Merges, splitter: Splitter, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words, word_counts = splitter.split(texts)
     tokens, bounds = replay(merges, *unpack(words.dictionary))
     spelled = lists(bounds, tokens).take(words.indices)
     return spelled.values.to_numpy(), spelled.offsets.to_numpy()[offsets_of(word_counts)].astype(np.int64)
 
 
-def _split(pattern: str, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All matches, and their number in each text. Few of them are Python strings at any one time."""
-    splitter, parts, counts = regex.compile(pattern), [], []
-    for chunk in rechunk([pa.record_batch({"text": texts})], CHUNK_BYTES):
-        words: list[str] = []
-        for text in python_strings(chunk["text"]):
-            matches = splitter.findall(text, concurrent=False)
-            counts.append(len(matches))
-            words += matches
-        parts.append(pa.array(words, pa.string()))
-    return pc.dictionary_encode(pa.concat_arrays(parts)), np.array(counts)
-
-
 def _decode(merges: Merges, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     data, bounds = unpack(pack(merges.spellings, merges.bounds).take(ids))
     return pack(data, bounds[offsets])

@@ -1,9 +1,12 @@
 import base64
 import os
+import sys
+import unicodedata
 from pathlib import Path
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 
 from cabstand.llm import bpe
@@ -15,6 +18,11 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 PIECES = [*"aaab  \n\n\t\r.-='s01é語🙂\x1c\x85\xa0́", " the", "'ll", "<|endoftext|>", "ing", " ", "Привет"]
 
 
+def tiktoken_encoding(path: Path) -> tiktoken.Encoding:
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
+    return tiktoken.Encoding(path.name, pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def test_merges_apply_by_rank_and_from_the_left():
     merges = merges_from_ranks(BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"aaaa": 259})
     words = [b"abc", b"aaaaaaa", b"", b"ab", b"c"]
@@ -31,8 +39,7 @@ def test_ranks_that_are_no_merge_order_are_refused(ranks):
 @pytest.mark.parametrize("name", [RANK_FILE, "byte_bpe_50k.tiktoken"])
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, name):
     path = Path(os.environ["TOKENIZER_DIR"], name)
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
-    expected = tiktoken.Encoding(name, pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    expected = tiktoken_encoding(path)
     draw = np.random.default_rng(3)
     jumbled = [(number, "".join(draw.choice(PIECES, number % 60))) for number in range(1500)]
     long_words = [(0, "a" * 5001), (0, " " * 777), (0, "".join(prose(0, 500)))]
@@ -47,6 +54,17 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, name):
         assert row.decoded == (row.text or "").encode()
 
 
+def test_letters_and_digits_of_recent_unicode_versions_split_as_in_tiktoken(spark):
+    path = Path(os.environ["TOKENIZER_DIR"], RANK_FILE)
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    recent = [character for character in known if unicodedata.category(character) == "Cn"]
+    # A contraction is one token after a letter or digit, and comes apart after any other sign.
+    texts = ["".join(f"{character}'s a{character}1 " for character in recent[start::50]) for start in range(50)]
+    rows = bpe.encode(table(spark, enumerate(texts)), bpe.read_tokenizer(spark, str(path))).collect()
+    expected = tiktoken_encoding(path)
+    assert len(rows) == 50 and not [row.doc_id for row in rows if row.token_ids != expected.encode_ordinary(row.text)]
+
+
 def test_packed_ids_are_little_endian_and_decode_alike(spark, monkeypatch):
     monkeypatch.setattr(bpe, "BLOCK_BYTES", 20)
     tokenizer = bpe.Tokenizer(merges_from_ranks(BYTES | {b"ab": 256}))
