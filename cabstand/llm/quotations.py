@@ -143,10 +143,6 @@ def _roots(tree: DataFrame, store: Store) -> DataFrame:
     return tree.drop("done")
 
 
-def _with_id(rows: DataFrame, posts: DataFrame, column: str, name: str) -> DataFrame:
-    return _look_up(rows, column, posts.select("serial", F.col("message_id").alias(name)))
-
-
 def _look_up(rows: DataFrame, column: str, facts: DataFrame) -> DataFrame:
     """Add the ``facts`` of the message whose serial is in ``column``, however many rows point to it."""
     wanted = rows.groupBy(column).agg(salts_seen(F.col("serial")))
