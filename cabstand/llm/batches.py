@@ -61,6 +61,7 @@ def with_fields(
     def evaluate(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for chunk in rechunk(map(pa.RecordBatch.from_struct_array, structs), size):
             yield _batch(compute(*chunk.columns), layout).to_struct_array()
+        _release_memory()
 
     # Unless it is marked like this, a filter on one of the fields makes Spark evaluate the function twice.
     function = F.arrow_udf(evaluate, schema).asNondeterministic()
@@ -86,7 +87,12 @@ def map_stream(
     """Like ``map_chunks``, for a function that keeps state across the chunks of a partition."""
     _prefer_small_batches(rows.sparkSession)
     schema, layout = _schemas(columns)
-    return rows.mapInArrow(lambda batches: (_batch(part, layout) for part in compute(rechunk(batches, size))), schema)
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(part, layout) for part in compute(rechunk(batches, size)))
+        _release_memory()
+
+    return rows.mapInArrow(evaluate, schema)
 
 
 def map_groups(
@@ -95,7 +101,7 @@ def map_groups(
     """Replace each group, whose size the caller must have bounded, by any number of rows."""
     schema, layout = _schemas(columns)
     groups = deal(rows, *keys).groupBy(*keys)
-    return groups.applyInArrow(lambda group: pa.table(_batch(compute(_whole(group)), layout)), schema)
+    return groups.applyInArrow(lambda group: _group_result(compute(_whole(group)), layout), schema)
 
 
 def map_cogroups(
@@ -111,7 +117,7 @@ def map_cogroups(
     def evaluate(first: pa.Table, second: pa.Table) -> pa.Table:
         if not (first.num_rows and second.num_rows):
             return layout.empty_table()
-        return pa.table(_batch(compute(_whole(first), _whole(second)), layout))
+        return _group_result(compute(_whole(first), _whole(second)), layout)
 
     # Fresh column identities let both sides derive from one table.
     left, right = (deal(side.toDF(*side.columns), *keys).groupBy(*keys) for side in (left, right))
@@ -144,6 +150,17 @@ def _prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def _release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed. A worker outlives its task, and would hold it while it is idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _group_result(columns: Columns, layout: pa.Schema) -> pa.Table:
+    _release_memory()
+    return pa.table(_batch(columns, layout))
+
+
 def _schemas(columns: str) -> tuple[StructType, pa.Schema]:
     schema = StructType.fromDDL(columns)
     return schema, to_arrow_schema(schema)

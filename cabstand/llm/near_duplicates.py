@@ -14,7 +14,7 @@ from cabstand.llm.buckets import link_buckets
 from cabstand.llm.components import with_component
 from cabstand.llm.order_minhash import NearDuplicateSettings, label_occurrences, order_sketches, word_kmers
 from cabstand.llm.scratch import keep, scratch
-from cabstand.llm.skew import attach, salted_join, salts_seen, with_summary
+from cabstand.llm.skew import salted_join, salts_seen, with_summary
 
 
 def near_duplicate_classes(
@@ -41,12 +41,13 @@ def drop_near_duplicates(documents: DataFrame, settings: NearDuplicateSettings =
 
     If several rows have the kept id and text, a hash of their other columns chooses among them.
     """
-    keepers = _classes(documents, settings).where(F.col("digest") == F.col("key.digest")).select("key")
-    kept, key, facts = attach(documents, _row_key(), keepers, "inner")
+    key, draw, place = (unused_name(documents, name) for name in ("_key", "_draw", "_place"))
+    keepers = _classes(documents, settings).where(F.col("digest") == F.col("key.digest")).select("key").toDF(key)
     others = F.to_json(F.struct("*").dropFields("text"))
-    place = unused_name(kept, "_place")
-    numbered = kept.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(others))))
-    return numbered.where(F.col(place) == 1).drop(key, facts, place)
+    keyed = documents.withColumns({key: _row_key().cast(keepers.schema[key].dataType), draw: F.xxhash64(others)})
+    # Ahead of the join, repeated rows are thinned out before the shuffle, and the join reuses the window's sort.
+    numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(draw)))
+    return numbered.where(F.col(place) == 1).join(keepers, key).drop(key, draw, place)
 
 
 def _digest() -> Column:

@@ -15,7 +15,7 @@ DOCUMENTS = "doc_id long, text string, source string"
 # Names that the operators use for their own intermediate columns.
 CLASHING = [
     *"key version digest node size salts copies rows stratum host wrapper lines serial vector label".split(),
-    *"_fields _key _facts _salt _place _copies _slot _shard _host _wrapper".split(),
+    *"_fields _key _facts _salt _draw _place _copies _slot _shard _host _wrapper".split(),
     "a.b",
 ]
 

@@ -8,6 +8,7 @@ import pytest
 from cabstand.llm import alignment, buckets
 from cabstand.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from cabstand.llm.order_minhash import label_occurrences, order_sketches, word_kmers
+from cabstand.session import temporary_settings
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import (
     AWKWARD,
@@ -115,5 +116,13 @@ def test_awkward_rows_are_classed_and_one_row_of_each_class_stays(spark):
     assert sorted(row.doc_id for row in kept) == [lowest, 1, 4, 5, 6, 6, 8, 9, 11]
 
 
+def test_repeated_rows_are_thinned_out_before_the_only_shuffle_of_the_texts(spark):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(table(spark, [(1, "one row", str(number)) for number in range(100)]))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2 and plan.count("WindowGroupLimit") == 2
+        assert kept.count() == 1
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(table(spark, [])).collect() == []
