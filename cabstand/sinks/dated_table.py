@@ -129,17 +129,25 @@ class DatedTable:
         self.append(rows)
 
     def forget_files(self, files: DataFrame) -> None:
-        """Rewrite the dates that hold rows of a ``file_path`` in ``files`` without these rows.
+        """Rewrite the dates that hold rows of a ``file_path`` in ``files`` without these rows."""
+        self.recover()
+        if self.stored_dates():
+            arrived = checkpoint(files.select("file_path", "file_date").distinct())
+            if dates := self.dates_of_files(arrived):
+                others = lookup_join(self.read(dates), arrived.select("file_path"), ["file_path"], "left_anti")
+                self.rewrite(others, dates)
+
+    def dates_of_files(self, files: DataFrame) -> set[date | None]:
+        """The dates that hold rows of a ``file_path`` in ``files``.
 
         A file's rows are undated or lie in the month of its ``file_date``, so only those dates are searched.
         """
         self.recover()
-        if self.stored_dates():
-            arrived = checkpoint(files.select("file_path", "file_date").distinct())
-            paths, within_reach = arrived.select("file_path"), {None, *days_in_months(arrived, "file_date")}
-            dates = self.dates_in(lookup_join(self.read(within_reach), paths, ["file_path"], "left_semi"))
-            if dates:
-                self.rewrite(lookup_join(self.read(dates), paths, ["file_path"], "left_anti"), dates)
+        within_reach = {None, *days_in_months(files, "file_date")}.intersection(self.stored_dates())
+        if not within_reach:
+            return set()
+        paths = files.select("file_path")
+        return self.dates_in(lookup_join(self.read(within_reach), paths, ["file_path"], "left_semi"))
 
     def has_applied(self, change: str) -> bool:
         """Whether the write of that name is part of the table."""

@@ -5,12 +5,12 @@ kept only where the calendar bounds it: one row per date and vendor or zone.
 """
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabstand.date_range import days_in_months
 from cabstand.jobs.daily import DailyResults
 from cabstand.jobs.ingest import ingested_trips, load_trip_files
 from cabstand.models.duration import newest_model
@@ -25,6 +25,7 @@ from cabstand.sinks.keyed_store import KeyedStore, vendor_store
 from cabstand.sources.file_kinds import MONTHLY_TRIP_FILES
 from cabstand.sources.lines import FileLines
 from cabstand.sources.tables import read_parquet
+from cabstand.storage import Storage
 from cabstand.streaming.feed import Feed
 
 # Trips are summed up before they are shuffled, so a few state stores carry any volume of them.
@@ -37,12 +38,20 @@ def follow_trip_files(spark: SparkSession, feed: Feed, table: str) -> StreamingQ
 
 
 def follow_daily_results(spark: SparkSession, feed: Feed, table: str, output: str) -> StreamingQuery:
-    """Load monthly files as they arrive, and recompute the three daily results of the months they touch."""
-    trips, results = ingested_trips(spark, table), DailyResults.at(spark, output)
+    """Load monthly files as they arrive, and recompute the three daily results of the dates whose trips change.
 
-    def refresh(files: FileLines, _: int) -> None:
+    Those are the dates on which a file has trips, or had some when it was last loaded.
+    """
+    trips, results, storage = ingested_trips(spark, table), DailyResults.at(spark, output), Storage(spark)
+
+    def refresh(files: FileLines, batch: int) -> None:
+        arrived, note = MONTHLY_TRIP_FILES.with_file_date(files.paths), f"{feed.progress}/earlier_dates/{batch}.json"
+        # Loading removes a file's earlier rows, so a retried batch could no longer find their dates.
+        if (earlier := storage.find_json(note)) is None:
+            earlier = sorted(day.isoformat() for day in trips.dates_of_files(arrived) if day)
+            storage.write_json(note, earlier)
         load_trip_files(files, table)
-        days = set(days_in_months(MONTHLY_TRIP_FILES.with_file_date(files.paths), "file_date"))
+        days = {*map(date.fromisoformat, earlier), *trips.dates_of_files(arrived)} - {None}
         results.recompute(trips.read(days), days)
 
     return feed.start_on_files(spark, MONTHLY_TRIP_FILES, refresh)

@@ -147,6 +147,29 @@ def test_csv_files_that_land_late_refresh_their_month_only(spark, tmp_path):
     assert data_files(f"{output}/vendor_means/service_date=2019-02-01") == february
 
 
+def test_a_file_refreshes_only_the_dates_that_it_has_or_had_even_after_a_stop(spark, tmp_path, monkeypatch):
+    landing, output, table = tmp_path / "landing", f"{tmp_path}/out", f"{tmp_path}/trips"
+
+    def land(folder, progress, *days):
+        lines = csv_lines([trip(f"2019-01-0{day} 08:00:00") for day in days])
+        source = write_files(landing / folder, {"yellow_tripdata_2019-01.csv": lines})
+        trips.follow_daily_results(spark, Feed(source, f"{tmp_path}/{progress}"), table, output).awaitTermination()
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    land("a", "first", 1)
+    first_day = [f"{output}/{name}/service_date=2019-01-01" for name in ("vendor_means", "extracts")]
+    untouched = list(map(data_files, first_day))
+    land("b", "second", 2)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(DailyResults, "recompute", stop)
+        land("b", "third", 3)
+    land("b", "third", 3)
+    assert_same_rows(DailyResults.at(spark, output).vendor_means.read().select("day"), [(1,), (3,)])
+    assert all(untouched) and list(map(data_files, first_day)) == untouched
+
+
 def test_a_request_is_answered_once_however_late_it_is_repeated(spark, tmp_path, odd_tables, deliver):
     follow = partial(
         requests.follow_requests,
