@@ -17,9 +17,10 @@ from cabstand.llm.html_blocks import parse_blocks
 from cabstand.llm.skew import SALTS
 from cabstand.llm.words import python_strings
 from cabstand.llm.wrappers import Term, all_terms, generalise, render
-from cabstand.operators.lookups import lookup_join
+from cabstand.operators.lookups import Lookup, lookup_join
+from cabstand.session import checkpoint
 
-# A wrapper stops growing here. Parts of a page that it then lacks are judged by that page alone.
+# A larger wrapper is not copied to each of its pages; the pages are brought to it. The texts are the same.
 MAX_TERMS = 2_000
 # The layouts that a task sums up before it sends them on.
 PENDING_LAYOUTS = 1_000
@@ -32,6 +33,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     Pages of one layout are summed up before the shuffle. A host's layouts are then aligned in several tasks and
     their results in one, always in the same order, so the wrapper does not depend on how the pages were split.
+    A wrapper covers every layout of its host, however large that makes it.
     """
     samples = map_stream(pages.select(_host().alias("host"), "html"), _sample_pages, _SAMPLES)
     parts = _fold(samples).select("host", F.lit(0).alias("salt"), F.col("salt").alias("layout"), "wrapper")
@@ -42,18 +44,57 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """Add ``text``: the article of each page, one block per line, with references decoded and white space collapsed.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out. ``wrappers`` are
-    inferred from ``pages`` unless given. While they are few enough to broadcast, no page is shuffled.
+    inferred from ``pages`` unless given. While they are few enough to broadcast, only the pages of hosts with a
+    very large wrapper are shuffled.
 
     Null or empty html gives an empty text, and broken or very long html is read whole. Pages without a host count as
     one host. Repeated rows stay, and copies of an article do not make it template. A column ``text`` is replaced.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
+    sized = checkpoint(with_fields(wrappers.select("host", "wrapper"), [F.col("wrapper")], _sizes, "size long"))
+    small, large = sized.where(F.col("size") <= MAX_TERMS), sized.where(F.col("size") > MAX_TERMS)
+    if large.isEmpty():
+        return _extract_joined(pages, small)
+    host = unused_name(pages, "_host")
+    large_hosts, keyed = Lookup(large.select(F.col("host").alias(host))), pages.withColumn(host, _host())
+    of_small, of_large = (large_hosts.join(keyed, [host], how).drop(host) for how in ("left_anti", "left_semi"))
+    return _extract_joined(of_small, small).union(_extract_dealt(of_large, large))
+
+
+def _extract_joined(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Join each page to a copy of its wrapper."""
     host, wrapper = unused_name(pages, "_host"), unused_name(pages, "_wrapper")
     lookup = wrappers.select(F.col("host").alias(host), F.col("wrapper").alias(wrapper))
     joined = lookup_join(pages.withColumn(host, _host()), lookup, [host], "left")
     return with_fields(joined, [F.col("html"), F.col(wrapper)], _extract, "text string").drop(host, wrapper)
 
 
+def _extract_dealt(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Deal the pages of a host into several runs, each behind one row that holds the wrapper."""
+
+    def extract(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        wrapper: list[Term] = []
+        for chunk in chunks:
+            texts = []
+            for page, stored in zip(python_strings(chunk["html"]), chunk["wrapper"].to_pylist()):
+                if stored is None:
+                    texts.append(_main_text(page, wrapper))
+                else:
+                    wrapper = _load(stored)
+            yield {"page": chunk["page"].filter(chunk["wrapper"].is_null()), "text": texts}
+
+    salt = F.pmod(F.xxhash64("url", "html"), F.lit(SALTS))
+    salted = pages.select(_host().alias("host"), salt.alias("salt"), F.struct("*").alias("page"))
+    leading = salted.select("host", "salt").distinct().join(wrappers.select("host", "wrapper"), "host")
+    ordered = (
+        deal(salted.unionByName(leading, allowMissingColumns=True), "host", "salt")
+        .sortWithinPartitions("host", "salt", F.isnull("wrapper"))
+        .select("page", F.col("page.html").alias("html"), "wrapper")
+    )
+    extracted = map_stream(ordered, extract, f"page struct<{pages.schema.toDDL()}>, text string")
+    return extracted.select(F.col("page").withField("text", F.col("text")).alias("page")).select("page.*")
+
+
 def _host() -> Column:
     authority = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1)
     return F.coalesce(authority, F.lit(""))
@@ -87,7 +128,7 @@ def _fold(samples: DataFrame) -> DataFrame:
                 reduce(generalise, (_load(row["wrapper"]) for row in same))
                 for _, same in groupby(own, itemgetter("layout"))
             )
-            wrapper = reduce(_bounded_generalisation, layouts, None) or []
+            wrapper = reduce(generalise, layouts)
             yield host, salt, _dump(wrapper), render(wrapper)
 
     def fold(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -97,18 +138,19 @@ def _fold(samples: DataFrame) -> DataFrame:
     return map_stream(ordered, fold, "host string, salt int, wrapper string, pattern string")
 
 
-def _bounded_generalisation(wrapper: list[Term] | None, sample: list[Term]) -> list[Term] | None:
-    fits = sum(1 for _ in all_terms((wrapper or []) + sample)) <= MAX_TERMS
-    if wrapper is None:
-        return sample if fits else None
-    return generalise(wrapper, sample, grow=fits)
+def _sizes(wrappers: pa.Array) -> Columns:
+    return {"size": [sum(1 for _ in all_terms(_load(text))) for text in wrappers.fill_null("[]").to_pylist()]}
 
 
 def _extract(pages: pa.Array, wrappers: pa.Array) -> Columns:
     stored = wrappers.fill_null("[]").dictionary_encode()
     loaded = [_load(text) for text in stored.dictionary.to_pylist()]
     pairs = zip(python_strings(pages), stored.indices.to_pylist())
-    return {"text": ["\n".join(article_blocks(parse_blocks(page), loaded[wrapper])) for page, wrapper in pairs]}
+    return {"text": [_main_text(page, loaded[wrapper]) for page, wrapper in pairs]}
+
+
+def _main_text(page: str, wrapper: list[Term]) -> str:
+    return "\n".join(article_blocks(parse_blocks(page), wrapper))
 
 
 def _columns(names: tuple[str, ...], rows: Iterable[tuple]) -> Columns:

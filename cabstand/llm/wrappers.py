@@ -38,19 +38,14 @@ def expression_of(parent: Node) -> list[Term]:
     return _folded(_folded(map(_term_of, parent.children), 1), MAX_PERIOD)
 
 
-def generalise(wrapper: list[Term], sample: list[Term], grow: bool = True) -> list[Term]:
-    """An expression that covers both, built from their terms. What only one of them has becomes optional.
-
-    Unless it may ``grow``, the wrapper takes in what its terms match but gains none.
-    """
+def generalise(wrapper: list[Term], sample: list[Term]) -> list[Term]:
+    """An expression that covers both, built from their terms. What only one of them has becomes optional."""
     merged = []
     for ours, theirs in _align(wrapper, sample):
         if ours and theirs:
-            _absorb(ours, theirs, grow)
-        elif ours or grow:
-            (ours or theirs).optional = True
+            _absorb(ours, theirs)
         else:
-            continue
+            (ours or theirs).optional = True
         merged.append(ours or theirs)
     return merged
 
@@ -106,13 +101,13 @@ def _group(terms: list[Term]) -> Term:
     return Term(f"({' '.join(_labels(terms))})", terms)
 
 
-def _absorb(ours: Term, theirs: Term, grow: bool = True) -> None:
+def _absorb(ours: Term, theirs: Term) -> None:
     ours.optional |= theirs.optional
     ours.repeated |= theirs.repeated
     if ours.label == TEXT:
         ours.filling += theirs.filling
     else:
-        ours.body = generalise(ours.body, theirs.body, grow)
+        ours.body = generalise(ours.body, theirs.body)
 
 
 def _alike(first: list[Term], second: list[Term]) -> bool:
@@ -143,7 +138,8 @@ def _align(first: list[Term], second: list[Term]) -> list[tuple[Term | None, Ter
         return list(zip(first, second))
     first, second = _regroup(first, second), _regroup(second, first)
     pairs: list[tuple[Term | None, Term | None]] = []
-    for kind, *bounds in SequenceMatcher(None, _labels(first), _labels(second)).get_opcodes():
+    # By default the matcher passes over frequent labels from 200 terms up, which would leave them unaligned.
+    for kind, *bounds in SequenceMatcher(None, _labels(first), _labels(second), autojunk=False).get_opcodes():
         ours, theirs = first[bounds[0] : bounds[1]], second[bounds[2] : bounds[3]]
         if kind == "equal":
             pairs += zip(ours, theirs)

@@ -111,5 +111,32 @@ def test_awkward_pages_and_copies_keep_their_text(spark, monkeypatch, max_terms)
     assert_same_rows([(row.page_id, row.text) for row in result], expected)
 
 
+def test_texts_do_not_depend_on_how_a_wrapper_reaches_its_pages(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "MAX_TERMS", 3)
+    pages = table(spark, ((number, "//news.example", unmarked_page(number)[0]) for number in range(12)), PAGES)
+    expected = [(number, unmarked_page(number)[1]) for number in range(12)]
+    result = extract_main_text(pages).select("page_id", "text")
+    assert_same_rows(result, expected)
+    assert_same_rows(result.where("page_id < 2"), expected[:2])
+
+
+def test_hosts_with_large_pages_or_many_templates_give_them_all_away(spark):
+    def page(number: int, template: str, boxes: int) -> str:
+        names = ("".join(chr(ord("k") + int(digit)) for digit in str(box)) for box in range(boxes))
+        frame = "".join(f"<div class='{name}'>Fixed</div>" for name in names)
+        return f"<div class='{template}'>{frame}{unmarked_page(number)[0]}</div>"
+
+    rows = [(number, "//large.example", page(number, "x", 1_100)) for number in range(8)]
+    rows += [(number, "//varied.example", page(number, "xyz"[number // 8], 600)) for number in range(24)]
+    rows += [(number, "//small.example", page(number, "x", 1)) for number in range(8)]
+    result = extract_main_text(table(spark, rows, PAGES)).select("page_id", "url", "text")
+    assert_same_rows(result, [(number, url, unmarked_page(number)[1]) for number, url, _ in rows])
+
+
+def test_a_long_row_of_frequent_elements_is_aligned():
+    row = "".join(f"<div class='{name}'>text</div>" for name in "klmno" * 50)
+    assert render(wrapper_of(row, f"<h2>a</h2>{row}")) == f"(<h2>#text</h2>)?{render(wrapper_of(row))}"
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
