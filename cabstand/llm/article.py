@@ -24,8 +24,6 @@ MAX_LINK_SHARE = 0.8
 # The share of the page's expected text that an element must hold to be taken for the article.
 LANDMARK_SHARE = 0.25
 CONTAINER_SHARE = 0.6
-# Template text in a repeated slot is looked for among this many texts at either end.
-EDGE_TEXTS = 8
 
 # Class names such as "has-sidebar" describe the surroundings of an element, not the element.
 _LAYOUT_NAME = re.compile(r"\b(?:has|with|no|tag|category)-\S+")
@@ -43,7 +41,7 @@ class Evidence:
     pages: int
     chars: int
     link_chars: int
-    constants: list[int]
+    constants: frozenset[int]
     lowest: int
     highest: int
 
@@ -52,7 +50,7 @@ class Evidence:
             self.pages + other.pages,
             self.chars + other.chars,
             self.link_chars + other.link_chars,
-            [text for text in self.constants if text in other.constants],
+            self.constants & other.constants,
             min(self.lowest, other.lowest),
             max(self.highest, other.highest),
         )
@@ -106,7 +104,7 @@ def _hash(text: str) -> int:
 
 
 def _evidence(nodes: list[Node], fingerprint: int) -> Evidence:
-    constants = sorted({_hash(node.text) for node in nodes[:EDGE_TEXTS] + nodes[EDGE_TEXTS:][-EDGE_TEXTS:]})
+    constants = frozenset(_hash(node.text) for node in nodes)
     chars, link_chars = sum(len(node.text) for node in nodes), sum(node.link_chars for node in nodes)
     return Evidence(1, chars, link_chars, constants, fingerprint, fingerprint)
 

@@ -139,7 +139,12 @@ def _fold(samples: DataFrame) -> DataFrame:
 
 
 def _sizes(wrappers: pa.Array) -> Columns:
-    return {"size": [sum(1 for _ in all_terms(_load(text))) for text in wrappers.fill_null("[]").to_pylist()]}
+    """The number of terms of each wrapper. Every text that a slot remembers counts as one more."""
+
+    def size(wrapper: list[Term]) -> int:
+        return sum(1 + (len(term.filling.constants) if term.filling else 0) for term in all_terms(wrapper))
+
+    return {"size": [size(_load(text)) for text in wrappers.fill_null("[]").to_pylist()]}
 
 
 def _extract(pages: pa.Array, wrappers: pa.Array) -> Columns:
@@ -158,11 +163,17 @@ def _columns(names: tuple[str, ...], rows: Iterable[tuple]) -> Columns:
 
 
 def _dump(expression: list[Term]) -> str:
-    return json.dumps(expression, default=lambda record: list(vars(record).values()), separators=(",", ":"))
+    def plain(value: Term | Evidence | frozenset[int]) -> list:
+        return sorted(value) if isinstance(value, frozenset) else list(vars(value).values())
+
+    return json.dumps(expression, default=plain, separators=(",", ":"))
 
 
 def _load(text: str) -> list[Term]:
+    def evidence(pages: int, chars: int, link_chars: int, constants: list[int], *bounds: int) -> Evidence:
+        return Evidence(pages, chars, link_chars, frozenset(constants), *bounds)
+
     def term(label: str, body: list, filling: list | None, optional: bool, repeated: bool) -> Term:
-        return Term(label, [term(*inner) for inner in body], filling and Evidence(*filling), optional, repeated)
+        return Term(label, [term(*inner) for inner in body], filling and evidence(*filling), optional, repeated)
 
     return [term(*fields) for fields in json.loads(text)]

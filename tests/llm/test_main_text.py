@@ -138,5 +138,21 @@ def test_a_long_row_of_frequent_elements_is_aligned():
     assert render(wrapper_of(row, f"<h2>a</h2>{row}")) == f"(<h2>#text</h2>)?{render(wrapper_of(row))}"
 
 
+def test_a_fixed_notice_in_the_middle_of_a_long_article_is_left_out():
+    lengths = [40, 2, 4, 6, 8]
+    articles = [[text(prose((length, place), 20)) for place in range(length)] for length in lengths]
+    pages = ["<p>".join(["", *own[: len(own) // 2], "Please donate.", *own[len(own) // 2 :]]) for own in articles]
+    wrapper = wrapper_of(*pages)
+    assert [article_blocks(parse_blocks(page), wrapper) for page in pages] == articles
+
+
+def test_a_fixed_block_of_many_paragraphs_does_not_replace_a_short_article():
+    terms = "".join(f"<p>{text(prose(('terms', place), 30))}" for place in range(40))
+    articles = [[f"Title {number}", text(prose(number, 10))] for number in range(5)]
+    pages = [f"<div class='b'>{terms}</div><div class='c'><h1>{title}</h1><p>{body}</div>" for title, body in articles]
+    wrapper = wrapper_of(*pages)
+    assert [article_blocks(parse_blocks(page), wrapper) for page in pages] == articles
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
