@@ -32,6 +32,7 @@ class ToxicitySettings:
 
     The model keeps the ``max_features`` hashes that depend most on the label, among those whose G statistic
     reaches ``min_evidence``. By default one hash in 10,000 does so by chance, so long texts add up no noise.
+    A few labels cannot give that much evidence, so the best ``min_features`` and their ties are kept without it.
     """
 
     orders: tuple[int, ...] = (4, 5, 6)
@@ -41,6 +42,7 @@ class ToxicitySettings:
     max_features: int = 20_000
     penalty: float = 1.0
     max_iterations: int = 30
+    min_features: int = 32
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,8 @@ def fit_toxicity(examples: DataFrame, settings: ToxicitySettings = ToxicitySetti
     the n-grams scaled by these ratios, so its penalty holds back those that say little on their own.
 
     Rows with any other label are ignored, a null text is empty, and repeated rows count each time. Without
-    examples of both classes or any telling n-gram, the model gives every text the smoothed share of toxic labels.
+    examples of both classes, or any n-gram that is more frequent in one of them, the model gives every text the
+    smoothed share of toxic labels.
     """
     labelled = examples.select("text", F.col("toxic").cast("double").alias("label")).where("label in (0, 1)")
     model = partial(ToxicityModel, list(settings.orders), settings.hash_bits)
@@ -154,14 +157,17 @@ def _log_count_ratios(
     labelled: DataFrame, toxic: int, clean: int, settings: ToxicitySettings
 ) -> tuple[np.ndarray, np.ndarray]:
     """The chosen hashes in ascending order, and the log of how much likelier each is in a toxic text."""
-    chosen = (
+    ranked = (
         _ngram_counts(labelled, settings)
+        .where(F.col("toxic") * clean != F.col("clean") * toxic)
         .withColumn("evidence", _g_statistic(toxic, clean))
-        .where(F.col("evidence") >= settings.min_evidence)
         .orderBy(F.desc("evidence"), "feature")
         .limit(settings.max_features)
+        .toArrow()
     )
-    features, in_toxic, in_clean = numbers(chosen.toArrow().sort_by("feature"), "feature", "toxic", "clean")
+    evidence = ranked["evidence"].to_numpy()
+    chosen = ranked.filter(evidence >= evidence[: settings.min_features].min(initial=settings.min_evidence))
+    features, in_toxic, in_clean = numbers(chosen.sort_by("feature"), "feature", "toxic", "clean")
     prior = settings.smoothing
     return features, np.log((in_toxic + prior) / (toxic + 2 * prior) * (clean + 2 * prior) / (in_clean + prior))
 

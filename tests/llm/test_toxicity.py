@@ -30,6 +30,14 @@ def test_an_insult_is_found_anywhere_in_a_text_and_in_any_case(spark, model):
     assert rows[0].score == rows[1].score
 
 
+def test_a_handful_of_labels_is_enough_to_learn_an_insult(spark):
+    clean = [(text(prose(number, 20)), 0) for number in range(6)]
+    toxic = [(text(prose(-number, 20), INSULTS[:1]), 1) for number in range(1, 4)]
+    unseen = table(spark, [(1, text(prose("calm", 20))), (2, text(prose("rude", 20), INSULTS[:1]))])
+    scored = score_toxicity(unseen, fit_toxicity(table(spark, clean + toxic, LABELLED)))
+    assert {row.doc_id: row.predicted for row in scored.collect()} == {1: 0, 2: 1}
+
+
 def test_a_model_survives_saving(spark, tmp_path, model):
     model.save(spark, f"{tmp_path}/model.json")
     assert ToxicityModel.load(spark, f"{tmp_path}/model.json") == model
