@@ -6,7 +6,8 @@
    A node that finds a neighbour whose home is another shard goes on to search that one too.
 4. A link is counted in one place, the greater of its ends' home shards. Tasks send on counts and a spanning forest
    rather than pairs, so a large clump costs time but no more rows than searches.
-5. A sample is compared with all vectors. If too few of its links were found, the search is repeated wider.
+5. Blocks of nodes are compared with all vectors, until enough of them have a link or none is left. If too few of
+   these links were found, the search is repeated wider.
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabstand.llm.arrays import offsets_of
 from cabstand.llm.batches import Columns, lists, map_cogroups, map_groups, map_stream, numbers
@@ -26,6 +28,7 @@ from cabstand.llm.components import connected_components, with_component
 from cabstand.llm.flat_graph import adjacency, build_graph, medoids, range_search
 from cabstand.llm.scratch import Store, keep, scratch
 from cabstand.llm.skew import salted_join, salts_seen, with_summary
+from cabstand.session import small_table
 
 ENTRY_POINTS = 8
 # The search expands through points a little outside the range, since they can lead to others inside it.
@@ -37,7 +40,10 @@ _FINDINGS = "node long, links long, other long, leads array<struct<shard: long,
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """Vectors are linked from a ``cosine`` up. ``audit_rows`` of them check that ``min_recall`` is reached."""
+    """Vectors are linked from a ``cosine`` up.
+
+    To check ``min_recall``, they are audited ``audit_rows`` at a time until ``audit_linked`` of them have a link.
+    """
 
     cosine: float = 0.95
     shard_rows: int = 4_500
@@ -47,6 +53,7 @@ class GraphSettings:
     alpha: float = 1.2
     audit_rows: int = 2_000
     min_recall: float = 0.9
+    audit_linked: int = 200
 
 
 def embedding_duplicates(embeddings: DataFrame, settings: GraphSettings = GraphSettings()) -> DataFrame:
@@ -54,6 +61,7 @@ def embedding_duplicates(embeddings: DataFrame, settings: GraphSettings = GraphS
 
     Returns ``vec_id``, ``n_links`` to other rows, ``component_id`` (the least id that links lead to), ``kept`` if
     that is its own, and the run's ``audited_recall``. Raises ``RuntimeError`` if even wider searches fall short.
+    The recall is null if no two distinct vectors link; to be sure of that, the audit compares every pair.
 
     A row links with nothing if its id is null, or its vector is null, empty, zero or has a component that is null
     or not finite. Vectors of different lengths do not link. Repeated rows link with each other, and a cosine
@@ -90,7 +98,8 @@ def embedding_duplicates(embeddings: DataFrame, settings: GraphSettings = GraphS
     linked = salted_join(rows.where(usable), groups, ["draw", "check"], F.col("vec_id"))
     alone = rows.where(~usable).select("vec_id", F.lit(0), "vec_id")
     result = linked.select("vec_id", "n_links", "component_id").union(alone)
-    return result.withColumns({"kept": F.equal_null("vec_id", "component_id"), "audited_recall": F.lit(recall)})
+    audited_recall = F.lit(recall).cast("double")
+    return result.withColumns({"kept": F.equal_null("vec_id", "component_id"), "audited_recall": audited_recall})
 
 
 def _has_direction(vector: Column) -> Column:
@@ -101,13 +110,13 @@ def _with_links(nodes: DataFrame, findings: DataFrame) -> DataFrame:
     return nodes.join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").fillna(0, "links")
 
 
-def _audited_findings(nodes: DataFrame, settings: GraphSettings, store: Store) -> tuple[DataFrame, float]:
+def _audited_findings(nodes: DataFrame, settings: GraphSettings, store: Store) -> tuple[DataFrame, float | None]:
     truth = store(_exact_links_of_sample(nodes, settings))
     for _ in range(ATTEMPTS):
         findings = _search_everywhere(_indexed(nodes, settings, store), settings, store)
-        found_share = F.coalesce(F.avg(F.col("links") / F.col("exact_links")), F.lit(1.0))
+        found_share = F.avg(F.col("links") / F.col("exact_links"))
         recall = _with_links(truth, findings).agg(found_share).first()[0]
-        if recall >= settings.min_recall:
+        if recall is None or recall >= settings.min_recall:
             return findings, recall
         settings = replace(settings, overlap=settings.overlap + 1, degree=2 * settings.degree, beam=2 * settings.beam)
     raise RuntimeError(f"The graph search reached a recall of {recall:.3f}, not {settings.min_recall}")
@@ -202,10 +211,22 @@ def _verified_hits(
 
 
 def _exact_links_of_sample(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
-    """The ``exact_links`` of the sampled nodes that have any, from comparing them with every vector."""
-    nodes = nodes.select("node", "draw", "copies", "vector")
-    sample = nodes.orderBy("draw").limit(settings.audit_rows).toArrow().combine_chunks().to_batches()
-    parts = (part for batch in sample for part in _by_length(batch))
+    """The ``exact_links`` of the sampled nodes that have any. The rarer links are, the larger the sample."""
+    nodes = remaining = nodes.select("node", "draw", "copies", "vector")
+    linked: list[dict] = []
+    while len(linked) < settings.audit_linked:
+        block = remaining.orderBy("draw", "node").limit(settings.audit_rows).toArrow()
+        if not len(block):
+            break
+        linked += _exact_links(block, nodes, settings)
+        draw, node = block["draw"][-1].as_py(), block["node"][-1].as_py()
+        remaining = nodes.where((F.col("draw") > draw) | (F.col("draw") == draw) & (F.col("node") > node))
+    return small_table(nodes.sparkSession, linked, StructType.fromDDL("node long, exact_links long"))
+
+
+def _exact_links(block: pa.Table, nodes: DataFrame, settings: GraphSettings) -> list[dict]:
+    """The ``exact_links`` of each ``node`` of a block that has any, from comparing it with every vector."""
+    parts = (part for batch in block.combine_chunks().to_batches() for part in _by_length(batch))
     shared = nodes.sparkSession.sparkContext.broadcast(
         {length: (part["node"].to_numpy(), unit_vectors(part)) for length, part in parts}
     )
@@ -222,7 +243,9 @@ def _exact_links_of_sample(nodes: DataFrame, settings: GraphSettings) -> DataFra
             yield {"node": shared.value[length][0][counts > 0], "links": counts[counts > 0]}
 
     partial_counts = map_stream(nodes, compare, "node long, links long")
-    return partial_counts.groupBy("node").agg(F.sum("links").alias("exact_links"))
+    linked = partial_counts.groupBy("node").agg(F.sum("links").alias("exact_links")).toArrow().to_pylist()
+    shared.destroy()
+    return linked
 
 
 def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:

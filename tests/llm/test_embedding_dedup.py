@@ -77,5 +77,20 @@ def test_a_recall_that_cannot_be_reached_is_an_error(spark, monkeypatch):
         embedding_duplicates(table(spark, [(1, [1.0]), (2, [2.0])], EMBEDDINGS), GraphSettings(min_recall=1.1))
 
 
+def test_the_audit_goes_on_until_it_has_seen_rare_links(spark):
+    points = np.eye(10)[[0, 1, 2, 3, 4, 5, 6, 7, 7, 8, 4]].tolist()
+    rows = ((node, node // 3, 1, point) for node, point in enumerate(points))
+    nodes = table(spark, rows, "node long, draw long, copies long, vector array<double>")
+    audit = embedding_dedup._exact_links_of_sample
+    assert_same_rows(audit(nodes, GraphSettings(audit_rows=4)), [(4, 1), (7, 1), (8, 1), (10, 1)])
+    assert_same_rows(audit(nodes, GraphSettings(audit_rows=4, audit_linked=2)), [(4, 1), (7, 1)])
+
+
+def test_without_a_link_to_find_no_recall_is_claimed(spark):
+    result = embedding_duplicates(table(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0])], EMBEDDINGS))
+    assert dict(result.dtypes)["audited_recall"] == "double"
+    assert [(row.n_links, row.audited_recall) for row in result.collect()] == [(0, None)] * 2
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert embedding_duplicates(table(spark, [], EMBEDDINGS)).collect() == []
